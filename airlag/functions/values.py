@@ -28,36 +28,35 @@ def stripped_sql(name: str) -> str:
     return f"btrim({quoted(name)}, '{_WHITE_SPACE}')"
 
 
-def _is_plain_integer_sql(text: str) -> str:
-    # Nearly all values are plain integers, and this test is much cheaper than a pattern match.
-    # The first three conditions keep words and fractions away from the cast, which fails slowly.
-    return (
-        f"({text} > '-' AND {text} < ':' AND NOT contains({text}, '.')"
-        f" AND string(try_cast({text} AS INT)) = {text})"
-    )
+def _plain_integer_sql(text: str, condition: str) -> str:
+    """SQL for the value of an unpadded integer that meets `condition`, and null for all else.
 
+    Nearly all values are such integers, and reading them so is far cheaper than a pattern match.
+    The tests keep words and fractions from the cast, which is slow to fail. The extra digit stops
+    the cast from trimming control characters at the end.
+    """
+    likely = f"{condition} AND {text} < ':' AND NOT (contains({text}, '.') OR endswith({text}, ' '))"
+    return f"try_cast(if({likely}, concat({text}, '0'), NULL) AS BIGINT) div 10"
 
-def number_sql(name: str) -> str:
-    """SQL for `number`."""
-    text = quoted(name)
-    value = (
-        f"if({_is_plain_integer_sql(text)}, double(try_cast({text} AS INT)),"
-        f" try_cast(if({text} RLIKE r'{_NUMERAL}', {text}, NULL) AS DOUBLE))"
-    )
-    # A numeral such as 1e999 overflows to infinity, and infinity times zero is NaN.
-    return f"nanvl({value} * 0 + {value}, NULL)"
+
+def _matched_sql(text: str, pattern: str, sql_type: str) -> str:
+    return f"try_cast(if({text} RLIKE r'{pattern}', {text}, NULL) AS {sql_type})"
 
 
 def number(name: str) -> Column:
     """The double that a text column spells as a finite decimal numeral, padding allowed."""
-    return F.expr(number_sql(name))
+    text = quoted(name)
+    plain = _plain_integer_sql(text, f"{text} > '-'")
+    value = f"coalesce(double({plain}), {_matched_sql(text, _NUMERAL, 'DOUBLE')})"
+    # A numeral such as 1e999 overflows to infinity, and infinity times zero is NaN.
+    return F.expr(f"nanvl({value} * 0 + {value}, NULL)")
 
 
 def short_digits_sql(name: str) -> str:
     """SQL for the integer in a text column of one to four digits, padding allowed."""
     text = quoted(name)
-    plain = f"{text} >= '0' AND octet_length({text}) <= 4 AND {_is_plain_integer_sql(text)}"
-    return f"try_cast(if(({plain}) OR {text} RLIKE r'{_SHORT_DIGITS}', {text}, NULL) AS INT)"
+    plain = _plain_integer_sql(text, f"{text} >= '0' AND octet_length({text}) <= 4")
+    return f"coalesce({plain}, {_matched_sql(text, _SHORT_DIGITS, 'BIGINT')})"
 
 
 def flag(name: str) -> Column:

@@ -21,25 +21,39 @@ def compare_tables(
     return compare_models(build_modelling_table(flights, airports, settings).materialized())
 
 
-def compare_files(
+def read_files(
     spark: SparkSession,
     flight_paths: str | Sequence[str],
     airport_path: str,
     settings: Settings = STANDARD,
     skip_rejected: bool = False,
     exported: bool = False,
-) -> Comparison:
-    """`compare_tables` on headed CSV files; prints the baseline, the penalty and the errors.
+) -> tuple[DataFrame, DataFrame]:
+    """The raw flights and airports in headed CSV files, cut down to what the models need.
 
     A flight file that lacks a column stops the job, or with `skip_rejected` is reported and left
-    out. Flights are split by their `flight_id` if the files have one, and otherwise at random.
-    See `airlag.sources.csv_files.HeadedCsv` for `exported`.
+    out. See `airlag.sources.csv_files.HeadedCsv` for `exported`.
     """
     airports = read_airport_file(spark, airport_path, exported)
     files = flight_files(spark, flight_paths, exported)
     raw = (files.warn_of_rejected() if skip_rejected else files.stop_on_rejected()).rows()
     # The flights are read twice, first to count the carriers, but their CSV is parsed only once.
-    flights = materialize(drop_unused(raw, settings.target))
-    comparison = compare_tables(flights, airports, settings)
+    return materialize(drop_unused(raw, settings.target)), airports
+
+
+def compare_files(
+    spark: SparkSession,
+    flight_paths: str | Sequence[str],
+    airport_path: str,
+    settings: Settings = STANDARD,
+    skip_rejected: bool = False,
+    exported: bool = False,
+) -> Comparison:
+    """`compare_tables` on `read_files`; prints the baseline, the penalty and the three errors.
+
+    Flights are split by their `flight_id` if the files have one, and otherwise at random.
+    """
+    inputs = read_files(spark, flight_paths, airport_path, settings, skip_rejected, exported)
+    comparison = compare_tables(*inputs, settings)
     print(comparison.to_text())
     return comparison

@@ -38,6 +38,11 @@ class ResumableComparison:
         if stored is not None and Settings(**stored) != settings:
             raise SettingsMismatchError(f"the stages in {folder} were made with {stored}")
 
+    @property
+    def is_prepared(self) -> bool:
+        """Whether the modelling table is stored."""
+        return PREPARATION in self._store.notes
+
     def run(
         self,
         flights: DataFrame | None = None,
@@ -51,7 +56,7 @@ class ResumableComparison:
         """
         stages = STAGES[: STAGES.index(stop_after) + 1]
         pending = [stage for stage in stages if stage not in self._store.notes]
-        if PREPARATION in pending:
+        if not self.is_prepared:
             if flights is None or airports is None:
                 raise ValueError("flights and airports are needed to build the modelling table")
             self._prepare(flights, airports)
@@ -72,7 +77,7 @@ class ResumableComparison:
     def _prepare(self, flights: DataFrame, airports: DataFrame) -> None:
         table = build_modelling_table(flights, airports, self._settings)
         self._store.overwrite("carrier_index", table.carrier_index)
-        rows = self._store.overwrite(PREPARATION, table.training_columns())
+        rows = self._store.overwrite(PREPARATION, table.training_columns(), table.rows_per_file())
         spread = label_spread(rows, self._settings.label).first()
         self._finish(PREPARATION, row_count=spread.row_count, rmse=spread.baseline)
 

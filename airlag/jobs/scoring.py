@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlag.jobs.compare import compare_tables
 from airlag.models.deployed import LIVE_MODEL, DeployedModel, live_model
 from airlag.models.training import lowest_error
-from airlag.models.weight_table import WeightTable
+from airlag.models.weight_table import read_weight_table
 from airlag.operators.preparation import distinct_departures, scorable_flights
 from airlag.reports.comparison import Comparison
 from airlag.settings import STANDARD, Settings
@@ -44,5 +44,6 @@ def score_with_weights(
     departures: DataFrame, airports: DataFrame, weights: DataFrame, folder: str
 ) -> DataFrame:
     """Store the prediction of every model in a weight table for every scorable departure."""
-    scored = WeightTable(weights).score(scorable_flights(distinct_departures(departures), airports))
+    flights = scorable_flights(distinct_departures(departures), airports)
+    scored = read_weight_table(weights).score(flights)
     return store_table(scored.select("flight_id", "model_name", "prediction"), folder, PREDICTIONS)

@@ -13,7 +13,7 @@ from airlag.models.training import Model, load_model
 from airlag.operators.carriers import index_of_codes, number_carriers
 from airlag.operators.preparation import scorable_flights
 from airlag.settings import Settings
-from airlag.sources.store import TableStore
+from airlag.sources.store import NotStoredError, TableStore
 
 # The note of a store that describes the model to score with.
 LIVE_MODEL = "live_model"
@@ -58,7 +58,7 @@ class DeployedModel:
 def live_model(store: TableStore) -> DeployedModel:
     """Load the model that the store's `LIVE_MODEL` note describes."""
     if LIVE_MODEL not in store.notes:
-        raise LookupError(f"{store.folder} holds no live model")
+        raise NotStoredError(f"{store.folder} holds no live model")
     description = store.notes[LIVE_MODEL]
     model = load_model(store, description["model"])
     settings = Settings(**description["settings"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -21,9 +20,6 @@ from airlag.sources.store import TableStore
 FEATURES_COLUMN = "_features"
 ENSEMBLE_KINDS = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 
-# Below this many rows, a task costs more to start than its share of a tree level takes.
-_MIN_ROWS_PER_TASK = 30_000
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -122,16 +118,5 @@ class TreeTrainer:
         rows = self._table.train
         if without_fold is not None:
             rows = rows.where(f"fold <> {without_fold}")
-        rows = _spread(rows.select(*settings.target.columns), row_count)
         vectors = rows.select(settings.label, features.vector(FEATURES_COLUMN))
         return TreeModel(features, estimator.fit(vectors))
-
-
-def _spread(rows: DataFrame, row_count: int) -> DataFrame:
-    """Use idle cores when the table has few files. A table with many is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    if rows.rdd.getNumPartitions() >= wanted:
-        return rows
-    # Bootstrap draws follow the row order, which a shuffle alone would leave to chance.
-    return rows.repartition(wanted).sortWithinPartitions(*rows.columns)

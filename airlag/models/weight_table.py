@@ -7,95 +7,171 @@ where the flight is in the row's category. Any other term has the value 0.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import combinations, groupby
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airlag.columns import CONTINUOUS_FEATURES
+from airlag.functions.constants import constant
 from airlag.functions.values import number
-from airlag.models.linear import LinearModel
 from airlag.operators.joins import join_lookup
+from airlag.sources.scratch import materialize
 
-# Weight tables within both limits become constants in the plan. Larger ones are joined.
-MAX_INLINED_TERMS = 20_000
-MAX_INLINED_MODELS = 64
+# Weight tables within both limits become a constant in the plan. Larger ones are joined.
+MAX_INLINED_TERMS = 5_000
+MAX_INLINED_MODELS = 32
 
+_SCALAR_TERMS = ("intercept", *CONTINUOUS_FEATURES)
 _CALENDAR_TERMS = ("month", "dayofweek")
-_PREDICTIONS_TYPE = "array<struct<model_name: string, prediction: double>>"
+_CATEGORY_TYPES = {"month": "double", "dayofweek": "double", "uniquecarrier": "string"}
+_MODEL_TYPE = "struct<model_name: string, {}, {}>".format(
+    ", ".join(f"{term}: double" for term in _SCALAR_TERMS),
+    ", ".join(f"{term}: array<double>" for term in _CATEGORY_TYPES),
+)
 
 
-class WeightTable:
-    """The models of a weight table, read once and ready to score any number of DataFrames."""
+def read_weight_table(weights: DataFrame) -> WeightTable:
+    """The models of a weight table, ready to score any number of DataFrames."""
+    terms = weights.withColumn("category_number", number("category") + 0.0)
+    leading = terms.take(MAX_INLINED_TERMS + 1)
+    models = {row.model_name for row in leading}
+    if len(leading) <= MAX_INLINED_TERMS and len(models) <= MAX_INLINED_MODELS:
+        return _InlinedWeights(leading)
+    return _JoinedWeights(terms)
 
-    def __init__(self, weights: DataFrame) -> None:
-        self._terms = weights.withColumn("category_number", number("category"))
-        terms = self._terms.take(MAX_INLINED_TERMS + 1)
-        by_model = defaultdict(list)
+
+class WeightTable(Protocol):
+    def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
+        """Every row once per model, with `model_name` and `prediction`.
+
+        With `keep_all`, a table without models gives every row once, with nulls.
+        """
+
+    def score_pairs(self, rows: DataFrame) -> DataFrame:
+        """Every row once per two models: `model_a`, `prediction_a`, and the same for the later b."""
+
+
+class _InlinedWeights:
+    """Scores within the row, against an array of all models that is a constant of the plan."""
+
+    def __init__(self, terms: Sequence[Row]) -> None:
+        # A fixed order of addition keeps predictions independent of the table's row order.
+        terms = sorted(terms, key=lambda row: (row.model_name, row.category or "", row.weight))
+        # Each category's position in the models' lists of effects; 0 stands for all others.
+        self._positions: dict[str, dict[Any, int]] = {term: {} for term in _CATEGORY_TYPES}
         for row in terms:
-            by_model[row.model_name].append(row)
-        self._models: dict[str, LinearModel] | None = None
-        if len(terms) <= MAX_INLINED_TERMS and len(by_model) <= MAX_INLINED_MODELS:
-            self._models = {name: _linear_model(by_model[name]) for name in sorted(by_model)}
-
-    def with_predictions(self, rows: DataFrame) -> DataFrame:
-        """Add `predictions`, an array of `model_name` and `prediction` that is sorted by name."""
-        if self._models is None:
-            return _predict_by_join(rows, self._terms)
-        entries = (
-            F.struct(F.lit(name).alias("model_name"), model.prediction().alias("prediction"))
-            for name, model in self._models.items()
+            if _category(row) is not None:
+                known = self._positions[row.term]
+                known.setdefault(_category(row), len(known) + 1)
+        by_model = groupby(terms, key=lambda row: row.model_name)
+        self._models = [self._model(name, rows) for name, rows in by_model]
+
+    def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
+        explode = F.explode_outer if keep_all else F.explode
+        models = constant(self._models, f"array<{_MODEL_TYPE}>")
+        paired = self._with_positions(rows).withColumn("_model", explode(models))
+        return paired.select(*rows.columns, "_model.model_name", _prediction("_model", "prediction"))
+
+    def score_pairs(self, rows: DataFrame) -> DataFrame:
+        pairs = [{"_a": a, "_b": b} for a, b in combinations(self._models, 2)]
+        models = constant(pairs, f"array<struct<_a: {_MODEL_TYPE}, _b: {_MODEL_TYPE}>>")
+        return (
+            self._with_positions(rows)
+            .select("*", F.inline(models))
+            .select(
+                *rows.columns,
+                F.expr("_a.model_name AS model_a"),
+                _prediction("_a", "prediction_a"),
+                F.expr("_b.model_name AS model_b"),
+                _prediction("_b", "prediction_b"),
+            )
+        )
+
+    def _model(self, name: str, terms: Iterable[Row]) -> dict[str, Any]:
+        scalars = dict.fromkeys(_SCALAR_TERMS, 0.0)
+        effects = {term: [0.0] * (len(known) + 1) for term, known in self._positions.items()}
+        for row in terms:
+            if row.term in scalars:
+                scalars[row.term] += row.weight
+            elif _category(row) is not None:
+                effects[row.term][self._positions[row.term][_category(row)]] += row.weight
+        return {"model_name": name, **scalars, **effects}
+
+    def _with_positions(self, rows: DataFrame) -> DataFrame:
+        def position(term: str) -> Column:
+            known = constant(list(self._positions[term]), f"array<{_CATEGORY_TYPES[term]}>")
+            return F.array_position(known, F.col(term)).cast("int")
+
+        return rows.withColumns({f"_{term}_position": position(term) for term in _CATEGORY_TYPES})
+
+
+def _category(row: Row) -> float | str | None:
+    if row.term in _CALENDAR_TERMS:
+        return row.category_number
+    return row.category if row.term == "uniquecarrier" else None
+
+
+def _prediction(model: str, alias: str) -> Column:
+    products = (f"{model}.{name} * {name}" for name in CONTINUOUS_FEATURES)
+    effects = (f"get({model}.{term}, _{term}_position)" for term in _CATEGORY_TYPES)
+    return F.expr(f"{' + '.join([f'{model}.intercept', *products, *effects])} AS {alias}")
+
+
+class _JoinedWeights:
+    """Multiplies flights by weights as two sparse matrices, joined on the name of an input.
+
+    Flights have no key of their own here, so equal rows are scored once and then multiplied again.
+    """
+
+    def __init__(self, terms: DataFrame) -> None:
+        term = F.col("term")
+        term_input = (
+            F.when(term.isin(*_SCALAR_TERMS), term)
+            .when(term.isin(*_CALENDAR_TERMS), F.expr("term || '=' || category_number"))
+            .when(term == "uniquecarrier", F.expr("term || '=' || category"))
+        )
+        # An intercept of zero lets a model predict even the flights that match none of its terms.
+        self._weights = terms.select("model_name", term_input.alias("_input"), "weight").union(
+            terms.selectExpr("model_name", "'intercept'", "0D").distinct()
         )
-        return rows.withColumn("predictions", F.array(*entries).cast(_PREDICTIONS_TYPE))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Every row once per model, with `model_name` and `prediction`."""
-        return self.with_predictions(rows).selectExpr("*", "inline(predictions)").drop("predictions")
-
-
-def _linear_model(terms: Iterable[Row]) -> LinearModel:
-    intercept, weights, effects = 0.0, Counter(), defaultdict(Counter)
-    # A fixed order of addition keeps predictions independent of the table's row order.
-    for row in sorted(terms, key=lambda row: (row.term, row.category or "", row.weight)):
-        if row.term == "intercept":
-            intercept += row.weight
-        elif row.term in CONTINUOUS_FEATURES:
-            weights[row.term] += row.weight
-        elif row.term in _CALENDAR_TERMS and row.category_number is not None:
-            effects[row.term][row.category_number + 0.0] += row.weight
-        elif row.term == "uniquecarrier" and row.category is not None:
-            effects[row.term][row.category] += row.weight
-    pairs = {name: list(by_category.items()) for name, by_category in effects.items()}
-    return LinearModel(intercept, dict(weights), pairs)
-
-
-def _predict_by_join(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Multiply flights by weights as two sparse matrices, joined on the name of a model input."""
-    term_input = (
-        F.when(F.col("term").isin("intercept", *CONTINUOUS_FEATURES), F.col("term"))
-        .when(F.col("term").isin(*_CALENDAR_TERMS), F.expr("term || '=' || (category_number + 0D)"))
-        .when(F.col("term") == "uniquecarrier", F.expr("term || '=' || category"))
-    )
-    # An intercept of zero lets a model predict even the flights that match none of its terms.
-    weights = terms.select("model_name", term_input.alias("_input"), "weight").union(
-        terms.selectExpr("model_name", "'intercept'", "0D").distinct()
-    )
-    inputs = [
-        "'intercept', 1D",
-        *(f"'{name}', {name}" for name in CONTINUOUS_FEATURES),
-        *(f"'{name}=' || ({name} + 0D), 1D" for name in _CALENDAR_TERMS),
-        "'uniquecarrier=' || uniquecarrier, 1D",
-    ]
-    # Rows have no key of their own, so equal ones are scored once and multiplied again afterwards.
-    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    values = distinct.selectExpr("*", f"stack({len(inputs)}, {', '.join(inputs)}) AS (_input, _value)")
-    return (
-        join_lookup(values, weights, ["_input"])
-        .groupBy(*distinct.columns, "model_name")
-        .agg(F.expr("sum(weight * _value) AS prediction"))
-        .groupBy(*distinct.columns)
-        .agg(F.expr("sort_array(collect_list(struct(model_name, prediction))) AS predictions"))
-        .withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
-        .drop("_copies")
-    )
+
+    def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
+        return _repeat_copies(self._score_distinct(rows))
+
+    def score_pairs(self, rows: DataFrame) -> DataFrame:
+        flight = [*rows.columns, "_copies"]
+        pairs = (
+            self._score_distinct(rows)
+            .groupBy(*flight)
+            .agg(F.expr("sort_array(collect_list(struct(model_name, prediction))) AS _all"))
+            .selectExpr("*", "posexplode(_all) AS (_position, _a)")
+            .selectExpr("*", "explode(slice(_all, _position + 2, size(_all))) AS _b")
+        )
+        sides = (
+            F.col(f"_{side}.{field}").alias(f"{name}_{side}")
+            for side in "ab"
+            for field, name in (("model_name", "model"), ("prediction", "prediction"))
+        )
+        return _repeat_copies(pairs.select(*flight, *sides))
+
+    def _score_distinct(self, rows: DataFrame) -> DataFrame:
+        inputs = [
+            "'intercept', 1D",
+            *(f"'{name}', {name}" for name in CONTINUOUS_FEATURES),
+            *(f"'{name}=' || ({name} + 0D), 1D" for name in _CALENDAR_TERMS),
+            "'uniquecarrier=' || uniquecarrier, 1D",
+        ]
+        distinct = materialize(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")))
+        stacked = f"stack({len(inputs)}, {', '.join(inputs)}) AS (_input, _value)"
+        return (
+            join_lookup(distinct.selectExpr("*", stacked), self._weights, ["_input"])
+            .groupBy(*distinct.columns, "model_name")
+            .agg(F.expr("sum(weight * _value) AS prediction"))
+        )
+
+
+def _repeat_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")

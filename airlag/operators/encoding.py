@@ -8,9 +8,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.functions.constants import constant
@@ -19,6 +18,8 @@ from airlag.functions.values import quoted
 WEEKDAYS = 7
 MONTHS = 12
 
+_ROWS_TO_RULE_OUT = 500
+
 
 def indicator_slot_sql(name: str, width: int) -> str:
     """SQL for the entry that a category sets in a one-hot vector, or `width` if it sets none."""
@@ -129,15 +130,22 @@ def detect_categories(
 ) -> dict[str, list[float]]:
     """The values of every column that has at most `max_categories`: 0 first, the rest ascending.
 
-    Exact and in one pass, in which a task stops tracking a column once it has too many values.
+    The result is exact. Columns that have too many values in the first rows are settled by those
+    rows, which spares the full pass from finding every distinct time of day.
     """
-    if rows.isEmpty():
-        return {name: [] for name in columns}
-    # Adding zero turns negative zero into zero.
-    values = F.expr(f"array({', '.join(f'{quoted(name)} + 0D' for name in columns)})")
-    indexer = VectorIndexer(maxCategories=max_categories, inputCol="values", outputCol="indexed")
-    found = indexer.fit(rows.select(array_to_vector(values).alias("values"))).categoryMaps
-    return {
-        columns[slot]: sorted(found[slot], key=lambda value: (value != 0, value))
-        for slot in sorted(found)
-    }
+    first_rows = rows.select(*columns).take(_ROWS_TO_RULE_OUT)
+    candidates = [
+        name for name in columns if len({row[name] for row in first_rows}) <= max_categories
+    ]
+    found: dict[str, list[float]] = {name: [] for name in candidates}
+    if candidates:
+        in_order = Window.partitionBy("name").orderBy(F.col("value") != 0, "value")
+        leading = (
+            rows.unpivot([], candidates, "name", "value")
+            .distinct()
+            .withColumn("position", F.row_number().over(in_order))
+            .where(F.col("position") <= max_categories + 1)
+        )
+        for row in sorted(leading.collect(), key=lambda row: row.position):
+            found[row.name].append(row.value)
+    return {name: values for name, values in found.items() if len(values) <= max_categories}

@@ -14,6 +14,9 @@ from airlag.operators.split import hash_split, held_out_rows, random_split, trai
 from airlag.settings import STANDARD, Settings
 from airlag.sources.scratch import materialize
 
+# Below this many rows, a task costs more to start than its share of a tree level takes.
+_MIN_ROWS_PER_FILE = 40_000
+
 
 @dataclass(frozen=True)
 class ModellingTable:
@@ -44,9 +47,14 @@ class ModellingTable:
         """The rows narrowed to what training needs and the `keep` columns."""
         return self.rows.select(*keep, *self.settings.target.columns, "split_name", "fold")
 
+    def rows_per_file(self) -> int:
+        """A file size that gives every core work even if the flights came in a few large pieces."""
+        labelled = sum(count for (count,) in self.carrier_index.select("row_count").take(len(self.carriers)))
+        return max(_MIN_ROWS_PER_FILE, labelled // self.spark.sparkContext.defaultParallelism)
+
     def materialized(self, keep: Sequence[str] = ()) -> ModellingTable:
         """The table prepared once and for all, for work that passes over it many times."""
-        return replace(self, rows=materialize(self.training_columns(keep)))
+        return replace(self, rows=materialize(self.training_columns(keep), self.rows_per_file()))
 
 
 def build_modelling_table(

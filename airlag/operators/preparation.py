@@ -56,9 +56,9 @@ def typed_flights(raw: DataFrame, keep: Sequence[str] = ("flight_id",)) -> DataF
     return typed_measures(fields).withColumn("cancelled", flag("cancelled"))
 
 
-def typed_airports(raw: DataFrame) -> DataFrame:
-    """Every listing's code as written and its coordinates as numbers."""
-    return raw.select(*AIRPORT_FIELDS).withColumns(_numbers(raw, ("lat", "long")))
+def typed_airports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every listing's code as written, its coordinates as numbers and the `keep` columns."""
+    return raw.select(*AIRPORT_FIELDS, *keep).withColumns(_numbers(raw, ("lat", "long")))
 
 
 def drop_unlabelled(flights: DataFrame, label: str = "arrdelay") -> DataFrame:
@@ -113,7 +113,12 @@ def _complete_rows(
     required = required_inputs(columns)
     measured = [name for name in required if name not in ("uniquecarrier", *COORDINATES)]
     numeric = numeric_inputs(_skip_marked_missing(flights, measured), clock)
-    located = join_airports(numeric, typed_airports(airports))
+    extras = [
+        name
+        for name in airports.columns
+        if name not in AIRPORT_FIELDS and any(role + name in keep for role in AIRPORT_ROLES)
+    ]
+    located = join_airports(numeric, typed_airports(airports, extras))
     # One test over flight and airport columns stays above the joins. Separate null filters would
     # be pushed below the projection, and every field would be parsed twice.
     complete = located.dropna(subset=required)
@@ -130,7 +135,8 @@ def clean_flights(
     """The flights that can train a model: labelled, between listed airports and complete.
 
     Nothing is imputed and repeated flights stay. The carrier is still a code; see
-    `airlag.operators.modelling` for the table in which it is numbered.
+    `airlag.operators.modelling` for the table in which it is numbered. `keep` names further
+    columns to carry along: the flights' own, or the airports' with a role, as in `originstate`.
     """
     return _complete_rows(flights, airports, target.columns, clock, keep)
 
@@ -148,4 +154,4 @@ def scorable_flights(
 
 def distinct_departures(departures: DataFrame) -> DataFrame:
     """One take-off message per flight. A message that is sent again is an exact copy."""
-    return departures.distinct()
+    return drop_unused(departures).distinct()

@@ -1,5 +1,6 @@
 """Named queries over a data folder of raw Parquet tables.
 
-Each is a function of a session and the folder, and returns a DataFrame. Where plain SQL can state
+Each is a function of a session and the data folder, and returns a DataFrame. Those that store
+tables keep them in their optional `folder`, or else in a scratch folder. Where plain SQL can state
 a query's result, the constant NAME_SQL below it does so, and the tests hold the two together.
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlag.models.weight_table import WeightTable
+from airlag.models.weight_table import WeightTable, read_weight_table
 from airlag.operators.modelling import ModellingTable, build_modelling_table
 from airlag.operators.preparation import clean_flights
 from airlag.sources.tables import read_table
@@ -24,7 +24,7 @@ def indexed_history(spark: SparkSession, data_dir: str) -> ModellingTable:
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> WeightTable:
-    return WeightTable(read_table(spark, data_dir, "model_weights"))
+    return read_weight_table(read_table(spark, data_dir, "model_weights"))
 
 
 def scored_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, run on a data folder's tables until they have caught up."""
+"""The streaming jobs, run on a data folder's tables until they have caught up.
+
+Given the same `folder` again, a job resumes there and reads only the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +14,16 @@ from airlag.sources.tables import read_table, stream_table
 from airlag.streaming import departures, labels, retraining, running_fits
 
 
-def stream_score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_departures(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One prediction of the `all_inputs` model per take-off, or the reason why there is none."""
     job = departures.score_arriving_departures(
         stream_table(spark, data_dir, "departures"),
         read_table(spark, data_dir, "airports"),
         read_table(spark, data_dir, "model_weights"),
         "all_inputs",
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     return job.catch_up().read(departures.SCORES)
 
@@ -38,13 +43,15 @@ FROM {sql.DEPARTURES} LEFT JOIN predictions USING (flight_id)
 """
 
 
-def stream_input_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_input_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Sliding windows over the take-offs: unknown airlines and airports, and mean delays."""
     job = departures.monitor_inputs(
         stream_table(spark, data_dir, "departures"),
         index_carriers(read_table(spark, data_dir, "flights")),
         read_table(spark, data_dir, "airports"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     counts = ("flight_count", "unknown_carrier", "unlisted_airport")
     windows = job.catch_up().read(departures.WINDOWS)
@@ -68,12 +75,14 @@ FROM windowed GROUP BY window_start
 """
 
 
-def stream_label_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_departures(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every departed flight with the delay that its latest arrival message reports."""
     job = labels.label_departures(
         stream_table(spark, data_dir, "departures"),
         stream_table(spark, data_dir, "arrivals"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     take_off = ("takeoff_at", "uniquecarrier", "origin", "dest", "depdelay", "taxiout")
     flights = labels.departed(job.catch_up().read(labels.LIVE_FLIGHTS))
@@ -90,14 +99,16 @@ FROM {sql.DEPARTURES} LEFT JOIN (
 """
 
 
-def stream_daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_model_error(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each stored model's live error by day of take-off, as true arrival delays come in."""
     job = labels.track_daily_errors(
         stream_table(spark, data_dir, "departures"),
         stream_table(spark, data_dir, "arrivals"),
         read_table(spark, data_dir, "airports"),
         read_table(spark, data_dir, "model_weights"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     return job.catch_up().read(labels.DAILY_ERRORS)
 
@@ -112,12 +123,14 @@ WHERE takeoff_at IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_baseline(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The naive baseline, overall and per airline, kept current as flight records arrive."""
     job = running_fits.track_baseline(
         stream_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "airports"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     return job.catch_up().read(running_fits.BASELINES)
 
@@ -129,23 +142,25 @@ FROM {sql.CLEAN} GROUP BY ROLLUP (uniquecarrier) HAVING count(*) > 0
 """
 
 
-def stream_refit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_ridge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A ridge model kept fitted to all flights so far, without reading earlier batches again."""
     job = running_fits.refit_ridge(
         stream_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "airports"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     return job.catch_up().read(running_fits.WEIGHTS)
 
 
-def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_and_promote(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The contests in which models retrained on live flights challenge the scoring model."""
     job = retraining.retrain_and_promote(
         stream_table(spark, data_dir, "departures"),
         stream_table(spark, data_dir, "arrivals"),
         read_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "airports"),
-        scratch_folder(spark),
+        folder or scratch_folder(spark),
     )
     return job.catch_up().read(retraining.CONTESTS)

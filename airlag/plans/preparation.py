@@ -108,18 +108,20 @@ FROM flights
 """
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The clean, all-numeric flights, stored with their carrier index and read back."""
     flights, airports = flights_and_airports(spark, data_dir)
-    return history.store_modelling_table(flights, airports, scratch_folder(spark))
+    return history.store_modelling_table(flights, airports, folder or scratch_folder(spark))
 
 
 MODELLING_TABLE_SQL = f"SELECT flight_id, {sql.MODELLING_COLUMNS} FROM {sql.INDEXED}"
 
 
-def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_flight_corrections(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored flight history after corrected, added and withdrawn records are applied."""
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     history.store_flights(read_table(spark, data_dir, "flights"), folder)
     return history.correct_flights(read_table(spark, data_dir, "flight_corrections"), folder)
 
@@ -135,10 +137,12 @@ SELECT flight_id, {", ".join(SOURCE_FIELDS)} FROM last_changes WHERE change_kind
 """
 
 
-def refresh_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_modelling_table(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored modelling table after only its corrected flights are prepared again."""
     flights, airports = flights_and_airports(spark, data_dir)
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     history.store_modelling_table(flights, airports, folder)
     corrections = read_table(spark, data_dir, "flight_corrections")
     return history.correct_modelling_table(corrections, airports, folder)

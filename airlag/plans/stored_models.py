@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.jobs.scoring import score_with_weights
+from airlag.operators.preparation import clean_flights
 from airlag.operators.split import hash_split
 from airlag.plans import sql
-from airlag.plans.inputs import clean_history, scored_history, stored_models
+from airlag.plans.inputs import clean_history, flights_and_airports, scored_history, stored_models
 from airlag.reports import accuracy, bootstrap
 from airlag.sources.scratch import scratch_folder
 from airlag.sources.tables import read_table
 
 
-def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_departures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every stored model's prediction for every newly departed flight, stored and read back."""
     names = ("departures", "airports", "model_weights")
     departures, airports, weights = (read_table(spark, data_dir, name) for name in names)
-    return score_with_weights(departures, airports, weights, scratch_folder(spark))
+    return score_with_weights(departures, airports, weights, folder or scratch_folder(spark))
 
 
 SCORE_DEPARTURES_SQL = f"""
@@ -86,8 +87,8 @@ FROM {sql.SCORED} QUALIFY miss_rank <= 10
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one stored model really beats another, judged flight by flight."""
-    predicted = stored_models(spark, data_dir).with_predictions(clean_history(spark, data_dir))
-    return accuracy.paired_differences(predicted)
+    pairs = stored_models(spark, data_dir).score_pairs(clean_history(spark, data_dir))
+    return accuracy.paired_differences(pairs)
 
 
 PAIRED_MODEL_COMPARISON_SQL = f"""
@@ -132,4 +133,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval on each stored model's error, by resampling the flights."""
-    return bootstrap.rmse_intervals(scored_history(spark, data_dir))
+    flights, airports = flights_and_airports(spark, data_dir)
+    clean = clean_flights(flights, bootstrap.number_listings(airports), keep=bootstrap.PAIRING_KEY)
+    scored = stored_models(spark, data_dir).score(clean)
+    return bootstrap.rmse_intervals(scored, bootstrap.PAIRING_KEY)

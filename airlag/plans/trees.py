@@ -44,11 +44,13 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_studies.feature_importances(spark, train_models(table, TREE_MODEL_NAMES))
 
 
-def export_tree_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_tree_ensembles(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Both models' trees as a stored table that can be audited or scored without Spark."""
     table = indexed_history(spark, data_dir).materialized()
     trees = tree_studies.tree_table(spark, train_models(table, TREE_MODEL_NAMES))
-    return store_table(trees, scratch_folder(spark), "trees")
+    return store_table(trees, folder or scratch_folder(spark), "trees")
 
 
 def explain_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

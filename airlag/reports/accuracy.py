@@ -6,8 +6,6 @@ may come from any kind of model.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +19,6 @@ from airlag.sources.scratch import materialize
 # A flight counts as late from this many minutes of arrival delay.
 LATE_MINUTES = 15
 
-# The name of each segment, and SQL for the value that a clean flight has in it.
-SEGMENTS = {
-    "uniquecarrier": "uniquecarrier",
-    "origin": "origin",
-    "dest": "dest",
-    "year": "flight_year",
-    "month": "int(month)",
-    "all": "'all'",
-}
-
 
 def overall_metrics(scored: DataFrame) -> DataFrame:
     """Each model's errors and explained variance, beside the naive baseline."""
@@ -46,21 +34,32 @@ def overall_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_errors(scored: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
-    """Each model's error and bias within every value of every segment."""
-    names = list(segments)
-    values = scored.selectExpr(
-        "model_name", "prediction", "arrdelay", *(f"{segments[name]} AS `{name}`" for name in names)
+def segment_errors(scored: DataFrame) -> DataFrame:
+    """Each model's error and bias per carrier, origin, dest, year and month, and over all rows."""
+    # Each row is added to two groups rather than six; the segments are sums of those groups.
+    route, period = ["origin", "dest"], ["uniquecarrier", "flight_year", "month"]
+    groupings = [["model_name", *route], ["model_name", *period]]
+    subtotals = scored.groupingSets(groupings, "model_name", *route, *period).agg(
+        F.count("*").alias("flights"),
+        F.sum(error()).alias("errors"),
+        F.sum(error() ** 2).alias("squares"),
+    )
+    segments = subtotals.selectExpr(
+        "*",
+        """explode(map(
+            'uniquecarrier', uniquecarrier, 'origin', origin, 'dest', dest,
+            'year', string(flight_year), 'month', string(int(month)), 'all', nvl2(month, 'all', NULL)
+        )) AS (segment, segment_value)""",
+    )
+    return (
+        segments.where("segment_value IS NOT NULL")
+        .groupBy("model_name", "segment", "segment_value")
+        .agg(
+            F.expr("sum(flights) AS row_count"),
+            F.expr("sqrt(sum(squares) / sum(flights)) AS rmse"),
+            F.expr("sum(errors) / sum(flights) AS bias"),
+        )
     )
-    segment = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-    groups = values.groupingSets([["model_name", name] for name in names], "model_name", *names)
-    return groups.agg(
-        segment.alias("segment"),
-        F.coalesce(*(F.col(name).cast("string") for name in names)).alias("segment_value"),
-        F.count("*").alias("row_count"),
-        rmse(error()).alias("rmse"),
-        F.avg(error()).alias("bias"),
-    ).drop(*names)
 
 
 def calibration(scored: DataFrame, band_minutes: float = 10.0) -> DataFrame:
@@ -93,18 +92,14 @@ def largest_misses(scored: DataFrame, per_origin: int = 10) -> DataFrame:
     )
 
 
-def paired_differences(predicted: DataFrame, margin: float = 1e-9) -> DataFrame:
+def paired_differences(pairs: DataFrame, margin: float = 1e-9) -> DataFrame:
     """For every two models, their difference in squared error flight by flight.
 
-    `predicted` holds each flight once, with the sorted `predictions` array of a `WeightTable`, so
-    the models meet within the row and nothing is joined. A win needs more than `margin` minutes.
+    `pairs` comes from `WeightTable.score_pairs`. A win needs more than `margin` minutes.
     """
-    pairs = predicted.selectExpr(
-        "arrdelay", "predictions", "posexplode(predictions) AS (position, a)"
-    ).selectExpr("arrdelay", "a", "explode(slice(predictions, position + 2, size(predictions))) AS b")
-    miss_a, miss_b = F.abs(error("a.prediction")), F.abs(error("b.prediction"))
+    miss_a, miss_b = F.abs(error("prediction_a")), F.abs(error("prediction_b"))
     difference = miss_a**2 - miss_b**2
-    return pairs.groupBy(F.expr("a.model_name AS model_a"), F.expr("b.model_name AS model_b")).agg(
+    return pairs.groupBy("model_a", "model_b").agg(
         F.count("*").alias("row_count"),
         F.avg(difference).alias("mean_difference"),
         (F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("std_error"),

@@ -15,23 +15,38 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlag.columns import AIRPORT_FIELDS, COORDINATES
 from airlag.functions.constants import double_sql
 from airlag.functions.metrics import error
+from airlag.operators.preparation import typed_airports
 
 BUCKETS = 2048
 
+# Identifies a flight together with the two airport listings that it was paired with.
+PAIRING_KEY = ("flight_id", *COORDINATES, "origincopy", "destcopy")
+
 # The distribution function of a Poisson variable with mean 1, as far as it differs from 1.
 _POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
+def number_listings(airports: DataFrame) -> DataFrame:
+    """Tell identical listings apart by a `copy` number, which makes `PAIRING_KEY` unique."""
+    copies = typed_airports(airports).groupBy(*AIRPORT_FIELDS).count()
+    return copies.selectExpr(*AIRPORT_FIELDS, "explode(sequence(1, count)) AS copy")
+
+
 def rmse_intervals(
-    scored: DataFrame, resamples: int = 200, confidence: float = 0.95, seed: int = 42
+    scored: DataFrame,
+    row_key: Sequence[str] = ("flight_id",),
+    resamples: int = 200,
+    confidence: float = 0.95,
+    seed: int = 42,
 ) -> DataFrame:
     """Each model's exact RMSE, with its bootstrap standard error and percentile interval.
 
     Rows that are equal in `row_key` are drawn together. All models meet the same resamples.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "flight_id"), BUCKETS)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *row_key), BUCKETS)
     buckets = scored.groupBy("model_name", bucket.alias("bucket")).agg(
         F.count("*").alias("size"), F.sum(error() ** 2).alias("squares")
     )

@@ -16,7 +16,7 @@ from airlag.columns import (
 )
 from airlag.functions.csv_text import field_count, header_names
 from airlag.functions.geo import great_circle_miles
-from airlag.functions.schedule import clock_minutes, schedule_seconds
+from airlag.functions.schedule import clock_minutes, flight_date
 from airlag.functions.values import flag, is_blank, is_missing, number
 from airlag.operators.joins import join_lookup
 from airlag.operators.preparation import (
@@ -170,25 +170,25 @@ def route_distances(clean: DataFrame, tolerance: float = 0.1) -> DataFrame:
 
 def clock_differences(flights: DataFrame) -> DataFrame:
     """Per scheduled clock, how many times the lenient reading keeps, shifts or loses."""
-    readings = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            schedule_seconds(name, "hhmm").alias("standard"),
-            schedule_seconds(name, "lenient").alias("lenient"),
+    dated = flights.withColumn("dated", flight_date().isNotNull())
+    clocks = dated.unpivot("dated", list(CLOCK_FIELDS), "field_name", "clock")
+    readings = {
+        name: F.when(F.col("dated"), clock_minutes("clock", name) * 60.0)
+        for name in ("hhmm", "lenient")
+    }
+    outcome = """CASE WHEN hhmm = lenient THEN 'same'
+                      WHEN hhmm <> lenient THEN 'shifted'
+                      WHEN hhmm IS NOT NULL THEN 'lenient_null'
+                      WHEN lenient IS NOT NULL THEN 'default_null'
+                      ELSE 'both_null' END AS outcome"""
+    return (
+        clocks.groupBy(*clocks.columns)
+        .count()
+        .withColumns(readings)
+        .groupBy("field_name", F.expr(outcome))
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count * abs(lenient - hhmm)) / sum(count) AS mean_shift"),
+            F.expr("max(abs(lenient - hhmm)) AS max_shift"),
         )
-        for name in CLOCK_FIELDS
-    )
-    compared = flights.select(F.inline(F.array(*readings))).selectExpr(
-        "field_name",
-        """CASE WHEN standard = lenient THEN 'same'
-                WHEN standard <> lenient THEN 'shifted'
-                WHEN standard IS NOT NULL THEN 'lenient_null'
-                WHEN lenient IS NOT NULL THEN 'default_null'
-                ELSE 'both_null' END AS outcome""",
-        "double(abs(lenient - standard)) AS shift",
-    )
-    return compared.groupBy("field_name", "outcome").agg(
-        F.count("*").alias("row_count"),
-        F.avg("shift").alias("mean_shift"),
-        F.max("shift").alias("max_shift"),
     )

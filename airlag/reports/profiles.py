@@ -101,9 +101,10 @@ def distinct_codes(flights: DataFrame) -> DataFrame:
 
     by_year = (
         drop_unlabelled(flights)
-        .groupBy(F.year(flight_date()).alias("flight_year"))
-        .agg(*map(tally, _CODES))
-        .where("flight_year IS NOT NULL")
+        .withColumn("flight_year", F.year(flight_date()))
+        .groupBy("flight_year")
+        .agg(F.count("flight_year").alias("dated_rows"), *map(tally, _CODES))
+        .where("dated_rows > 0")
         .unpivot("flight_year", list(_CODES), "field_name", "tally")
     )
     groupings = [["flight_year", "field_name"], ["field_name"]]

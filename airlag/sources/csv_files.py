@@ -46,6 +46,7 @@ def missing_columns(names: Column, required: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class _Summary:
+    files: int
     rejected: int
     widest: int
     last_needed: int
@@ -93,6 +94,8 @@ class HeadedCsv:
         return rejected.select("file_path", "file_name", "missing_columns")
 
     def stop_on_rejected(self) -> HeadedCsv:
+        if not self._summary.files:
+            raise MissingColumnsError(f"no *{self._suffix} file with a header in {self._paths}")
         if self._summary.rejected:
             raise MissingColumnsError(self._rejection_message())
         return self
@@ -158,14 +161,15 @@ class HeadedCsv:
 
     def _summarize(self) -> _Summary:
         accepted = "FILTER (WHERE size(missing_columns) = 0)"
-        rejected, widest, last_needed, *lacking = self._headers.selectExpr(
+        files, rejected, widest, last_needed, *lacking = self._headers.selectExpr(
+            "count(*)",
             "count_if(size(missing_columns) > 0)",
             f"coalesce(max(header_fields) {accepted}, 1)",
             f"coalesce(max(array_max(positions)) {accepted}, 0) + 1",
             *(f"count_if(positions[{slot}] < 0) {accepted}" for slot in range(len(self._wanted))),
         ).first()
-        columns = [name for name, files in zip(self._wanted, lacking) if not files]
-        return _Summary(rejected, widest, last_needed, columns)
+        columns = [name for name, count in zip(self._wanted, lacking) if not count]
+        return _Summary(files, rejected, widest, last_needed, columns)
 
     def _rejection_message(self) -> str:
         examples = self.rejected.orderBy("file_path").take(_EXAMPLES_IN_MESSAGE)

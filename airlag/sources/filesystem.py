@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [match.getPath().toString() for match in self._hadoop.globStatus(self._path(pattern)) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the alphabetically last file that matches a glob pattern."""
         matches: Any = self._hadoop.globStatus(self._path(pattern))
@@ -51,12 +56,16 @@ class FileSystem:
         """Give a file a name that is still free."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._hadoop.mkdirs(self._path(target).getParent())
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def new_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a fresh name that is removed when the application ends."""
-        folder = self._hadoop.makeQualified(self._path(parent, f"{prefix}-{uuid.uuid4().hex}"))
+    def new_temporary_folder(self, parent: str, scope: ExitStack | None = None) -> str:
+        """Make a folder with a fresh name that is removed with `scope`, or else with the JVM."""
+        folder = self._hadoop.makeQualified(self._path(parent, f"airlag-{uuid.uuid4().hex}"))
         self._hadoop.mkdirs(folder)
-        self._hadoop.deleteOnExit(folder)
+        if scope is None:
+            self._hadoop.deleteOnExit(folder)
+        else:
+            scope.callback(self._hadoop.delete, folder, True)
         return folder.toString()

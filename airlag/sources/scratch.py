@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from airlag.sources.filesystem import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -21,18 +26,30 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts until the application ends."""
+    """A new, empty folder that all executors can reach.
+
+    It lasts to the end of the enclosing `scratch_scope`, or else of the application.
+    """
     root = _shared_root(spark)
-    return FileSystem(spark, root).new_temporary_folder(root, "airlag")
+    return FileSystem(spark, root).new_temporary_folder(root, _SCOPE.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-lived jobs must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan.
 
     Unlike a cache, the result survives the loss of executors, fixes random draws for good, has a
-    known size and lets later steps read only the columns that they need.
+    known size and lets later steps read only the columns that they need. `rows_per_file`
+    limits the files, unless it is 0.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -26,6 +26,13 @@ from pyspark.sql.types import StructType
 from airlag.operators.joins import broadcast_if_small
 from airlag.sources.filesystem import FileSystem, escape_glob
 
+# The most rows that a change to one key makes the store write again.
+ROWS_PER_FILE = 2_000_000
+
+
+class NotStoredError(LookupError):
+    """The folder's last commit has no such table or model."""
+
 
 class TableStore:
     """The tables and notes of a folder, as of its last commit.
@@ -63,7 +70,7 @@ class TableStore:
     def files(self, table: str) -> list[str]:
         """The data files of a table, relative to the folder."""
         if table not in self:
-            raise LookupError(f"{self.folder} holds no table {table}")
+            raise NotStoredError(f"{self.folder} holds no table {table}")
         return self._tables[table]["files"]
 
     def read(self, table: str) -> DataFrame:
@@ -73,9 +80,10 @@ class TableStore:
         """The rows whose key occurs in `keys`, a DataFrame of the one key column."""
         return _semi_join(self.read(table), keys)
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+    def overwrite(self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Replace a table, and return the rows as stored."""
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "files": self._write(table, rows)}
+        files = self._write(table, rows, rows_per_file)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "files": files}
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -123,9 +131,9 @@ class TableStore:
         paths = (escape_glob(self.path(file)) for file in files)
         return self.spark.read.schema(self._schema(table)).parquet(*paths)
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         name = self.fresh_name(table)
-        rows.write.parquet(self.path(name))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path(name))
         written = self.spark.read.schema(rows.schema).parquet(escape_glob(self.path(name)))
         return sorted(f"{name}/{posixpath.basename(file)}" for file in written.inputFiles())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.columns import ARRIVAL_DELAY
 from airlag.functions.values import number
-from airlag.models.weight_table import WeightTable
+from airlag.models.weight_table import WeightTable, read_weight_table
 from airlag.operators.carriers import number_carriers
 from airlag.operators.preparation import (
     is_complete,
@@ -39,9 +39,9 @@ def score_or_explain(departures: DataFrame, airports: DataFrame, model: WeightTa
         .when(F.bool_or(complete), "scored")
         .otherwise("incomplete")
     )
-    prediction = F.avg(F.when(complete, F.expr("get(predictions, 0).prediction")))
+    prediction = F.avg(F.when(complete, F.col("prediction")))
     return (
-        model.with_predictions(pairings)
+        model.score(pairings, keep_all=True)
         .groupBy("flight_id", "takeoff_at")
         .agg(status.alias("status"), prediction.alias("prediction"))
     )
@@ -51,7 +51,7 @@ def score_arriving_departures(
     departures: DataFrame, airports: DataFrame, weights: DataFrame, model_name: str, folder: str
 ) -> StreamJob:
     """Append each flight's `score_or_explain` to a table when its first message comes."""
-    model = WeightTable(weights.where(F.col("model_name") == model_name))
+    model = read_weight_table(weights.where(F.col("model_name") == model_name))
 
     def update(store: TableStore, batch: DataFrame) -> None:
         store.append(SCORES, score_or_explain(unseen(store, SCORES, batch), airports, model))

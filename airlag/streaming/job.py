@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airlag.sources.filesystem import FileSystem
+from airlag.sources.scratch import scratch_scope
 from airlag.sources.store import TableStore
 
 
@@ -52,7 +53,8 @@ class StreamJob:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id > store.notes.get("batch", -1):
-                self.update(store, batch)
+                with scratch_scope():
+                    self.update(store, batch)
                 store.commit(batch=batch_id)
             else:
                 # Stateful operators advance only if the batch is computed.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlag.functions.metrics import error, rmse
 from airlag.functions.schedule import utc_date
 from airlag.functions.values import number
-from airlag.models.weight_table import WeightTable
+from airlag.models.weight_table import read_weight_table
 from airlag.operators.preparation import drop_unused, scorable_flights
 from airlag.sources.store import TableStore
 from airlag.streaming.job import StreamJob
@@ -67,7 +67,7 @@ def track_daily_errors(
     The days that a batch touches are computed afresh from their flights. A revised label so leaves
     no trace of the earlier one, as it would in sums that are added to and subtracted from.
     """
-    models = WeightTable(weights)
+    models = read_weight_table(weights)
 
     def update(store: TableStore, batch: DataFrame) -> None:
         touched_days = merge_messages(store, batch).select("takeoff_day").distinct()
