@@ -84,7 +84,8 @@ def _load_airports(args: Namespace) -> None:
 
 def _watch(args: Namespace) -> None:
     """Prepare the flight CSV files that have landed since the last run."""
-    job = prepare_arriving_files(args.flights, read_airport_file(_spark(), args.airports), args.folder)
+    airports = read_airport_file(_spark(), args.airports)
+    job = prepare_arriving_files(args.flights, airports, args.folder)
     if args.interval:
         job.start(args.interval).awaitTermination()
     else:
@@ -109,7 +110,8 @@ def _correct(args: Namespace) -> None:
 def _train(args: Namespace) -> None:
     """Compare the three models and store the best one."""
     flights, airports = flights_and_airports(_spark(), args.data_dir)
-    print(scoring.deploy_best_model(flights, airports, args.model_folder, _settings(args)).to_text())
+    comparison = scoring.deploy_best_model(flights, airports, args.model_folder, _settings(args))
+    print(comparison.to_text())
 
 
 def _score(args: Namespace) -> None:

@@ -24,5 +24,7 @@ def side_by_side(
     Tree training is a long chain of short stages. Another fit fills the gaps between them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in running.items()}

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEADING_BYTE_ORDER_MARK = "^﻿"
+_LEADING_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
 _QUOTED_RUN = '"[^"]*+"'
 _FIELD_AND_COMMA = f"((?:{_QUOTED_RUN})*+[^,]*+),"
 _ENCLOSED = r'(?s)^"(.*)"\z'

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airlag.functions.values import quoted, short_digits_sql, stripped_sql
+from airlag.functions.values import short_digits_sql, stripped_sql
 
 UNIX_EPOCH = date(1970, 1, 1)
 RECORDS_BEGIN = date(1987, 1, 1)

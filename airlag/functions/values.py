@@ -35,7 +35,8 @@ def _plain_integer_sql(text: str, condition: str) -> str:
     The tests keep words and fractions from the cast, which is slow to fail. The extra digit stops
     the cast from trimming control characters at the end.
     """
-    likely = f"{condition} AND {text} < ':' AND NOT (contains({text}, '.') OR endswith({text}, ' '))"
+    unlikely = f"{text} >= ':' OR contains({text}, '.') OR endswith({text}, ' ')"
+    likely = f"{condition} AND NOT ({unlikely})"
     return f"try_cast(if({likely}, concat({text}, '0'), NULL) AS BIGINT) div 10"
 
 
@@ -77,6 +78,5 @@ def is_missing(name: str) -> Column:
     """Whether a text column is null, blank or marked as missing."""
     text = quoted(name)
     worth_stripping = f"{text} < '!' OR startswith({text}, '{MISSING_MARK}')"
-    return F.expr(
-        f"{text} IS NULL OR (({worth_stripping}) AND {stripped_sql(name)} IN ('', '{MISSING_MARK}'))"
-    )
+    is_void = f"{stripped_sql(name)} IN ('', '{MISSING_MARK}')"
+    return F.expr(f"{text} IS NULL OR (({worth_stripping}) AND {is_void})")

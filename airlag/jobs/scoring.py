@@ -20,7 +20,7 @@ PREDICTIONS = "predictions"
 def deploy_best_model(
     flights: DataFrame, airports: DataFrame, model_folder: str, settings: Settings = STANDARD
 ) -> Comparison:
-    """Compare the three models and make the one with the lowest test error the folder's live one."""
+    """Compare the three models and store the one with the lowest test error as the live model."""
     comparison = compare_tables(flights, airports, settings)
     name = lowest_error(comparison.errors)
     winner = DeployedModel(name, comparison.models[name], comparison.table.carriers, settings)

@@ -30,8 +30,8 @@ class DeployedModel:
 
     def score(self, flights: DataFrame, airports: DataFrame) -> DataFrame:
         """Prepare raw flights as the training flights were, and `score_prepared`."""
-        settings = self.settings
-        return self.score_prepared(scorable_flights(flights, airports, settings.target, settings.clock))
+        rows = scorable_flights(flights, airports, self.settings.target, self.settings.clock)
+        return self.score_prepared(rows)
 
     def score_prepared(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` and `known_carrier`. A new carrier is scored as an unseen category."""

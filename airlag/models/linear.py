@@ -7,9 +7,8 @@ from dataclasses import asdict, dataclass, field
 from statistics import fmean
 from typing import Any
 
-import numpy as np
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -37,7 +36,7 @@ class LinearModel:
 
     intercept: float
     weights: Mapping[str, float]
-    effects: Mapping[str, Sequence[tuple[float | str, float]]] = field(default_factory=dict)
+    effects: Mapping[str, Sequence[tuple[float, float]]] = field(default_factory=dict)
     penalty: float | None = None
 
     @classmethod
@@ -55,8 +54,7 @@ class LinearModel:
         total = F.expr(" + ".join([double_sql(self.intercept), *terms]))
         for name, pairs in self.effects.items():
             categories, effects = zip(*pairs)
-            kind = "string" if isinstance(categories[0], str) else "double"
-            position = F.array_position(constant(categories, f"array<{kind}>"), F.expr(quoted(name)))
+            position = F.array_position(constant(categories, "array<double>"), F.col(name))
             total += F.get(constant([0.0, *effects], "array<double>"), position.cast("int"))
         return total
 
@@ -103,7 +101,7 @@ class SplitMoments:
 
 @dataclass(frozen=True)
 class Candidate:
-    """A penalty and mix with its error in each fold; null where a fold or its complement is empty."""
+    """A penalty and mix with its error in each fold; None where rows to fit or measure lack."""
 
     penalty: float
     mix: float
@@ -168,7 +166,7 @@ def tune_linear_iteratively(table: ModellingTable) -> LinearModel:
     )
     vectors = _sparse_vectors(table.train, features).select(settings.label, "fold", "features")
     best = validator.fit(vectors).bestModel
-    fit = Fit(best.intercept, np.asarray(best.coefficients.toArray()))
+    fit = Fit(best.intercept, best.coefficients.toArray())
     return LinearModel.from_fit(fit, features, best.getRegParam())
 
 

@@ -56,7 +56,9 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return rows
 
 
-def model_errors(rows: DataFrame, models: Mapping[str, Model], label: str) -> dict[str, float | None]:
+def model_errors(
+    rows: DataFrame, models: Mapping[str, Model], label: str
+) -> dict[str, float | None]:
     """Every model's root mean squared error, in one pass over the rows; null without rows."""
     errors = (rmse(error(name, label)).alias(name) for name in models)
     return score_with_each(rows, models).agg(*errors).first().asDict()

@@ -77,7 +77,7 @@ class TreeTrainer:
         return self._grow(estimator, without_fold)
 
     def boosted(self) -> TreeModel:
-        """Trees on all rows and features, each fitted to the squared error that the others leave."""
+        """Trees on all rows and features, each fitted to the errors of the trees before it."""
         settings = self._table.settings
         estimator = GBTRegressor(
             maxIter=settings.boosted_trees,

@@ -51,7 +51,7 @@ class WeightTable(Protocol):
         """
 
     def score_pairs(self, rows: DataFrame) -> DataFrame:
-        """Every row once per two models: `model_a`, `prediction_a`, and the same for the later b."""
+        """Every row once per two models a < b, with `model_a`, `prediction_a` and so on."""
 
 
 class _InlinedWeights:
@@ -73,7 +73,8 @@ class _InlinedWeights:
         explode = F.explode_outer if keep_all else F.explode
         models = constant(self._models, f"array<{_MODEL_TYPE}>")
         paired = self._with_positions(rows).withColumn("_model", explode(models))
-        return paired.select(*rows.columns, "_model.model_name", _prediction("_model", "prediction"))
+        prediction = _prediction("_model", "prediction")
+        return paired.select(*rows.columns, "_model.model_name", prediction)
 
     def score_pairs(self, rows: DataFrame) -> DataFrame:
         pairs = [{"_a": a, "_b": b} for a, b in combinations(self._models, 2)]

@@ -37,7 +37,8 @@ def _numbered(counts: DataFrame, order: Sequence[Column], start: int = 0) -> Dat
 
 def index_carriers(flights: DataFrame, label: str = "arrdelay") -> DataFrame:
     """Number the codes by their labelled flights, most first and ties by code."""
-    return _numbered(_labelled_counts(flights, label), [F.desc("row_count"), F.asc("uniquecarrier")])
+    most_frequent_first = [F.desc("row_count"), F.asc("uniquecarrier")]
+    return _numbered(_labelled_counts(flights, label), most_frequent_first)
 
 
 def index_new_carriers(index: DataFrame, flights: DataFrame, label: str = "arrdelay") -> DataFrame:

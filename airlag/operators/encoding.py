@@ -121,7 +121,8 @@ class TreeFeatures:
             for slot, column in enumerate(self.columns)
             if column in self.categories
         ]
-        attributes = {"num_attrs": len(self.names), "attrs": {"nominal": nominal} if nominal else {}}
+        declared = {"nominal": nominal} if nominal else {}
+        attributes = {"num_attrs": len(self.names), "attrs": declared}
         return array_to_vector(self.array()).alias(name, metadata={"ml_attr": attributes})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from airlag.functions.values import quoted
+from airlag.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -68,11 +69,12 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # Random draws also part exact copies. Once stored, they stay the same when a task is retried.
+    drawn = materialize(rows.withColumn("_salt", F.rand(seed=0)))
     key_hash = F.xxhash64(*keys)
     # A frequent-items sketch returns at most 1 / _HOT_KEY_SHARE keys and misses no hot one.
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    hot_hashes = drawn.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot_hashes), _SALTS).otherwise(1)
-    # The salt comes from the row's content, so a task that is run again sends it the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = drawn.withColumn("_salt", (F.col("_salt") * salts).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -49,7 +49,7 @@ class ModellingTable:
 
     def rows_per_file(self) -> int:
         """A file size that gives every core work even if the flights came in a few large pieces."""
-        labelled = sum(count for (count,) in self.carrier_index.select("row_count").take(len(self.carriers)))
+        labelled = sum(row.row_count for row in self.carrier_index.take(len(self.carriers)))
         return max(_MIN_ROWS_PER_FILE, labelled // self.spark.sparkContext.defaultParallelism)
 
     def materialized(self, keep: Sequence[str] = ()) -> ModellingTable:

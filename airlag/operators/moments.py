@@ -106,7 +106,9 @@ def moments_by(
     centres = {key: moments.mean[: len(values)] for key, moments in cells.items()}
     table = {key: centre.tolist() for key, centre in centres.items()}
     own_centre = constant(table, "map<string, array<double>>")[F.col("cell").cast("string")]
-    centred = inputs.withColumns({name: F.col(name) - own_centre[i] for i, name in enumerate(values)})
+    centred = inputs.withColumns(
+        {name: F.col(name) - own_centre[position] for position, name in enumerate(values)}
+    )
     no_shift = np.zeros(sum(widths.values()))
     return {
         key: replace(moments, mean=moments.mean + np.concatenate([centres[key], no_shift]))

@@ -23,7 +23,7 @@ from airlag.columns import (
     Target,
 )
 from airlag.functions.schedule import flight_date, schedule_seconds
-from airlag.functions.values import MISSING_MARK, flag, number
+from airlag.functions.values import MISSING_MARK, flag, number, quoted
 from airlag.operators.joins import fits_broadcast, join_lookup
 
 # Carried beside the model inputs so that reports can group by them; never features.
@@ -67,9 +67,11 @@ def drop_unlabelled(flights: DataFrame, label: str = "arrdelay") -> DataFrame:
     return typed.dropna(subset=[label])
 
 
-def drop_unused(flights: DataFrame, target: Target = ARRIVAL_DELAY) -> DataFrame:
-    """Keep the key, if there is one, and the fields from which the label and features are made."""
-    used = {"flight_id", *DATE_FIELDS, *AIRPORT_ROLES, *required_inputs(target.columns)}
+def drop_unused(
+    flights: DataFrame, target: Target = ARRIVAL_DELAY, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Leave only the key, the `keep` columns and the fields that yield the label and features."""
+    used = {"flight_id", *keep, *DATE_FIELDS, *AIRPORT_ROLES, *required_inputs(target.columns)}
     return flights.select(*(name for name in flights.columns if name in used))
 
 
@@ -118,11 +120,12 @@ def _complete_rows(
         for name in airports.columns
         if name not in AIRPORT_FIELDS and any(role + name in keep for role in AIRPORT_ROLES)
     ]
-    located = join_airports(numeric, typed_airports(airports, extras))
+    wanted = list(dict.fromkeys([*keep, *required, *DESCRIPTIVE_COLUMNS]))
+    narrow = numeric.selectExpr(*(quoted(name) for name in numeric.columns if name in wanted))
+    located = join_airports(narrow, typed_airports(airports, extras))
     # One test over flight and airport columns stays above the joins. Separate null filters would
     # be pushed below the projection, and every field would be parsed twice.
-    complete = located.dropna(subset=required)
-    return complete.select(*dict.fromkeys([*keep, *required, *DESCRIPTIVE_COLUMNS]))
+    return located.dropna(subset=required).selectExpr(*map(quoted, wanted))
 
 
 def clean_flights(

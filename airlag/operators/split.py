@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from airlag.functions.values import quoted
 from airlag.settings import STANDARD, Settings
 
-SPLIT_COLUMNS = ("split_bucket", "split_name", "fold")
 BUCKETS = 100
 
 

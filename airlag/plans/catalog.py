@@ -19,14 +19,15 @@ from airlag.plans import (
     trees,
 )
 
-TOPICS = (preparation, features, quality, profiling, linear, trees, comparisons, stored_models, live)
+_DATA_TOPICS = (preparation, features, quality, profiling)
+_MODEL_TOPICS = (linear, trees, comparisons, stored_models, live)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for topic in TOPICS
+    for topic in (*_DATA_TOPICS, *_MODEL_TOPICS)
     for name, function in vars(topic).items()
-    if inspect.isfunction(function) and inspect.getmodule(function) is topic
-    and not name.startswith("_")
+    if inspect.isfunction(function) and function.__module__ == topic.__name__
+    if not name.startswith("_")
 }
 
 

@@ -10,7 +10,12 @@ from airlag.functions import schedule
 from airlag.functions.values import number
 from airlag.jobs import history
 from airlag.operators.carriers import index_carriers
-from airlag.operators.preparation import drop_unlabelled, join_airports, typed_airports, typed_flights
+from airlag.operators.preparation import (
+    drop_unlabelled,
+    join_airports,
+    typed_airports,
+    typed_flights,
+)
 from airlag.operators.split import hash_split
 from airlag.plans import sql
 from airlag.plans.inputs import flights_and_airports
@@ -76,7 +81,7 @@ FROM flights
 def add_airport_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight between listed airports, with the coordinates of both."""
     flights, airports = flights_and_airports(spark, data_dir)
-    located = join_airports(flights, typed_airports(airports))
+    located = join_airports(flights.select("flight_id", *AIRPORT_ROLES), typed_airports(airports))
     return located.select("flight_id", *AIRPORT_ROLES, *COORDINATES)
 
 

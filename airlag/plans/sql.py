@@ -22,7 +22,8 @@ def stripped(text: str) -> str:
 def number(text: str) -> str:
     value = f"TRY_CAST({stripped(text)} AS DOUBLE)"
     numeral = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-    return f"if(regexp_full_match({stripped(text)}, '{numeral}') AND isfinite({value}), {value}, NULL)"
+    is_numeral = f"regexp_full_match({stripped(text)}, '{numeral}')"
+    return f"if({is_numeral} AND isfinite({value}), {value}, NULL)"
 
 
 def flag(text: str) -> str:
@@ -122,7 +123,8 @@ MODELLING_COLUMNS = ", ".join(ARRIVAL_DELAY.columns)
 
 CARRIERS = f"""(
     SELECT uniquecarrier, count(*) AS row_count,
-           (row_number() OVER (ORDER BY count(*) DESC, uniquecarrier) - 1)::DOUBLE AS uniquecarrierint
+           (row_number() OVER (ORDER BY count(*) DESC, uniquecarrier) - 1)::DOUBLE
+               AS uniquecarrierint
     FROM flights WHERE uniquecarrier IS NOT NULL AND {number("arrdelay")} IS NOT NULL
     GROUP BY uniquecarrier
 )"""

@@ -48,7 +48,8 @@ def segment_errors(scored: DataFrame) -> DataFrame:
         "*",
         """explode(map(
             'uniquecarrier', uniquecarrier, 'origin', origin, 'dest', dest,
-            'year', string(flight_year), 'month', string(int(month)), 'all', nvl2(month, 'all', NULL)
+            'year', string(flight_year), 'month', string(int(month)),
+            'all', nvl2(month, 'all', NULL)
         )) AS (segment, segment_value)""",
     )
     return (
@@ -84,11 +85,12 @@ def largest_misses(scored: DataFrame, per_origin: int = 10) -> DataFrame:
     worst_first = Window.partitionBy("model_name", "origin").orderBy(
         six_decimals(F.col("abs_error")).desc(), "flight_id", "prediction"
     )
+    details = ("flight_id", "arrdelay", "prediction", "abs_error")
     return (
         scored.withColumn("abs_error", F.abs(error()))
         .withColumn("miss_rank", F.row_number().over(worst_first))
         .where(F.col("miss_rank") <= per_origin)
-        .select("model_name", "origin", "miss_rank", "flight_id", "arrdelay", "prediction", "abs_error")
+        .select("model_name", "origin", "miss_rank", *details)
     )
 
 

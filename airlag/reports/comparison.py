@@ -27,7 +27,7 @@ SUMMARY_COLUMNS = ("model", "rmse", "reg_param", "train_rows", "test_rows")
 
 @dataclass(frozen=True)
 class Comparison:
-    """Models trained on one split, with their test errors and the baselines to hold them against."""
+    """Models trained on one split, with their test errors and the baselines to beat."""
 
     table: ModellingTable
     models: Mapping[str, Model]

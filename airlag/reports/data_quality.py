@@ -85,8 +85,8 @@ def funnel_by_year(flights: DataFrame, airports: DataFrame) -> DataFrame:
     listings, times as many as its destination has.
     """
     own_fields = [name for name in required_inputs(MODELLING_COLUMNS) if name not in COORDINATES]
-    counted = join_airports(numeric_inputs(flights), _listing_counts(airports), "left")
-    flagged = counted.withColumns(
+    numeric = numeric_inputs(flights).select("year", *AIRPORT_ROLES, *own_fields)
+    flagged = join_airports(numeric, _listing_counts(airports), "left").withColumns(
         {"labelled": is_complete(["arrdelay"]), "complete": is_complete(own_fields)}
     )
     steps = {
@@ -125,7 +125,7 @@ def missing_values(flights: DataFrame) -> DataFrame:
 
     by_year = flights.groupBy("year").agg(F.expr("count(*) row_count"), *map(counts, FLIGHT_FIELDS))
     fields = ", ".join(f"'{name}', {name}_counts" for name in FLIGHT_FIELDS)
-    by_field = by_year.selectExpr("year", "row_count", f"explode(map({fields})) (field_name, counts)")
+    by_field = by_year.selectExpr("*", f"explode(map({fields})) AS (field_name, counts)")
     return by_field.selectExpr(
         "year",
         "field_name",
@@ -164,8 +164,8 @@ def route_distances(clean: DataFrame, tolerance: float = 0.1) -> DataFrame:
         F.avg("distance").alias("reported_miles"),
         F.avg(great_circle_miles(*COORDINATES)).alias("coordinate_miles"),
     )
-    reported = F.col("reported_miles")
-    return routes.withColumn("suspect", F.abs(reported - F.col("coordinate_miles")) > tolerance * reported)
+    gap = F.abs(F.col("reported_miles") - F.col("coordinate_miles"))
+    return routes.withColumn("suspect", gap > tolerance * F.col("reported_miles"))
 
 
 def clock_differences(flights: DataFrame) -> DataFrame:

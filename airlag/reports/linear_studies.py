@@ -16,7 +16,6 @@ from airlag.models.linear import (
     linear_features,
     linear_moments,
 )
-from airlag.operators.encoding import LinearFeatures
 from airlag.operators.modelling import ModellingTable
 from airlag.operators.moments import NO_ROWS, Moments, pooled
 from airlag.operators.split import key_bucket
@@ -90,9 +89,9 @@ def search_mixes(table: ModellingTable, mixes: Sequence[float] = (RIDGE, 0.5, LA
         for penalty in settings.penalties
     ]
     best = best_candidate(candidates)
-    test_error = _held_out_error(moments.train, moments.test, best.penalty, best.mix)
+    test_errors = {best: _held_out_error(moments.train, moments.test, best.penalty, best.mix)}
     rows = [
-        (each.mix, each.penalty, each.mean_error, each is best, test_error if each is best else None)
+        (each.mix, each.penalty, each.mean_error, each is best, test_errors.get(each))
         for each in candidates
     ]
     schema = "mix double, reg_param double, cv_rmse double, chosen boolean, test_rmse double"

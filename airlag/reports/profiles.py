@@ -1,4 +1,4 @@
-"""What the label and the features look like. Inputs are the rows of `clean_flights` unless noted."""
+"""What the label and the features look like. Inputs come from `clean_flights` unless noted."""
 
 from __future__ import annotations
 
@@ -155,7 +155,8 @@ def rank_correlations(rows: DataFrame, label: str, features: Sequence[str]) -> D
             F.expr("sum(label_rank * label_rank) AS label_squares"),
         )
     )
-    ranked = running_totals(by_value, ["feature"], ["value"], ["count"]).withColumn("rank", centred_rank)
+    ranked = running_totals(by_value, ["feature"], ["value"], ["count"])
+    ranked = ranked.withColumn("rank", centred_rank)
     spread = "sqrt(sum(count * rank * rank) * sum(label_squares))"
     return ranked.groupBy("feature").agg(
         F.expr(f"try_divide(sum(rank * label_ranks), {spread}) AS spearman")

@@ -59,7 +59,8 @@ def select_forward(split: DataFrame, steps: int = 5, settings: Settings = STANDA
         errors = {slot: fit.rmse(train) for slot, fit in fits.items()}
         best = next(slot for slot in fits if errors[slot] <= min(errors.values()) * (1 + _TIE))
         chosen.append(best)
-        rows.append((len(chosen), features.names[best], errors[best], fits[best].rmse(moments.test)))
+        test_error = fits[best].rmse(moments.test)
+        rows.append((len(chosen), features.names[best], errors[best], test_error))
     schema = "round_no int, feature string, train_rmse double, test_rmse double"
     return local_frame(split.sparkSession, rows, schema)
 

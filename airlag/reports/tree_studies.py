@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import product
+from itertools import product, starmap
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,15 +81,13 @@ def feature_importances(spark: SparkSession, models: Mapping[str, TreeModel]) ->
 def tree_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> DataFrame:
     """One row per tree, with its nodes. A prediction is the sum of weight times leaf value."""
 
-    def nodes(root: Node) -> list[tuple]:
-        return sorted(
-            (no, node.feature, node.threshold, node.left_values, None if node.children else node.value)
-            for no, node in root.numbered()
-        )
+    def entry(number: int, node: Node) -> tuple:
+        leaf_value = None if node.children else node.value
+        return number, node.feature, node.threshold, node.left_values, leaf_value
 
     roots = side_by_side(spark, lambda name: read_trees(spark, models[name]), models)
     rows = [
-        (name, tree_no, weight, nodes(roots[name][tree_no]))
+        (name, tree_no, weight, sorted(starmap(entry, roots[name][tree_no].numbered())))
         for name, model in models.items()
         for tree_no, weight in enumerate(model.tree_weights)
     ]

@@ -26,7 +26,9 @@ CSV_SUFFIX = ".csv"
 _LOG = logging.getLogger(__name__)
 _EXAMPLES_IN_MESSAGE = 20
 _MAX_FIELDS_PER_LINE = 250_000
-_NEVER_A_FIELD = "￿￿"
+
+# Given a null marker that never occurs, Spark reads only unquoted empty fields as null.
+_NEVER_A_FIELD = chr(0xFFFF) * 2
 
 
 class MissingColumnsError(ValueError):
@@ -148,12 +150,13 @@ class HeadedCsv:
             )
         )
         headers = first_lines(opening_lines, "file_path")
-        named = headers.withColumns(
-            {"names": header_names(F.col("header")), "wanted": constant(self._wanted, "array<string>")}
-        )
+        wanted = constant(self._wanted, "array<string>")
+        named = headers.withColumns({"names": header_names(F.col("header")), "wanted": wanted})
+        # Spark gives paths as URIs, in which a plus sign stands for itself.
+        encoded_name = F.expr("replace(substring_index(file_path, '/', -1), '+', '%2B')")
         return named.select(
             "file_path",
-            F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) file_name"),
+            F.url_decode(encoded_name).alias("file_name"),
             F.expr("transform(wanted, name -> int(array_position(names, name)) - 1) positions"),
             missing_columns(F.col("names"), required).alias("missing_columns"),
             F.expr("size(names) header_fields"),
@@ -177,7 +180,9 @@ class HeadedCsv:
         return "\n".join([f"{self._summary.rejected} CSV file(s) rejected:", *lines])
 
 
-def flight_files(spark: SparkSession, paths: str | Sequence[str], exported: bool = False) -> HeadedCsv:
+def flight_files(
+    spark: SparkSession, paths: str | Sequence[str], exported: bool = False
+) -> HeadedCsv:
     """The ``*.csv`` files under `paths` as flights, with their `flight_id` if all have one."""
     return HeadedCsv(spark, paths, FLIGHT_FIELDS, ["flight_id"], CSV_SUFFIX, exported)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import ExitStack
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -26,13 +25,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        return [match.getPath().toString() for match in self._hadoop.globStatus(self._path(pattern)) or ()]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The path and the bytes of every file that matches a glob pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or ()
+        return {match.getPath().toString(): match.getLen() for match in matches}
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the alphabetically last file that matches a glob pattern."""
-        matches: Any = self._hadoop.globStatus(self._path(pattern))
+        matches = self._hadoop.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:

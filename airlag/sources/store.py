@@ -14,9 +14,10 @@ at a time.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ from airlag.sources.filesystem import FileSystem, escape_glob
 # The most rows that a change to one key makes the store write again.
 ROWS_PER_FILE = 2_000_000
 
+MAX_SMALL_FILES = 100
+_SMALL_FILE_BYTES = 8 * 2**20
+
+# The size in bytes of each data file, by its path within the folder.
+Files = dict[str, int]
+
 
 class NotStoredError(LookupError):
     """The folder's last commit has no such table or model."""
@@ -43,15 +50,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._files = FileSystem(spark, self.folder)
-        latest = self._files.last_match(f"{escape_glob(self.folder)}/_commits/*.json")
-        manifest = json.loads(self._files.read_text(self.path(f"_commits/{latest}"))) if latest else {}
+        self._disk = FileSystem(spark, self.folder)
+        latest = self._disk.last_match(f"{escape_glob(self.folder)}/_commits/*.json")
+        text = self._disk.read_text(self.path(f"_commits/{latest}")) if latest else "{}"
+        manifest = json.loads(text)
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
-        self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self._schemas: dict[str, dict] = manifest.get("schemas", {})
+        self._files: dict[str, Files] = manifest.get("files", {})
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._files
 
     def path(self, relative: str) -> str:
         return f"{self.folder}/{relative}"
@@ -62,16 +71,16 @@ class TableStore:
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes so far, together with JSON-ready notes that update the old ones."""
-        manifest = {"version": self.version + 1, "tables": self._tables, "notes": self.notes | notes}
-        target = self.path(f"_commits/{manifest['version']:010d}.json")
-        self._files.publish_text(target, json.dumps(manifest))
-        self.version, self.notes = manifest["version"], manifest["notes"]
+        version, notes = self.version + 1, self.notes | notes
+        manifest = dict(version=version, notes=notes, schemas=self._schemas, files=self._files)
+        self._disk.publish_text(self.path(f"_commits/{version:010d}.json"), json.dumps(manifest))
+        self.version, self.notes = version, notes
 
     def files(self, table: str) -> list[str]:
         """The data files of a table, relative to the folder."""
         if table not in self:
             raise NotStoredError(f"{self.folder} holds no table {table}")
-        return self._tables[table]["files"]
+        return list(self._files[table])
 
     def read(self, table: str) -> DataFrame:
         return self._scan(table, self.files(table))
@@ -80,62 +89,75 @@ class TableStore:
         """The rows whose key occurs in `keys`, a DataFrame of the one key column."""
         return _semi_join(self.read(table), keys)
 
-    def overwrite(self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    def overwrite(
+        self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    ) -> DataFrame:
         """Replace a table, and return the rows as stored."""
-        files = self._write(table, rows, rows_per_file)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "files": files}
+        self._files[table] = self._write(table, rows, rows_per_file)
+        self._schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return those rows as stored."""
         if table not in self:
             return self.overwrite(table, rows)
-        added = self._write(table, self._conformed(table, rows))
-        self._tables[table]["files"] = self.files(table) + added
-        return self._scan(table, added)
+        stored = {field.name: field.dataType.simpleString() for field in self._schema(table)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"table {table} has the columns {stored}, not {dict(rows.dtypes)}")
+        return self._scan(table, self._exchange(table, [], rows))
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """`append`, after which the new rows are the only ones with their keys."""
         earlier = self.files(table) if table in self else []
         added = self.append(table, rows)
-        self._remove(table, earlier, added.select(key))
+        if earlier:
+            self._remove(table, earlier, added.select(key))
         return added
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove the `matching` rows. Only the files that hold one are written again."""
         self._remove(table, self.files(table), keys)
 
+    def compact(self) -> None:
+        """Merge the small files of every table that has gathered many, as streams make them do."""
+        for table, files in self._files.items():
+            small = {file: size for file, size in files.items() if size < _SMALL_FILE_BYTES}
+            if len(small) > MAX_SMALL_FILES:
+                merged_files = math.ceil(sum(small.values()) / (4 * _SMALL_FILE_BYTES))
+                self._exchange(table, small, self._scan(table, small).coalesce(merged_files), 0)
+
     def _remove(self, table: str, candidates: Sequence[str], keys: DataFrame) -> None:
-        if not candidates:
-            return
         located = self._scan(table, candidates).select(*keys.columns, "_metadata.file_name")
         hits = _semi_join(located, keys).select("file_name").distinct()
         names = {row.file_name for row in hits.collect()}
-        touched = {file for file in candidates if posixpath.basename(file) in names}
+        touched = [file for file in candidates if posixpath.basename(file) in names]
         if touched:
             gone = broadcast_if_small(keys).distinct()
-            kept = self._scan(table, sorted(touched)).join(gone, keys.columns, "anti")
-            untouched = [file for file in self.files(table) if file not in touched]
-            self._tables[table]["files"] = untouched + self._write(table, kept)
+            kept = self._scan(table, touched).join(gone, keys.columns, "anti")
+            self._exchange(table, touched, kept)
+
+    def _exchange(
+        self, table: str, old: Iterable[str], rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    ) -> Files:
+        """Write `rows` and let their files take the place of the `old` ones in the table."""
+        new = self._write(table, rows, rows_per_file)
+        for file in old:
+            del self._files[table][file]
+        self._files[table].update(new)
+        return new
 
     def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
-
-    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
-        stored = {field.name: field.dataType.simpleString() for field in self._schema(table)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"table {table} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows
+        return StructType.fromJson(self._schemas[table])
 
-    def _scan(self, table: str, files: Sequence[str]) -> DataFrame:
+    def _scan(self, table: str, files: Iterable[str]) -> DataFrame:
         paths = (escape_glob(self.path(file)) for file in files)
         return self.spark.read.schema(self._schema(table)).parquet(*paths)
 
-    def _write(self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, rows_per_file: int) -> Files:
         name = self.fresh_name(table)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path(name))
-        written = self.spark.read.schema(rows.schema).parquet(escape_glob(self.path(name)))
-        return sorted(f"{name}/{posixpath.basename(file)}" for file in written.inputFiles())
+        written = self._disk.sizes(f"{escape_glob(self.path(name))}/part-*")
+        return {f"{name}/{posixpath.basename(path)}": size for path, size in written.items()}
 
 
 def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:

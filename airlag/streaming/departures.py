@@ -10,6 +10,7 @@ from airlag.functions.values import number
 from airlag.models.weight_table import WeightTable, read_weight_table
 from airlag.operators.carriers import number_carriers
 from airlag.operators.preparation import (
+    drop_unused,
     is_complete,
     join_airports,
     numeric_inputs,
@@ -56,7 +57,7 @@ def score_arriving_departures(
     def update(store: TableStore, batch: DataFrame) -> None:
         store.append(SCORES, score_or_explain(unseen(store, SCORES, batch), airports, model))
 
-    return StreamJob(departures.drop("reported_at", "deptime", "flightnum", "tailnum"), folder, update)
+    return StreamJob(drop_unused(departures, keep=["takeoff_at"]), folder, update)
 
 
 def monitor_inputs(

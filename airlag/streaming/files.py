@@ -14,6 +14,8 @@ from airlag.streaming.job import StreamJob
 
 PREPARED_FLIGHTS, REJECTED_FILES = "prepared_flights", "rejected_files"
 
+_PREPARED_COLUMNS = ("file_name", *required_inputs(MODELLING_COLUMNS))
+
 
 def prepare_arriving_files(
     landing_folder: str, airports: DataFrame, folder: str, files_per_batch: int = 2000
@@ -39,7 +41,7 @@ def prepare_arriving_files(
         paths = [escape_glob(row.path) for row in batch.collect()]
         files = flight_files(spark, paths).warn_of_rejected()
         clean = clean_flights(files.rows(), airports, keep=["file_name"])
-        store.append(PREPARED_FLIGHTS, clean.select("file_name", *required_inputs(MODELLING_COLUMNS)))
+        store.append(PREPARED_FLIGHTS, clean.select(*_PREPARED_COLUMNS))
         store.append(REJECTED_FILES, files.rejected)
 
     return StreamJob(new_files, folder, update)

@@ -53,6 +53,7 @@ class StreamJob:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id > store.notes.get("batch", -1):
+                store.compact()
                 with scratch_scope():
                     self.update(store, batch)
                 store.commit(batch=batch_id)

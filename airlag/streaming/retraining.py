@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,7 +71,8 @@ def retrain_and_promote(
     """
 
     def training_input(flights: DataFrame, judged: bool) -> DataFrame:
-        return typed_measures(drop_unused(flights, settings.target)).withColumn("judged", F.lit(judged))
+        typed = typed_measures(drop_unused(flights, settings.target))
+        return typed.withColumn("judged", F.lit(judged))
 
     def hold_contest(store: TableStore, flights: DataFrame) -> None:
         table = build_modelling_table(flights, airports, settings, keep=["judged"])
@@ -85,8 +85,8 @@ def retrain_and_promote(
         labelled = drop_unlabelled(departed(store.read(LIVE_FLIGHTS)), settings.label)
         labels = labelled.count()
         if policy.is_due(labels, store.notes.get("labels_at_last_run", 0)):
-            past, live = training_input(history, judged=False), training_input(labelled, judged=True)
-            hold_contest(store, past.unionByName(live))
+            past = training_input(history, judged=False)
+            hold_contest(store, past.unionByName(training_input(labelled, judged=True)))
             store.notes["labels_at_last_run"] = labels
 
     return StreamJob(messages(departures, arrivals), folder, update)
@@ -98,7 +98,7 @@ def _hold_contest(store: TableStore, table: ModellingTable, policy: PromotionPol
     holdout = table.test.where("judged")
     holdout_rows, train_rows = holdout.count(), table.train.count()
     challengers = train_models(table)
-    errors: Mapping[str, float | None] = model_errors(holdout, challengers, label)
+    errors = model_errors(holdout, challengers, label)
     best = lowest_error(errors)
 
     generation = store.notes.get("generation", -1) + 1
@@ -107,7 +107,7 @@ def _hold_contest(store: TableStore, table: ModellingTable, policy: PromotionPol
         live = live_model(store)
         live_error = live.score_prepared(holdout).agg(rmse(error(label=label))).first()[0]
         promoted = policy.promotes(errors[best], live_error, holdout_rows)
-        log.append((generation, live.name, "incumbent", None, holdout_rows, live_error, not promoted))
+        log = [(generation, live.name, "incumbent", None, holdout_rows, live_error, not promoted)]
     log += [
         (generation, name, "challenger", train_rows, holdout_rows, value, promoted and name == best)
         for name, value in errors.items()

@@ -43,8 +43,10 @@ def refit_ridge(
         seen = moments_of(clean_flights(batch, airports), ["arrdelay", *CONTINUOUS_FEATURES])
         if "moments" in store.notes:
             seen = Moments.from_dict(store.notes["moments"]) + seen
-        weights = fit_elastic_net(seen, penalty, RIDGE).named(CONTINUOUS_FEATURES) if seen.count else []
-        rows = [(feature, weight, seen.count) for feature, weight in weights]
+        rows = []
+        if seen.count:
+            weights = fit_elastic_net(seen, penalty, RIDGE).named(CONTINUOUS_FEATURES)
+            rows = [(feature, weight, seen.count) for feature, weight in weights]
         schema = "feature string, weight double, row_count bigint"
         store.overwrite(WEIGHTS, local_frame(store.spark, rows, schema))
         store.notes["moments"] = seen.to_dict()

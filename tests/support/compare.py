@@ -34,7 +34,8 @@ def _sort_key(value):
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right and type(left) is type(right)

@@ -80,7 +80,9 @@ def random_flight(rng: random.Random, flight_id: int, day: date | None = None) -
 
 
 def _spoilt(rng: random.Random, record: dict, share: float = 0.15) -> dict:
-    return record | {rng.choice(FLIGHT_FIELDS): rng.choice(ODD_VALUES)} if rng.random() < share else record
+    if rng.random() >= share:
+        return record
+    return record | {rng.choice(FLIGHT_FIELDS): rng.choice(ODD_VALUES)}
 
 
 def airports() -> Records:
@@ -120,8 +122,9 @@ def flight_files(rng: random.Random) -> dict[str, list[str]]:
 
     plain = csv_lines(records())
     remarks = [record | {"remarks": 'gate "B", late'} for record in records()]
+    odd_lines = ["", " \t", plain[0], "end of batch", plain[1][:30], plain[2] + ",x,y"]
     return {
-        "plain.csv": [*plain, "", " \t", plain[0], "end of batch", plain[1][:30], plain[2] + ",x,y"],
+        "plain.csv": plain + odd_lines,
         "sent again #2 (100%+).csv": plain,
         "reversed.csv": csv_lines(records(), [name.upper() for name in reversed(SOURCE_FIELDS)]),
         "quoted.csv": csv_lines(remarks, ["remarks", *SOURCE_FIELDS], csv.QUOTE_ALL),
@@ -136,11 +139,12 @@ def flight_files(rng: random.Random) -> dict[str, list[str]]:
 
 def _corrections(rng: random.Random, known_ids: Sequence[int]) -> Records:
     ids = [*rng.sample(known_ids, 60), *range(900_000, 900_015)]
+    kinds = ["upsert"] * 5 + ["delete", "delete", "hold", "UPSERT", None]
     changes = [
         _spoilt(rng, random_flight(rng, ids[0] if rng.random() < 1 / 3 else rng.choice(ids)))
         | {
             "change_id": change_id,
-            "change_kind": rng.choice(["upsert"] * 5 + ["delete", "delete", "hold", "UPSERT", None]),
+            "change_kind": rng.choice(kinds),
             "issued_at": FEED_START + timedelta(days=rng.randrange(3)),
         }
         | ({"uniquecarrier": rng.choice(["N2", "N1"])} if change_id % 6 == 0 else {})
@@ -156,8 +160,9 @@ def _feeds(rng: random.Random) -> tuple[Records, Records]:
         record = _spoilt(rng, random_flight(rng, flight_id, takeoff_at.date()))
         if flight_id % 25 == 0:
             record["uniquecarrier"] = "N1"
-        times = {"takeoff_at": None if flight_id % 40 == 1 else takeoff_at, "reported_at": takeoff_at}
-        departures += [record | times] * rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
+        record["takeoff_at"] = None if flight_id % 40 == 1 else takeoff_at
+        record["reported_at"] = takeoff_at
+        departures += [record] * rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
         for revision in range(rng.choice([0, 1, 1, 1, 2, 3])):
             message = {
                 "message_id": rng.getrandbits(40),
@@ -180,7 +185,7 @@ def awkward_tables() -> dict[str, Records]:
         for field, name in enumerate(FLIGHT_FIELDS)
         for case, value in enumerate(ODD_VALUES)
     ]
-    flights += [record | {"flight_id": 2**40 + copy} for copy, record in enumerate(flights[:20] * 2)]
+    flights += [flights[copy % 20] | {"flight_id": 2**40 + copy} for copy in range(40)]
     departures, arrivals = _feeds(rng)
     weights = [
         ("all_inputs", "intercept", None, -14.123456789),
@@ -215,7 +220,9 @@ def awkward_tables() -> dict[str, Records]:
         "flight_corrections": _corrections(rng, [record["flight_id"] for record in flights]),
         "departures": departures,
         "arrivals": arrivals,
-        "model_weights": [dict(zip(("model_name", "term", "category", "weight"), row)) for row in weights],
+        "model_weights": [
+            dict(zip(("model_name", "term", "category", "weight"), row)) for row in weights
+        ],
     }
 
 
@@ -231,12 +238,13 @@ def frame(spark: SparkSession, name: str, records: Records) -> DataFrame:
 
 
 def deliver(data_dir: Path | str, tables: Mapping[str, Records]) -> str:
-    """Add one Parquet file to each of these tables of a data folder."""
+    """Add one finished Parquet file to each of these tables of a data folder."""
     for name, records in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        part = len(list(folder.iterdir()))
-        pq.write_table(arrow_table(name, records), folder / f"part-{part}.parquet")
+        part, draft = len(list(folder.iterdir())), Path(data_dir, "_draft")
+        pq.write_table(arrow_table(name, records), draft)
+        draft.rename(folder / f"part-{part}.parquet")
     return str(data_dir)
 
 
