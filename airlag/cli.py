@@ -14,8 +14,9 @@ from airlag.jobs import compare, history, ingest, scoring
 from airlag.jobs.resumable import ResumableComparison, SettingsMismatchError
 from airlag.plans.catalog import QUERIES
 from airlag.plans.inputs import flights_and_airports
+from airlag.reports.data_quality import check_files
 from airlag.settings import LEGACY, STANDARD, Settings
-from airlag.sources.csv_files import MissingColumnsError, read_airport_file
+from airlag.sources.csv_files import MissingColumnsError, read_airport_file, read_lines
 from airlag.sources.store import NotStoredError, TableStore
 from airlag.sources.tables import read_table
 from airlag.streaming.files import prepare_arriving_files
@@ -57,7 +58,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=False)
 
 
 def _compare(args: Namespace) -> None:
@@ -72,6 +73,11 @@ def _compare(args: Namespace) -> None:
     job.run(*inputs).show()
 
 
+def _check_files(args: Namespace) -> None:
+    """Check the name, the header and the line shapes of every file in a flight folder."""
+    _deliver(check_files(read_lines(_spark(), args.flights), "file_path"), args)
+
+
 def _load_flights(args: Namespace) -> None:
     """Load flight CSV files into a stored, typed table."""
     print(f"{ingest.load_flights(_spark(), args.flights, args.folder).count()} flights stored")
@@ -147,6 +153,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _compare,
         ("flights", "airports", *_SETTINGS, "--skip-rejected", "--exported", "--resume-in"),
     ),
+    "check-files": (_check_files, ("flights", *_RESULT)),
     "load-flights": (_load_flights, ("flights", "folder")),
     "load-airports": (_load_airports, ("airports", "folder")),
     "watch": (_watch, ("flights", "airports", "folder", "--interval")),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -40,13 +41,12 @@ class Node:
         for side, child in enumerate(self.children):
             yield from child.numbered(2 * number + side)
 
-    def leaf_gains(self, so_far: Mapping[str, float]) -> Iterator[Mapping[str, float]]:
-        """For each leaf from left to right, how far each feature's splits move the value to it."""
+    def paths(self) -> Iterator[tuple[Node, ...]]:
+        """The nodes from this one down to each leaf, for the leaves from left to right."""
         if not self.children:
-            yield so_far
+            yield (self,)
         for child in self.children:
-            gain = so_far.get(self.feature, 0.0) + child.value - self.value
-            yield from child.leaf_gains({**so_far, self.feature: gain})
+            yield from ((self, *path) for path in child.paths())
 
 
 def read_trees(spark: SparkSession, model: TreeModel) -> list[Node]:
@@ -66,7 +66,10 @@ def _decode(saved: Mapping[int, Row], node_id: int, features: TreeFeatures) -> N
     children = tuple(_decode(saved, child, features) for child in (node.leftChild, node.rightChild))
     slot, bounds = node.split
     if slot >= len(features.columns):
-        raise ValueError("trees that split on carrier indicators cannot be decoded")
+        # A split on a carrier's indicator sends all other carriers left, the unknown one too.
+        numbers = range(features.carrier_indicators + 2)
+        others = [float(number) for number in numbers if number != slot - len(features.columns)]
+        return Node(node.prediction, "uniquecarrierint", left_values=others, children=children)
     name = features.columns[slot]
     if name not in features.categories:
         return Node(node.prediction, name, threshold=bounds[0], children=children)
@@ -75,28 +78,56 @@ def _decode(saved: Mapping[int, Row], node_id: int, features: TreeFeatures) -> N
     return Node(node.prediction, name, left_values=left_values, children=children)
 
 
-def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """Add `prediction`, `base_value` and a `FEATURE_contribution` for each feature.
+def _sum_over_trees(
+    rows: DataFrame,
+    model: TreeModel,
+    outputs: Sequence[str],
+    path_values: Callable[[Sequence[Node]], Sequence[float]],
+) -> DataFrame:
+    """Add `prediction` and, summed over the trees by weight, values of the paths a row takes.
 
-    On the way down a tree, every split moves the mean from the parent's to the child's, and that
-    step is credited to the split's feature. The base value and the contributions add up to the
-    prediction. They depend only on the leaves reached, so each row costs one lookup per tree.
+    A path is known by its leaf, so the values are worked out once and a row only looks them up.
     """
-    columns = model.features.columns
-    trees = list(zip(read_trees(rows.sparkSession, model), model.tree_weights, strict=True))
-    gains = [
-        [[weight * leaf.get(name, 0.0) for name in columns] for leaf in root.leaf_gains({})]
+    trees = zip(read_trees(rows.sparkSession, model), model.tree_weights, strict=True)
+    by_leaf = [
+        [[weight * value for value in path_values(path)] for path in root.paths()]
         for root, weight in trees
     ]
     reached = F.zip_with(
-        constant(gains, "array<array<array<double>>>"),
+        constant(by_leaf, "array<array<array<double>>>"),
         vector_to_array("_leaves"),
         lambda tree, leaf: tree[leaf.cast("int")],
     )
-    contributions = {
-        f"{name}_contribution": F.expr(f"aggregate(_gains, 0D, (sum, tree) -> sum + tree[{slot}])")
-        for slot, name in enumerate(columns)
+    sums = {
+        name: F.expr(f"aggregate(_reached, 0D, (total, tree) -> total + tree[{position}])")
+        for position, name in enumerate(outputs)
     }
-    base_value = F.lit(sum(weight * root.value for root, weight in trees))
-    scored = model.score(rows, leaves="_leaves").withColumn("_gains", reached)
-    return scored.withColumns({"base_value": base_value, **contributions}).drop("_leaves", "_gains")
+    scored = model.score(rows, leaves="_leaves").withColumn("_reached", reached)
+    return scored.withColumns(sums).drop("_leaves", "_reached")
+
+
+def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add `prediction`, `base_value` and a `FEATURE_contribution` for each feature.
+
+    On the way down a tree, every split moves the mean from the parent's to the child's, and that
+    step is credited to the split's feature. The base value and the contributions add up to the
+    prediction.
+    """
+
+    def credit_steps(path: Sequence[Node]) -> list[float]:
+        steps = dict.fromkeys(model.features.columns, 0.0)
+        for parent, child in pairwise(path):
+            steps[parent.feature] += child.value - parent.value
+        return [path[0].value, *steps.values()]
+
+    outputs = ["base_value", *(f"{name}_contribution" for name in model.features.columns)]
+    return _sum_over_trees(rows, model, outputs, credit_steps)
+
+
+def with_depth_predictions(rows: DataFrame, forest: TreeModel, depths: Sequence[int]) -> DataFrame:
+    """Add `depth_N`, the prediction of the forest with its trees cut off at each depth N."""
+
+    def cut_off(path: Sequence[Node]) -> list[float]:
+        return [path[: depth + 1][-1].value for depth in depths]
+
+    return _sum_over_trees(rows, forest, [f"depth_{depth}" for depth in depths], cut_off)

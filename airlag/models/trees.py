@@ -61,6 +61,11 @@ class TreeTrainer:
         self._fold_rows: dict[int, int] = dict(table.train.groupBy("fold").count().collect())
         self._categories = self._find_categories()
 
+    @property
+    def folds(self) -> list[int]:
+        """The folds that have rows."""
+        return sorted(self._fold_rows)
+
     @property
     def train_rows(self) -> int:
         return sum(self._fold_rows.values())

@@ -11,14 +11,17 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations, groupby
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.functions.constants import constant
 from airlag.functions.values import number
+from airlag.models.linear import LinearModel
 from airlag.operators.joins import join_lookup
+from airlag.sources.local import local_frame
 from airlag.sources.scratch import materialize
+from airlag.sources.tables import SCHEMAS
 
 # Weight tables within both limits become a constant in the plan. Larger ones are joined.
 MAX_INLINED_TERMS = 5_000
@@ -43,7 +46,24 @@ def read_weight_table(weights: DataFrame) -> WeightTable:
     return _JoinedWeights(terms)
 
 
+def weight_rows(
+    spark: SparkSession, name: str, model: LinearModel, carriers: Sequence[str]
+) -> DataFrame:
+    """A trained model as the rows of a weight table, without the terms that have no weight."""
+    rows = [(name, "intercept", None, model.intercept)]
+    rows += [(name, term, None, weight) for term, weight in model.weights.items() if weight]
+    for term, effects in model.effects.items():
+        for value, weight in effects:
+            if term == "uniquecarrierint":
+                rows.append((name, "uniquecarrier", carriers[int(value)], weight))
+            else:
+                rows.append((name, term, str(int(value)), weight))
+    return local_frame(spark, rows, SCHEMAS["model_weights"])
+
+
 class WeightTable(Protocol):
+    """Scores rows that have the continuous features, `month`, `dayofweek` and `uniquecarrier`."""
+
     def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
         """Every row once per model, with `model_name` and `prediction`.
 

@@ -12,7 +12,7 @@ from airlag.operators.split import hash_split
 from airlag.plans import sql
 from airlag.plans.inputs import clean_history, flights_and_airports, indexed_history
 from airlag.reports.accuracy import rule_of_thumb_errors
-from airlag.reports.comparison import SUMMARY_COLUMNS, errors_by_carrier
+from airlag.reports.comparison import SUMMARY_COLUMNS, errors_by_carrier, response_curves
 from airlag.settings import Settings
 from airlag.sources.scratch import scratch_folder
 from airlag.sources.tables import read_table
@@ -39,6 +39,12 @@ def model_errors_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_by_carrier(table.test, train_models(table), table.settings.label)
 
 
+def model_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's mean prediction moves with departure delay and with taxi time."""
+    table = indexed_history(spark, data_dir).materialized()
+    return response_curves(table.test, train_models(table))
+
+
 def best_model_scores_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights now in the air, as predicted by the best model after it is stored and loaded."""
     flights, airports = flights_and_airports(spark, data_dir)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.models.elastic_net import LASSO, RIDGE
 from airlag.models.linear import tune_linear
+from airlag.models.weight_table import weight_rows
 from airlag.operators.split import hash_split
 from airlag.plans import sql
 from airlag.plans.inputs import clean_history, indexed_history
 from airlag.reports import linear_studies, small_models
 from airlag.settings import STANDARD
+from airlag.sources.scratch import scratch_folder
+from airlag.sources.store import store_table
 
 
 def tuned_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +26,15 @@ def tuned_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(table.test).select("flight_id", "arrdelay", "prediction", penalty)
 
 
+def publish_lasso_weights(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The tuned lasso stored as `model_weights` rows, for the jobs that score with that table."""
+    table = indexed_history(spark, data_dir)
+    rows = weight_rows(spark, "tuned_lasso", tune_linear(table), table.carriers)
+    return store_table(rows, folder or scratch_folder(spark), "model_weights")
+
+
 def lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's weights at each penalty, which show the features that it keeps."""
     table = indexed_history(spark, data_dir)

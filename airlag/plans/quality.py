@@ -128,6 +128,28 @@ FROM points GROUP BY origin, dest
 """
 
 
+def route_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's time-zone shift, and the flights whose clocks and duration contradict it."""
+    return data_quality.route_clock_shifts(clean_history(spark, data_dir))
+
+
+ROUTE_SCHEDULE_CHECK_SQL = f"""
+WITH shifted AS (
+    SELECT *, (crsarrtime - crsdeptime) / 60 - crselapsedtime AS ahead,
+           ahead - 1440 * floor((ahead + 720) / 1440) AS shift
+    FROM {sql.CLEAN}
+),
+usual AS (
+    SELECT DISTINCT ON (origin, dest) origin, dest, shift AS zone_minutes
+    FROM shifted GROUP BY origin, dest, shift ORDER BY origin, dest, count(*) DESC, shift
+)
+SELECT origin, dest, count(*) AS row_count, zone_minutes,
+       count(*) FILTER (shift <> zone_minutes) AS deviating_rows,
+       count(*) FILTER (crsarrtime < crsdeptime) AS backward_rows
+FROM shifted JOIN usual USING (origin, dest) GROUP BY ALL
+"""
+
+
 def clock_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scheduled times the lenient clock reading shifts or loses, and by how much."""
     return data_quality.clock_differences(read_table(spark, data_dir, "flights"))

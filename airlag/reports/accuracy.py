@@ -82,7 +82,7 @@ def largest_misses(scored: DataFrame, per_origin: int = 10) -> DataFrame:
     Spark keeps the best rows of each group within every task before it shuffles, so a busy airport
     sends no more than a quiet one.
     """
-    worst_first = Window.partitionBy("model_name", "origin").orderBy(
+    worst_first = Window.partitionBy("origin", "model_name").orderBy(
         six_decimals(F.col("abs_error")).desc(), "flight_id", "prediction"
     )
     details = ("flight_id", "arrdelay", "prediction", "abs_error")

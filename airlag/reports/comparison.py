@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlag.functions.constants import constant
 from airlag.functions.metrics import error, rmse
 from airlag.models.linear import LinearModel, linear_features
 from airlag.models.training import (
@@ -19,6 +20,7 @@ from airlag.models.training import (
     train_models,
 )
 from airlag.operators.modelling import ModellingTable
+from airlag.reports.profiles import quantiles_of
 from airlag.sources.local import local_frame
 
 BASELINE = "baseline_stddev"
@@ -85,3 +87,30 @@ def errors_by_carrier(rows: DataFrame, models: Mapping[str, Model], label: str)
     )
     best_first = Window.partitionBy("uniquecarrier").orderBy("rmse", "model")
     return errors.withColumn("model_rank", F.row_number().over(best_first))
+
+
+def response_curves(
+    rows: DataFrame,
+    models: Mapping[str, Model],
+    features: Sequence[str] = ("depdelay", "taxiout"),
+    probabilities: Sequence[float] = (0.01, 0.5, 0.9, 0.99, 1.0),
+) -> DataFrame:
+    """Each model's mean prediction when one feature is set to one of its quantiles in all rows.
+
+    This is the partial dependence. It shows where the trees stop following a long tail.
+    """
+    quantiles = rows.agg(*(quantiles_of(name, probabilities) for name in features)).first()
+    grid = [
+        {"feature": name, "value": value}
+        for name, values in zip(features, quantiles, strict=True)
+        for value in sorted(set(values or ()))
+    ]
+    points = F.inline(constant(grid, "array<struct<feature: string, value: double>>"))
+    varied = rows.select("*", points).withColumns(
+        {name: F.expr(f"if(feature = '{name}', value, {name})") for name in features}
+    )
+    means = score_with_each(varied, models).groupBy("feature", "value").agg(
+        *(F.avg(name).alias(name) for name in models)
+    )
+    curves = means.unpivot(["feature", "value"], list(models), "model", "mean_prediction")
+    return curves.select("model", "feature", "value", "mean_prediction")

@@ -16,7 +16,7 @@ from airlag.columns import (
 )
 from airlag.functions.csv_text import field_count, header_names
 from airlag.functions.geo import great_circle_miles
-from airlag.functions.schedule import clock_minutes, flight_date
+from airlag.functions.schedule import SECONDS_PER_DAY, clock_minutes, flight_date
 from airlag.functions.values import flag, is_blank, is_missing, number
 from airlag.operators.joins import join_lookup
 from airlag.operators.preparation import (
@@ -31,38 +31,39 @@ from airlag.sources.csv_files import CSV_SUFFIX, first_lines, missing_columns
 from airlag.sources.scratch import materialize
 
 
-def check_files(lines: DataFrame) -> DataFrame:
+def check_files(lines: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Per file, whether the loader would take it and how many lines have an odd shape.
 
-    `lines` holds `file_name`, `line_no` and `line_text`; a file's lowest line is its header.
+    `lines` holds the file, `line_no` and `line_text`; a file's lowest line is its header.
     """
     header, text = F.col("header"), F.col("line_text")
-    headers = materialize(
-        first_lines(lines, "file_name").withColumn("header_fields", field_count(header))
-    )
-    data_lines = join_lookup(lines.where(~is_blank("line_text")), headers, ["file_name"]).where(
-        "line_no > header_no"
+    headers = first_lines(lines, file_column).withColumn("header_fields", field_count(header))
+    headers = materialize(headers)
+    filled = lines.where(~is_blank("line_text")).select(
+        file_column, "line_text", field_count(text).alias("fields")
     )
+    # The header is among the counted lines, unless it is blank.
+    itself = F.max((~is_blank("header")).cast("int"))
     counts = {
-        "data_lines": F.lit(True),
-        "short_lines": F.expr("fields < header_fields"),
-        "long_lines": F.expr("fields > header_fields"),
-        "repeated_headers": text == header,
+        "data_lines": F.count("*") - itself,
+        "short_lines": F.expr("count_if(fields < header_fields)"),
+        "long_lines": F.expr("count_if(fields > header_fields)"),
+        "repeated_headers": F.count_if(text == header) - itself,
     }
     shapes = (
-        data_lines.withColumn("fields", field_count(text))
-        .groupBy("file_name")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        join_lookup(filled, headers, [file_column])
+        .groupBy(file_column)
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
     status = (
-        F.when(~F.col("file_name").endswith(CSV_SUFFIX), "ignored")
+        F.when(~F.col(file_column).endswith(CSV_SUFFIX), "ignored")
         .when(F.size("missing_columns") > 0, "rejected")
         .otherwise("accepted")
     )
     return (
         headers.withColumn("missing_columns", missing_columns(header_names(header), FLIGHT_FIELDS))
-        .join(shapes, "file_name", "left")
-        .select("file_name", status.alias("status"), "missing_columns", "header_fields", *counts)
+        .join(shapes, file_column, "left")
+        .select(file_column, status.alias("status"), "missing_columns", "header_fields", *counts)
         .fillna(0, subset=list(counts))
     )
 
@@ -168,6 +169,27 @@ def route_distances(clean: DataFrame, tolerance: float = 0.1) -> DataFrame:
     return routes.withColumn("suspect", gap > tolerance * F.col("reported_miles"))
 
 
+def route_clock_shifts(clean: DataFrame) -> DataFrame:
+    """Per route, how far the scheduled clocks run ahead of the scheduled duration.
+
+    The commonest shift, between minus and plus twelve hours, is the difference of the airports'
+    time zones; ties go to the lower. Rows with another shift have a wrong clock or duration, or
+    cross a change to summer time. `backward_rows` arrive before they leave, as the models see it.
+    """
+    day, half_day = SECONDS_PER_DAY // 60, SECONDS_PER_DAY // 120
+    ahead = "(crsarrtime - crsdeptime) / 60 - crselapsedtime"
+    shift = F.expr(f"pmod({ahead} + {half_day}, {day}) - {half_day} AS shift")
+    by_shift = clean.groupBy("origin", "dest", shift).agg(
+        F.expr("count(*) AS flights"), F.expr("count_if(crsarrtime < crsdeptime) AS backward")
+    )
+    return by_shift.groupBy("origin", "dest").agg(
+        F.expr("sum(flights) AS row_count"),
+        F.expr("min_by(shift, struct(-flights, shift)) AS zone_minutes"),
+        F.expr("sum(flights) - max(flights) AS deviating_rows"),
+        F.expr("sum(backward) AS backward_rows"),
+    )
+
+
 def clock_differences(flights: DataFrame) -> DataFrame:
     """Per scheduled clock, how many times the lenient reading keeps, shifts or loses."""
     dated = flights.withColumn("dated", flight_date().isNotNull())

@@ -5,36 +5,43 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import product, starmap
+from itertools import starmap
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.concurrency import side_by_side
-from airlag.models.training import baselines, model_errors
-from airlag.models.tree_structure import Node, read_trees, with_contributions
+from airlag.functions.metrics import error, rmse
+from airlag.models.training import FOREST, baselines, model_errors
+from airlag.models.tree_structure import (
+    Node,
+    read_trees,
+    with_contributions,
+    with_depth_predictions,
+)
 from airlag.models.trees import TreeModel, TreeTrainer
 from airlag.operators.modelling import ModellingTable
 from airlag.sources.local import local_frame
 
 
 def search_depths(table: ModellingTable, depths: Sequence[int] = (3, 5, 8)) -> DataFrame:
-    """Validate the forest at each depth over the training folds, and test the best depth."""
-    trainer, settings = TreeTrainer(table), table.settings
+    """Validate the forest at each depth over the training folds, and test the best depth.
 
-    def error_of(forest: TreeModel, rows: DataFrame) -> float | None:
-        return model_errors(rows, {"forest": forest}, settings.label)["forest"]
+    Trees grow from the top, so a deep forest cut off at some depth is the forest of that depth.
+    One forest per fold therefore serves all candidates.
+    """
+    trainer, label = TreeTrainer(table), table.settings.label
 
-    def validate(trial: tuple[int, int]) -> float | None:
-        depth, fold = trial
-        return error_of(trainer.forest(depth, fold), table.train.where(f"fold = {fold}"))
+    def validate(fold: int) -> Row:
+        forest = trainer.forest(max(depths), without_fold=fold)
+        scored = with_depth_predictions(table.train.where(f"fold = {fold}"), forest, depths)
+        return scored.agg(*(rmse(error(f"depth_{depth}", label)) for depth in depths)).first()
 
-    folds = range(settings.folds)
-    errors = side_by_side(table.spark, validate, product(sorted(depths, reverse=True), folds))
-    means = {depth: fmean(errors[depth, fold] for fold in folds) for depth in depths}
+    by_fold = side_by_side(table.spark, validate, trainer.folds).values()
+    means = {depth: fmean(errors) for depth, errors in zip(depths, zip(*by_fold), strict=True)}
     best = min(sorted(depths), key=means.get)
-    test_error = error_of(trainer.forest(best), table.test)
+    test_error = model_errors(table.test, {FOREST: trainer.forest(best)}, label)[FOREST]
     rows = [
         (depth, trainer.train_rows, mean, depth == best, test_error if depth == best else None)
         for depth, mean in means.items()

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.columns import AIRPORT_FIELDS, FLIGHT_FIELDS
@@ -35,10 +35,27 @@ class MissingColumnsError(ValueError):
     """Some file's header lacks a required column."""
 
 
+def read_lines(spark: SparkSession, paths: str | Sequence[str], suffix: str = "") -> DataFrame:
+    """The `file_path`, `line_no` and `line_text` of every line in the files ending in `suffix`.
+
+    `line_no` is good for finding a file's first line and no more. It rises through the file's
+    first block, which one task reads from the start, and is null in later blocks.
+    """
+    return (
+        spark.read.option("pathGlobFilter", f"*{suffix}")
+        .text(paths)
+        .selectExpr(
+            "_metadata.file_path",
+            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line_no",
+            "value AS line_text",
+        )
+    )
+
+
 def first_lines(lines: DataFrame, file_column: str) -> DataFrame:
-    """Each file's `header` and its `header_no`, from rows with a `line_no` and a `line_text`."""
-    first = F.min(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header")))
-    return lines.groupBy(file_column).agg(first.alias("first")).select(file_column, "first.*")
+    """Each file's `header`: the `line_text` with the lowest `line_no`."""
+    numbered = lines.where("line_no IS NOT NULL")
+    return numbered.groupBy(file_column).agg(F.min_by("line_text", "line_no").alias("header"))
 
 
 def missing_columns(names: Column, required: Sequence[str]) -> Column:
@@ -115,7 +132,7 @@ class HeadedCsv:
         fields = [f"field{position}" for position in range(self._summary.widest)]
         options = {"multiLine": True, "nullValue": _NEVER_A_FIELD} if self._exported else {}
         lines = (
-            self._reader()
+            self._spark.read.option("pathGlobFilter", f"*{self._suffix}")
             .options(header=True, escape='"', maxColumns=_MAX_FIELDS_PER_LINE, **options)
             .schema(", ".join(f"{field} string" for field in fields))
             .csv(self._paths)
@@ -133,23 +150,11 @@ class HeadedCsv:
             ),
         )
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.option("pathGlobFilter", f"*{self._suffix}")
-
     def _accepted(self) -> DataFrame:
         return self._headers.where("size(missing_columns) = 0")
 
     def _read_headers(self, required: Sequence[str]) -> DataFrame:
-        # One task reads a file's first block from its start, so there the ids follow the lines.
-        opening_lines = (
-            self._reader()
-            .text(self._paths)
-            .where("_metadata.file_block_start = 0")
-            .selectExpr(
-                "_metadata.file_path", "monotonically_increasing_id() line_no", "value line_text"
-            )
-        )
-        headers = first_lines(opening_lines, "file_path")
+        headers = first_lines(read_lines(self._spark, self._paths, self._suffix), "file_path")
         wanted = constant(self._wanted, "array<string>")
         named = headers.withColumns({"names": header_names(F.col("header")), "wanted": wanted})
         # Spark gives paths as URIs, in which a plus sign stands for itself.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.metrics import error, rmse
 from airlag.models.deployed import LIVE_MODEL, DeployedModel, live_model
-from airlag.models.training import lowest_error, model_errors, train_models
+from airlag.models.training import LINEAR, MODEL_NAMES, lowest_error, model_errors, train_models
 from airlag.operators.modelling import ModellingTable, build_modelling_table
 from airlag.operators.preparation import drop_unlabelled, drop_unused, typed_measures
 from airlag.settings import STANDARD, Settings
@@ -63,41 +64,44 @@ def retrain_and_promote(
 ) -> StreamJob:
     """Keep the folder's live model the best one for the flights that are flown now.
 
-    If the folder has no live model, generation 0 picks one from the history alone. Each later
-    generation trains all three models on the history and the labelled live flights, and sets them
-    against the live model on the held-out live flights. The split goes by `flight_id`, so no
-    generation has trained on those. Every contest is logged, in the same commit that changes the
-    model that `airlag.jobs.scoring.score_with_live_model` loads.
+    A folder without a live model starts with the linear model of the history, the quickest to
+    fit. Each later generation trains all three models on the history and the labelled live
+    flights, and sets them against the live model on the held-out live flights. The split goes by
+    `flight_id`, so no generation has trained on those. Every contest is logged, in the same commit
+    that changes the model that `airlag.jobs.scoring.score_with_live_model` loads.
     """
 
     def training_input(flights: DataFrame, judged: bool) -> DataFrame:
         typed = typed_measures(drop_unused(flights, settings.target))
         return typed.withColumn("judged", F.lit(judged))
 
-    def hold_contest(store: TableStore, flights: DataFrame) -> None:
+    def hold_contest(store: TableStore, flights: DataFrame, names: Sequence[str]) -> None:
         table = build_modelling_table(flights, airports, settings, keep=["judged"])
-        _hold_contest(store, table.materialized(keep=["judged", "uniquecarrier"]), policy)
+        _hold_contest(store, table.materialized(keep=["judged", "uniquecarrier"]), names, policy)
 
     def update(store: TableStore, batch: DataFrame) -> None:
         if LIVE_MODEL not in store.notes:
-            hold_contest(store, training_input(history, judged=True))
+            hold_contest(store, training_input(history, judged=True), [LINEAR])
         merge_messages(store, batch)
         labelled = drop_unlabelled(departed(store.read(LIVE_FLIGHTS)), settings.label)
         labels = labelled.count()
         if policy.is_due(labels, store.notes.get("labels_at_last_run", 0)):
             past = training_input(history, judged=False)
-            hold_contest(store, past.unionByName(training_input(labelled, judged=True)))
+            recent = training_input(labelled, judged=True)
+            hold_contest(store, past.unionByName(recent), MODEL_NAMES)
             store.notes["labels_at_last_run"] = labels
 
     return StreamJob(messages(departures, arrivals), folder, update)
 
 
-def _hold_contest(store: TableStore, table: ModellingTable, policy: PromotionPolicy) -> None:
+def _hold_contest(
+    store: TableStore, table: ModellingTable, names: Sequence[str], policy: PromotionPolicy
+) -> None:
     """Train challengers, judge them and the live model on the same rows, and log the outcome."""
     label = table.settings.label
     holdout = table.test.where("judged")
     holdout_rows, train_rows = holdout.count(), table.train.count()
-    challengers = train_models(table)
+    challengers = train_models(table, names)
     errors = model_errors(holdout, challengers, label)
     best = lowest_error(errors)
 

@@ -27,7 +27,7 @@ def track_baseline(flights: DataFrame, airports: DataFrame, folder: str) -> Stre
     def update(store: TableStore, batch: DataFrame) -> None:
         store.overwrite(BASELINES, batch)
 
-    return StreamJob(figures, folder, update, output_mode="complete")
+    return StreamJob(figures, folder, update, output_mode="complete", state_partitions=4)
 
 
 def refit_ridge(

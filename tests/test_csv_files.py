@@ -10,7 +10,8 @@ import pytest
 
 from airlag.columns import FLIGHT_FIELDS, SOURCE_FIELDS
 from airlag.jobs.ingest import load_airports, load_flights
-from airlag.sources.csv_files import HeadedCsv, MissingColumnsError, flight_files
+from airlag.reports.data_quality import check_files
+from airlag.sources.csv_files import HeadedCsv, MissingColumnsError, flight_files, read_lines
 from airlag.sources.store import TableStore
 from tests.support import flights as made_up
 from tests.support.flights import csv_lines, flight, write_files
@@ -50,6 +51,19 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, block_bytes):
         read.stop_on_rejected()
 
 
+def test_checking_a_folder(spark, tmp_path):
+    plain = made_up.flight_files(random.Random(1))["plain.csv"]
+    files = {"a.csv": plain, "b.csv": ["", "x,y", ""], "c.tmp": ["x"]}
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        checks = check_files(read_lines(spark, write_files(tmp_path, files)), "file_path")
+        rows = as_tuples(checks.drop("file_path", "missing_columns"))
+    assert rows == [
+        ("accepted", 29, len(plain) - 3, 2, 1, 1),
+        ("ignored", 1, 0, 0, 0, 0),
+        ("rejected", 1, 1, 0, 1, 0),
+    ]
+
+
 def test_folders_globs_and_lists(spark, tmp_path):
     first = write_files(tmp_path / "2007", {"a.csv": ["x,y", "1,2"]})
     second = write_files(tmp_path / "2008", {"a.csv": ["y,x", "4,3"]})

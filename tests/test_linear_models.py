@@ -12,11 +12,12 @@ from pytest import approx
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.models import linear
 from airlag.models.elastic_net import fit_elastic_net
+from airlag.models.weight_table import read_weight_table
 from airlag.operators.moments import moments_by, moments_of, pooled
 from airlag.plans.catalog import QUERIES, equivalent_sql
 from airlag.plans.inputs import indexed_history
 from airlag.sources.local import local_frame
-from tests.support.compare import run_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.flights import deliver, flight
 from tests.support.regression import Design, md5_buckets
 
@@ -119,6 +120,13 @@ def test_tuned_predictions(run, design, monkeypatch, max_variables):
     assert [row.prediction for row in rows] == approx([value for _, value in expected], abs=0.1)
 
 
+def test_published_weights_score_as_the_trained_model(spark, awkward_dir):
+    published = read_weight_table(QUERIES["publish_lasso_weights"](spark, awkward_dir))
+    rescored = published.score(indexed_history(spark, awkward_dir).test)
+    expected = QUERIES["tuned_lasso_predictions"](spark, awkward_dir).drop("reg_param")
+    assert_same_rows(rescored.select(*expected.columns), expected)
+
+
 def test_elastic_net_search(run, design):
     train, test = design.split()
     rows = run("elastic_net_search")

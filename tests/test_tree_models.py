@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from airlag.columns import ARRIVAL_DELAY
@@ -16,11 +19,13 @@ from airlag.models.training import (
     score_with_each,
     train_models,
 )
+from airlag.models.tree_structure import with_depth_predictions
+from airlag.models.trees import TreeTrainer
 from airlag.operators.modelling import build_modelling_table
 from airlag.plans.inputs import indexed_history
 from airlag.reports import tree_studies
-from airlag.reports.comparison import errors_by_carrier
-from airlag.settings import Settings
+from airlag.reports.comparison import errors_by_carrier, response_curves
+from airlag.settings import LEGACY, Settings
 from airlag.sources.store import TableStore
 from tests.support.compare import assert_same_rows
 from tests.support.flights import frame
@@ -87,6 +92,15 @@ def test_exported_trees_predict_as_the_models_do(spark, table, models):
             assert walked == approx(flight[name])
 
 
+def test_splits_on_carrier_indicators_are_exported_as_splits_on_the_carrier(spark, table):
+    # Made-up delays that depend on the carrier alone, so that the trees use its indicators.
+    rows = table.rows.withColumn("arrdelay", F.expr("uniquecarrierint % 3"))
+    forest = Trainer(replace(table, rows=rows, settings=LEGACY)).train(FOREST)
+    trees = tree_studies.tree_table(spark, {FOREST: forest}).collect()
+    for flight in forest.score(table.test.dropDuplicates(["uniquecarrier"])).collect():
+        assert sum(walk(tree, flight) for tree in trees) == approx(flight.prediction)
+
+
 def test_contributions_add_up_to_the_prediction(table, models, held_out):
     rows = tree_studies.explain_predictions(table.test, models).toPandas()
     parts = rows[[f"{name}_contribution" for name in ARRIVAL_DELAY.features]]
@@ -124,6 +138,15 @@ def test_errors_by_carrier(table, models, held_out):
             assert rows[name, carrier][2:] == approx((*shared, *own))
 
 
+def test_response_curves_equal_rescoring_with_the_value_set(table, models, held_out):
+    rows = response_curves(table.test, models, probabilities=(0.0, 1.0)).collect()
+    assert len(rows) == 8
+    for row in rows:
+        assert row.value in (held_out[row.feature].min(), held_out[row.feature].max())
+        rescored = models[row.model].score(table.test.withColumn(row.feature, F.lit(row.value)))
+        assert row.mean_prediction == approx(rescored.agg(F.avg("prediction")).first()[0])
+
+
 def test_stored_models_predict_the_same(spark, table, models, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit(**{name: model.save(store) for name, model in models.items()})
@@ -137,6 +160,14 @@ def test_a_seed_repeats_its_forest(table, models):
     assert_same_rows(again.score(table.test), models[FOREST].score(table.test))
 
 
+def test_a_forest_cut_off_is_the_shallower_forest(table, models):
+    shallow = TreeTrainer(table).forest(max_depth=2)
+    rows = with_depth_predictions(shallow.score(table.test, "shallow"), models[FOREST], [2, 5])
+    predictions = rows.toPandas()
+    np.testing.assert_allclose(predictions.depth_2, predictions.shallow, atol=1e-9)
+    np.testing.assert_allclose(predictions.depth_5, predictions.prediction, atol=1e-9)
+
+
 def test_deeper_forests_validate_better(table, scored, held_out):
     shallow, middle, deep = sorted(tree_studies.search_depths(table).collect())
     assert deep.cv_rmse < middle.cv_rmse < shallow.cv_rmse
