@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.columns import OUTCOMES
@@ -180,3 +181,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(args)
     except (MissingColumnsError, NotStoredError, SettingsMismatchError) as problem:
         raise SystemExit(f"airlag: {problem}") from problem
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"airlag: {problem.getMessage()}") from problem

@@ -34,9 +34,9 @@ class ResumableComparison:
         self._store = TableStore(spark, folder)
         self._settings = settings
         self._committing = Lock()
-        stored = self._store.notes.get("settings")
-        if stored is not None and Settings(**stored) != settings:
-            raise SettingsMismatchError(f"the stages in {folder} were made with {stored}")
+        stored = Settings(**self._store.notes.get("settings", settings.to_dict()))
+        if other := dict(stored.to_dict().items() - settings.to_dict().items()):
+            raise SettingsMismatchError(f"the stages in {folder} were made with {other}")
 
     @property
     def is_prepared(self) -> bool:
@@ -85,7 +85,8 @@ class ResumableComparison:
         if not names:
             return
         store = self._store
-        table = ModellingTable(store.read(PREPARATION), store.read("carrier_index"), self._settings)
+        rows, index = store.read(PREPARATION), store.read("carrier_index")
+        table = ModellingTable(rows, index, self._settings, is_stored=True)
         trainer, test_rows = Trainer(table), table.test.count()
 
         def train_and_finish(name: str) -> None:

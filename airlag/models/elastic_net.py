@@ -21,10 +21,10 @@ from airlag.operators.moments import Moments
 # The two pure mixes.
 RIDGE, LASSO = 0.0, 1.0
 
-# Bounds on the distance to the minimum, as shares of the objective.
-_CONVERGED = 1e-9
-_ACCEPTABLE = 2e-4
-_MAX_SWEEPS = 100_000
+# The lasso stops when no slope of its standardised objective is steeper than this.
+_CONVERGED = 1e-13
+# Keeps the equations solvable when some features are exact combinations of others.
+_JITTER = 1e-11
 
 
 @dataclass(frozen=True)
@@ -76,42 +76,45 @@ def fit_elastic_net(
     scale = stddev[free]
     gram = rows.covariance[1:, 1:][np.ix_(free, free)] / np.outer(scale, scale)
     gram += np.eye(len(free)) * (1 - mix) * penalty / label_stddev
-    pull = rows.covariance[0, 1:][free] / scale
+    pull = rows.covariance[0, 1:][free] / (scale * label_stddev)
     if mix * penalty > 0:
-        scaled = _coordinate_descent(gram, pull, label_stddev**2, mix * penalty, max_iterations)
+        scaled = _lasso(gram, pull, mix * penalty / label_stddev, max_iterations)
     else:
         scaled = np.linalg.lstsq(gram, pull, rcond=None)[0]
 
     weights = np.zeros(len(stddev))
-    weights[free] = scaled / scale
+    weights[free] = scaled * label_stddev / scale
     return Fit(float(rows.mean[0] - weights @ rows.mean[1:]), weights)
 
 
-def _coordinate_descent(
-    gram: np.ndarray, pull: np.ndarray, label_variance: float, threshold: float, max_iterations: int
-) -> np.ndarray:
-    """Lasso weights by covariance updates (Friedman, Hastie and Tibshirani, 2010).
+def _lasso(gram: np.ndarray, pull: np.ndarray, threshold: float, max_iterations: int) -> np.ndarray:
+    """Minimise ``w @ gram @ w / 2 - pull @ w + threshold * sum(|w|)``.
 
-    The two scheduled times are nearly collinear, so single weights may drift long after the
-    objective has settled. The duality gap bounds the objective itself and decides when to stop.
+    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds which weights are not zero.
+    It would crawl along the nearly collinear scheduled times, so their values are then solved for.
     """
     weights = np.zeros(len(pull))
-    gradient = pull.copy()
-    for sweep in range(1, _MAX_SWEEPS + 1):
-        for slot, curvature in enumerate(np.diag(gram).tolist()):
-            old = weights[slot]
-            unpenalised = gradient[slot] + curvature * old
-            new = (unpenalised - min(max(unpenalised, -threshold), threshold)) / curvature
-            if new != old:
-                gradient -= gram[slot] * (new - old)
-                weights[slot] = new
-
-        unexplained = label_variance - weights @ pull
-        squared_error = unexplained - weights @ gradient
-        objective = squared_error / 2 + threshold * np.abs(weights).sum()
-        feasible = threshold / max(np.abs(gradient).max(), threshold)
-        lower_bound = feasible * unexplained - feasible**2 * squared_error / 2
-        tolerance = _CONVERGED if sweep < max_iterations else _ACCEPTABLE
-        if objective - lower_bound <= tolerance * objective:
-            return weights
-    raise ArithmeticError(f"the lasso did not converge in {_MAX_SWEEPS} sweeps")
+    for _ in range(max_iterations):
+        for slot, row in enumerate(gram):
+            unpenalised = pull[slot] - row @ weights + row[slot] * weights[slot]
+            weights[slot] = (unpenalised - min(max(unpenalised, -threshold), threshold)) / row[slot]
+        _solve_within_signs(weights, gram, pull, threshold)
+        slope = pull - gram @ weights
+        held = np.where(weights, threshold * np.sign(weights), slope.clip(-threshold, threshold))
+        if np.abs(slope - held).max() <= _CONVERGED:
+            break
+    return weights
+
+
+def _solve_within_signs(
+    weights: np.ndarray, gram: np.ndarray, pull: np.ndarray, threshold: float
+) -> None:
+    """Move the weights to their best values, leaving at zero any that would change its sign."""
+    while len(active := np.flatnonzero(weights)):
+        slope = pull[active] - gram[active] @ weights - threshold * np.sign(weights[active])
+        step = np.linalg.solve(gram[np.ix_(active, active)] + _JITTER * np.eye(len(active)), slope)
+        overshoot = -step / weights[active]
+        weights[active] += step / max(overshoot.max(), 1)
+        if overshoot.max() <= 1:
+            return
+        weights[active[overshoot.argmax()]] = 0

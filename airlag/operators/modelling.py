@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.operators.carriers import carrier_codes, index_carriers, number_carriers
-from airlag.operators.preparation import clean_flights
+from airlag.operators.preparation import DESCRIPTIVE_COLUMNS, clean_flights
 from airlag.operators.split import hash_split, held_out_rows, random_split, training_rows
 from airlag.settings import STANDARD, Settings
 from airlag.sources.scratch import materialize
@@ -25,6 +25,7 @@ class ModellingTable:
     rows: DataFrame
     carrier_index: DataFrame
     settings: Settings = STANDARD
+    is_stored: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -54,7 +55,10 @@ class ModellingTable:
 
     def materialized(self, keep: Sequence[str] = ()) -> ModellingTable:
         """The table prepared once and for all, for work that passes over it many times."""
-        return replace(self, rows=materialize(self.training_columns(keep), self.rows_per_file()))
+        if self.is_stored:
+            return self
+        rows = materialize(self.training_columns(keep), self.rows_per_file())
+        return replace(self, rows=rows, is_stored=True)
 
 
 def build_modelling_table(
@@ -62,13 +66,15 @@ def build_modelling_table(
 ) -> ModellingTable:
     """Clean the flights, number their carriers and split them.
 
-    Flights with a `flight_id` are split by it. Others are split at random, and their table must
-    be materialized before use. Carriers are counted before the airport joins and the split; the
+    Flights with a `flight_id` are split by it, lazily. Others are split at random and materialized
+    at once, to fix the draws. Carriers are counted before the airport joins and the split; the
     count uses no label values, and it leaves the test set without unseen carriers.
     """
-    keyed = "flight_id" in flights.columns
+    key = [name for name in map(str.lower, flights.columns) if name == "flight_id"]
     index = index_carriers(flights, settings.label)
-    carried = ["flight_id", *keep] if keyed else keep
-    clean = clean_flights(flights, airports, settings.target, settings.clock, carried)
-    split = hash_split if keyed else random_split
-    return ModellingTable(split(number_carriers(clean, index), settings), index, settings)
+    clean = clean_flights(flights, airports, settings.target, settings.clock, [*key, *keep])
+    rows = number_carriers(clean, index)
+    if key:
+        return ModellingTable(hash_split(rows, settings), index, settings)
+    table = ModellingTable(random_split(rows, settings), index, settings)
+    return table.materialized([*keep, *DESCRIPTIVE_COLUMNS])

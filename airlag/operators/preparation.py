@@ -1,12 +1,12 @@
 """From raw flight records to complete rows of numbers.
 
-Each step takes raw text or the output of `typed_flights` and `typed_airports` alike. None
-shuffles the flights, unless the airports are too many to broadcast.
+Each step takes raw text or the output of `typed_flights` and `typed_airports` alike, with column
+names in any case. None shuffles the flights, unless the airports are too many to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,15 @@ DESCRIPTIVE_COLUMNS = ("flight_year", "uniquecarrier", "origin", "dest")
 
 
 def _text_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
-    types = dict(rows.dtypes)
+    types = {name.lower(): kind for name, kind in rows.dtypes}
     return [name for name in names if types.get(name) == "string"]
 
 
+def _only(rows: DataFrame, names: Container[str]) -> DataFrame:
+    present = (name.lower() for name in rows.columns)
+    return rows.selectExpr(*(quoted(name) for name in present if name in names))
+
+
 def _numbers(rows: DataFrame, names: Iterable[str]) -> dict[str, Column]:
     return {name: number(name) for name in _text_columns(rows, names)}
 
@@ -72,7 +77,7 @@ def drop_unused(
 ) -> DataFrame:
     """Leave only the key, the `keep` columns and the fields that yield the label and features."""
     used = {"flight_id", *keep, *DATE_FIELDS, *AIRPORT_ROLES, *required_inputs(target.columns)}
-    return flights.select(*(name for name in flights.columns if name in used))
+    return _only(flights, used)
 
 
 def numeric_inputs(flights: DataFrame, clock: str = "hhmm") -> DataFrame:
@@ -121,8 +126,7 @@ def _complete_rows(
         if name not in AIRPORT_FIELDS and any(role + name in keep for role in AIRPORT_ROLES)
     ]
     wanted = list(dict.fromkeys([*keep, *required, *DESCRIPTIVE_COLUMNS]))
-    narrow = numeric.selectExpr(*(quoted(name) for name in numeric.columns if name in wanted))
-    located = join_airports(narrow, typed_airports(airports, extras))
+    located = join_airports(_only(numeric, wanted), typed_airports(airports, extras))
     # One test over flight and airport columns stays above the joins. Separate null filters would
     # be pushed below the projection, and every field would be parsed twice.
     return located.dropna(subset=required).selectExpr(*map(quoted, wanted))

@@ -21,7 +21,7 @@ class Settings:
         folds: Number of validation folds within the training rows.
         penalties: Candidate penalties of the linear model.
         mix: Share of the penalty that is lasso rather than ridge, from 0 to 1.
-        max_iterations: Iterations after which a nearly optimal linear fit is accepted.
+        max_iterations: Iteration limit of a linear fit.
         max_categories: Tree features with at most this many training values are categories.
         max_bins: Bins per tree feature; raised if the carriers need more.
         max_depth: Depth limit of every tree.

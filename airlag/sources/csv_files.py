@@ -7,7 +7,9 @@ and the second parses all files positionally and looks each column up where its
 
 from __future__ import annotations
 
+import json
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,10 +27,17 @@ CSV_SUFFIX = ".csv"
 
 _LOG = logging.getLogger(__name__)
 _EXAMPLES_IN_MESSAGE = 20
-_MAX_FIELDS_PER_LINE = 250_000
-
+_NOT_A_CHARACTER = chr(0xFFFF)
+
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    # Unless this is set, the parser takes it to be NUL and drops NULs from quoted fields.
+    "charToEscapeQuoteEscaping": _NOT_A_CHARACTER,
+    "maxColumns": 250_000,
+}
 # Given a null marker that never occurs, Spark reads only unquoted empty fields as null.
-_NEVER_A_FIELD = chr(0xFFFF) * 2
+_EXPORTED_CSV_OPTIONS = _CSV_OPTIONS | {"multiLine": True, "nullValue": _NOT_A_CHARACTER}
 
 
 class MissingColumnsError(ValueError):
@@ -67,7 +76,7 @@ def missing_columns(names: Column, required: Sequence[str]) -> Column:
 class _Summary:
     files: int
     rejected: int
-    widest: int
+    fields: list[str]
     last_needed: int
     columns: list[str]
 
@@ -102,7 +111,7 @@ class HeadedCsv:
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._wanted = [*optional, *required]
         self._suffix = suffix
-        self._exported = exported
+        self._options = _EXPORTED_CSV_OPTIONS if exported else _CSV_OPTIONS
         self._headers = materialize(self._read_headers(required))
         self._summary = self._summarize()
 
@@ -129,11 +138,10 @@ class HeadedCsv:
 
         Empty and absent fields are null, and surplus fields are ignored.
         """
-        fields = [f"field{position}" for position in range(self._summary.widest)]
-        options = {"multiLine": True, "nullValue": _NEVER_A_FIELD} if self._exported else {}
+        fields = [quoted(name) for name in self._summary.fields]
         lines = (
             self._spark.read.option("pathGlobFilter", f"*{self._suffix}")
-            .options(header=True, escape='"', maxColumns=_MAX_FIELDS_PER_LINE, **options)
+            .options(**self._options)
             .schema(", ".join(f"{field} string" for field in fields))
             .csv(self._paths)
             .selectExpr(
@@ -164,20 +172,22 @@ class HeadedCsv:
             F.url_decode(encoded_name).alias("file_name"),
             F.expr("transform(wanted, name -> int(array_position(names, name)) - 1) positions"),
             missing_columns(F.col("names"), required).alias("missing_columns"),
-            F.expr("size(names) header_fields"),
+            "names",
         )
 
     def _summarize(self) -> _Summary:
         accepted = "FILTER (WHERE size(missing_columns) = 0)"
-        files, rejected, widest, last_needed, *lacking = self._headers.selectExpr(
+        files, rejected, commonest, widest, last_needed, *lacking = self._headers.selectExpr(
             "count(*)",
             "count_if(size(missing_columns) > 0)",
-            f"coalesce(max(header_fields) {accepted}, 1)",
+            f"coalesce(mode(to_json(names)) {accepted}, '[]')",
+            f"coalesce(max(size(names)) {accepted}, 1)",
             f"coalesce(max(array_max(positions)) {accepted}, 0) + 1",
             *(f"count_if(positions[{slot}] < 0) {accepted}" for slot in range(len(self._wanted))),
         ).first()
         columns = [name for name, count in zip(self._wanted, lacking) if not count]
-        return _Summary(files, rejected, widest, last_needed, columns)
+        fields = _position_names(json.loads(commonest), widest)
+        return _Summary(files, rejected, fields, last_needed, columns)
 
     def _rejection_message(self) -> str:
         examples = self.rejected.orderBy("file_path").take(_EXAMPLES_IN_MESSAGE)
@@ -185,6 +195,18 @@ class HeadedCsv:
         return "\n".join([f"{self._summary.rejected} CSV file(s) rejected:", *lines])
 
 
+def _position_names(commonest: Sequence[str], count: int) -> list[str]:
+    """Distinct names for the positions in a line, whatever a given file keeps there.
+
+    They follow the commonest header because Spark logs a warning for each file that differs.
+    """
+    names = list(commonest) + [""] * (count - len(commonest))
+    return [
+        name if re.fullmatch("[a-z][a-z0-9_]*", name) and name not in names[:at] else f"#{at}"
+        for at, name in enumerate(names)
+    ]
+
+
 def flight_files(
     spark: SparkSession, paths: str | Sequence[str], exported: bool = False
 ) -> HeadedCsv:

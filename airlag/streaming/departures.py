@@ -18,7 +18,7 @@ from airlag.operators.preparation import (
     typed_airports,
 )
 from airlag.sources.store import TableStore
-from airlag.streaming.job import StreamJob, unseen
+from airlag.streaming.job import StreamJob
 
 SCORES, SEEN_FLIGHTS, WINDOWS = "scores", "seen_flights", "windows"
 
@@ -55,7 +55,7 @@ def score_arriving_departures(
     model = read_weight_table(weights.where(F.col("model_name") == model_name))
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        store.append(SCORES, score_or_explain(unseen(store, SCORES, batch), airports, model))
+        _append_new(store, SCORES, batch, score_or_explain(batch, airports, model))
 
     return StreamJob(drop_unused(departures, keep=["takeoff_at"]), folder, update)
 
@@ -72,7 +72,7 @@ def monitor_inputs(
     listed = airports.select("iata", F.lit(True).alias("listed"))
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        numbered = number_carriers(unseen(store, SEEN_FLIGHTS, batch), carrier_index, "left")
+        numbered = number_carriers(batch, carrier_index, "left")
         checked = join_airports(numbered, listed, "left").select(
             "flight_id",
             "takeoff_at",
@@ -81,7 +81,8 @@ def monitor_inputs(
             *(number(name).alias(name) for name in _MEASURES),
         )
         # Copies of a message and repeated listings give equal rows.
-        totals = _window_totals(store.append(SEEN_FLIGHTS, checked.distinct()), length, slide)
+        new_flights = _append_new(store, SEEN_FLIGHTS, batch, checked.distinct())
+        totals = _window_totals(new_flights, length, slide)
         if WINDOWS in store:
             totals = _add_totals(store.read(WINDOWS).select(*totals.columns), totals)
         means = {f"mean_{name}": F.try_divide(f"{name}_sum", f"{name}_count") for name in _MEASURES}
@@ -91,6 +92,14 @@ def monitor_inputs(
     return StreamJob(departures.select(*fields), folder, update)
 
 
+def _append_new(store: TableStore, table: str, batch: DataFrame, results: DataFrame) -> DataFrame:
+    """Of a batch's `results`, one per flight, append and return those that the table lacks."""
+    if table in store:
+        known = store.matching(table, batch.select("flight_id"))
+        results = results.join(known, "flight_id", "anti")
+    return store.append(table, results)
+
+
 def _window_totals(flights: DataFrame, length: str, slide: str) -> DataFrame:
     totals = flights.groupBy(F.window("takeoff_at", length, slide)).agg(
         F.count("*").alias("flight_count"),

@@ -75,10 +75,3 @@ class StreamJob:
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         finally:
             conf.set(_PARTITIONS_SETTING, usual)
-
-
-def unseen(store: TableStore, table: str, batch: DataFrame, key: str = "flight_id") -> DataFrame:
-    """The rows of a batch whose key the table does not hold yet."""
-    if table not in store:
-        return batch
-    return batch.join(store.matching(table, batch.select(key)), key, "anti")

@@ -14,7 +14,7 @@ from airlag.reports.data_quality import check_files
 from airlag.sources.csv_files import HeadedCsv, MissingColumnsError, flight_files, read_lines
 from airlag.sources.store import TableStore
 from tests.support import flights as made_up
-from tests.support.flights import csv_lines, flight, write_files
+from tests.support.flights import csv_line, csv_lines, flight, write_files
 from tests.support.session import configured
 
 
@@ -81,6 +81,17 @@ def test_a_broken_line_spoils_no_other(spark, tmp_path):
     assert [(row.x, row.y) for row in rows[1:]] == expected
 
 
+def test_any_well_quoted_text_survives_a_round_trip(spark, tmp_path):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices('"",, \t\\#\'aé\0\x1a', k=rng.randrange(5))) for _ in range(3000)]
+    rows = [(str(number), *texts[number : number + 2]) for number in range(0, len(texts), 2)]
+    quoting = (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+    lines = ["n,x,y", *(csv_line(row, rng.choice(quoting)) for row in rows)]
+    read = HeadedCsv(spark, write_files(tmp_path, {"a": lines}), ["n", "x", "y"]).rows()
+    expected = [tuple(field or None for field in row) for row in rows]
+    assert as_tuples(read.drop("file_name")) == sorted(expected, key=repr)
+
+
 def test_exported_files_keep_empty_text_and_line_breaks(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["x,y", '"",', '"two', 'lines",1']})
     rows = HeadedCsv(spark, folder, ["x", "y"], exported=True).rows()

@@ -13,7 +13,7 @@ from airlag.columns import CONTINUOUS_FEATURES
 from airlag.models import linear
 from airlag.models.elastic_net import fit_elastic_net
 from airlag.models.weight_table import read_weight_table
-from airlag.operators.moments import moments_by, moments_of, pooled
+from airlag.operators.moments import Moments, moments_by, moments_of, pooled
 from airlag.plans.catalog import QUERIES, equivalent_sql
 from airlag.plans.inputs import indexed_history
 from airlag.sources.local import local_frame
@@ -72,6 +72,27 @@ def test_the_objective_is_that_of_mllib(spark, mix):
     assert [fit.intercept, *fit.weights] == approx([mllib.intercept, *mllib.coefficients], abs=1e-5)
 
 
+@pytest.mark.parametrize("rows", [12, 400], ids=["fewer rows than features", "many rows"])
+@pytest.mark.parametrize("outlier", [0, 1e7])
+def test_the_lasso_is_optimal_despite_collinear_features(rows, outlier):
+    rng = np.random.default_rng(rows)
+    time, category = rng.uniform(0, 6e8, rows), rng.integers(0, 20, (rows, 1))
+    x = np.column_stack([time, time + rng.normal(0, 2e4, rows), category == np.arange(20)])
+    y = 1e-8 * time + category[:, 0] + rng.normal(0, 5, rows) + outlier * (np.arange(rows) == 0)
+    both = np.column_stack([y, x])
+    moments = Moments(rows, both.mean(axis=0), np.cov(both.T, bias=True) * rows)
+    fit = fit_elastic_net(moments, penalty=0.1, mix=1.0)
+
+    # At the minimum no feature pulls harder than the penalty, and weighted ones exactly as hard.
+    varies = x.std(axis=0) > 0
+    standardized = (x - x.mean(axis=0))[:, varies] / x.std(axis=0)[varies]
+    pull = standardized.T @ (y - fit.intercept - x @ fit.weights) / rows
+    signs = np.sign(fit.weights[varies])
+    rounding = 1e-10 + 8 * np.finfo(float).eps * np.abs(fit.weights * x.std(axis=0)).sum()
+    assert np.abs(pull).max() <= 0.1 + rounding
+    assert pull[signs != 0] == approx(0.1 * signs[signs != 0], abs=rounding)
+
+
 def test_lasso_weights_reach_the_minimum(run, design):
     train, _ = design.split()
     rows = run("lasso_weights")
@@ -80,6 +101,7 @@ def test_lasso_weights_reach_the_minimum(run, design):
         model = weights_of(row for row in rows if row.reg_param == penalty)
         best = train.lasso_objective(train.fit(penalty, 1.0), penalty)
         assert train.lasso_objective(model, penalty) == approx(best, rel=2e-4)
+        assert train.lasso_objective(model, penalty) <= best * (1 + 1e-9)
         assert not model[1:][np.ptp(train.x, axis=0) == 0].any()
 
 

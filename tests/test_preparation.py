@@ -7,6 +7,7 @@ import pytest
 from airlag.columns import POST_TAKEOFF_FIELDS, Target
 from airlag.operators.carriers import carrier_codes, index_carriers, index_new_carriers
 from airlag.operators.encoding import LinearFeatures, TreeFeatures, detect_categories, one_hot
+from airlag.operators.modelling import build_modelling_table
 from airlag.operators.preparation import clean_flights, typed_airports, typed_flights
 from airlag.operators.split import hash_split, random_split
 from airlag.plans.inputs import flights_and_airports
@@ -43,6 +44,12 @@ def test_typed_tables_clean_like_raw_ones(spark, awkward_dir):
     assert_same_rows(typed, clean_flights(flights, listings))
 
 
+def test_column_names_may_have_any_case(spark, awkward_dir):
+    inputs = flights_and_airports(spark, awkward_dir)
+    shouted = (table.toDF(*map(str.upper, table.columns)) for table in inputs)
+    assert_same_rows(build_modelling_table(*shouted).rows, build_modelling_table(*inputs).rows)
+
+
 def test_no_outcome_is_a_feature_of_an_earlier_one():
     assert {"depdelay", "taxiout"} <= set(Target("arrdelay").features)
     assert not {"depdelay", "taxiout", "arrdelay"} & set(Target("depdelay").features)
