@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.operators.joins import broadcast_if_small, join_lookup
+from airlag.operators.joins import fits_broadcast, join_lookup
 from airlag.operators.preparation import drop_unlabelled
 from airlag.operators.running_totals import running_totals
 from airlag.sources.local import local_frame
@@ -43,15 +43,15 @@ def index_carriers(flights: DataFrame, label: str = "arrdelay") -> DataFrame:
 
 def index_new_carriers(index: DataFrame, flights: DataFrame, label: str = "arrdelay") -> DataFrame:
     """The rows to add to `index` for codes that it lacks: the next numbers, in code order."""
-    known = broadcast_if_small(index.select("uniquecarrier"))
-    unknown = _labelled_counts(flights, label).join(known, "uniquecarrier", "anti")
+    unknown = _labelled_counts(flights, label).join(index, "uniquecarrier", "anti")
     return _numbered(unknown, [F.asc("uniquecarrier")], start=index.count())
 
 
 def number_carriers(rows: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
     """Add `uniquecarrierint`. Unknown codes drop their row, or get null with ``how="left"``."""
     numbers = index.select("uniquecarrier", "uniquecarrierint")
-    return join_lookup(rows, numbers, ["uniquecarrier"], how)
+    small = index.isLocal() or fits_broadcast(numbers)
+    return join_lookup(rows, numbers, ["uniquecarrier"], how, small)
 
 
 def carrier_codes(index: DataFrame) -> tuple[str, ...]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -13,8 +13,6 @@ from airlag.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
-# Sources under this fraction of the limit fit however well they were compressed.
-_COMPRESSION_ALLOWANCE = 32
 _HOT_KEY_SHARE = 0.001
 _SALTS = 512
 
@@ -27,22 +25,18 @@ def _field_bytes_sql(field: StructField) -> str:
     return "8"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and numeric arrays holds at most `BROADCAST_BYTES`.
-
-    The size of the source files settles it when they are tiny. Otherwise the rows are measured,
-    so a table that is costly to compute should be materialized first.
-    """
-    source_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if source_bytes * _COMPRESSION_ALLOWANCE <= BROADCAST_BYTES:
-        return True
+def within_broadcast_limit(table: DataFrame) -> Column:
+    """An aggregate: whether a table of scalars and numeric arrays holds at most the limit."""
     row_bytes = " + ".join(_field_bytes_sql(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {BROADCAST_BYTES}")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it fits; for joins on keys that cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table's rows, since the size of compressed files proves nothing.
+
+    A table that is costly to compute should be materialized first.
+    """
+    return table.agg(within_broadcast_limit(table)).first()[0]
 
 
 def join_lookup(
@@ -55,8 +49,8 @@ def join_lookup(
     """Inner or left join of `rows`, in which one key may hold any share, to a lookup table.
 
     A lookup that fits is broadcast and `rows` stay where they are. A larger one is joined by
-    shuffle, with each hot key spread over many tasks. `small` passes on the result of an earlier
-    `fits_broadcast`, for a lookup that is joined more than once.
+    shuffle, with each hot key spread over many tasks. `small` says whether the lookup fits, if
+    the caller already knows.
     """
     if small is None:
         small = fits_broadcast(lookup)

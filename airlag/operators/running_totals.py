@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airlag.operators.joins import broadcast_if_small
 from airlag.sources.scratch import materialize
 
 
@@ -42,7 +41,8 @@ def running_totals(
         f"{name}_before": F.col(f"{name}_before") + _sum_over(name, earlier_rows)
         for name in amounts
     }
-    return ranges.join(broadcast_if_small(carried), range_keys).withColumns(before).drop("_range")
+    # The join and the window share one shuffle.
+    return ranges.join(carried.hint("shuffle_hash"), range_keys).withColumns(before).drop("_range")
 
 
 def _sum_over(name: str, window: WindowSpec) -> Column:

@@ -6,11 +6,13 @@ may come from any kind of model.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.functions.metrics import error, mae, rmse, six_decimals
-from airlag.operators.joins import join_lookup
+from airlag.operators.joins import fits_broadcast, join_lookup
 from airlag.operators.running_totals import running_totals
 from airlag.operators.split import held_out_rows, training_rows
 from airlag.reports.profiles import quantiles_of
@@ -165,16 +167,17 @@ def error_bands(scored: DataFrame, tail: float = 0.05) -> DataFrame:
 
 def rule_of_thumb_errors(split: DataFrame) -> DataFrame:
     """The test errors of five predictors that need no model, from clean flights that are split."""
-    codes = ["uniquecarrier", "origin", "dest"]
-    groups = training_rows(split).groupingSets([["uniquecarrier"], ["origin", "dest"]], *codes)
+    groupings = {"carrier": ["uniquecarrier"], "route": ["origin", "dest"]}
+    key_sets = list(groupings.values())
+    groups = training_rows(split).groupingSets(key_sets, *chain(*key_sets))
     means = materialize(groups.agg(F.avg("arrdelay").alias("mean"), F.count("*").alias("flights")))
     by_carrier = means.where("uniquecarrier IS NOT NULL")
-    by_route = means.where("origin IS NOT NULL")
     overall = by_carrier.selectExpr("sum(mean * flights) / sum(flights)").scalar()
 
-    test = held_out_rows(split)
-    test = join_lookup(test, by_carrier.selectExpr(codes[0], "mean AS carrier"), codes[:1], "left")
-    test = join_lookup(test, by_route.selectExpr(*codes[1:], "mean AS route"), codes[1:], "left")
+    test, small = held_out_rows(split), fits_broadcast(means)
+    for name, keys in groupings.items():
+        lookup = means.dropna(subset=keys).selectExpr(*keys, f"mean AS {name}")
+        test = join_lookup(test, lookup, keys, "left", small)
     predictors = {
         "on_time": F.lit(0.0),
         "depdelay": F.col("depdelay"),

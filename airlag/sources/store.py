@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlag.operators.joins import broadcast_if_small
+from airlag.operators.joins import within_broadcast_limit
 from airlag.sources.filesystem import FileSystem, escape_glob
 
 # The most rows that a change to one key makes the store write again.
@@ -87,7 +87,7 @@ class TableStore:
 
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in `keys`, a DataFrame of the one key column."""
-        return _semi_join(self.read(table), keys)
+        return _KeySet(keys).keep(self.read(table))
 
     def overwrite(
         self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
@@ -128,13 +128,12 @@ class TableStore:
 
     def _remove(self, table: str, candidates: Sequence[str], keys: DataFrame) -> None:
         located = self._scan(table, candidates).select(*keys.columns, "_metadata.file_name")
-        hits = _semi_join(located, keys).select("file_name").distinct()
+        key_set = _KeySet(keys)
+        hits = key_set.keep(located).select("file_name").distinct()
         names = {row.file_name for row in hits.collect()}
         touched = [file for file in candidates if posixpath.basename(file) in names]
         if touched:
-            gone = broadcast_if_small(keys).distinct()
-            kept = self._scan(table, touched).join(gone, keys.columns, "anti")
-            self._exchange(table, touched, kept)
+            self._exchange(table, touched, key_set.drop(self._scan(table, touched)))
 
     def _exchange(
         self, table: str, old: Iterable[str], rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
@@ -160,13 +159,23 @@ class TableStore:
         return {f"{name}/{posixpath.basename(path)}": size for path, size in written.items()}
 
 
-def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    (key,) = keys.columns
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    # Ids are given out in time order and changes are mostly recent. The range reaches the scan,
-    # which then skips nearly all row groups.
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    return in_range.join(broadcast_if_small(keys).distinct(), key, "semi")
+class _KeySet:
+    """The values of a DataFrame's one column, measured once, to filter stored rows by."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        (self._key,) = keys.columns
+        figures = F.min(self._key), F.max(self._key), within_broadcast_limit(keys)
+        lowest, highest, small = keys.agg(*figures).first()
+        # Ids are given out in time order and changes are mostly recent. The range reaches the
+        # scan, which then skips nearly all row groups.
+        self._in_range = F.col(self._key).between(lowest, highest)
+        self._values = F.broadcast(keys.distinct()) if small else keys.distinct()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._in_range).join(self._values, self._key, "semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._values, self._key, "anti")
 
 
 def store_table(rows: DataFrame, folder: str, table: str) -> DataFrame:

@@ -14,6 +14,7 @@ from airlag.sources.scratch import scratch_scope
 from airlag.sources.store import TableStore
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_NO_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -44,20 +45,21 @@ class StreamJob:
         spark = self.stream.sparkSession
         self._start(availableNow=True).awaitTermination()
         store = TableStore(spark, self.folder)
-        if not store.version:
+        if "batch" not in store.notes:
             # Nothing has arrived yet; an empty batch creates the tables.
             self.update(store, spark.createDataFrame([], self.stream.schema))
-            store.commit()
+            store.commit(batch=_NO_BATCH)
         return store
 
     def _start(self, **trigger: Any) -> StreamingQuery:
         store = TableStore(self.stream.sparkSession, self.folder)
         checkpoint = store.path("_checkpoint")
-        if "batch" in store.notes and not FileSystem(store.spark, checkpoint).exists(checkpoint):
+        applied = store.notes.get("batch", _NO_BATCH)
+        if applied != _NO_BATCH and not FileSystem(store.spark, checkpoint).exists(checkpoint):
             raise FileNotFoundError(f"{checkpoint} is gone, so input would be counted twice")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > store.notes.get("batch", -1):
+            if batch_id > applied:
                 store.compact()
                 with scratch_scope():
                     self.update(store, batch)

@@ -32,8 +32,8 @@ class PromotionPolicy:
     """When to retrain, and how clearly a challenger has to win.
 
     Attributes:
-        min_new_labels: Newly labelled flights needed for another training run.
-        min_growth: The same as a share of those at the last run, so that runs thin out over time.
+        min_new_labels: New or revised labels needed for another training run.
+        min_growth: The same as a share of all earlier labels, so that runs thin out over time.
         min_holdout_rows: With fewer held-out live flights than this, the live model stays.
         min_improvement: Share of the live model's error that a challenger must save.
     """
@@ -43,9 +43,8 @@ class PromotionPolicy:
     min_holdout_rows: int = 30
     min_improvement: float = 0.001
 
-    def is_due(self, labels: int, labels_at_last_run: int) -> bool:
-        needed = max(self.min_new_labels, self.min_growth * labels_at_last_run)
-        return labels - labels_at_last_run >= needed
+    def is_due(self, new_labels: int, earlier_labels: int) -> bool:
+        return new_labels >= max(self.min_new_labels, self.min_growth * earlier_labels)
 
     def promotes(self, challenger_error: float, live_error: float, holdout_rows: int) -> bool:
         if holdout_rows < max(self.min_holdout_rows, 1):
@@ -82,14 +81,15 @@ def retrain_and_promote(
     def update(store: TableStore, batch: DataFrame) -> None:
         if LIVE_MODEL not in store.notes:
             hold_contest(store, training_input(history, judged=True), [LINEAR])
-        merge_messages(store, batch)
-        labelled = drop_unlabelled(departed(store.read(LIVE_FLIGHTS)), settings.label)
-        labels = labelled.count()
-        if policy.is_due(labels, store.notes.get("labels_at_last_run", 0)):
+        labelled = drop_unlabelled(departed(merge_messages(store, batch)), settings.label)
+        new_labels = store.notes.get("new_labels", 0) + labelled.count()
+        earlier_labels = store.notes.get("earlier_labels", 0)
+        if policy.is_due(new_labels, earlier_labels):
             past = training_input(history, judged=False)
-            recent = training_input(labelled, judged=True)
+            recent = training_input(departed(store.read(LIVE_FLIGHTS)), judged=True)
             hold_contest(store, past.unionByName(recent), MODEL_NAMES)
-            store.notes["labels_at_last_run"] = labels
+            new_labels, earlier_labels = 0, earlier_labels + new_labels
+        store.notes.update(new_labels=new_labels, earlier_labels=earlier_labels)
 
     return StreamJob(messages(departures, arrivals), folder, update)
 
