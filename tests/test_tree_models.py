@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -22,18 +23,30 @@ from airlag.models.training import (
 from airlag.models.tree_structure import with_depth_predictions
 from airlag.models.trees import TreeTrainer
 from airlag.operators.modelling import build_modelling_table
+from airlag.plans import sql
+from airlag.plans.catalog import QUERIES
 from airlag.plans.inputs import indexed_history
 from airlag.reports import tree_studies
 from airlag.reports.comparison import errors_by_carrier, response_curves
 from airlag.settings import LEGACY, Settings
 from airlag.sources.store import TableStore
-from tests.support.compare import assert_same_rows
-from tests.support.flights import frame
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.flights import deliver, frame, random_flight
 
 
 @pytest.fixture(scope="module")
-def table(spark, sample_dir):
-    return indexed_history(spark, sample_dir).materialized(keep=["flight_id", "uniquecarrier"])
+def table(spark, tables, tmp_path_factory):
+    """Made-up flights with odd values, but with few weekdays and no huge label without a cause."""
+    rng = random.Random(11)
+    flights = [
+        record
+        for record in tables["flights"]
+        if record["dayofweek"] in set("01234567")
+        and record["arrdelay"] not in ("1275", "2400", "2401")
+    ]
+    flights += [random_flight(rng, flight_id) for flight_id in range(100_000, 110_000)]
+    data_dir = deliver(tmp_path_factory.mktemp("trees"), tables | {"flights": flights})
+    return indexed_history(spark, data_dir).materialized(keep=["flight_id", "uniquecarrier"])
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +86,17 @@ def test_models_clearly_beat_the_training_mean(scored, held_out, name):
     assert errors.abs().mean() < 0.7 * naive.abs().mean()
 
 
+@pytest.mark.parametrize("query", ["forest_predictions", "boosted_predictions"])
+def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir, query):
+    flights = run_sql(f"SELECT * FROM {sql.SPLIT}", sample_dir).to_pandas()
+    rows = QUERIES[query](spark, sample_dir).toPandas()
+    assert sorted(rows.flight_id) == sorted(flights.flight_id[~flights.trains])
+    naive = rows.arrdelay - flights.arrdelay[flights.trains].mean()
+    errors = rows.prediction - rows.arrdelay
+    assert rmse(errors) < 0.7 * rmse(naive)
+    assert errors.abs().mean() < 0.7 * naive.abs().mean()
+
+
 def test_calendar_and_carrier_are_categories_even_beyond_the_usual_bins(table, models):
     assert len(table.carriers) > table.settings.max_bins
     assert set(models[FOREST].features.categories) == {"month", "dayofweek", "uniquecarrierint"}
