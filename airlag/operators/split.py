@@ -32,7 +32,10 @@ def _with_sets(rows: DataFrame, bucket: Column, fold: Column, train_percent: int
 
 
 def hash_split(rows: DataFrame, settings: Settings = STANDARD, key: str = "flight_id") -> DataFrame:
-    """Split by a key, so that a flight keeps its side whatever the other rows or their order."""
+    """Split by a key, so that a flight keeps its side whatever the other rows or their order.
+
+    Rows whose key is null are held out.
+    """
     bucket = key_bucket(settings.seed, BUCKETS, key)
     return _with_sets(rows, bucket, key_bucket("fold", settings.folds, key), settings.train_percent)
 
