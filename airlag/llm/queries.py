@@ -9,12 +9,16 @@ from airlag.llm.corpus import read_corpus_table, tokenizer_file
 from airlag.llm.decontamination import Overlap, find_contamination
 from airlag.llm.license_templates import FAMILIES
 from airlag.llm.licenses import scan_licenses
+from airlag.llm.line_dedup import remove_repeated_lines
+from airlag.llm.near_duplicates import Resemblance, find_near_duplicates
 from airlag.llm.neighbours import Search, nearest_neighbours
 from airlag.llm.packing import Packing, pack_pieces
+from airlag.llm.quality import CoTraining, co_train
 from airlag.llm.sharding import shuffle_into_shards
 from airlag.llm.token_counts import count_tokens
 from airlag.llm.token_pieces import tokenize_into_pieces
 
+CO_TRAINING = CoTraining(wanted={"quality": 1, "toxic": 0})
 PACKING = Packing(tokens=4096)
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -26,6 +30,25 @@ _LOWERED_SQL = (
 _WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chances of being good and of being toxic, and whether to keep it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = co_train(documents, read_corpus_table(spark, data_dir, "labels"), CO_TRAINING)
+    return model.score(documents).select("doc_id", "quality_score", "toxic_score", "keep")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those whose four-word shingles are at least 80% alike."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Resemblance(shingle_words=4)).drop("document_key")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that, or whose near copies, came earlier in the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_lines(documents.select("doc_id", "text"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which."""
     documents = read_corpus_table(spark, data_dir, "documents")
