@@ -91,7 +91,7 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 class Memo:
     """Remembers what `compute` gave for the words of a task, up to a bounded number of them."""
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 500_000) -> None:
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 750_000) -> None:
         self._compute = compute
         self._limit = limit
         self._known: dict = {}

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from airlag.llm.batches import Memo, chunk_ranges, cut_bytes, raw_bytes, split_words
 from airlag.llm.corpus import valid_text
 
 _ID = np.dtype("<u4")
-_TEXTS_PER_CALL = 1024
+_BETWEEN_WORDS = "\n"
+_WORDS_PER_CALL = 128
 
 
 def tokenize_into_pieces(
@@ -52,39 +53,47 @@ class _Encoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_ids = Memo(self._encode_each)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         probe = " a b  " + "c".join(string.whitespace)
-        whole, *words = self._encode_each([probe, *probe.split()])
-        self._by_word = self._tokenizer.pre_tokenizer is not None and whole == b"".join(words)
+        by_word = [number for word in probe.split() for number in self._ids(word)]
+        self._word_ids = None
+        if tokenizer.pre_tokenizer is not None and np.array_equal(self._ids(probe), by_word):
+            tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
+            self._word_ids = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
+        if self._word_ids is None:
+            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()])
         words = split_words(texts)
         ids = pa.array(self._word_ids(words.vocabulary), pa.large_binary()).take(words.codes)
         by_text = pa.LargeListArray.from_arrays(words.bounds, ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Many words share a call, parted by a token that no word can hold."""
+        separator = self._tokenizer.token_to_id(_BETWEEN_WORDS)
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._ids(_BETWEEN_WORDS.join(["", *some, ""]))
+            data, cuts = ids.tobytes(), np.flatnonzero(ids == separator) * _ID.itemsize
+            yield from [data[start + _ID.itemsize : end] for start, end in pairwise(cuts.tolist())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int) -> pa.RecordBatch:
     data, bounds = raw_bytes(encoded)
-    ids = np.insert(np.frombuffer(data, np.uint32), bounds[1:] // _ID.itemsize, end_id)
+    ids = np.insert(np.frombuffer(data, _ID), bounds[1:] // _ID.itemsize, end_id)
     totals = np.diff(bounds) // _ID.itemsize + 1
     counts = -(-totals // max_tokens)
     document = np.repeat(np.arange(len(totals)), counts)
     piece = np.arange(len(document)) - (np.cumsum(counts) - counts)[document]
     length = np.minimum(totals[document] - piece * max_tokens, max_tokens)
     cuts = np.concatenate([[0], np.cumsum(length)]) * _ID.itemsize
-    token_ids = cut_bytes(ids.astype(_ID, copy=False).tobytes(), cuts, pa.large_binary())
+    token_ids = cut_bytes(ids.tobytes(), cuts, pa.large_binary())
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
