@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,38 +14,38 @@ from airlag.operators.running_totals import running_totals
 from airlag.sources.local import local_frame
 from airlag.sources.scratch import materialize
 
-# Up to this many codes are held in memory. A larger index is ranked and joined across the
-# cluster, but no model can take it, since each code would be a parameter.
+# Up to this many codes are ranked in memory. More are ranked across the cluster, to the same result.
 MAX_CARRIERS_IN_MEMORY = 50_000
 
-_INDEX_SCHEMA = "uniquecarrier string, row_count bigint, uniquecarrierint double"
-
 
 def _labelled_counts(flights: DataFrame, label: str) -> DataFrame:
     coded = flights.select("uniquecarrier", label).where("uniquecarrier IS NOT NULL")
     return drop_unlabelled(coded, label).groupBy("uniquecarrier").agg(F.expr("count(*) row_count"))
 
 
-def _numbered(counts: DataFrame, order: Sequence[Column], start: int = 0) -> DataFrame:
-    leading = counts.orderBy(*order).take(MAX_CARRIERS_IN_MEMORY + 1)
+def numbered(
+    values: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> DataFrame:
+    """Add `name`, each row's position in ascending `order`, as a double."""
+    leading = values.orderBy(*order).limit(MAX_CARRIERS_IN_MEMORY + 1).toArrow()
     if len(leading) <= MAX_CARRIERS_IN_MEMORY:
-        rows = [(*row, float(position)) for position, row in enumerate(leading, start)]
-        return local_frame(counts.sparkSession, rows, _INDEX_SCHEMA)
-    ranked = running_totals(counts.withColumn("codes", F.lit(1)), [], order, ["codes"])
+        positions = pa.array(range(start, start + len(leading)), pa.float64())
+        return values.sparkSession.createDataFrame(leading.append_column(name, positions))
+    ranked = running_totals(values.withColumn("codes", F.lit(1)), [], order, ["codes"])
     position = (F.col("codes_before") + start).cast("double")
-    return materialize(ranked.select(*counts.columns, position.alias("uniquecarrierint")))
+    return materialize(ranked.select(*values.columns, position.alias(name)))
 
 
 def index_carriers(flights: DataFrame, label: str = "arrdelay") -> DataFrame:
     """Number the codes by their labelled flights, most first and ties by code."""
-    most_frequent_first = [F.desc("row_count"), F.asc("uniquecarrier")]
-    return _numbered(_labelled_counts(flights, label), most_frequent_first)
+    most_frequent_first = [-F.col("row_count"), "uniquecarrier"]
+    return numbered(_labelled_counts(flights, label), most_frequent_first, "uniquecarrierint")
 
 
 def index_new_carriers(index: DataFrame, flights: DataFrame, label: str = "arrdelay") -> DataFrame:
     """The rows to add to `index` for codes that it lacks: the next numbers, in code order."""
     unknown = _labelled_counts(flights, label).join(index, "uniquecarrier", "anti")
-    return _numbered(unknown, [F.asc("uniquecarrier")], start=index.count())
+    return numbered(unknown, ["uniquecarrier"], "uniquecarrierint", start=index.count())
 
 
 def number_carriers(rows: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
@@ -55,12 +56,8 @@ def number_carriers(rows: DataFrame, index: DataFrame, how: str = "inner") -> Da
 
 
 def carrier_codes(index: DataFrame) -> tuple[str, ...]:
-    """The codes of an index, ordered by their numbers."""
-    rows = index.select("uniquecarrierint", "uniquecarrier").take(MAX_CARRIERS_IN_MEMORY + 1)
-    if len(rows) > MAX_CARRIERS_IN_MEMORY:
-        raise ValueError(
-            f"over {MAX_CARRIERS_IN_MEMORY} carrier codes are too many to serve as categories"
-        )
+    """The codes of an index, ordered by their numbers: one for each parameter of a model."""
+    rows = index.select("uniquecarrierint", "uniquecarrier").collect()
     return tuple(code for _, code in sorted(rows))
 
 

@@ -1,49 +1,95 @@
-"""Exact cumulative sums over groups of any size: the basis of ranks, deciles and the AUC."""
+"""Exact running sums and maxima over groups of any size, for ranks, deciles and as-of joins.
+
+A plain window would sort each group in one task. Here a sample cuts the rows into sorted ranges,
+each range is a window of its own, and a subtotal per range is carried across the cuts. The rows are
+stored once and shuffled once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airlag.sources.scratch import materialize
 
+_RANGES_PER_PARTITION = 16
+# Bounds the cuts, which are a constant of the plan, and the subtotals, which are broadcast.
+_MAX_RANGES = 2**15
+
+_FRAMES = {"before": (Window.unboundedPreceding, -1)}
+_WITH_TOTALS = _FRAMES | {"total": (Window.unboundedPreceding, Window.unboundedFollowing)}
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add `AMOUNT_before`, the sum over the group's earlier rows, and `AMOUNT_total`.
 
-    Group columns must not be null, and `order` must tell the rows of a group apart. A plain
-    window would sort each group in one task. Here the rows are cut into sorted ranges, each range
-    sums its own rows, and only one subtotal per range is carried across.
+    `order` is ascending, with nulls first. Rows that tie in it come in any order.
     """
-    ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    # The bounds of the ranges are sampled, so both uses below must see one and the same cut.
-    ranges = materialize(ranges)
-    range_keys = [*groups, "_range"]
-
-    across = Window.partitionBy(*groups).orderBy("_range")
-    earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = ranges.groupBy(*range_keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried = subtotals.select(
-        *range_keys,
-        *(_sum_over(name, earlier_ranges).alias(f"{name}_before") for name in amounts),
-        *(_sum_over(name, all_ranges).alias(f"{name}_total") for name in amounts),
-    )
+    ranged, sums = _within_ranges(rows, groups, order, amounts, F.sum, _WITH_TOTALS), []
+    for name in amounts:
+        before = (F.coalesce(f"_{side}_{name}_before", F.lit(0)) for side in ("carried", "own"))
+        total = F.coalesce(f"_carried_{name}_total", f"_own_{name}_total", F.lit(0))
+        sums += [sum(before).alias(f"{name}_before"), total.alias(f"{name}_total")]
+    return ranged.select(*rows.columns, *sums)
+
+
+def running_maximum(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], value: str
+) -> DataFrame:
+    """Add `VALUE_before`, the greatest value among the group's earlier rows, or null."""
+    ranged = _within_ranges(rows, groups, order, [value], F.max, _FRAMES)
+    before = F.greatest(f"_carried_{value}_before", f"_own_{value}_before")
+    return ranged.select(*rows.columns, before.alias(f"{value}_before"))
+
+
+def _within_ranges(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    names: Sequence[str],
+    aggregate: Callable[[str], Column],
+    frames: dict[str, tuple[int, int]],
+) -> DataFrame:
+    """Aggregate each frame over a range's own rows and, for a group that is cut, over its ranges."""
+
+    def framed(side: str, window: WindowSpec) -> list[Column]:
+        return [
+            aggregate(name).over(window.rowsBetween(*bounds)).alias(f"_{side}_{name}_{frame}")
+            for name in names
+            for frame, bounds in frames.items()
+        ]
 
-    earlier_rows = (
-        Window.partitionBy(*range_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = materialize(rows).withColumn("_group", F.struct(F.lit(0), *groups))
+    ranged, cuts = _cut(keyed.withColumn("_key", F.struct("_group", *order)))
+    neighbours = (F.get(cuts, F.col("_range") - back)["_group"] for back in (0, 1))
+    subtotals = (
+        ranged.where(F.col("_group").isin(*neighbours))
+        .groupBy("_group", "_range")
+        .agg(*(aggregate(name).alias(name) for name in names))
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_over(name, earlier_rows)
-        for name in amounts
-    }
-    # The join and the window share one shuffle.
-    return ranges.join(carried.hint("shuffle_hash"), range_keys).withColumns(before).drop("_range")
+    across = framed("carried", Window.partitionBy("_group").orderBy("_range"))
+    within = framed("own", Window.partitionBy("_range", *groups).orderBy(*order))
+    carried = F.broadcast(subtotals.select("_group", "_range", *across))
+    return ranged.select("*", *within).join(carried, ["_group", "_range"], "left")
+
 
+def _cut(keyed: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with their `_range`, which is the number of cuts below their key, and the cuts."""
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    sample = keyed.select("_key").sample(ranges / max(keyed.count(), ranges), seed=0)
+    keys = [row[0] for row in sample.select(F.to_json("_key")).collect()]
+    listed = F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema["_key"].dataType))
+    cuts, position = F.sort_array(listed), F.col("_range")
 
-def _sum_over(name: str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(window), F.lit(0))
+    ranged = keyed.withColumn("_range", F.lit(0))
+    for step in (2**bit for bit in reversed(range(len(keys).bit_length()))):
+        beyond = F.get(cuts, position + step - 1) < F.col("_key")
+        ranged = ranged.withColumn("_range", position + F.when(beyond, step).otherwise(0))
+    # Filters stop at a generator. Pushed through the binary search, they would double at each step.
+    return ranged.withColumn("_range", F.explode(F.array(position))), cuts

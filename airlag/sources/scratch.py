@@ -10,11 +10,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.sources.filesystem import FileSystem, escape_glob
-from airlag.sources.sessions import with_settings
+from airlag.sources.sessions import in_session, session_with
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_FOOTPRINT = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,18 +48,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(
-    rows: DataFrame, rows_per_file: int = 0, release_shuffles: bool = False
-) -> DataFrame:
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan.
 
     Unlike a cache, the result survives the loss of executors, fixes random draws for good, has a
-    known size and lets later steps read only the columns that they need. `rows_per_file`
-    limits the files, unless it is 0. With `release_shuffles`, the step's shuffle files go as soon
-    as its result is stored, so that those of several large steps do not pile up on the executors.
+    known size and lets later steps read only the columns that they need. With `release_shuffles`,
+    the step's shuffle files go as soon as its result is stored, so that those of several large
+    steps do not pile up on the executors, and its Python workers get small batches.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    source = with_settings(rows, _RELEASE_SHUFFLES) if release_shuffles else rows
-    source.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    if release_shuffles:
+        rows = in_session(rows, session_with(spark, _SMALL_FOOTPRINT))
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -5,21 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows or stream in a new session that has the caller's settings plus `settings`."""
-    spark = rows.sparkSession
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session that has the caller's settings plus `settings`."""
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
+    return session
 
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session. File scans keep the settings that they were made with."""
     view = f"airlag_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        session.catalog.dropGlobalTempView(view)
