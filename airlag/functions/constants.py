@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def constant(value: Any, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
+def doubles_sql(values: Sequence[float]) -> str:
+    """SQL for an array of exactly these doubles, which the optimiser folds into one literal."""
+    return f"from_json('{json.dumps(list(map(float, values)))}', 'array<double>')"
+
+
 def double_sql(value: float) -> str:
     """SQL for exactly this double."""
     return f"double('{float(value)!r}')"

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airlag.functions.values import quoted
+
 
 def error(prediction: str = "prediction", label: str = "arrdelay") -> Column:
     """Prediction minus label, so a positive error is a flight predicted too late."""
-    return F.col(prediction) - F.col(label)
+    return F.col(prediction) - F.col(quoted(label))
 
 
 def rmse(errors: Column) -> Column:

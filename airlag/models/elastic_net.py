@@ -21,7 +21,7 @@ from airlag.operators.moments import Moments
 # The two pure mixes.
 RIDGE, LASSO = 0.0, 1.0
 
-# The lasso stops when no slope of its standardised objective is steeper than this.
+# A fit stops when no slope of its standardised objective is steeper than this.
 _CONVERGED = 1e-13
 # Keeps the equations solvable when some features are exact combinations of others.
 _JITTER = 1e-11
@@ -48,8 +48,7 @@ class Fit:
         """The root mean squared error over some rows."""
         if not rows.count:
             return None
-        error = np.concatenate([[-1.0], self.weights])
-        variance = max(float(error @ rows.covariance @ error), 0.0)
+        variance = rows.variance_of(np.append(-1.0, self.weights))
         return math.hypot(math.sqrt(variance), self.bias(rows))
 
 
@@ -68,53 +67,98 @@ def fit_elastic_net(
     """Fit the features in `slots`, by default all. Constant features get no weight."""
     if not rows.count:
         raise ValueError("there are no training rows")
-    label_stddev, stddev = rows.stddev[0], rows.stddev[1:]
-    free = [slot for slot in (range(len(stddev)) if slots is None else slots) if stddev[slot] > 0]
-    if not free or label_stddev == 0:
+    chosen = range(len(rows.mean) - 1) if slots is None else sorted(slots)
+    free = np.array([slot + 1 for slot in chosen if rows.stddev[slot + 1] > 0])
+    if not len(free) or rows.stddev[0] == 0:
         return fit_mean(rows)
 
-    scale = stddev[free]
-    gram = rows.covariance[1:, 1:][np.ix_(free, free)] / np.outer(scale, scale)
-    gram += np.eye(len(free)) * (1 - mix) * penalty / label_stddev
-    pull = rows.covariance[0, 1:][free] / (scale * label_stddev)
-    if mix * penalty > 0:
-        scaled = _lasso(gram, pull, mix * penalty / label_stddev, max_iterations)
-    else:
-        scaled = np.linalg.lstsq(gram, pull, rcond=None)[0]
-
-    weights = np.zeros(len(stddev))
-    weights[free] = scaled * label_stddev / scale
+    scaled = _Objective(rows, free, penalty, mix).minimise(max_iterations)
+    weights = np.zeros(len(rows.mean) - 1)
+    weights[free - 1] = scaled * rows.stddev[0] / rows.stddev[free]
     return Fit(float(rows.mean[0] - weights @ rows.mean[1:]), weights)
 
 
-def _lasso(gram: np.ndarray, pull: np.ndarray, threshold: float, max_iterations: int) -> np.ndarray:
-    """Minimise ``w @ gram @ w / 2 - pull @ w + threshold * sum(|w|)``.
+class _Objective:
+    """The standardised objective in a few `weights` and any number of category `effects`.
 
-    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds which weights are not zero.
-    It would crawl along the nearly collinear scheduled times, so their values are then solved for.
+    The last column's indicators are left uncentred, and one more weight, free of penalty, makes up
+    for that. They are then orthogonal, so for given weights each effect has a closed form, and an
+    iteration takes time in proportion to their number.
     """
-    weights = np.zeros(len(pull))
-    for _ in range(max_iterations):
-        for slot, row in enumerate(gram):
-            unpenalised = pull[slot] - row @ weights + row[slot] * weights[slot]
-            weights[slot] = (unpenalised - min(max(unpenalised, -threshold), threshold)) / row[slot]
-        _solve_within_signs(weights, gram, pull, threshold)
-        slope = pull - gram @ weights
-        held = np.where(weights, threshold * np.sign(weights), slope.clip(-threshold, threshold))
-        if np.abs(slope - held).max() <= _CONVERGED:
-            break
-    return weights
-
-
-def _solve_within_signs(
-    weights: np.ndarray, gram: np.ndarray, pull: np.ndarray, threshold: float
-) -> None:
-    """Move the weights to their best values, leaving at zero any that would change its sign."""
-    while len(active := np.flatnonzero(weights)):
-        slope = pull[active] - gram[active] @ weights - threshold * np.sign(weights[active])
-        step = np.linalg.solve(gram[np.ix_(active, active)] + _JITTER * np.eye(len(active)), slope)
-        overshoot = -step / weights[active]
+
+    def __init__(self, rows: Moments, free: np.ndarray, penalty: float, mix: float) -> None:
+        few = int(np.searchsorted(free, len(rows.scatter)))
+        leading, indicators, scale = [0, *free[:few]], free[few:], rows.stddev
+        correlation = rows.covariance[np.ix_(leading, free)] / np.outer(scale[leading], scale[free])
+        ridge, self._threshold = np.array([1 - mix, mix]) * penalty / scale[0]
+        mean = rows.mean[indicators] / scale[indicators]
+
+        self._gram = np.pad(correlation[1:, :few], (0, 1)) + np.diag([ridge] * few + [1.0])
+        self._pull = np.append(correlation[0, :few], 0.0)
+        self._thresholds = np.array([self._threshold] * few + [0.0])
+        self._cross = np.vstack([correlation[1:, few:], mean])
+        self._effect_gram = 1 + mean**2 + ridge
+        self._effect_pull = correlation[0, few:]
+
+    def minimise(self, max_iterations: int) -> np.ndarray:
+        """Step, again and again, to the minimum that would hold if no effect changed its sign."""
+        weights = np.zeros(len(self._pull))
+        for _ in range(max_iterations):
+            effects = self._effects(weights @ self._cross)
+            slope = self._pull - self._gram @ weights - self._cross @ effects
+            unheld = slope - self._thresholds * np.sign(weights)
+            steepest = np.abs(np.where(weights, unheld, _shrink(slope, self._thresholds))).max()
+            moving = (effects != 0) | (self._threshold == 0)
+            gram = self._gram - (self._cross * (moving / self._effect_gram)) @ self._cross.T
+            gram += _JITTER * np.eye(len(weights))
+            step = _improved(weights, gram, slope, self._thresholds) - weights
+            after = self._effects((weights + step) @ self._cross)
+            if self._threshold and (np.sign(after) != np.sign(effects)).any():
+                step *= self._best_share(weights, step)
+            weights += step
+            if steepest <= _CONVERGED:
+                break
+        return np.append(weights[:-1], self._effects(weights @ self._cross))
+
+    def _effects(self, explained: np.ndarray) -> np.ndarray:
+        return _shrink(self._effect_pull - explained, self._threshold) / self._effect_gram
+
+    def _best_share(self, weights: np.ndarray, step: np.ndarray) -> float:
+        """How much of the step lowers the objective most, by bisection on its slope."""
+        explained, along = weights @ self._cross, step @ self._cross
+        low, high = 0.0, 1.0
+        while high - low > 1e-14 * high > 1e-40:
+            share = (low + high) / 2
+            moved = weights + share * step
+            rise = step @ (self._gram @ moved - self._pull + self._thresholds * np.sign(moved))
+            rise += along @ self._effects(explained + share * along)
+            low, high = (low, share) if rise > 0 else (share, high)
+        return high
+
+
+def _shrink(values: np.ndarray, threshold: np.ndarray | float) -> np.ndarray:
+    return values - np.clip(values, -threshold, threshold)
+
+
+def _improved(
+    start: np.ndarray, gram: np.ndarray, slope: np.ndarray, thresholds: np.ndarray
+) -> np.ndarray:
+    """Better weights for a lasso whose smooth part falls by `slope` at `start`.
+
+    A sweep of coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds which weights are
+    not zero. It would crawl along the nearly collinear scheduled times, so their values are then
+    solved for, leaving at zero any penalised one that would change its sign.
+    """
+    weights = start.copy()
+    for slot, row in enumerate(gram):
+        unpenalised = slope[slot] - row @ (weights - start) + row[slot] * weights[slot]
+        weights[slot] = _shrink(unpenalised, thresholds[slot]) / row[slot]
+    while True:
+        active = np.flatnonzero((weights != 0) | (thresholds == 0))
+        left = slope - gram @ (weights - start) - thresholds * np.sign(weights)
+        step = np.linalg.solve(gram[np.ix_(active, active)], left[active])
+        overshoot = -step / np.where(thresholds, weights, np.inf)[active]
         weights[active] += step / max(overshoot.max(), 1)
-        if overshoot.max() <= 1:
-            return
+        if not overshoot.max() > 1:
+            return weights
         weights[active[overshoot.argmax()]] = 0

@@ -7,20 +7,15 @@ from dataclasses import asdict, dataclass, field
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlag.concurrency import MAX_CONCURRENT_JOBS
-from airlag.functions.constants import constant, double_sql
+from airlag.functions.constants import double_sql
 from airlag.functions.values import quoted
 from airlag.models.elastic_net import Fit, fit_elastic_net
-from airlag.operators.encoding import LinearFeatures, indicator_slot_sql
+from airlag.operators.encoding import LinearFeatures, lookup_sql
 from airlag.operators.modelling import ModellingTable
-from airlag.operators.moments import MAX_VARIABLES, NO_ROWS, Moments, moments_by, pooled
+from airlag.operators.moments import NO_ROWS, Moments, moments_by, pooled
 from airlag.settings import Settings
 from airlag.sources.store import TableStore
 
@@ -31,7 +26,7 @@ _TEST_CELL = -1
 class LinearModel:
     """An intercept, a weight per continuous column and an effect per category.
 
-    `effects` maps a column to pairs of a value and its effect; other values have none.
+    `effects` maps a column to pairs of a whole number and its effect; other values have none.
     """
 
     intercept: float
@@ -49,17 +44,16 @@ class LinearModel:
                 effects.setdefault(name, []).append((float(category), weight))
         return cls(fit.intercept, weights, effects, penalty)
 
-    def prediction(self) -> Column:
+    def prediction_sql(self) -> str:
         terms = [f"{double_sql(weight)} * {quoted(name)}" for name, weight in self.weights.items()]
-        total = F.expr(" + ".join([double_sql(self.intercept), *terms]))
         for name, pairs in self.effects.items():
-            categories, effects = zip(*pairs)
-            position = F.array_position(constant(categories, "array<double>"), F.col(name))
-            total += F.get(constant([0.0, *effects], "array<double>"), position.cast("int"))
-        return total
+            effect_of = dict(pairs)
+            by_number = [effect_of.get(number, 0.0) for number in range(int(max(effect_of)) + 2)]
+            terms.append(lookup_sql(by_number, name))
+        return " + ".join([double_sql(self.intercept), *terms])
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return rows.withColumn(output, self.prediction())
+        return rows.withColumn(output, F.expr(self.prediction_sql()))
 
     def save(self, store: TableStore) -> dict[str, Any]:
         """The whole model as a JSON-ready description; it needs no files of its own."""
@@ -67,12 +61,12 @@ class LinearModel:
 
 
 def linear_features(table: ModellingTable) -> LinearFeatures:
-    return LinearFeatures(table.settings.target.continuous_features, table.carriers)
+    return LinearFeatures(table.settings.target.continuous_features, table.indicator_widths)
 
 
 def linear_moments(
     rows: DataFrame, cell: Column, label: str, features: LinearFeatures
-) -> dict[int, Moments]:
+) -> Mapping[int, Moments]:
     """Per cell, the moments of the label and the features, ready for `fit_elastic_net`."""
     return moments_by(rows, cell, [label, *features.continuous], features.indicator_widths)
 
@@ -136,8 +130,6 @@ def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
 def tune_linear(table: ModellingTable) -> LinearModel:
     """Choose the penalty by validation over the training folds, and refit on all of them."""
     settings, features = table.settings, linear_features(table)
-    if len(features.slots) >= MAX_VARIABLES:
-        return tune_linear_iteratively(table)
     moments = SplitMoments.collect(table.train, features, settings)
     best = best_candidate(
         [
@@ -147,41 +139,3 @@ def tune_linear(table: ModellingTable) -> LinearModel:
     )
     fit = fit_elastic_net(moments.train, best.penalty, best.mix, None, settings.max_iterations)
     return LinearModel.from_fit(fit, features, best.penalty)
-
-
-def tune_linear_iteratively(table: ModellingTable) -> LinearModel:
-    """`tune_linear` by MLlib on sparse vectors: many passes, but any number of carriers."""
-    settings, features = table.settings, linear_features(table)
-    regression = LinearRegression(
-        labelCol=settings.label, elasticNetParam=settings.mix, maxIter=settings.max_iterations
-    )
-    grid = ParamGridBuilder().addGrid(regression.regParam, sorted(settings.penalties)).build()
-    validator = CrossValidator(
-        estimator=regression,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=settings.label, metricName="rmse"),
-        numFolds=settings.folds,
-        foldCol="fold",
-        parallelism=MAX_CONCURRENT_JOBS,
-    )
-    vectors = _sparse_vectors(table.train, features).select(settings.label, "fold", "features")
-    best = validator.fit(vectors).bestModel
-    fit = Fit(best.intercept, best.coefficients.toArray())
-    return LinearModel.from_fit(fit, features, best.getRegParam())
-
-
-def _sparse_vectors(rows: DataFrame, features: LinearFeatures) -> DataFrame:
-    widths = {name: width for name, width in features.indicator_widths.items() if width}
-    slots = rows.select(
-        "*",
-        *(
-            F.expr(indicator_slot_sql(name, width)).alias(
-                f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-            )
-            for name, width in widths.items()
-        ),
-    )
-    indicators = [f"{name}_indicators" for name in widths]
-    encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in widths], outputCols=indicators)
-    assembler = VectorAssembler(inputCols=[*features.continuous, *indicators], outputCol="features")
-    return assembler.transform(encoder.fit(slots).transform(slots))

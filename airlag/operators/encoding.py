@@ -5,6 +5,7 @@ Both list their inputs explicitly, so a key or a label cannot slip into a featur
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,11 +13,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlag.functions.constants import constant
+from airlag.functions.constants import doubles_sql
 from airlag.functions.values import quoted
 
-WEEKDAYS = 7
-MONTHS = 12
+# Weekdays and months count from 1, so entry 0 stays empty and the last of each has no entry.
+CALENDAR_WIDTHS = {"dayofweek": 7, "month": 12}
 
 _ROWS_TO_RULE_OUT = 500
 
@@ -28,6 +29,11 @@ def indicator_slot_sql(name: str, width: int) -> str:
     return f"int(if({has_entry}, {value}, {width}))"
 
 
+def lookup_sql(values: Sequence[float], name: str) -> str:
+    """SQL for the value at a category's number. The last value stands for all other categories."""
+    return f"get({doubles_sql(values)}, {indicator_slot_sql(name, len(values) - 1)})"
+
+
 def one_hot(name: str, width: int) -> Column:
     """An array of `width` doubles in which entry i is 1 if the column equals i, else 0."""
     zeros = f"array_repeat(0D, {width})"
@@ -37,20 +43,13 @@ def one_hot(name: str, width: int) -> Column:
 
 @dataclass(frozen=True)
 class LinearFeatures:
-    """The continuous features, then indicators for weekday, month and carrier.
+    """The continuous features, then so many indicators for each category column.
 
-    The last category of each has no indicator and is absorbed by the intercept. Without
-    `carriers` the view has no indicators at all.
+    The last category of each has no indicator and is absorbed by the intercept.
     """
 
     continuous: tuple[str, ...]
-    carriers: tuple[str, ...] | None = None
-
-    @property
-    def indicator_widths(self) -> dict[str, int]:
-        if self.carriers is None:
-            return {}
-        return {"dayofweek": WEEKDAYS, "month": MONTHS, "uniquecarrierint": len(self.carriers[:-1])}
+    indicator_widths: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def slots(self) -> list[tuple[str, int | None]]:
@@ -59,17 +58,15 @@ class LinearFeatures:
         indicators = [(name, value) for name in widths for value in range(widths[name])]
         return [*((name, None) for name in self.continuous), *indicators]
 
-    @property
-    def names(self) -> list[str]:
+    def names(self, carriers: Sequence[str]) -> list[str]:
         """Readable names of the entries, such as ``taxiout`` or ``month=6``."""
-        return [self._slot_name(name, value) for name, value in self.slots]
 
-    def _slot_name(self, name: str, value: int | None) -> str:
-        if value is None:
-            return name
-        if name == "uniquecarrierint":
-            return f"uniquecarrier={self.carriers[value]}"
-        return f"{name}={value}"
+        def name_of(column: str, value: int | None) -> str:
+            if column == "uniquecarrierint":
+                return f"uniquecarrier={carriers[value]}"
+            return column if value is None else f"{column}={value}"
+
+        return [name_of(*slot) for slot in self.slots]
 
     def slots_without(self, columns: Iterable[str]) -> list[int]:
         """The positions of the entries that come from other columns than these."""
@@ -78,19 +75,22 @@ class LinearFeatures:
 
     def array(self) -> Column:
         indicators = (one_hot(name, width) for name, width in self.indicator_widths.items())
-        return F.concat(F.array(*self.continuous), *indicators)
+        return F.concat(F.array(*map(quoted, self.continuous)), *indicators)
 
 
 @dataclass(frozen=True)
 class TreeFeatures:
     """Feature columns as they are, of which those in `categories` are unordered categories.
 
-    `carrier_indicators` appends a one-hot vector of that width for the carrier.
+    `carrier_indicators` appends a one-hot vector of that width for the carrier. The `numbered`
+    columns hold positions in an index. No column gets more than `max_positions` positions.
     """
 
     columns: Sequence[str]
     categories: Mapping[str, Sequence[float]] = field(default_factory=dict)
     carrier_indicators: int = 0
+    numbered: Sequence[str] = ()
+    max_positions: int = sys.maxsize
 
     @property
     def names(self) -> list[str]:
@@ -98,26 +98,32 @@ class TreeFeatures:
         return [*self.columns, *(f"uniquecarrierint={n}" for n in range(self.carrier_indicators))]
 
     def array(self) -> Column:
-        """The features, with each category replaced by its position among the known ones.
-
-        An unknown value gets the position after the last.
-        """
-        values = F.array(*(self._recoded(name) for name in self.columns))
+        """The features, with each category replaced by its position among the known ones."""
+        values = F.expr(f"array({', '.join(map(self.recoded_sql, self.columns))})")
         if not self.carrier_indicators:
             return values
         return F.concat(values, one_hot("uniquecarrierint", self.carrier_indicators))
 
-    def _recoded(self, name: str) -> Column | str:
+    def unknown_position(self, name: str) -> int:
+        """Where unknown values go: after the known ones, or with the last if there is no room."""
+        return min(len(self.categories[name]), self.max_positions - 1)
+
+    def recoded_sql(self, name: str) -> str:
         if name not in self.categories:
-            return name
-        known = self.categories[name]
-        position = F.array_position(constant(known, "array<double>"), F.col(name)) - 1
-        return F.pmod(position, len(known) + 1).cast("double")
+            return quoted(name)
+        known, unknown = self.categories[name], self.unknown_position(name)
+        if name not in self.numbered:
+            position = f"array_position({doubles_sql(known)}, {quoted(name)}) - 1"
+            return f"double(least(pmod({position}, {len(known) + 1}), {unknown}))"
+        positions = [unknown] * (int(max(known)) + 2)
+        for position, number in enumerate(known):
+            positions[int(number)] = position
+        return lookup_sql(positions, name)
 
     def vector(self, name: str) -> Column:
         """`array` as an MLlib vector, with the metadata by which trees recognise categories."""
         nominal = [
-            {"idx": slot, "name": column, "num_vals": len(self.categories[column]) + 1}
+            {"idx": slot, "name": column, "num_vals": self.unknown_position(column) + 1}
             for slot, column in enumerate(self.columns)
             if column in self.categories
         ]
@@ -134,7 +140,7 @@ def detect_categories(
     The result is exact. Columns that have too many values in the first rows are settled by those
     rows, which spares the full pass from finding every distinct time of day.
     """
-    first_rows = rows.select(*columns).take(_ROWS_TO_RULE_OUT)
+    first_rows = rows.select(*map(quoted, columns)).take(_ROWS_TO_RULE_OUT)
     candidates = [
         name for name in columns if len({row[name] for row in first_rows}) <= max_categories
     ]
@@ -142,7 +148,7 @@ def detect_categories(
     if candidates:
         in_order = Window.partitionBy("name").orderBy(F.col("value") != 0, "value")
         leading = (
-            rows.unpivot([], candidates, "name", "value")
+            rows.unpivot([], list(map(quoted, candidates)), "name", "value")
             .distinct()
             .withColumn("position", F.row_number().over(in_order))
             .where(F.col("position") <= max_categories + 1)

@@ -3,12 +3,16 @@
 They are all that least squares needs, both to fit a model and to measure its squared error, and
 those of disjoint subsets add up. So any number of penalties, folds, years or feature sets cost
 one pass over the flights between them.
+
+The indicators of one column never overlap, so their covariances with each other follow from their
+means. Those of the last category column are therefore not kept, and the size of the result is
+linear in its number of categories.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations, combinations_with_replacement
 from typing import Any
@@ -23,9 +27,6 @@ from airlag.functions.constants import constant
 from airlag.functions.values import quoted
 from airlag.operators.encoding import indicator_slot_sql
 
-# The result is quadratic in the number of variables, so their number is limited.
-MAX_VARIABLES = 2048
-
 # A variance below this share of the mean square has lost too many digits to cancellation.
 _RELIABLE_SHARE = 1e-6
 _DOUBLE_RESOLUTION = 1e-15
@@ -33,7 +34,10 @@ _DOUBLE_RESOLUTION = 1e-15
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, the means and the summed products of deviations from those means."""
+    """The row count, the means and the summed products of deviations from those means.
+
+    `scatter` has a column for every variable, but no rows for the last column's indicators.
+    """
 
     count: int
     mean: np.ndarray
@@ -45,7 +49,7 @@ class Moments:
             return self if self.count else other
         count = self.count + other.count
         gap = other.mean - self.mean
-        between = np.outer(gap, gap) * (self.count * other.count / count)
+        between = np.outer(gap[: len(self.scatter)], gap) * (self.count * other.count / count)
         mean = self.mean + gap * (other.count / count)
         return Moments(count, mean, self.scatter + other.scatter + between)
 
@@ -57,9 +61,17 @@ class Moments:
     @cached_property
     def stddev(self) -> np.ndarray:
         """Population standard deviations; exactly 0 for a constant variable."""
-        spread = np.sqrt(np.maximum(np.diag(self.covariance), 0))
+        shares = self.mean[len(self.scatter) :]
+        spread = np.sqrt(np.append(np.diag(self.covariance), shares * (1 - shares)).clip(0))
         return np.where(spread > _DOUBLE_RESOLUTION * np.abs(self.mean), spread, 0.0)
 
+    def variance_of(self, weights: np.ndarray) -> float:
+        """The population variance of a weighted sum of the variables."""
+        rows = len(self.scatter)
+        effects, shares = weights[rows:], self.mean[rows:]
+        with_rows = weights[:rows] @ self.covariance @ np.append(weights[:rows], 2 * effects)
+        return max(float(with_rows + shares @ effects**2 - (shares @ effects) ** 2), 0.0)
+
     def to_dict(self) -> dict[str, Any]:
         return {"count": self.count, "mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
 
@@ -81,7 +93,7 @@ def moments_by(
     cell: Column,
     numeric: Sequence[str],
     indicators: Mapping[str, int] | None = None,
-) -> dict[int, Moments]:
+) -> Mapping[int, Moments]:
     """The moments of the rows of each `cell`, a non-null integer with few values.
 
     The variables are the `numeric` columns, followed by the one-hot entries of each column in
@@ -89,31 +101,24 @@ def moments_by(
     cells and variables, not on the number of rows.
     """
     widths = dict(indicators or {})
-    if len(numeric) + sum(widths.values()) > MAX_VARIABLES:
-        raise ValueError(f"a covariance matrix is limited to {MAX_VARIABLES} variables")
     values = [f"x{position}" for position in range(len(numeric))]
     slots = {f"slot{position}": width for position, width in enumerate(widths.values())}
-    inputs = rows.withColumn("cell", cell).selectExpr(
-        "cell",
-        *(f"{quoted(name)} AS {value}" for name, value in zip(numeric, values)),
-        *(f"{indicator_slot_sql(*entry)} AS {slot}" for entry, slot in zip(widths.items(), slots)),
-    )
-    cells = _aggregate(inputs, values, slots)
+    inputs = rows.select(
+        cell.alias("cell"),
+        *(F.col(quoted(name)) for name in numeric),
+        *(F.expr(indicator_slot_sql(*entry)) for entry in widths.items()),
+    ).toDF("cell", *values, *slots)
+    cells = _Cells(_aggregate(inputs, values, slots), slots)
     if all(_is_reliable(moments, len(values)) for moments in cells.values()):
         return cells
 
     # Some column barely varies next to its size. Measure again from each cell's own mean.
-    centres = {key: moments.mean[: len(values)] for key, moments in cells.items()}
-    table = {key: centre.tolist() for key, centre in centres.items()}
-    own_centre = constant(table, "map<string, array<double>>")[F.col("cell").cast("string")]
+    centres = {key: moments.mean[: len(values)].tolist() for key, moments in cells.items()}
+    own_centre = constant(centres, "map<string, array<double>>")[F.col("cell").cast("string")]
     centred = inputs.withColumns(
         {name: F.col(name) - own_centre[position] for position, name in enumerate(values)}
     )
-    no_shift = np.zeros(sum(widths.values()))
-    return {
-        key: replace(moments, mean=moments.mean + np.concatenate([centres[key], no_shift]))
-        for key, moments in _aggregate(centred, values, slots).items()
-    }
+    return _Cells(_aggregate(centred, values, slots), slots, centres)
 
 
 def moments_of(rows: DataFrame, numeric: Sequence[str]) -> Moments:
@@ -127,9 +132,7 @@ def _is_reliable(moments: Moments, numeric_count: int) -> bool:
     return moments.count == 1 or bool(np.all(variance >= floor))
 
 
-def _aggregate(
-    inputs: DataFrame, values: Sequence[str], slots: Mapping[str, int]
-) -> dict[int, Moments]:
+def _aggregate(inputs: DataFrame, values: Sequence[str], slots: Mapping[str, int]) -> pa.Table:
     """Sum the values and their products by cell and by every pair of categories.
 
     The product of an indicator and a value is that value's sum within the category, and the
@@ -139,7 +142,7 @@ def _aggregate(
     sums = ", ".join(f"sum({name})" for name in values)
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(values, 2))
     in_first_grouping = " AND ".join(["true", *(f"{slot} IS NOT NULL" for slot in groupings[0])])
-    totals = (
+    return (
         inputs.groupingSets([["cell", *grouping] for grouping in groupings], "cell", *slots)
         .agg(
             F.expr("count(*) AS count"),
@@ -149,18 +152,43 @@ def _aggregate(
         .withColumn("products", F.expr(f"if({in_first_grouping}, products, NULL)"))
         .toArrow()
     )
-    return {
-        key: _assemble(totals.filter(pc.field("cell") == key), len(values), slots)
-        for key in sorted(totals["cell"].unique().to_pylist())
-    }
 
 
-def _assemble(totals: pa.Table, numeric_count: int, slots: Mapping[str, int]) -> Moments:
+class _Cells(Mapping[int, Moments]):
+    """Keeps the sparse group totals, and lays out a cell's matrix only when it is asked for."""
+
+    def __init__(
+        self,
+        totals: pa.Table,
+        slots: Mapping[str, int],
+        centres: Mapping[int, Sequence[float]] | None = None,
+    ) -> None:
+        totals = totals.sort_by("cell")
+        runs = np.unique(totals["cell"].to_numpy(), return_index=True, return_counts=True)
+        self._totals = {int(key): totals.slice(first, count) for key, first, count in zip(*runs)}
+        self._slots, self._centres = slots, centres or {}
+
+    def __getitem__(self, key: int) -> Moments:
+        moments = _assemble(self._totals[key], self._slots)
+        centre = self._centres.get(key, ())
+        moments.mean[: len(centre)] += centre
+        return moments
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._totals)
+
+    def __len__(self) -> int:
+        return len(self._totals)
+
+
+def _assemble(totals: pa.Table, slots: Mapping[str, int]) -> Moments:
     """Lay one cell's group totals out as the matrix of summed products, and centre it."""
     counts = totals["count"].to_numpy()
     sums = _matrix(totals["sums"])
     once = totals["products"].is_valid().to_numpy()
+    numeric_count = sums.shape[1]
     size = numeric_count + sum(slots.values())
+    rows = numeric_count + sum(list(slots.values())[:-1])
 
     # Each group's variable per category column; `size` collects groups that set no indicator.
     variables, start = [], numeric_count
@@ -169,23 +197,25 @@ def _assemble(totals: pa.Table, numeric_count: int, slots: Mapping[str, int]) ->
         variables.append(np.where(entry < width, start + entry, size))
         start += width
 
-    upper = np.zeros((size + 1, size + 1))
+    upper = np.zeros((rows + 1, size + 1))
     upper[np.triu_indices(numeric_count)] = _matrix(totals["products"].drop_null()).sum(axis=0)
     for first, second in combinations(variables, 2):
-        np.add.at(upper, (first, second), counts)
+        np.add.at(upper, (np.minimum(first, rows), second), counts)
     by_indicator = np.zeros((size + 1, 1 + numeric_count))
     for variable in variables:
         np.add.at(by_indicator, variable, np.column_stack([counts, sums]))
     # A category column was grouped once with each of the others.
     by_indicator = by_indicator[numeric_count:size] / max(len(slots) - 1, 1)
-    upper = upper[:size, :size]
+    upper = upper[:rows, :size]
     upper[:numeric_count, numeric_count:] = by_indicator[:, 1:].T
-    np.fill_diagonal(upper[numeric_count:, numeric_count:], by_indicator[:, 0])
+    diagonal = np.arange(numeric_count, rows)
+    upper[diagonal, diagonal] = by_indicator[: len(diagonal), 0]
 
     count = int(counts[once].sum())
     total = np.concatenate([sums[once].sum(axis=0), by_indicator[:, 0]])
-    scatter = np.triu(upper - np.outer(total, total / count))
-    return Moments(count, total / count, scatter + np.triu(scatter, 1).T)
+    scatter = np.triu(upper - np.outer(total[:rows], total / count))
+    scatter[:, :rows] += np.triu(scatter[:, :rows], 1).T
+    return Moments(count, total / count, scatter)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

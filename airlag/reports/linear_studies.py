@@ -52,7 +52,7 @@ def weights_by_penalty(table: ModellingTable, penalties: Sequence[float], mix: f
     rows = [
         (penalty, slot, *weight)
         for penalty, fit in fits.items()
-        for slot, weight in enumerate(fit.named(features.names), start=-1)
+        for slot, weight in enumerate(fit.named(features.names(table.carriers)), start=-1)
     ]
     schema = "reg_param double, slot int, feature string, weight double"
     return local_frame(table.spark, rows, schema)
@@ -119,7 +119,8 @@ def backtest_years(table: ModellingTable, penalty: float = 1.0, mix: float = RID
     cell = F.col("flight_year")
     years = linear_moments(table.rows, cell, table.settings.label, linear_features(table))
     rows, past = [], NO_ROWS
-    for year, now in sorted(years.items()):
+    for year in sorted(years):
+        now = years[year]
         if past.count:
             fit = fit_elastic_net(past, penalty, mix)
             errors = fit.rmse(now), fit.bias(now), fit_mean(past).rmse(now)

@@ -33,7 +33,7 @@ def screen_features(split: DataFrame, settings: Settings = STANDARD) -> DataFram
 
     rows = [
         (name, penalty, *line(slot, penalty))
-        for slot, name in enumerate(features.names)
+        for slot, name in enumerate(features.continuous)
         for penalty in settings.penalties
     ]
     schema = "feature string, reg_param double, slope double, intercept double, test_rmse double"
@@ -60,7 +60,7 @@ def select_forward(split: DataFrame, steps: int = 5, settings: Settings = STANDA
         best = next(slot for slot in fits if errors[slot] <= min(errors.values()) * (1 + _TIE))
         chosen.append(best)
         test_error = fits[best].rmse(moments.test)
-        rows.append((len(chosen), features.names[best], errors[best], test_error))
+        rows.append((len(chosen), features.continuous[best], errors[best], test_error))
     schema = "round_no int, feature string, train_rmse double, test_rmse double"
     return local_frame(split.sparkSession, rows, schema)
 

@@ -6,7 +6,13 @@ import pytest
 
 from airlag.columns import POST_TAKEOFF_FIELDS, Target
 from airlag.operators.carriers import carrier_codes, index_carriers, index_new_carriers
-from airlag.operators.encoding import LinearFeatures, TreeFeatures, detect_categories, one_hot
+from airlag.operators.encoding import (
+    CALENDAR_WIDTHS,
+    LinearFeatures,
+    TreeFeatures,
+    detect_categories,
+    one_hot,
+)
 from airlag.operators.modelling import build_modelling_table
 from airlag.operators.preparation import clean_flights, typed_airports, typed_flights
 from airlag.operators.split import hash_split, random_split
@@ -95,7 +101,8 @@ def test_one_hot_has_no_entry_for_the_last_or_an_improper_category(spark):
 
 
 def test_linear_feature_names():
-    names = LinearFeatures(("taxiout",), ("B", "A", "C")).names
+    features = LinearFeatures(("taxiout",), CALENDAR_WIDTHS | {"uniquecarrierint": 2})
+    names = features.names(("B", "A", "C"))
     assert len(names) == 1 + 7 + 12 + 2
     assert names[:2] == ["taxiout", "dayofweek=0"]
     assert names[-3:] == ["month=11", "uniquecarrier=B", "uniquecarrier=A"]
