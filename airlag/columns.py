@@ -34,7 +34,8 @@ MODELLING_COLUMNS = (
     "month", "dayofweek", "crsdeptime", "crsarrtime", "crselapsedtime", "arrdelay", "depdelay",
     "distance", "taxiout", "uniquecarrierint", *COORDINATES,
 )
-CATEGORY_COLUMNS = ("dayofweek", "month", "uniquecarrierint")
+CARRIER_NUMBER = "uniquecarrierint"
+CATEGORY_COLUMNS = ("dayofweek", "month", CARRIER_NUMBER)
 
 # What can be predicted, in the order in which it becomes known during a flight.
 OUTCOMES = ("depdelay", "taxiout", "arrdelay")
@@ -42,27 +43,50 @@ OUTCOMES = ("depdelay", "taxiout", "arrdelay")
 
 @dataclass(frozen=True)
 class Target:
-    """The outcome to predict. Neither it nor any later outcome is a feature."""
+    """A label and the features that predict it.
+
+    By default the label is an outcome of a flight, and neither it nor any later outcome is a
+    feature. With `own_numeric` or `own_categories`, those are the features and any label will do.
+    """
 
     label: str = "arrdelay"
+    own_numeric: tuple[str, ...] = ()
+    own_categories: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.label not in OUTCOMES:
+        if not self.is_own and self.label not in OUTCOMES:
             raise ValueError(f"label must be one of {OUTCOMES}, not {self.label!r}")
+        label, features = self.label.lower(), [name.lower() for name in self.features]
+        if len(set(features)) < len(features):
+            raise ValueError("a feature is named twice")
+        if refused := {label, "arrdelay", *POST_TAKEOFF_FIELDS} & set(features):
+            raise ValueError(f"{sorted(refused)} would give the label away and cannot be features")
+
+    @property
+    def is_own(self) -> bool:
+        return bool(self.own_numeric or self.own_categories)
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The label and the features, in the order of the modelling table."""
+        if self.is_own:
+            return self.label, *self.own_numeric, *self.own_categories
         later = OUTCOMES[OUTCOMES.index(self.label) + 1 :]
         return tuple(name for name in MODELLING_COLUMNS if name not in later)
 
     @property
     def features(self) -> tuple[str, ...]:
-        return tuple(name for name in self.columns if name != self.label)
+        columns = list(self.columns)
+        columns.remove(self.label)
+        return tuple(columns)
+
+    @property
+    def categories(self) -> tuple[str, ...]:
+        return self.own_categories if self.is_own else CATEGORY_COLUMNS
 
     @property
     def continuous_features(self) -> tuple[str, ...]:
-        return tuple(name for name in self.features if name not in CATEGORY_COLUMNS)
+        return tuple(name for name in self.features if name not in self.categories)
 
 
 ARRIVAL_DELAY = Target("arrdelay")

@@ -6,39 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlag.operators.modelling import build_modelling_table
-from airlag.operators.preparation import drop_unused
+from airlag.operators.modelling import materialize_modelling_table, materialize_own_table
 from airlag.reports.comparison import Comparison, compare_models
 from airlag.settings import STANDARD, Settings
 from airlag.sources.csv_files import flight_files, read_airport_file
-from airlag.sources.scratch import materialize
 
 
 def compare_tables(
     flights: DataFrame, airports: DataFrame, settings: Settings = STANDARD
 ) -> Comparison:
     """Prepare and split the flights once, then train and test all three models on that split."""
-    return compare_models(build_modelling_table(flights, airports, settings).materialized())
+    return compare_models(materialize_modelling_table(flights, airports, settings))
+
+
+def compare_columns(rows: DataFrame, key: str, settings: Settings) -> Comparison:
+    """The comparison on any table, with the settings' `label`, `numeric` and `categories`."""
+    return compare_models(materialize_own_table(rows, key, settings))
 
 
 def read_files(
     spark: SparkSession,
     flight_paths: str | Sequence[str],
     airport_path: str,
-    settings: Settings = STANDARD,
     skip_rejected: bool = False,
     exported: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The raw flights and airports in headed CSV files, cut down to what the models need.
+    """The raw flights and airports in headed CSV files.
 
     A flight file that lacks a column stops the job, or with `skip_rejected` is reported and left
-    out. See `airlag.sources.csv_files.HeadedCsv` for `exported`.
+    out. A mix of files with and without `flight_id` stops it too, since they could not share a
+    split. See `airlag.sources.csv_files.HeadedCsv` for `exported`.
     """
     airports = read_airport_file(spark, airport_path, exported)
     files = flight_files(spark, flight_paths, exported)
-    raw = (files.warn_of_rejected() if skip_rejected else files.stop_on_rejected()).rows()
-    # The flights are read twice, first to count the carriers, but their CSV is parsed only once.
-    return materialize(drop_unused(raw, settings.target)), airports
+    files = files.warn_of_rejected() if skip_rejected else files.stop_on_rejected()
+    return files.stop_on_patchy_columns().rows(), airports
 
 
 def compare_files(
@@ -53,7 +55,7 @@ def compare_files(
 
     Flights are split by their `flight_id` if the files have one, and otherwise at random.
     """
-    inputs = read_files(spark, flight_paths, airport_path, settings, skip_rejected, exported)
+    inputs = read_files(spark, flight_paths, airport_path, skip_rejected, exported)
     comparison = compare_tables(*inputs, settings)
     print(comparison.to_text())
     return comparison

@@ -7,9 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlag.columns import CARRIER_NUMBER
 from airlag.concurrency import side_by_side
 from airlag.models.training import MODEL_NAMES, Model, Trainer, load_model, model_errors
-from airlag.operators.modelling import ModellingTable, build_modelling_table
+from airlag.operators.modelling import ModellingTable, materialize_modelling_table
 from airlag.reports.profiles import label_spread
 from airlag.settings import STANDARD, Settings
 from airlag.sources.local import local_frame
@@ -75,9 +76,10 @@ class ResumableComparison:
         return load_model(self._store, self._store.notes[name]["model"])
 
     def _prepare(self, flights: DataFrame, airports: DataFrame) -> None:
-        table = build_modelling_table(flights, airports, self._settings)
-        self._store.overwrite("carrier_index", table.carrier_index)
-        rows = self._store.overwrite(PREPARATION, table.training_columns(), table.rows_per_file())
+        table = materialize_modelling_table(flights, airports, self._settings)
+        self._store.overwrite("carrier_index", table.indexes[CARRIER_NUMBER])
+        needed = table.rows.select(*self._settings.target.columns, "split_name", "fold")
+        rows = self._store.overwrite(PREPARATION, needed)
         spread = label_spread(rows, self._settings.label).first()
         self._finish(PREPARATION, row_count=spread.row_count, rmse=spread.baseline)
 
@@ -86,7 +88,7 @@ class ResumableComparison:
             return
         store = self._store
         rows, index = store.read(PREPARATION), store.read("carrier_index")
-        table = ModellingTable(rows, index, self._settings, is_stored=True)
+        table = ModellingTable(rows, {CARRIER_NUMBER: index}, self._settings)
         trainer, test_rows = Trainer(table), table.test.count()
 
         def train_and_finish(name: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airlag.concurrency import side_by_side
 from airlag.functions.metrics import error, rmse
+from airlag.functions.values import quoted
 from airlag.models.linear import LinearModel, tune_linear
 from airlag.models.trees import ENSEMBLE_KINDS, TreeModel, TreeTrainer
 from airlag.operators.encoding import TreeFeatures
@@ -85,7 +86,7 @@ class Baselines:
 
 
 def baselines(table: ModellingTable) -> Baselines:
-    label = table.settings.label
+    label = quoted(table.settings.label)
     train, test = (f"if(split_name = '{name}', {label}, NULL)" for name in ("train", "test"))
     figures = table.rows.agg(
         F.expr(f"count({train})"),

@@ -34,6 +34,8 @@ class Node:
     threshold: float | None = None
     left_values: list[float] | None = None
     children: tuple[Node, ...] = ()
+    # For a leaf, its place in the order in which MLlib numbers them.
+    leaf_order: int | None = None
 
     def numbered(self, number: int = 1) -> Iterator[tuple[int, Node]]:
         """This node and all below it. The children of node n are 2n and 2n + 1."""
@@ -62,7 +64,7 @@ def read_trees(spark: SparkSession, model: TreeModel) -> list[Node]:
 def _decode(saved: Mapping[int, Row], node_id: int, features: TreeFeatures) -> Node:
     node = saved[node_id]
     if node.leftChild < 0:
-        return Node(node.prediction)
+        return Node(node.prediction, leaf_order=node_id)
     children = tuple(_decode(saved, child, features) for child in (node.leftChild, node.rightChild))
     slot, bounds = node.split
     if slot >= len(features.columns):
@@ -73,8 +75,12 @@ def _decode(saved: Mapping[int, Row], node_id: int, features: TreeFeatures) -> N
     name = features.columns[slot]
     if name not in features.categories:
         return Node(node.prediction, name, threshold=bounds[0], children=children)
-    # The unknown category has no training rows, and MLlib sends such categories right.
-    left_values = sorted(features.categories[name][int(position)] for position in bounds)
+    # All values but the listed ones go right, so the side with the unknown ones becomes the right.
+    listed = set(bounds)
+    swapped = features.unknown_position(name) in listed
+    known = enumerate(features.categories[name])
+    left_values = sorted(value for position, value in known if (position in listed) != swapped)
+    children = children[::-1] if swapped else children
     return Node(node.prediction, name, left_values=left_values, children=children)
 
 
@@ -88,9 +94,13 @@ def _sum_over_trees(
 
     A path is known by its leaf, so the values are worked out once and a row only looks them up.
     """
+
+    def by_leaf_number(root: Node) -> list[tuple[Node, ...]]:
+        return sorted(root.paths(), key=lambda path: path[-1].leaf_order)
+
     trees = zip(read_trees(rows.sparkSession, model), model.tree_weights, strict=True)
     by_leaf = [
-        [[weight * value for value in path_values(path)] for path in root.paths()]
+        [[weight * value for value in path_values(path)] for path in by_leaf_number(root)]
         for root, weight in trees
     ]
     reached = F.zip_with(

@@ -12,14 +12,20 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airlag.columns import CARRIER_NUMBER
+from airlag.functions.values import quoted
 from airlag.operators.encoding import TreeFeatures, detect_categories
 from airlag.operators.modelling import ModellingTable
 from airlag.sources.store import TableStore
 
-FEATURES_COLUMN = "_features"
+FEATURES_COLUMN, LABEL_COLUMN = "_features", "_label"
 ENSEMBLE_KINDS = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 
+# Below this many rows, a task costs more to start than its share of a tree level takes.
+_MIN_ROWS_PER_TASK = 30_000
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -54,12 +60,18 @@ class TreeModel:
 
 
 class TreeTrainer:
-    """Grows ensembles on a materialized table's training rows, with one encoding for all."""
+    """Grows ensembles on a materialized table's training rows."""
 
     def __init__(self, table: ModellingTable) -> None:
         self._table = table
-        self._fold_rows: dict[int, int] = dict(table.train.groupBy("fold").count().collect())
-        self._categories = self._find_categories()
+        numbers = F.struct(*(F.collect_set(quoted(name)) for name in table.indexes))
+        by_fold = table.train.groupBy("fold").agg(F.count("*"), numbers).collect()
+        self._fold_rows = {fold: count for fold, count, _ in by_fold}
+        self._fold_numbers = {fold: dict(zip(table.indexes, sets)) for fold, _, sets in by_fold}
+        settings, self._detected = table.settings, {}
+        if settings.detect_categories:
+            others = [name for name in settings.target.features if name not in table.indexes]
+            self._detected = detect_categories(table.train, others, settings.max_categories)
 
     @property
     def folds(self) -> list[int]:
@@ -93,35 +105,41 @@ class TreeTrainer:
         )
         return self._grow(estimator)
 
-    def _find_categories(self) -> dict[str, list[float]]:
-        settings = self._table.settings
-        carriers = {"uniquecarrierint": [float(n) for n in range(len(self._table.carriers))]}
-        if not settings.detect_categories:
-            return carriers
-        features = settings.target.features
-        return carriers | detect_categories(self._table.train, features, settings.max_categories)
+    def _features(self, folds: list[int]) -> TreeFeatures:
+        """An indexed column is always a category, whose values are those of the rows being fitted.
+
+        MLlib has no more bins than rows. So if every row has a category of its own, unknown values
+        share the last one.
+        """
+        table, row_count = self._table, sum(self._fold_rows[fold] for fold in folds)
+        if not row_count:
+            raise ValueError("there are no training rows")
+        categories = {name: values[:row_count] for name, values in self._detected.items()}
+        for name in table.indexes:
+            categories[name] = sorted({n for fold in folds for n in self._fold_numbers[fold][name]})
+        wide = table.settings.tree_carrier_indicators
+        indicators = table.indicator_widths[CARRIER_NUMBER] if wide else 0
+        features = table.settings.target.features
+        return TreeFeatures(features, categories, indicators, list(table.indexes), row_count)
 
     def _grow(
         self, estimator: RandomForestRegressor | GBTRegressor, without_fold: int | None = None
     ) -> TreeModel:
         settings = self._table.settings
-        row_count = self.train_rows - self._fold_rows.get(without_fold, 0)
-        if not row_count:
-            raise ValueError("there are no training rows")
-        # Each category and the unknown one need a bin, and MLlib has no more bins than rows.
-        categories = {
-            name: values for name, values in self._categories.items() if len(values) < row_count
-        }
-        indicators = len(self._table.carriers) - 1 if settings.tree_carrier_indicators else 0
-        features = TreeFeatures(settings.target.features, categories, indicators)
+        folds = [fold for fold in self.folds if fold != without_fold]
+        features = self._features(folds)
+        bins = (features.unknown_position(name) + 1 for name in features.categories)
         estimator.setParams(
-            labelCol=settings.label,
+            labelCol=LABEL_COLUMN,
             featuresCol=FEATURES_COLUMN,
-            maxBins=max([settings.max_bins, *(len(values) + 1 for values in categories.values())]),
+            maxBins=max([settings.max_bins, *bins]),
             seed=settings.seed,
         )
-        rows = self._table.train
-        if without_fold is not None:
-            rows = rows.where(f"fold <> {without_fold}")
-        vectors = rows.select(settings.label, features.vector(FEATURES_COLUMN))
+        rows = self._table.train.where(F.col("fold").isin(folds))
+        rows = rows.select(*map(quoted, settings.target.columns))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < (tasks := min(cores, self.train_rows // _MIN_ROWS_PER_TASK)):
+            rows = rows.repartition(tasks)
+        label = F.col(quoted(settings.label)).alias(LABEL_COLUMN)
+        vectors = rows.select(label, features.vector(FEATURES_COLUMN))
         return TreeModel(features, estimator.fit(vectors))

@@ -1,31 +1,42 @@
-"""The modelling table: the clean, all-numeric flights that every model trains on."""
+"""The modelling table: the clean, all-numeric rows that every model trains on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from airlag.operators.carriers import carrier_codes, index_carriers, number_carriers
-from airlag.operators.preparation import DESCRIPTIVE_COLUMNS, clean_flights
+from pyspark.sql import functions as F
+
+from airlag.columns import CARRIER_NUMBER
+from airlag.functions.values import quoted
+from airlag.operators.carriers import carrier_codes, index_carriers, number_carriers, numbered
+from airlag.operators.encoding import CALENDAR_WIDTHS
+from airlag.operators.joins import join_lookup
+from airlag.operators.preparation import (
+    DESCRIPTIVE_COLUMNS,
+    clean_flights,
+    drop_unlabelled,
+    locate_complete,
+    numeric_inputs,
+    only,
+)
 from airlag.operators.split import hash_split, held_out_rows, random_split, training_rows
 from airlag.settings import STANDARD, Settings
 from airlag.sources.scratch import materialize
 
-# Below this many rows, a task costs more to start than its share of a tree level takes.
-_MIN_ROWS_PER_FILE = 40_000
+_SET_COLUMNS = ("split_bucket", "split_name", "fold")
 
 
 @dataclass(frozen=True)
 class ModellingTable:
-    """Prepared and split rows, with the carrier index and the settings that made them."""
+    """Prepared and split rows, with the index of each numbered column and the settings."""
 
     rows: DataFrame
-    carrier_index: DataFrame
+    indexes: Mapping[str, DataFrame]
     settings: Settings = STANDARD
-    is_stored: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -34,7 +45,14 @@ class ModellingTable:
     @cached_property
     def carriers(self) -> tuple[str, ...]:
         """The carrier codes, ordered by their numbers."""
-        return carrier_codes(self.carrier_index)
+        return carrier_codes(self.indexes[CARRIER_NUMBER])
+
+    @cached_property
+    def indicator_widths(self) -> dict[str, int]:
+        """How many indicators each category column has in the linear model."""
+        calendar = (name for name in self.settings.target.categories if name not in self.indexes)
+        indexed = {name: max(index.count() - 1, 0) for name, index in self.indexes.items()}
+        return {name: CALENDAR_WIDTHS[name] for name in calendar} | indexed
 
     @property
     def train(self) -> DataFrame:
@@ -44,37 +62,72 @@ class ModellingTable:
     def test(self) -> DataFrame:
         return held_out_rows(self.rows)
 
-    def training_columns(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The rows narrowed to what training needs and the `keep` columns."""
-        return self.rows.select(*keep, *self.settings.target.columns, "split_name", "fold")
 
-    def rows_per_file(self) -> int:
-        """A file size that gives every core work even if the flights came in a few large pieces."""
-        labelled = sum(row.row_count for row in self.carrier_index.take(len(self.carriers)))
-        return max(_MIN_ROWS_PER_FILE, labelled // self.spark.sparkContext.defaultParallelism)
+def build_modelling_table(
+    flights: DataFrame, airports: DataFrame, settings: Settings = STANDARD
+) -> ModellingTable:
+    """Clean the flights, number their carriers and split them by `flight_id`, without a copy.
 
-    def materialized(self, keep: Sequence[str] = ()) -> ModellingTable:
-        """The table prepared once and for all, for work that passes over it many times."""
-        if self.is_stored:
-            return self
-        rows = materialize(self.training_columns(keep), self.rows_per_file())
-        return replace(self, rows=rows, is_stored=True)
+    Carriers are counted before the airport joins and the split; the count uses no label values,
+    and it leaves the test set without unseen carriers.
+    """
+    index = index_carriers(flights, settings.label)
+    clean = clean_flights(flights, airports, settings.target, settings.clock)
+    rows = hash_split(number_carriers(clean, index), settings)
+    return ModellingTable(rows, {CARRIER_NUMBER: index}, settings)
 
 
-def build_modelling_table(
-    flights: DataFrame, airports: DataFrame, settings: Settings = STANDARD, keep: Sequence[str] = ()
+def materialize_modelling_table(
+    flights: DataFrame, airports: DataFrame, settings: Settings = STANDARD
 ) -> ModellingTable:
-    """Clean the flights, number their carriers and split them.
+    """The same table for work that passes over it often, and for flights without an id.
 
-    Flights with a `flight_id` are split by it, lazily. Others are split at random and materialized
-    at once, to fix the draws. Carriers are counted before the airport joins and the split; the
-    count uses no label values, and it leaves the test set without unseen carriers.
+    The raw flights are read once. One typed copy serves both to count the carriers and to train.
     """
-    key = [name for name in map(str.lower, flights.columns) if name == "flight_id"]
-    index = index_carriers(flights, settings.label)
-    clean = clean_flights(flights, airports, settings.target, settings.clock, [*key, *keep])
-    rows = number_carriers(clean, index)
-    if key:
-        return ModellingTable(hash_split(rows, settings), index, settings)
-    table = ModellingTable(random_split(rows, settings), index, settings)
-    return table.materialized([*keep, *DESCRIPTIVE_COLUMNS])
+    return table_of_inputs(materialize(labelled_inputs(flights, settings)), airports, settings)
+
+
+def labelled_inputs(flights: DataFrame, settings: Settings) -> DataFrame:
+    """The labelled flights' own model inputs, split by `flight_id` or else at random."""
+    numeric = numeric_inputs(drop_unlabelled(flights, settings.label), settings.clock)
+    inputs = only(numeric, {"flight_id", *settings.target.columns, *DESCRIPTIVE_COLUMNS})
+    return (hash_split if "flight_id" in inputs.columns else random_split)(inputs, settings)
+
+
+def table_of_inputs(inputs: DataFrame, airports: DataFrame, settings: Settings) -> ModellingTable:
+    """The modelling table of stored `labelled_inputs`, whose other columns are carried along."""
+    index = index_carriers(inputs, settings.label)
+    clean = locate_complete(inputs, airports, settings.target.columns, inputs.columns)
+    return ModellingTable(number_carriers(clean, index), {CARRIER_NUMBER: index}, settings)
+
+
+def materialize_own_table(rows: DataFrame, key: str, settings: Settings) -> ModellingTable:
+    """Any table as a modelling table of the label and features that the settings name.
+
+    Rows that lack the label or a feature are dropped; a number must be finite. Each category
+    column is numbered in the order of its values, and the rows are split by `key`.
+    """
+    target = settings.target
+    if not target.is_own:
+        raise ValueError("the settings name no numeric features and no categories")
+    if taken := {key.lower(), *_SET_COLUMNS} & set(map(str.lower, target.columns)):
+        raise ValueError(f"{sorted(taken)} serve the split and cannot be the label or features")
+
+    numbers = [quoted(name) for name in (target.label, *target.continuous_features)]
+    categories = [quoted(name) for name in target.categories]
+    typed = rows.selectExpr(
+        quoted(key), *(f"try_cast({name} AS DOUBLE) AS {name}" for name in numbers), *categories
+    )
+    for name in numbers:
+        typed = typed.where(F.abs(name) < math.inf)
+    stored = materialize(hash_split(typed.dropna(subset=categories), settings, key))
+
+    table, indexes = stored, {}
+    for name in target.categories:
+        values = stored.select(F.col(quoted(name)).alias("_value")).distinct()
+        indexes[name] = numbered(values, ["_value"], "_number")
+        table = join_lookup(table.withColumnRenamed(name, "_value"), indexes[name], ["_value"])
+        table = table.drop("_value").withColumnRenamed("_number", name)
+    # The linear model's cost is linear only in the last column's categories.
+    widest_last = sorted(indexes.items(), key=lambda entry: entry[1].count())
+    return ModellingTable(table, dict(widest_last), settings)

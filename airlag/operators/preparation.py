@@ -35,7 +35,8 @@ def _text_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if types.get(name) == "string"]
 
 
-def _only(rows: DataFrame, names: Container[str]) -> DataFrame:
+def only(rows: DataFrame, names: Container[str]) -> DataFrame:
+    """Those of the columns with these lower-case names that the rows have."""
     present = (name.lower() for name in rows.columns)
     return rows.selectExpr(*(quoted(name) for name in present if name in names))
 
@@ -77,7 +78,7 @@ def drop_unused(
 ) -> DataFrame:
     """Leave only the key, the `keep` columns and the fields that yield the label and features."""
     used = {"flight_id", *keep, *DATE_FIELDS, *AIRPORT_ROLES, *required_inputs(target.columns)}
-    return _only(flights, used)
+    return only(flights, used)
 
 
 def numeric_inputs(flights: DataFrame, clock: str = "hhmm") -> DataFrame:
@@ -97,7 +98,9 @@ def join_airports(flights: DataFrame, listings: DataFrame, how: str = "inner") -
     The listings' other columns are added once per role: `lat` as `originlat` and `destlat`.
     Codes match exactly as written, and a code that is listed twice doubles its flights.
     """
-    small = fits_broadcast(listings)
+    if small := fits_broadcast(listings):
+        # Held in the plan, the listings are not read again for every pass over the flights.
+        listings = listings.sparkSession.createDataFrame(listings.toArrow())
     for role in AIRPORT_ROLES:
         names = [role if name == "iata" else role + name for name in listings.columns]
         flights = join_lookup(flights, listings.toDF(*names), [role], how, small)
@@ -114,24 +117,31 @@ def is_complete(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def _complete_rows(
-    flights: DataFrame, airports: DataFrame, columns: Sequence[str], clock: str, keep: Sequence[str]
+def locate_complete(
+    numeric: DataFrame, airports: DataFrame, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
+    """Join `numeric_inputs` to their airports, and keep the rows that can fill `columns`."""
     required = required_inputs(columns)
-    measured = [name for name in required if name not in ("uniquecarrier", *COORDINATES)]
-    numeric = numeric_inputs(_skip_marked_missing(flights, measured), clock)
     extras = [
         name
         for name in airports.columns
         if name not in AIRPORT_FIELDS and any(role + name in keep for role in AIRPORT_ROLES)
     ]
     wanted = list(dict.fromkeys([*keep, *required, *DESCRIPTIVE_COLUMNS]))
-    located = join_airports(_only(numeric, wanted), typed_airports(airports, extras))
+    located = join_airports(only(numeric, wanted), typed_airports(airports, extras))
     # One test over flight and airport columns stays above the joins. Separate null filters would
     # be pushed below the projection, and every field would be parsed twice.
     return located.dropna(subset=required).selectExpr(*map(quoted, wanted))
 
 
+def _complete_rows(
+    flights: DataFrame, airports: DataFrame, columns: Sequence[str], clock: str, keep: Sequence[str]
+) -> DataFrame:
+    measured = [name for name in columns if name not in ("uniquecarrierint", *COORDINATES)]
+    numeric = numeric_inputs(_skip_marked_missing(flights, measured), clock)
+    return locate_complete(numeric, airports, columns, keep)
+
+
 def clean_flights(
     flights: DataFrame,
     airports: DataFrame,

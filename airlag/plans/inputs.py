@@ -1,12 +1,17 @@
-"""The prepared inputs that most queries start from, built lazily from a data folder."""
+"""The prepared inputs that most queries start from, from a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.models.weight_table import WeightTable, read_weight_table
-from airlag.operators.modelling import ModellingTable, build_modelling_table
+from airlag.operators.modelling import (
+    ModellingTable,
+    build_modelling_table,
+    materialize_modelling_table,
+)
 from airlag.operators.preparation import clean_flights
+from airlag.sources.store import TableStore
 from airlag.sources.tables import read_table
 
 
@@ -23,10 +28,22 @@ def indexed_history(spark: SparkSession, data_dir: str) -> ModellingTable:
     return build_modelling_table(*flights_and_airports(spark, data_dir))
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> WeightTable:
-    return read_weight_table(read_table(spark, data_dir, "model_weights"))
+def training_history(spark: SparkSession, data_dir: str) -> ModellingTable:
+    """`indexed_history` for the trees, which pass over the rows many times."""
+    return materialize_modelling_table(*flights_and_airports(spark, data_dir))
 
 
-def scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_weights(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
+    """The weights published to the folder `weights`, or else those of the data folder."""
+    if weights:
+        return TableStore(spark, weights).read("model_weights")
+    return read_table(spark, data_dir, "model_weights")
+
+
+def stored_models(spark: SparkSession, data_dir: str, weights: str | None = None) -> WeightTable:
+    return read_weight_table(model_weights(spark, data_dir, weights))
+
+
+def scored_history(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """The modelling rows once per stored model, with its prediction."""
-    return stored_models(spark, data_dir).score(clean_history(spark, data_dir))
+    return stored_models(spark, data_dir, weights).score(clean_history(spark, data_dir))

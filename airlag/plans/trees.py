@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.models.training import BOOSTED, FOREST, TREE_MODEL_NAMES, Trainer, train_models
-from airlag.plans.inputs import indexed_history
+from airlag.plans.inputs import training_history
 from airlag.reports import tree_studies
 from airlag.sources.scratch import scratch_folder
 from airlag.sources.store import store_table
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = indexed_history(spark, data_dir).materialized(keep=["flight_id"])
+    table = training_history(spark, data_dir)
     model = Trainer(table).train(name)
     return model.score(table.test).select("flight_id", "arrdelay", "prediction")
 
@@ -29,18 +29,18 @@ def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's validation error at three depths, and the test error of the best."""
-    return tree_studies.search_depths(indexed_history(spark, data_dir).materialized())
+    return tree_studies.search_depths(training_history(spark, data_dir))
 
 
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error after each boosted tree, to judge whether ten are enough."""
-    table = indexed_history(spark, data_dir).materialized()
+    table = training_history(spark, data_dir)
     return tree_studies.errors_by_tree_count(table, Trainer(table).train(BOOSTED))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much each tree model relies on them."""
-    table = indexed_history(spark, data_dir).materialized()
+    table = training_history(spark, data_dir)
     return tree_studies.feature_importances(spark, train_models(table, TREE_MODEL_NAMES))
 
 
@@ -48,12 +48,12 @@ def export_tree_ensembles(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Both models' trees as a stored table that can be audited or scored without Spark."""
-    table = indexed_history(spark, data_dir).materialized()
+    table = training_history(spark, data_dir)
     trees = tree_studies.tree_table(spark, train_models(table, TREE_MODEL_NAMES))
     return store_table(trees, folder or scratch_folder(spark), "trees")
 
 
 def explain_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out flight's forest and boosted prediction, split among its 13 features."""
-    table = indexed_history(spark, data_dir).materialized(keep=["flight_id"])
+    table = training_history(spark, data_dir)
     return tree_studies.explain_predictions(table.test, train_models(table, TREE_MODEL_NAMES))

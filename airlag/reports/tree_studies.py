@@ -20,7 +20,7 @@ from airlag.models.tree_structure import (
     with_contributions,
     with_depth_predictions,
 )
-from airlag.models.trees import TreeModel, TreeTrainer
+from airlag.models.trees import LABEL_COLUMN, TreeModel, TreeTrainer
 from airlag.operators.modelling import ModellingTable
 from airlag.sources.local import local_frame
 
@@ -54,7 +54,8 @@ def errors_by_tree_count(table: ModellingTable, boosted: TreeModel) -> DataFrame
     """Training and test error of the boosted model cut to its first tree, first two, and so on."""
 
     def staged_errors(rows: DataFrame) -> list[float]:
-        squared = boosted.ensemble.evaluateEachIteration(boosted.with_vectors(rows), "squared")
+        labelled = boosted.with_vectors(rows).withColumnRenamed(table.settings.label, LABEL_COLUMN)
+        squared = boosted.ensemble.evaluateEachIteration(labelled, "squared")
         return [math.sqrt(error) for error in squared]
 
     sets = baselines(table)

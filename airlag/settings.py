@@ -14,7 +14,9 @@ class Settings:
     """Settings of a training run. The defaults are those of the standard comparison.
 
     Attributes:
-        label: The outcome to predict; see `airlag.columns.OUTCOMES`.
+        label: The outcome to predict; see `airlag.columns.Target`.
+        numeric: The numeric features of a table of one's own, in place of the flight features.
+        categories: The categorical features of such a table, of any type that can be sorted.
         clock: How scheduled clocks are read, ``hhmm`` or ``lenient``.
         seed: Seed of the split and of the tree models' random draws.
         train_percent: Share of the flights that trains; the rest is held out.
@@ -33,6 +35,8 @@ class Settings:
     """
 
     label: str = "arrdelay"
+    numeric: tuple[str, ...] = ()
+    categories: tuple[str, ...] = ()
     clock: str = "hhmm"
     seed: int = 42
     train_percent: int = 70
@@ -50,7 +54,9 @@ class Settings:
     tree_carrier_indicators: bool = False
 
     def __post_init__(self) -> None:
-        Target(self.label)
+        object.__setattr__(self, "numeric", tuple(self.numeric))
+        object.__setattr__(self, "categories", tuple(self.categories))
+        Target(self.label, self.numeric, self.categories)
         object.__setattr__(self, "penalties", tuple(float(value) for value in self.penalties))
         if self.clock not in CLOCK_READINGS:
             raise ValueError(f"clock must be one of {tuple(CLOCK_READINGS)}, not {self.clock!r}")
@@ -65,7 +71,7 @@ class Settings:
 
     @property
     def target(self) -> Target:
-        return Target(self.label)
+        return Target(self.label, self.numeric, self.categories)
 
     def to_dict(self) -> dict[str, Any]:
         """A JSON-ready form; ``Settings(**form)`` restores the settings."""
