@@ -13,12 +13,21 @@ _FIELD_AND_COMMA = f"((?:{_QUOTED_RUN})*+[^,]*+),"
 _ENCLOSED = r'(?s)^"(.*)"\z'
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without the quotes that enclose them. An empty field is empty text."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def header_names(line: Column) -> Column:
     """The column names in a header line: unquoted, in lower case, without a byte-order mark."""
     bare = F.regexp_replace(line, _LEADING_BYTE_ORDER_MARK, "")
-    lowered = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
-    fields = F.regexp_extract_all(F.concat(lowered, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.transform(fields, lambda field: F.regexp_replace(field, _ENCLOSED, "$1"))
+    return split_fields(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def field_count(line: Column) -> Column:

@@ -1,8 +1,8 @@
 """Headed CSV files whose columns are found by name, file by file.
 
 Spark's own reader takes the names from one file and binds all others by position, so a file with
-reordered columns would be misread without a word. Here a first scan picks out every file's header,
-and the second parses all files positionally and looks each column up where its file keeps it.
+reordered columns would be misread without a word. Here the executors first fetch every file's
+first line. Each other line is then split once, and a column is picked where its file keeps it.
 """
 
 from __future__ import annotations
@@ -12,16 +12,20 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.columns import AIRPORT_FIELDS, FLIGHT_FIELDS
 from airlag.functions.constants import constant
-from airlag.functions.csv_text import header_names
-from airlag.functions.values import quoted
+from airlag.functions.csv_text import header_names, split_fields
+from airlag.functions.values import is_blank, quoted
 from airlag.operators.joins import join_lookup
+from airlag.sources.filesystem import escape_glob
 from airlag.sources.scratch import materialize
+from airlag.sources.sessions import in_session, session_with
 
 CSV_SUFFIX = ".csv"
 
@@ -29,15 +33,19 @@ _LOG = logging.getLogger(__name__)
 _EXAMPLES_IN_MESSAGE = 20
 _NOT_A_CHARACTER = chr(0xFFFF)
 
-_CSV_OPTIONS = {
+_BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
+_WHOLE_FILES = "256g"
+
+_EXPORTED_CSV_OPTIONS = {
     "header": True,
+    "multiLine": True,
     "escape": '"',
     # Unless this is set, the parser takes it to be NUL and drops NULs from quoted fields.
     "charToEscapeQuoteEscaping": _NOT_A_CHARACTER,
+    # Given a null marker that never occurs, Spark reads only unquoted empty fields as null.
+    "nullValue": _NOT_A_CHARACTER,
     "maxColumns": 250_000,
 }
-# Given a null marker that never occurs, Spark reads only unquoted empty fields as null.
-_EXPORTED_CSV_OPTIONS = _CSV_OPTIONS | {"multiLine": True, "nullValue": _NOT_A_CHARACTER}
 
 
 class MissingColumnsError(ValueError):
@@ -76,9 +84,8 @@ def missing_columns(names: Column, required: Sequence[str]) -> Column:
 class _Summary:
     files: int
     rejected: int
-    fields: list[str]
-    last_needed: int
     columns: list[str]
+    patchy_columns: list[str]
 
 
 class HeadedCsv:
@@ -90,7 +97,7 @@ class HeadedCsv:
         spark: The session.
         paths: Files, folders or glob patterns.
         required: Lower-case names of the columns that a file must have.
-        optional: Columns that are read too if every accepted file has them.
+        optional: Columns that are read too if any accepted file has them, as null in the others.
         suffix: Only files whose names end in it count.
         exported: The files were written by a CSV library, so quotes are taken at their word: a
             quoted field may span lines, and a quoted empty field is empty text rather than null.
@@ -111,9 +118,9 @@ class HeadedCsv:
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._wanted = [*optional, *required]
         self._suffix = suffix
-        self._options = _EXPORTED_CSV_OPTIONS if exported else _CSV_OPTIONS
+        self._exported = exported
         self._headers = materialize(self._read_headers(required))
-        self._summary = self._summarize()
+        self._summary = self._summarize(required)
 
     @property
     def rejected(self) -> DataFrame:
@@ -128,6 +135,16 @@ class HeadedCsv:
             raise MissingColumnsError(self._rejection_message())
         return self
 
+    def stop_on_patchy_columns(self) -> HeadedCsv:
+        """Stop if some accepted files have an optional column and others do not."""
+        for name in self._summary.patchy_columns:
+            lacking = self._accepted().where(f"positions[{self._wanted.index(name)}] < 0")
+            count, example = lacking.agg(F.count("*"), F.min("file_name")).first()
+            raise MissingColumnsError(
+                f"{count} CSV file(s), such as {example}, lack the {name} that the others have"
+            )
+        return self
+
     def warn_of_rejected(self) -> HeadedCsv:
         if self._summary.rejected:
             _LOG.warning("%s", self._rejection_message())
@@ -138,33 +155,66 @@ class HeadedCsv:
 
         Empty and absent fields are null, and surplus fields are ignored.
         """
-        fields = [quoted(name) for name in self._summary.fields]
-        lines = (
-            self._spark.read.option("pathGlobFilter", f"*{self._suffix}")
-            .options(**self._options)
-            .schema(", ".join(f"{field} string" for field in fields))
-            .csv(self._paths)
-            .selectExpr(
-                "_metadata.file_path",
-                f"array({', '.join(fields[: self._summary.last_needed])}) AS fields",
-            )
+        return self._exported_rows() if self._exported else self._picked(self._split_lines())
+
+    def _picked(self, lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        layouts = (files or self._accepted()).select("file_path", "file_name", "positions")
+        columns = []
+        for name in self._summary.columns:
+            field = f"get(fields, get(positions, {self._wanted.index(name)}))"
+            columns.append(field if self._exported else f"nullif({field}, '')")
+        picked = join_lookup(lines, layouts, ["file_path"]).selectExpr("file_name", *columns)
+        return picked.toDF("file_name", *self._summary.columns)
+
+    def _split_lines(self) -> DataFrame:
+        lines = self._lines_by_block(self._spark.conf.get(_BLOCK_SETTING))
+        filled = lines.where(~F.col("is_header") & ~is_blank("line"))
+        split = filled.select("file_path", split_fields(F.col("line")).alias("fields"))
+        return in_session(split, self._spark)
+
+    def _lines_by_block(self, block_size: str) -> DataFrame:
+        """All lines, with one block of one file to a task, so that a task knows a first line."""
+        settings = dict.fromkeys([_BLOCK_SETTING, "spark.sql.files.openCostInBytes"], block_size)
+        settings["spark.sql.files.maxPartitionNum"] = str(2**31 - 1)
+        reader = session_with(self._spark, settings).read
+        first_of_task = "monotonically_increasing_id() & (1L << 33) - 1 = 0"
+        return reader.text(self._paths, pathGlobFilter=f"*{self._suffix}").selectExpr(
+            "_metadata.file_path",
+            f"_metadata.file_block_start = 0 AND {first_of_task} AS is_header",
+            "value AS line",
         )
-        layouts = self._accepted().select("file_path", "file_name", "positions")
-        return join_lookup(lines, layouts, ["file_path"]).selectExpr(
-            "file_name",
-            *(
-                f"get(fields, get(positions, {self._wanted.index(name)})) AS {quoted(name)}"
-                for name in self._summary.columns
-            ),
+
+    def _exported_rows(self) -> DataFrame:
+        """Spark's parser needs a schema, so files of about one width are read together."""
+        files = self._accepted().withColumn("scale", F.expr("floor(log2(size(names) + 32))"))
+        shapes = files.groupBy("scale").agg(
+            F.count("*").alias("files"),
+            F.mode(F.to_json("names")).alias("commonest"),
+            F.max(F.size("names")).alias("widest"),
         )
+        parts = []
+        for shape in sorted(shapes.collect(), key=lambda shape: -shape.files):
+            own, paths = files.where(F.col("scale") == shape.scale), self._paths
+            if parts:
+                # The files of the rarer widths are named, so that the others are not read again.
+                paths = [escape_glob(unquote(path)) for (path,) in own.select("file_path").collect()]
+            fields = list(map(quoted, _position_names(json.loads(shape.commonest), shape.widest)))
+            reader = self._spark.read.options(**_EXPORTED_CSV_OPTIONS)
+            reader = reader.schema(", ".join(f"{field} string" for field in fields))
+            lines = reader.csv(paths, pathGlobFilter=f"*{self._suffix}").selectExpr(
+                "_metadata.file_path", f"array({', '.join(fields)}) AS fields"
+            )
+            parts.append(self._picked(lines, own))
+        return reduce(DataFrame.union, parts or [self._picked(self._split_lines())])
 
     def _accepted(self) -> DataFrame:
         return self._headers.where("size(missing_columns) = 0")
 
     def _read_headers(self, required: Sequence[str]) -> DataFrame:
-        headers = first_lines(read_lines(self._spark, self._paths, self._suffix), "file_path")
+        firsts = _first_of_each_task(self._lines_by_block(_WHOLE_FILES)).where("is_header")
+        headers = in_session(firsts, self._spark).repartition("file_path")
         wanted = constant(self._wanted, "array<string>")
-        named = headers.withColumns({"names": header_names(F.col("header")), "wanted": wanted})
+        named = headers.withColumns({"names": header_names(F.col("line")), "wanted": wanted})
         # Spark gives paths as URIs, in which a plus sign stands for itself.
         encoded_name = F.expr("replace(substring_index(file_path, '/', -1), '+', '%2B')")
         return named.select(
@@ -175,19 +225,17 @@ class HeadedCsv:
             "names",
         )
 
-    def _summarize(self) -> _Summary:
-        accepted = "FILTER (WHERE size(missing_columns) = 0)"
-        files, rejected, commonest, widest, last_needed, *lacking = self._headers.selectExpr(
+    def _summarize(self, required: Sequence[str]) -> _Summary:
+        has_column = "count_if(size(missing_columns) = 0 AND positions[{}] >= 0)"
+        files, rejected, *having = self._headers.selectExpr(
             "count(*)",
             "count_if(size(missing_columns) > 0)",
-            f"coalesce(mode(to_json(names)) {accepted}, '[]')",
-            f"coalesce(max(size(names)) {accepted}, 1)",
-            f"coalesce(max(array_max(positions)) {accepted}, 0) + 1",
-            *(f"count_if(positions[{slot}] < 0) {accepted}" for slot in range(len(self._wanted))),
+            *map(has_column.format, range(len(self._wanted))),
         ).first()
-        columns = [name for name, count in zip(self._wanted, lacking) if not count]
-        fields = _position_names(json.loads(commonest), widest)
-        return _Summary(files, rejected, fields, last_needed, columns)
+        counts = dict(zip(self._wanted, having))
+        columns = [name for name, count in counts.items() if count or name in required]
+        patchy = [name for name in columns if counts[name] < files - rejected]
+        return _Summary(files, rejected, columns, patchy)
 
     def _rejection_message(self) -> str:
         examples = self.rejected.orderBy("file_path").take(_EXAMPLES_IN_MESSAGE)
@@ -195,6 +243,14 @@ class HeadedCsv:
         return "\n".join([f"{self._summary.rejected} CSV file(s) rejected:", *lines])
 
 
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """A limit stops every task early and then limits the whole. This is its first half alone."""
+    spark = rows.sparkSession
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    per_task = rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def _position_names(commonest: Sequence[str], count: int) -> list[str]:
     """Distinct names for the positions in a line, whatever a given file keeps there.
 
@@ -210,7 +266,7 @@ def _position_names(commonest: Sequence[str], count: int) -> list[str]:
 def flight_files(
     spark: SparkSession, paths: str | Sequence[str], exported: bool = False
 ) -> HeadedCsv:
-    """The ``*.csv`` files under `paths` as flights, with their `flight_id` if all have one."""
+    """The ``*.csv`` files under `paths` as flights, with their `flight_id` if any has one."""
     return HeadedCsv(spark, paths, FLIGHT_FIELDS, ["flight_id"], CSV_SUFFIX, exported)
 
 

@@ -15,7 +15,7 @@ from airlag.sources.csv_files import HeadedCsv, MissingColumnsError, flight_file
 from airlag.sources.store import TableStore
 from tests.support import flights as made_up
 from tests.support.flights import csv_line, csv_lines, flight, write_files
-from tests.support.session import configured
+from tests.support.session import configured, plan_of
 
 
 def as_tuples(rows):
@@ -98,11 +98,38 @@ def test_exported_files_keep_empty_text_and_line_breaks(spark, tmp_path):
     assert as_tuples(rows.drop("file_name")) == [("", None), ("two\nlines", "1")]
 
 
-def test_ids_are_read_only_if_every_file_has_them(spark, tmp_path):
+def test_ids_are_kept_where_files_have_them_but_a_mix_cannot_be_split(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": csv_lines([flight(7)], ["flight_id", *SOURCE_FIELDS])})
-    assert flight_files(spark, folder).rows().first().flight_id == "7"
-    write_files(tmp_path, {"b.csv": csv_lines([flight(8)])})
-    assert "flight_id" not in flight_files(spark, folder).rows().columns
+    assert flight_files(spark, folder).stop_on_patchy_columns().rows().first().flight_id == "7"
+    mixed = flight_files(spark, write_files(tmp_path, {"b.csv": csv_lines([flight(8)])}))
+    ids = mixed.rows().select("file_name", "flight_id")
+    assert as_tuples(ids) == [("a.csv", "7"), ("b.csv", None)]
+    with pytest.raises(MissingColumnsError, match="b.csv, lack the flight_id"):
+        mixed.stop_on_patchy_columns()
+
+
+def test_lines_of_control_characters_are_rows(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": [*csv_lines([flight()]), "\x1a", " \t", "\0\0", ""]})
+    years = flight_files(spark, folder).rows().select("year")
+    assert as_tuples(years) == [("2008",), ("\0\0",), ("\x1a",)]
+    assert check_files(read_lines(spark, folder), "file_path").first().data_lines == 3
+
+
+@pytest.mark.parametrize("exported", [False, True])
+def test_one_wide_file_does_not_widen_the_others(spark, tmp_path, exported):
+    wide = [csv_line([*(f"c{n}" for n in range(300)), "y", "x"]), "," * 300 + "6,5"]
+    files = {"a": ["x,y", "1,2"], "b": ["y,x", "4,3"], "wide [1] 100%": wide}
+    rows = HeadedCsv(spark, write_files(tmp_path, files), ["x", "y"], exported=exported).rows()
+    assert as_tuples(rows) == [("a", "1", "2"), ("b", "3", "4"), ("wide [1] 100%", "5", "6")]
+    for scan in plan_of(rows).split("\n\n"):
+        assert "c299:string" not in scan or "/wide" in scan
+
+
+def test_headers_are_found_without_reading_whole_files(spark, tmp_path):
+    lines = b"x,y\n" + b"".join(b"%d,0\n" % number for number in range(5_000_000))
+    # Reading this file to its end would fail.
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(lines, compresslevel=1)[:-1000])
+    assert HeadedCsv(spark, str(tmp_path), ["x", "y"]).stop_on_rejected().rejected.isEmpty()
 
 
 def test_loading_again_leaves_the_same_typed_rows(spark, tmp_path, caplog):
