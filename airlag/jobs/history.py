@@ -1,8 +1,8 @@
 """The stored flight history and its modelling table, kept current as corrections come in.
 
-An update rewrites only the files that hold a corrected flight and takes effect in one commit, so
-it can be stopped and run again at any point. Corrections are weighed against each other, not
-against those of earlier runs: pass all changes of every flight that is touched.
+An update rewrites only the partitions that hold a corrected flight and takes effect in one commit,
+so it can be stopped and run again at any point. Each table remembers the last change applied to
+each flight, deletes included, so corrections may come in any order and any number of runs.
 """
 
 from __future__ import annotations
@@ -10,24 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airlag.operators.carriers import index_carriers, index_new_carriers, number_carriers
-from airlag.operators.corrections import changed_ids, corrected_records
+from airlag.operators.corrections import corrected_records, last_changes, later_than
 from airlag.operators.preparation import clean_flights
 from airlag.settings import STANDARD, Settings
-from airlag.sources.store import TableStore, store_table
+from airlag.sources.scratch import materialize
+from airlag.sources.store import TableStore
 
 FLIGHTS, MODELLING_TABLE, CARRIER_INDEX = "flights", "modelling_table", "carrier_index"
 
 
+def _start_table(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    store.notes[f"{table}_is_corrected"] = False
+    return store.overwrite(table, rows, key="flight_id")
+
+
+def _take_changes(store: TableStore, table: str, corrections: DataFrame) -> DataFrame:
+    """The changes that are later than all that the table has had; it now counts as having them."""
+    stamps, changes = f"{table}_stamps", last_changes(corrections)
+    if store.notes.get(f"{table}_is_corrected"):
+        changes = materialize(later_than(changes, store.matching(stamps, corrections)))
+        store.replace(stamps, changes, changes.select("flight_id", "stamp"))
+    else:
+        changes = materialize(changes)
+        store.overwrite(stamps, changes.select("flight_id", "stamp"), key="flight_id")
+    store.notes[f"{table}_is_corrected"] = True
+    return changes
+
+
 def store_flights(flights: DataFrame, folder: str) -> DataFrame:
     """Store raw flights as the history that corrections will apply to."""
-    return store_table(flights, folder, FLIGHTS)
+    store = TableStore(flights.sparkSession, folder)
+    rows = _start_table(store, FLIGHTS, flights)
+    store.commit()
+    return rows
 
 
 def correct_flights(corrections: DataFrame, folder: str) -> DataFrame:
     """Apply upserts and deletes to the stored history, and return it."""
     store = TableStore(corrections.sparkSession, folder)
-    store.delete(FLIGHTS, changed_ids(corrections))
-    store.append(FLIGHTS, corrected_records(corrections))
+    changes = _take_changes(store, FLIGHTS, corrections)
+    store.replace(FLIGHTS, changes, corrected_records(changes))
     store.commit()
     return store.read(FLIGHTS)
 
@@ -46,7 +68,7 @@ def store_modelling_table(
     store = TableStore(flights.sparkSession, folder)
     index = index_carriers(flights, settings.label)
     store.overwrite(CARRIER_INDEX, index)
-    rows = store.overwrite(MODELLING_TABLE, _modelling_rows(flights, airports, index, settings))
+    rows = _start_table(store, MODELLING_TABLE, _modelling_rows(flights, airports, index, settings))
     store.commit(settings=settings.to_dict())
     return rows
 
@@ -57,12 +79,11 @@ def correct_modelling_table(corrections: DataFrame, airports: DataFrame, folder:
     Known carriers keep their numbers, on which trained models depend; new ones get the next.
     """
     store = TableStore(corrections.sparkSession, folder)
-    store.delete(MODELLING_TABLE, changed_ids(corrections))
-    settings = Settings(**store.notes["settings"])
-    records = corrected_records(corrections)
-    new_carriers = index_new_carriers(store.read(CARRIER_INDEX), records, settings.label)
-    store.append(CARRIER_INDEX, new_carriers)
+    index, settings = store.read(CARRIER_INDEX), Settings(**store.notes["settings"])
+    changes = _take_changes(store, MODELLING_TABLE, corrections)
+    records = corrected_records(changes)
+    store.append(CARRIER_INDEX, index_new_carriers(index, records, settings.label))
     rows = _modelling_rows(records, airports, store.read(CARRIER_INDEX), settings)
-    store.append(MODELLING_TABLE, rows)
+    store.replace(MODELLING_TABLE, changes, rows)
     store.commit()
     return store.read(MODELLING_TABLE)

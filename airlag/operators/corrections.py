@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from airlag.columns import SOURCE_FIELDS
 
 
-def _effective(corrections: DataFrame) -> DataFrame:
-    return corrections.where("change_kind IN ('upsert', 'delete')")
+def last_changes(corrections: DataFrame) -> DataFrame:
+    """Each flight's last upsert or delete as `change`, with the `stamp` that orders changes.
 
+    Last means latest issued, with ties to the greatest `change_id`. Each task keeps only its own
+    last change per flight, so a flight with very many changes is no burden.
+    """
+    effective = corrections.where("change_kind IN ('upsert', 'delete')")
+    stamp = F.struct("issued_at", "change_id")
+    change = F.max_by(F.struct("change_kind", *SOURCE_FIELDS), stamp)
+    return effective.groupBy("flight_id").agg(F.max(stamp).alias("stamp"), change.alias("change"))
 
-def changed_ids(corrections: DataFrame) -> DataFrame:
-    """The `flight_id` of every change that replaces or removes a record, if it exists."""
-    return _effective(corrections).select("flight_id")
 
+def later_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The `last_changes` that come after the change already `applied` to their flight, if any."""
+    earlier = applied.select("flight_id", F.col("stamp").alias("applied"))
+    compared = changes.join(earlier, "flight_id", "left")
+    return compared.where("applied IS NULL OR stamp > applied").drop("applied")
 
-def corrected_records(corrections: DataFrame) -> DataFrame:
-    """The new record of every flight whose last change is an upsert.
 
-    Last means latest issued, with ties to the greatest `change_id`. Each task keeps only its own
-    last change per flight, so a flight with very many changes is no burden.
-    """
-    last = F.max_by(F.struct("change_kind", *SOURCE_FIELDS), F.struct("issued_at", "change_id"))
-    winners = _effective(corrections).groupBy("flight_id").agg(last.alias("change"))
-    upserts = winners.where("change.change_kind = 'upsert'")
+def corrected_records(changes: DataFrame) -> DataFrame:
+    """The new record of each of the `last_changes` that is an upsert."""
+    upserts = changes.where("change.change_kind = 'upsert'")
     return upserts.select("flight_id", "change.*").drop("change_kind")

@@ -25,10 +25,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The path and the bytes of every file that matches a glob pattern."""
+    def paths(self, pattern: str) -> list[str]:
+        """Everything that matches a glob pattern."""
         matches = self._hadoop.globStatus(self._path(pattern)) or ()
-        return {match.getPath().toString(): match.getLen() for match in matches}
+        return [match.getPath().toString() for match in matches]
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the alphabetically last file that matches a glob pattern."""

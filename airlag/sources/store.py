@@ -1,40 +1,35 @@
 """A folder of Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions: an overwrite that is cut short leaves neither the old table nor
-the new one. So data files are written once, under fresh names, and a small manifest says which of
-them count. Writing the next manifest is the commit; files that no manifest names are ignored.
+An overwrite of plain Parquet that is cut short leaves neither the old table nor the new one. So
+Spark writes each version of a partition under a fresh name, and a small marker names the current
+ones. Writing the next marker is the commit.
 
-    FOLDER/_commits/0000000007.json     the files of every table, and the job's notes
-    FOLDER/TABLE/UNIQUE_NAME/*.parquet  the data
+    FOLDER/_commits/0000000007.json      each partition's version, and the job's notes
+    FOLDER/_versions/TABLE/UNIQUE_NAME   the data, in one subfolder per range of keys
 
-Nothing is deleted, so readers of an earlier commit are never disturbed. One job writes to a folder
-at a time.
+The underscore keeps a plain Parquet read from mixing versions. Nothing is deleted, so readers of an
+earlier commit are never disturbed. One job writes to a folder at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlag.operators.joins import within_broadcast_limit
 from airlag.sources.filesystem import FileSystem, escape_glob
 
-# The most rows that a change to one key makes the store write again.
-ROWS_PER_FILE = 2_000_000
-
-MAX_SMALL_FILES = 100
-_SMALL_FILE_BYTES = 8 * 2**20
-
-# The size in bytes of each data file, by its path within the folder.
-Files = dict[str, int]
+# Ids are given out in order and changes are mostly recent, so a change touches few ranges. Beyond
+# the limit, distant ranges share a partition.
+KEYS_PER_RANGE = 2**20
+MAX_PARTITIONS = 2**15
 
 
 class NotStoredError(LookupError):
@@ -52,15 +47,13 @@ class TableStore:
         self.folder = folder.rstrip("/")
         self._disk = FileSystem(spark, self.folder)
         latest = self._disk.last_match(f"{escape_glob(self.folder)}/_commits/*.json")
-        text = self._disk.read_text(self.path(f"_commits/{latest}")) if latest else "{}"
-        manifest = json.loads(text)
-        self.version: int = manifest.get("version", 0)
-        self.notes: dict[str, Any] = manifest.get("notes", {})
-        self._schemas: dict[str, dict] = manifest.get("schemas", {})
-        self._files: dict[str, Files] = manifest.get("files", {})
+        marker = json.loads(self._disk.read_text(self.path(f"_commits/{latest}"))) if latest else {}
+        self.version: int = marker.get("version", 0)
+        self.notes: dict[str, Any] = marker.get("notes", {})
+        self._tables: dict[str, dict] = marker.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
-        return table in self._files
+        return table in self._tables
 
     def path(self, relative: str) -> str:
         return f"{self.folder}/{relative}"
@@ -72,110 +65,76 @@ class TableStore:
     def commit(self, **notes: Any) -> None:
         """Publish all changes so far, together with JSON-ready notes that update the old ones."""
         version, notes = self.version + 1, self.notes | notes
-        manifest = dict(version=version, notes=notes, schemas=self._schemas, files=self._files)
-        self._disk.publish_text(self.path(f"_commits/{version:010d}.json"), json.dumps(manifest))
+        marker = json.dumps({"version": version, "notes": notes, "tables": self._tables})
+        self._disk.publish_text(self.path(f"_commits/{version:010d}.json"), marker)
         self.version, self.notes = version, notes
 
-    def files(self, table: str) -> list[str]:
-        """The data files of a table, relative to the folder."""
-        if table not in self:
-            raise NotStoredError(f"{self.folder} holds no table {table}")
-        return list(self._files[table])
-
     def read(self, table: str) -> DataFrame:
-        return self._scan(table, self.files(table))
+        return self._scan(table, self._entry(table)["parts"])
 
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in `keys`, a DataFrame of the one key column."""
-        return _KeySet(keys).keep(self.read(table))
-
-    def overwrite(
-        self, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
-    ) -> DataFrame:
-        """Replace a table, and return the rows as stored."""
-        self._files[table] = self._write(table, rows, rows_per_file)
-        self._schemas[table] = rows.schema.jsonValue()
+        """The rows of a keyed table whose key occurs in `keys`. Other partitions are not read."""
+        touched, values = self._touched(table, keys)
+        return self._scan(table, touched).join(values, values.columns, "semi")
+
+    def overwrite(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Replace a table and return it as stored. With an integer `key`, it can be updated."""
+        parts = self._write(table, rows, key)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "key": key, "parts": parts}
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return those rows as stored."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows as one more partition of a table without a key, creating it if need be."""
+        if table in self:
+            self._entry(table)["parts"] |= self._write(table, self._fitting(table, rows), None)
+        else:
+            self.overwrite(table, rows)
+
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Let `rows`, whose keys must be among `keys`, take the place of the `matching` rows."""
+        entry = self._entry(table)
+        touched, values = self._touched(table, keys)
+        others = self._scan(table, touched).join(values, values.columns, "anti")
+        fresh = self._write(table, others.unionByName(self._fitting(table, rows)), entry["key"])
+        entry["parts"] = {part: at for part, at in entry["parts"].items() if part not in touched}
+        entry["parts"] |= fresh
+
+    def _entry(self, table: str) -> dict:
         if table not in self:
-            return self.overwrite(table, rows)
-        stored = {field.name: field.dataType.simpleString() for field in self._schema(table)}
-        if dict(rows.dtypes) != stored:
+            raise NotStoredError(f"{self.folder} holds no table {table}")
+        return self._tables[table]
+
+    def _fitting(self, table: str, rows: DataFrame) -> DataFrame:
+        if dict(rows.dtypes) != (stored := dict(self._scan(table, ()).dtypes)):
             raise ValueError(f"table {table} has the columns {stored}, not {dict(rows.dtypes)}")
-        return self._scan(table, self._exchange(table, [], rows))
-
-    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """`append`, after which the new rows are the only ones with their keys."""
-        earlier = self.files(table) if table in self else []
-        added = self.append(table, rows)
-        if earlier:
-            self._remove(table, earlier, added.select(key))
-        return added
-
-    def delete(self, table: str, keys: DataFrame) -> None:
-        """Remove the `matching` rows. Only the files that hold one are written again."""
-        self._remove(table, self.files(table), keys)
-
-    def compact(self) -> None:
-        """Merge the small files of every table that has gathered many, as streams make them do."""
-        for table, files in self._files.items():
-            small = {file: size for file, size in files.items() if size < _SMALL_FILE_BYTES}
-            if len(small) > MAX_SMALL_FILES:
-                merged_files = math.ceil(sum(small.values()) / (4 * _SMALL_FILE_BYTES))
-                self._exchange(table, small, self._scan(table, small).coalesce(merged_files), 0)
-
-    def _remove(self, table: str, candidates: Sequence[str], keys: DataFrame) -> None:
-        located = self._scan(table, candidates).select(*keys.columns, "_metadata.file_name")
-        key_set = _KeySet(keys)
-        hits = key_set.keep(located).select("file_name").distinct()
-        names = {row.file_name for row in hits.collect()}
-        touched = [file for file in candidates if posixpath.basename(file) in names]
-        if touched:
-            self._exchange(table, touched, key_set.drop(self._scan(table, touched)))
-
-    def _exchange(
-        self, table: str, old: Iterable[str], rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
-    ) -> Files:
-        """Write `rows` and let their files take the place of the `old` ones in the table."""
-        new = self._write(table, rows, rows_per_file)
-        for file in old:
-            del self._files[table][file]
-        self._files[table].update(new)
-        return new
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._schemas[table])
-
-    def _scan(self, table: str, files: Iterable[str]) -> DataFrame:
-        paths = (escape_glob(self.path(file)) for file in files)
-        return self.spark.read.schema(self._schema(table)).parquet(*paths)
-
-    def _write(self, table: str, rows: DataFrame, rows_per_file: int) -> Files:
-        name = self.fresh_name(table)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path(name))
-        written = self._disk.sizes(f"{escape_glob(self.path(name))}/part-*")
-        return {f"{name}/{posixpath.basename(path)}": size for path, size in written.items()}
-
-
-class _KeySet:
-    """The values of a DataFrame's one column, measured once, to filter stored rows by."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        (self._key,) = keys.columns
-        figures = F.min(self._key), F.max(self._key), within_broadcast_limit(keys)
-        lowest, highest, small = keys.agg(*figures).first()
-        # Ids are given out in time order and changes are mostly recent. The range reaches the
-        # scan, which then skips nearly all row groups.
-        self._in_range = F.col(self._key).between(lowest, highest)
-        self._values = F.broadcast(keys.distinct()) if small else keys.distinct()
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._in_range).join(self._values, self._key, "semi")
-
-    def drop(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._values, self._key, "anti")
+        return rows
+
+    def _touched(self, table: str, keys: DataFrame) -> tuple[set[str], DataFrame]:
+        key = self._entry(table)["key"]
+        values = keys.select(key)
+        parts, small = values.agg(F.collect_set(_part(key)), within_broadcast_limit(values)).first()
+        distinct = F.broadcast(values.distinct()) if small else values.distinct()
+        return {f"part={part}" for part in parts}, distinct
+
+    def _scan(self, table: str, parts: Iterable[str]) -> DataFrame:
+        entry = self._entry(table)
+        folders = (self.path(entry["parts"][part]) for part in parts if part in entry["parts"])
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*map(escape_glob, folders))
+
+    def _write(self, table: str, rows: DataFrame, key: str | None) -> dict[str, str]:
+        version = self.fresh_name(f"_versions/{table}")
+        if key is None:
+            rows.write.parquet(self.path(version))
+            return {version: version}
+        clustered = rows.withColumn("part", _part(key)).hint("rebalance", "part")
+        clustered.write.partitionBy("part").parquet(self.path(version))
+        written = self._disk.paths(f"{escape_glob(self.path(version))}/part=*")
+        return {part: f"{version}/{part}" for part in map(posixpath.basename, written)}
+
+
+def _part(key: str) -> Column:
+    return F.expr(f"coalesce(pmod({key} div {KEYS_PER_RANGE}, {MAX_PARTITIONS}), 0)")
 
 
 def store_table(rows: DataFrame, folder: str, table: str) -> DataFrame:

@@ -6,13 +6,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from airlag.sources.scratch import materialize, scratch_folder, scratch_scope
-from airlag.sources.store import MAX_SMALL_FILES, NotStoredError, TableStore, store_table
+from airlag.sources.store import KEYS_PER_RANGE, NotStoredError, TableStore
 
 
-def rows(spark, start, end, value, files=1):
-    return spark.range(start, end, 1, files).selectExpr("id", f"'{value}' AS value")
+def rows(spark, start, end, value, step=1):
+    return spark.range(start, end, step).selectExpr("id", f"'{value}' AS value")
+
+
+def keyed(folder, table_rows):
+    store = TableStore(table_rows.sparkSession, str(folder))
+    store.overwrite("t", table_rows, key="id")
+    store.commit()
+    return store
 
 
 def contents(spark, folder, table="t"):
@@ -21,9 +29,8 @@ def contents(spark, folder, table="t"):
 
 def test_changes_show_together_and_only_after_the_commit(spark, tmp_path):
     folder = tmp_path / "odd [name] *"
-    store_table(rows(spark, 0, 2, "old"), str(folder), "t")
-    store = TableStore(spark, str(folder))
-    store.upsert("t", rows(spark, 1, 3, "new"), "id")
+    store = keyed(folder, rows(spark, 0, 2, "old"))
+    store.replace("t", spark.range(1, 3), rows(spark, 1, 3, "new"))
     store.append("other", rows(spark, 0, 1, "new"))
     assert contents(spark, folder) == [(0, "old"), (1, "old")]
     with pytest.raises(NotStoredError):
@@ -35,36 +42,40 @@ def test_changes_show_together_and_only_after_the_commit(spark, tmp_path):
     assert TableStore(spark, str(folder)).notes == {"step": 2}
 
 
-def test_only_files_with_a_changed_key_are_rewritten(spark, tmp_path):
-    before = store_table(rows(spark, 0, 40, "old", files=4), str(tmp_path), "t")
-    store = TableStore(spark, str(tmp_path))
-    files = store.files("t")
-    store.delete("t", spark.sql("SELECT explode(array(3L, 3L, 35L, 99L)) AS id"))
-    store.delete("t", spark.range(0))
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, tmp_path):
+    step = KEYS_PER_RANGE // 2
+    store = keyed(tmp_path, rows(spark, 0, 8 * step, "old", step))
+    before = store.read("t")
+    (untouched,) = tmp_path.glob("_versions/t/*/part=1/part-*")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"unreadable on purpose")
+
+    keys = spark.sql(f"SELECT explode(array(0L, 0L, {6 * step}, {7 * step}, {99 * step})) AS id")
+    assert store.matching("t", keys).count() == 3
+    store.replace("t", keys, rows(spark, 0, 1, "new"))
+    store.replace("t", spark.range(0), rows(spark, 0, 0, "new"))
     store.commit()
-    assert [file for file in files if file in store.files("t")] == files[1:3]
-    assert contents(spark, tmp_path) == [(key, "old") for key in range(40) if key not in (3, 35)]
-    assert before.count() == 40
+
+    untouched.write_bytes(content)
+    assert contents(spark, tmp_path) == [(0, "new"), *((n * step, "old") for n in range(1, 6))]
+    assert len(list(tmp_path.glob("_versions/t/*/part=*"))) == 4 + 1
+    assert "parquet" not in (tmp_path / "_commits" / "0000000002.json").read_text()
+    assert before.count() == 8
 
 
 def test_a_table_can_be_emptied(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    store.overwrite("t", rows(spark, 0, 3, "old"))
-    store.delete("t", spark.range(3))
+    store = keyed(tmp_path, rows(spark, -2, 3, "old"))
+    store.replace("t", spark.range(-2, 3), rows(spark, 0, 0, "new"))
     store.commit()
     assert contents(spark, tmp_path) == []
 
 
-def test_many_small_files_are_merged(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    store.overwrite("t", rows(spark, 0, MAX_SMALL_FILES, "old"), rows_per_file=1)
-    store.compact()
-    assert len(store.files("t")) == MAX_SMALL_FILES
-    store.append("t", rows(spark, -1, 0, "old"))
-    store.compact()
-    store.commit()
-    assert len(store.files("t")) == 1
-    assert contents(spark, tmp_path) == [(key, "old") for key in range(-1, MAX_SMALL_FILES)]
+@pytest.mark.parametrize("path", ["", "t", "t/*"])
+def test_a_plain_read_cannot_return_superseded_rows(spark, tmp_path, path):
+    for value in ("old", "new"):
+        keyed(tmp_path, rows(spark, 0, 2, value))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path / path), recursiveFileLookup=True)
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
