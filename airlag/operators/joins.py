@@ -50,15 +50,12 @@ def join_lookup(
 
     A lookup that fits is broadcast and `rows` stay where they are. A larger one is joined by
     shuffle, with each hot key spread over many tasks. `small` says whether the lookup fits, if
-    the caller already knows.
+    the caller already knows. A stream joins batch by batch, since hot keys must be measured.
     """
     if small is None:
         small = fits_broadcast(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        # The size limit of a micro-batch also limits its hottest key.
-        return rows.join(lookup, list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
 

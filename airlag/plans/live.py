@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlag.operators.carriers import index_carriers
 from airlag.plans import sql
+from airlag.plans.inputs import model_weights
 from airlag.sources.scratch import scratch_folder
 from airlag.sources.tables import read_table, stream_table
 from airlag.streaming import departures, labels, retraining, running_fits
 
 
 def stream_score_departures(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, weights: str | None = None
 ) -> DataFrame:
     """One prediction of the `all_inputs` model per take-off, or the reason why there is none."""
     job = departures.score_arriving_departures(
         stream_table(spark, data_dir, "departures"),
         read_table(spark, data_dir, "airports"),
-        read_table(spark, data_dir, "model_weights"),
+        model_weights(spark, data_dir, weights),
         "all_inputs",
         folder or scratch_folder(spark),
     )
@@ -100,17 +101,18 @@ FROM {sql.DEPARTURES} LEFT JOIN (
 
 
 def stream_daily_model_error(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, weights: str | None = None
 ) -> DataFrame:
     """Each stored model's live error by day of take-off, as true arrival delays come in."""
     job = labels.track_daily_errors(
         stream_table(spark, data_dir, "departures"),
         stream_table(spark, data_dir, "arrivals"),
         read_table(spark, data_dir, "airports"),
-        read_table(spark, data_dir, "model_weights"),
+        model_weights(spark, data_dir, weights),
         folder or scratch_folder(spark),
     )
-    return job.catch_up().read(labels.DAILY_ERRORS)
+    figures = ("scored_rows", "labelled_rows", "rmse", "bias")
+    return job.catch_up().read(labels.DAILY_ERRORS).select("model_name", "takeoff_day", *figures)
 
 
 STREAM_DAILY_MODEL_ERROR_SQL = f"""
@@ -132,7 +134,7 @@ def stream_running_baseline(
         read_table(spark, data_dir, "airports"),
         folder or scratch_folder(spark),
     )
-    return job.catch_up().read(running_fits.BASELINES)
+    return job.catch_up().read(running_fits.BASELINES).drop("scatter")
 
 
 STREAM_RUNNING_BASELINE_SQL = f"""

@@ -17,6 +17,7 @@ from airlag.operators.preparation import (
     required_inputs,
     typed_airports,
 )
+from airlag.sources.scratch import materialize
 from airlag.sources.store import TableStore
 from airlag.streaming.job import StreamJob
 
@@ -94,10 +95,11 @@ def monitor_inputs(
 
 def _append_new(store: TableStore, table: str, batch: DataFrame, results: DataFrame) -> DataFrame:
     """Of a batch's `results`, one per flight, append and return those that the table lacks."""
-    if table in store:
-        known = store.matching(table, batch.select("flight_id"))
-        results = results.join(known, "flight_id", "anti")
-    return store.append(table, results)
+    if table not in store:
+        return store.overwrite(table, results, key="flight_id")
+    new = materialize(results.join(store.matching(table, batch), "flight_id", "anti"))
+    store.replace(table, new, new)
+    return new
 
 
 def _window_totals(flights: DataFrame, length: str, slide: str) -> DataFrame:

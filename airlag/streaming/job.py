@@ -13,7 +13,6 @@ from airlag.sources.filesystem import FileSystem
 from airlag.sources.scratch import scratch_scope
 from airlag.sources.store import TableStore
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _NO_BATCH = -1
 
 
@@ -25,16 +24,12 @@ class StreamJob:
     last batch again, and that number tells whether it has already been applied.
 
     The feeds promise no limit on lateness, so no watermark could ever release per-flight state.
-    The jobs keep such state in their tables, and executors hold only the current batch. A job with
-    little state of Spark's own sets `state_partitions`, since every partition writes files in
-    every batch, even an empty one.
+    The jobs keep such state in their tables, and executors hold only the current batch.
     """
 
     stream: DataFrame
     folder: str
     update: Callable[[TableStore, DataFrame], None]
-    output_mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
@@ -60,20 +55,9 @@ class StreamJob:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id > applied:
-                store.compact()
                 with scratch_scope():
                     self.update(store, batch)
                 store.commit(batch=batch_id)
-            else:
-                # Stateful operators advance only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
 
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply)
-        # A query copies the session's settings when it starts.
-        conf = store.spark.conf
-        usual = conf.get(_PARTITIONS_SETTING)
-        conf.set(_PARTITIONS_SETTING, self.state_partitions or usual)
-        try:
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            conf.set(_PARTITIONS_SETTING, usual)
+        writer = self.stream.writeStream.foreachBatch(apply)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlag.functions.metrics import error, rmse
+from airlag.functions.metrics import error
 from airlag.functions.schedule import utc_date
 from airlag.functions.values import number
 from airlag.models.weight_table import read_weight_table
+from airlag.operators.joins import join_lookup
 from airlag.operators.preparation import drop_unused, scorable_flights
+from airlag.sources.scratch import materialize
 from airlag.sources.store import TableStore
 from airlag.streaming.job import StreamJob
 
 LIVE_FLIGHTS, DAILY_ERRORS = "live_flights", "daily_errors"
 
+_DAY = ("model_name", "takeoff_day")
+_SUMS = ("scored_rows", "labelled_rows", "errors", "squares", "turnover")
+# If nearly all that was ever added has been taken away again, rounding shows in what is left.
+_BLURRED = "isnan(squares) OR turnover > 1e6 * squares"
+
+
+class Changes(NamedTuple):
+    """The live flights that a batch has changed, as they were and as they are."""
+
+    before: DataFrame
+    after: DataFrame
+
 
 def messages(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Both feeds as one, in which a row has a `flight_id` and a `departure` or an `arrival`."""
@@ -26,28 +42,40 @@ def messages(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     return take_offs.unionByName(landings, allowMissingColumns=True)
 
 
-def merge_messages(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Fold a batch of `messages` into the table of one row per flight; return the changed rows.
+def merge_messages(store: TableStore, batch: DataFrame) -> Changes:
+    """Fold a batch of `messages` into the table of one row per flight.
 
-    An arrival that comes first waits there, without a departure, for as long as it takes.
+    An arrival that comes first waits there, without a departure, for as long as it takes. A
+    message that is sent again, or that a later one has overtaken, changes nothing.
     """
-    if LIVE_FLIGHTS in store:
-        known = store.matching(LIVE_FLIGHTS, batch.select("flight_id"))
-        batch = known.select(*batch.columns).unionByName(batch)
-    merged = batch.groupBy("flight_id").agg(
+    sent = batch.groupBy("flight_id").agg(
         F.any_value("departure", ignoreNulls=True).alias("departure"),
         F.max("arrival").alias("arrival"),
     )
-    dated = merged.withColumn("takeoff_day", utc_date(F.col("departure.takeoff_at")))
-    return store.upsert(LIVE_FLIGHTS, dated, "flight_id")
+    if LIVE_FLIGHTS not in store:
+        flights = store.overwrite(LIVE_FLIGHTS, sent, key="flight_id")
+        return Changes(flights.limit(0), flights)
+
+    known = store.matching(LIVE_FLIGHTS, batch).select("flight_id", F.struct("*").alias("before"))
+    after = F.struct(
+        "flight_id",
+        F.coalesce("before.departure", "departure").alias("departure"),
+        F.greatest("before.arrival", "arrival").alias("arrival"),
+    )
+    both = sent.join(known, "flight_id", "left").select("before", after.alias("after"))
+    changed = materialize(both.where("before IS DISTINCT FROM after"))
+    changes = Changes(changed.select("before.*"), changed.select("after.*"))
+    store.replace(LIVE_FLIGHTS, changes.after, changes.after)
+    return changes
 
 
 def departed(live_flights: DataFrame) -> DataFrame:
     """The flights that have taken off, as flat rows with the label of their latest arrival."""
     flat = live_flights.where("departure IS NOT NULL").select(
-        "flight_id", "takeoff_day", "departure.*", "arrival.message_id", "arrival.arrdelay"
+        "flight_id", "departure.*", "arrival.message_id", "arrival.arrdelay"
     )
-    return flat.withColumns({name: number(name) for name in ("depdelay", "taxiout")})
+    measures = {name: number(name) for name in ("depdelay", "taxiout")}
+    return flat.withColumns({**measures, "takeoff_day": utc_date(F.col("takeoff_at"))})
 
 
 def label_departures(departures: DataFrame, arrivals: DataFrame, folder: str) -> StreamJob:
@@ -62,23 +90,40 @@ def label_departures(departures: DataFrame, arrivals: DataFrame, folder: str) ->
 def track_daily_errors(
     departures: DataFrame, arrivals: DataFrame, airports: DataFrame, weights: DataFrame, folder: str
 ) -> StreamJob:
-    """Keep a table of every stored model's error by UTC day of take-off.
+    """Keep a table of every stored model's `rmse` and `bias` by UTC day of take-off.
 
-    The days that a batch touches are computed afresh from their flights. A revised label so leaves
-    no trace of the earlier one, as it would in sums that are added to and subtracted from.
+    The table also holds the sums behind them. A batch scores only its changed flights, adding what
+    they are and subtracting what they were. A day is summed afresh only if the subtraction would
+    leave a trace, as when an absurd label is withdrawn.
     """
     models = read_weight_table(weights)
 
+    def signed(live_flights: DataFrame, sign: int) -> DataFrame:
+        flights = departed(live_flights).where("takeoff_day IS NOT NULL")
+        return flights.withColumn("sign", F.lit(sign))
+
+    def store_sums(store: TableStore, flights: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        rows = scorable_flights(flights, airports, keep=["takeoff_day", "arrdelay", "sign"])
+        sign, miss = F.col("sign").cast("long"), F.coalesce(error(), F.lit(0.0))
+        labelled = F.col("arrdelay").isNotNull().cast("int")
+        amounts = (sign, sign * labelled, sign * miss, sign * miss**2, miss**2)
+        terms = models.score(rows).select(*_DAY, *amounts).toDF(*_DAY, *_SUMS)
+        if earlier is not None:
+            terms = terms.union(earlier.select(*terms.columns))
+        sums = terms.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        figures = {
+            "rmse": F.sqrt(F.try_divide("squares", "labelled_rows")),
+            "bias": F.try_divide("errors", "labelled_rows"),
+        }
+        return store.overwrite(DAILY_ERRORS, sums.withColumns(figures))
+
     def update(store: TableStore, batch: DataFrame) -> None:
-        touched_days = merge_messages(store, batch).select("takeoff_day").distinct()
-        flights = departed(store.matching(LIVE_FLIGHTS, touched_days))
-        scored = models.score(scorable_flights(flights, airports, keep=["takeoff_day", "arrdelay"]))
-        errors = scored.groupBy("model_name", "takeoff_day").agg(
-            F.count("*").alias("scored_rows"),
-            F.count("arrdelay").alias("labelled_rows"),
-            rmse(error()).alias("rmse"),
-            F.avg(error()).alias("bias"),
-        )
-        store.upsert(DAILY_ERRORS, errors, "takeoff_day")
+        before, after = merge_messages(store, batch)
+        earlier = store.read(DAILY_ERRORS) if DAILY_ERRORS in store else None
+        sums = store_sums(store, signed(after, 1).union(signed(before, -1)), earlier)
+        days = sums.where(_BLURRED).select("takeoff_day").distinct()
+        if not days.isEmpty():
+            flights = join_lookup(signed(store.read(LIVE_FLIGHTS), 1), days, ["takeoff_day"])
+            store_sums(store, flights, sums.join(days, "takeoff_day", "anti"))
 
     return StreamJob(messages(departures, arrivals), folder, update)

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from airlag.functions.metrics import error, rmse
 from airlag.models.deployed import LIVE_MODEL, DeployedModel, live_model
 from airlag.models.training import LINEAR, MODEL_NAMES, lowest_error, model_errors, train_models
-from airlag.operators.modelling import ModellingTable, build_modelling_table
-from airlag.operators.preparation import drop_unlabelled, drop_unused, typed_measures
+from airlag.operators.modelling import ModellingTable, labelled_inputs, table_of_inputs
 from airlag.settings import STANDARD, Settings
 from airlag.sources.local import local_frame
+from airlag.sources.scratch import materialize
 from airlag.sources.store import TableStore
 from airlag.streaming.job import StreamJob
 from airlag.streaming.labels import LIVE_FLIGHTS, departed, merge_messages, messages
 
-CONTESTS = "contests"
+CONTESTS, HISTORY = "contests", "history"
 
 _CONTEST_SCHEMA = (
     "generation int, model string, role string, train_rows bigint, holdout_rows bigint,"
@@ -33,7 +33,7 @@ class PromotionPolicy:
 
     Attributes:
         min_new_labels: New or revised labels needed for another training run.
-        min_growth: The same as a share of all earlier labels, so that runs thin out over time.
+        min_growth: The same as a share of the rows of the last run, history included.
         min_holdout_rows: With fewer held-out live flights than this, the live model stays.
         min_improvement: Share of the live model's error that a challenger must save.
     """
@@ -43,8 +43,8 @@ class PromotionPolicy:
     min_holdout_rows: int = 30
     min_improvement: float = 0.001
 
-    def is_due(self, new_labels: int, earlier_labels: int) -> bool:
-        return new_labels >= max(self.min_new_labels, self.min_growth * earlier_labels)
+    def is_due(self, new_labels: int, trained_rows: int) -> bool:
+        return new_labels >= max(self.min_new_labels, self.min_growth * trained_rows)
 
     def promotes(self, challenger_error: float, live_error: float, holdout_rows: int) -> bool:
         if holdout_rows < max(self.min_holdout_rows, 1):
@@ -68,28 +68,32 @@ def retrain_and_promote(
     flights, and sets them against the live model on the held-out live flights. The split goes by
     `flight_id`, so no generation has trained on those. Every contest is logged, in the same commit
     that changes the model that `airlag.jobs.scoring.score_with_live_model` loads.
+
+    The history is prepared once and kept in the folder. A label counts as new only if it differs
+    from the stored one, so messages that are sent again start no training.
     """
 
-    def training_input(flights: DataFrame, judged: bool) -> DataFrame:
-        typed = typed_measures(drop_unused(flights, settings.target))
-        return typed.withColumn("judged", F.lit(judged))
+    def inputs(flights: DataFrame) -> DataFrame:
+        return labelled_inputs(flights, settings).withColumn("judged", F.lit(True))
+
+    def labels(live_flights: DataFrame) -> DataFrame:
+        return departed(live_flights).select("flight_id", settings.label).dropna()
 
-    def hold_contest(store: TableStore, flights: DataFrame, names: Sequence[str]) -> None:
-        table = build_modelling_table(flights, airports, settings, keep=["judged"])
-        _hold_contest(store, table.materialized(keep=["judged", "uniquecarrier"]), names, policy)
+    def hold_contest(store: TableStore, rows: DataFrame, names: Sequence[str]) -> None:
+        _hold_contest(store, table_of_inputs(rows, airports, settings), names, policy)
 
     def update(store: TableStore, batch: DataFrame) -> None:
+        if HISTORY not in store:
+            past = store.overwrite(HISTORY, inputs(history))
+            store.notes.update(new_labels=0, trained_rows=past.count())
         if LIVE_MODEL not in store.notes:
-            hold_contest(store, training_input(history, judged=True), [LINEAR])
-        labelled = drop_unlabelled(departed(merge_messages(store, batch)), settings.label)
-        new_labels = store.notes.get("new_labels", 0) + labelled.count()
-        earlier_labels = store.notes.get("earlier_labels", 0)
-        if policy.is_due(new_labels, earlier_labels):
-            past = training_input(history, judged=False)
-            recent = training_input(departed(store.read(LIVE_FLIGHTS)), judged=True)
+            hold_contest(store, store.read(HISTORY), [LINEAR])
+        before, after = merge_messages(store, batch)
+        store.notes["new_labels"] += labels(after).subtract(labels(before)).count()
+        if policy.is_due(store.notes["new_labels"], store.notes["trained_rows"]):
+            past = store.read(HISTORY).withColumn("judged", F.lit(False))
+            recent = materialize(inputs(departed(store.read(LIVE_FLIGHTS))))
             hold_contest(store, past.unionByName(recent), MODEL_NAMES)
-            new_labels, earlier_labels = 0, earlier_labels + new_labels
-        store.notes.update(new_labels=new_labels, earlier_labels=earlier_labels)
 
     return StreamJob(messages(departures, arrivals), folder, update)
 
@@ -100,7 +104,8 @@ def _hold_contest(
     """Train challengers, judge them and the live model on the same rows, and log the outcome."""
     label = table.settings.label
     holdout = table.test.where("judged")
-    holdout_rows, train_rows = holdout.count(), table.train.count()
+    sizes = ("count(*)", "count(fold)", "count_if(judged AND split_name = 'test')")
+    all_rows, train_rows, holdout_rows = table.rows.selectExpr(*sizes).first()
     challengers = train_models(table, names)
     errors = model_errors(holdout, challengers, label)
     best = lowest_error(errors)
@@ -119,5 +124,5 @@ def _hold_contest(
     if promoted:
         winner = DeployedModel(best, challengers[best], table.carriers, table.settings)
         store.notes[LIVE_MODEL] = winner.save(store)
-    store.notes["generation"] = generation
+    store.notes.update(generation=generation, new_labels=0, trained_rows=all_rows)
     store.append(CONTESTS, local_frame(store.spark, log, _CONTEST_SCHEMA))

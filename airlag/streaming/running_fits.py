@@ -17,17 +17,30 @@ BASELINES, WEIGHTS = "baselines", "weights"
 
 
 def track_baseline(flights: DataFrame, airports: DataFrame, folder: str) -> StreamJob:
-    """Publish the mean and spread of the delay per carrier and, under a null carrier, overall."""
-    figures = clean_flights(flights, airports).rollup("uniquecarrier").agg(
-        F.count("*").alias("row_count"),
-        F.avg("arrdelay").alias("mean_delay"),
-        F.stddev_samp("arrdelay").alias("baseline"),
-    )
+    """Publish the mean and spread of the delay per carrier and, under a null carrier, overall.
+
+    The table keeps each group's `scatter`, its summed squared deviations, to pool the next batch.
+    """
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        store.overwrite(BASELINES, batch)
+        figures = clean_flights(batch, airports).rollup("uniquecarrier").agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("avg(arrdelay) AS mean_delay"),
+            F.expr("count(*) * var_pop(arrdelay) AS scatter"),
+        )
+        if BASELINES in store:
+            both = figures.union(store.read(BASELINES).select(*figures.columns))
+            gap = "max(mean_delay) - min(mean_delay)"
+            between = f"pow({gap}, 2) * min(row_count) * max(row_count) / sum(row_count)"
+            figures = both.groupBy("uniquecarrier").agg(
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("sum(row_count * mean_delay) / sum(row_count) AS mean_delay"),
+                F.expr(f"sum(scatter) + {between} AS scatter"),
+            )
+        baseline = F.expr("sqrt(try_divide(scatter, row_count - 1))")
+        store.overwrite(BASELINES, figures.withColumn("baseline", baseline))
 
-    return StreamJob(figures, folder, update, output_mode="complete", state_partitions=4)
+    return StreamJob(drop_unused(flights), folder, update)
 
 
 def refit_ridge(

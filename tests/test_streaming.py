@@ -17,9 +17,9 @@ from airlag.sources.store import TableStore
 from airlag.sources.tables import read_table, stream_table
 from airlag.streaming.files import PREPARED_FLIGHTS, REJECTED_FILES, prepare_arriving_files
 from airlag.streaming.job import StreamJob
-from airlag.streaming.retraining import CONTESTS, PromotionPolicy, retrain_and_promote
+from airlag.streaming.retraining import CONTESTS, HISTORY, PromotionPolicy, retrain_and_promote
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.flights import FEED_START, deliver, random_flight, write_files
+from tests.support.flights import FEED_START, deliver, flight, random_flight, write_files
 from tests.support.stops import stop_at_commit
 
 FEEDS = {
@@ -112,7 +112,8 @@ def test_a_model_that_learns_a_new_airline_is_promoted(spark, tables, tmp_path):
             each | {"message_id": each["flight_id"], "arrdelay": str(int(each["arrdelay"]) + 40)}
             for each in flights
         ]
-        deliver(data_dir, {"departures": flights, "arrivals": landed})
+        deliver(data_dir, sent_out := {"departures": flights, "arrivals": landed})
+        return sent_out
 
     def catch_up():
         feeds = (stream_table(spark, data_dir, name) for name in ("departures", "arrivals"))
@@ -127,10 +128,34 @@ def test_a_model_that_learns_a_new_airline_is_promoted(spark, tables, tmp_path):
     winners, first = catch_up()
     assert winners == ["challenger"] and "SLOW" not in first.carriers
 
-    fly(range(20_000, 20_200))
+    messages = fly(range(20_000, 20_200))
     winners, second = catch_up()
     assert winners == ["challenger", "challenger"] and "SLOW" in second.carriers
 
+    deliver(data_dir, messages)
+    assert catch_up() == (winners, second), "messages that are sent again start no training"
+
     fly(range(30_000, 30_200))
     winners, third = catch_up()
     assert winners == ["challenger", "challenger", "incumbent"] and third == second
+    assert len(list((tmp_path / "job" / "_versions" / HISTORY).iterdir())) == 1
+
+
+def test_a_withdrawn_label_leaves_no_trace_in_the_daily_errors(spark, tables, tmp_path):
+    weights = [{"model_name": "zero", "term": "intercept", "weight": 0.0}]
+    flights = [flight(key) | {"takeoff_at": FEED_START, "reported_at": FEED_START} for key in (1, 2)]
+    fixed = {"airports": tables["airports"], "model_weights": weights, "departures": flights}
+    data_dir = deliver(tmp_path / "data", fixed)
+
+    def report(*labels):
+        arrivals = [
+            {"flight_id": key, "message_id": number, "reported_at": FEED_START, "arrdelay": delay}
+            for key, number, delay in labels
+        ]
+        deliver(data_dir, {"arrivals": arrivals})
+        (row,) = QUERIES["stream_daily_model_error"](spark, data_dir, str(tmp_path / "job")).collect()
+        return row[2:]
+
+    assert report((1, 1, "1e30"), (2, 2, "7")) == approx((2, 2, 1e30 / 2**0.5, -5e29))
+    assert report((1, 3, "1")) == (2, 2, 5.0, -4.0)
+    assert report((1, 4, "NA"), (2, 0, "99")) == (2, 1, 7.0, -7.0)
