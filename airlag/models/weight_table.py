@@ -7,43 +7,51 @@ where the flight is in the row's category. Any other term has the value 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, groupby
-from typing import Any, Protocol
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.functions.constants import constant
 from airlag.functions.values import number
 from airlag.models.linear import LinearModel
-from airlag.operators.joins import join_lookup
+from airlag.operators.joins import fits_broadcast, join_lookup
 from airlag.sources.local import local_frame
 from airlag.sources.scratch import materialize
 from airlag.sources.tables import SCHEMAS
 
-# Weight tables within both limits become a constant in the plan. Larger ones are joined.
-MAX_INLINED_TERMS = 5_000
-MAX_INLINED_MODELS = 32
-
 _SCALAR_TERMS = ("intercept", *CONTINUOUS_FEATURES)
-_CALENDAR_TERMS = ("month", "dayofweek")
-_CATEGORY_TYPES = {"month": "double", "dayofweek": "double", "uniquecarrier": "string"}
-_MODEL_TYPE = "struct<model_name: string, {}, {}>".format(
-    ", ".join(f"{term}: double" for term in _SCALAR_TERMS),
-    ", ".join(f"{term}: array<double>" for term in _CATEGORY_TYPES),
+_CATEGORY_TERMS = ("month", "dayofweek", "uniquecarrier")
+_MODELS = "array<struct<model_name: string, position: int, {}>>".format(
+    ", ".join(f"{term}: double" for term in _SCALAR_TERMS)
 )
 
 
 def read_weight_table(weights: DataFrame) -> WeightTable:
     """The models of a weight table, ready to score any number of DataFrames."""
-    terms = weights.withColumn("category_number", number("category") + 0.0)
-    leading = terms.take(MAX_INLINED_TERMS + 1)
-    models = {row.model_name for row in leading}
-    if len(leading) <= MAX_INLINED_TERMS and len(models) <= MAX_INLINED_MODELS:
-        return _InlinedWeights(leading)
-    return _JoinedWeights(terms)
+    sums = (F.expr(f"sum(if(term = '{term}', weight, 0)) AS {term}") for term in _SCALAR_TERMS)
+    models = sorted(weights.groupBy("model_name").agg(*sums).collect())
+    listed = [row.asDict() | {"position": position} for position, row in enumerate(models)]
+
+    readings = (number("category"), number("category"), F.col("category"))
+    categories = (
+        F.when(F.col("term") == term, reading).alias(term)
+        for term, reading in zip(_CATEGORY_TERMS, readings)
+    )
+    by_category = (
+        weights.groupBy("model_name", *categories)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*_CATEGORY_TERMS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("model_name", "weight"))).alias("weights"))
+    )
+    names = constant([row.model_name for row in models], "array<string>")
+    by_position = F.transform(names, lambda name: F.coalesce(F.col("weights")[name], F.lit(0.0)))
+    effects = materialize(by_category.withColumn("weights", by_position))
+    if small := fits_broadcast(effects):
+        effects = weights.sparkSession.createDataFrame(effects.toArrow())
+    return WeightTable(constant(listed, _MODELS), effects, small)
 
 
 def weight_rows(
@@ -61,138 +69,48 @@ def weight_rows(
     return local_frame(spark, rows, SCHEMAS["model_weights"])
 
 
-class WeightTable(Protocol):
-    """Scores rows that have the continuous features, `month`, `dayofweek` and `uniquecarrier`."""
+@dataclass(frozen=True)
+class WeightTable:
+    """Scores rows that have the continuous features, `month`, `dayofweek` and `uniquecarrier`.
+
+    A row looks up its three categories, each of which has an array of every model's effect, and is
+    then scored within the row against the array of `models`. So flights are not shuffled, however
+    many models there are, unless the effects are too large to broadcast.
+    """
+
+    models: Column
+    effects: DataFrame
+    effects_are_small: bool
 
     def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
         """Every row once per model, with `model_name` and `prediction`.
 
         With `keep_all`, a table without models gives every row once, with nulls.
         """
-
-    def score_pairs(self, rows: DataFrame) -> DataFrame:
-        """Every row once per two models a < b, with `model_a`, `prediction_a` and so on."""
-
-
-class _InlinedWeights:
-    """Scores within the row, against an array of all models that is a constant of the plan."""
-
-    def __init__(self, terms: Sequence[Row]) -> None:
-        # A fixed order of addition keeps predictions independent of the table's row order.
-        terms = sorted(terms, key=lambda row: (row.model_name, row.category or "", row.weight))
-        # Each category's position in the models' lists of effects; 0 stands for all others.
-        self._positions: dict[str, dict[Any, int]] = {term: {} for term in _CATEGORY_TYPES}
-        for row in terms:
-            if _category(row) is not None:
-                known = self._positions[row.term]
-                known.setdefault(_category(row), len(known) + 1)
-        by_model = groupby(terms, key=lambda row: row.model_name)
-        self._models = [self._model(name, rows) for name, rows in by_model]
-
-    def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
         explode = F.explode_outer if keep_all else F.explode
-        models = constant(self._models, f"array<{_MODEL_TYPE}>")
-        paired = self._with_positions(rows).withColumn("_model", explode(models))
-        prediction = _prediction("_model", "prediction")
-        return paired.select(*rows.columns, "_model.model_name", prediction)
+        paired = self._with_effects(rows).withColumn("_model", explode(self.models))
+        return paired.select(*rows.columns, "_model.model_name", _prediction("_model", "prediction"))
 
     def score_pairs(self, rows: DataFrame) -> DataFrame:
-        pairs = [{"_a": a, "_b": b} for a, b in combinations(self._models, 2)]
-        models = constant(pairs, f"array<struct<_a: {_MODEL_TYPE}, _b: {_MODEL_TYPE}>>")
-        return (
-            self._with_positions(rows)
-            .select("*", F.inline(models))
-            .select(
-                *rows.columns,
-                F.expr("_a.model_name AS model_a"),
-                _prediction("_a", "prediction_a"),
-                F.expr("_b.model_name AS model_b"),
-                _prediction("_b", "prediction_b"),
-            )
+        """Every row once per two models a < b, with `model_a`, `prediction_a` and so on."""
+        later = F.slice(self.models, F.col("_a.position") + 2, F.array_size(self.models))
+        first = self._with_effects(rows).withColumn("_a", F.explode(self.models))
+        return first.withColumn("_b", F.explode(later)).select(
+            *rows.columns,
+            F.expr("_a.model_name AS model_a"),
+            _prediction("_a", "prediction_a"),
+            F.expr("_b.model_name AS model_b"),
+            _prediction("_b", "prediction_b"),
         )
 
-    def _model(self, name: str, terms: Iterable[Row]) -> dict[str, Any]:
-        scalars = dict.fromkeys(_SCALAR_TERMS, 0.0)
-        effects = {term: [0.0] * (len(known) + 1) for term, known in self._positions.items()}
-        for row in terms:
-            if row.term in scalars:
-                scalars[row.term] += row.weight
-            elif _category(row) is not None:
-                effects[row.term][self._positions[row.term][_category(row)]] += row.weight
-        return {"model_name": name, **scalars, **effects}
-
-    def _with_positions(self, rows: DataFrame) -> DataFrame:
-        def position(term: str) -> Column:
-            known = constant(list(self._positions[term]), f"array<{_CATEGORY_TYPES[term]}>")
-            return F.array_position(known, F.col(term)).cast("int")
-
-        return rows.withColumns({f"_{term}_position": position(term) for term in _CATEGORY_TYPES})
-
-
-def _category(row: Row) -> float | str | None:
-    if row.term in _CALENDAR_TERMS:
-        return row.category_number
-    return row.category if row.term == "uniquecarrier" else None
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
+        for term in _CATEGORY_TERMS:
+            effects = self.effects.selectExpr(term, f"weights AS _{term}").dropna(subset=[term])
+            rows = join_lookup(rows, effects, [term], "left", self.effects_are_small)
+        return rows
 
 
 def _prediction(model: str, alias: str) -> Column:
     products = (f"{model}.{name} * {name}" for name in CONTINUOUS_FEATURES)
-    effects = (f"get({model}.{term}, _{term}_position)" for term in _CATEGORY_TYPES)
+    effects = (f"coalesce(get(_{term}, {model}.position), 0)" for term in _CATEGORY_TERMS)
     return F.expr(f"{' + '.join([f'{model}.intercept', *products, *effects])} AS {alias}")
-
-
-class _JoinedWeights:
-    """Multiplies flights by weights as two sparse matrices, joined on the name of an input.
-
-    Flights have no key of their own here, so equal rows are scored once and then multiplied again.
-    """
-
-    def __init__(self, terms: DataFrame) -> None:
-        term = F.col("term")
-        term_input = (
-            F.when(term.isin(*_SCALAR_TERMS), term)
-            .when(term.isin(*_CALENDAR_TERMS), F.expr("term || '=' || category_number"))
-            .when(term == "uniquecarrier", F.expr("term || '=' || category"))
-        )
-        # An intercept of zero lets a model predict even the flights that match none of its terms.
-        self._weights = terms.select("model_name", term_input.alias("_input"), "weight").union(
-            terms.selectExpr("model_name", "'intercept'", "0D").distinct()
-        )
-
-    def score(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
-        return _repeat_copies(self._score_distinct(rows))
-
-    def score_pairs(self, rows: DataFrame) -> DataFrame:
-        flight = [*rows.columns, "_copies"]
-        pairs = (
-            self._score_distinct(rows)
-            .groupBy(*flight)
-            .agg(F.expr("sort_array(collect_list(struct(model_name, prediction))) AS _all"))
-            .selectExpr("*", "posexplode(_all) AS (_position, _a)")
-            .selectExpr("*", "explode(slice(_all, _position + 2, size(_all))) AS _b")
-        )
-        sides = (
-            F.col(f"_{side}.{field}").alias(f"{name}_{side}")
-            for side in "ab"
-            for field, name in (("model_name", "model"), ("prediction", "prediction"))
-        )
-        return _repeat_copies(pairs.select(*flight, *sides))
-
-    def _score_distinct(self, rows: DataFrame) -> DataFrame:
-        inputs = [
-            "'intercept', 1D",
-            *(f"'{name}', {name}" for name in CONTINUOUS_FEATURES),
-            *(f"'{name}=' || ({name} + 0D), 1D" for name in _CALENDAR_TERMS),
-            "'uniquecarrier=' || uniquecarrier, 1D",
-        ]
-        distinct = materialize(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")))
-        stacked = f"stack({len(inputs)}, {', '.join(inputs)}) AS (_input, _value)"
-        return (
-            join_lookup(distinct.selectExpr("*", stacked), self._weights, ["_input"])
-            .groupBy(*distinct.columns, "model_name")
-            .agg(F.expr("sum(weight * _value) AS prediction"))
-        )
-
-
-def _repeat_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")

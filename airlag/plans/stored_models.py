@@ -1,24 +1,36 @@
-"""Scoring with the linear models of the `model_weights` table, and judging them."""
+"""Scoring with the linear models of the `model_weights` table, and judging them.
+
+With `weights`, a query uses the models that `publish_lasso_weights` stored in that folder instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlag.columns import MODELLING_COLUMNS
 from airlag.jobs.scoring import score_with_weights
-from airlag.operators.preparation import clean_flights
+from airlag.operators.preparation import clean_flights, required_inputs
 from airlag.operators.split import hash_split
 from airlag.plans import sql
-from airlag.plans.inputs import clean_history, flights_and_airports, scored_history, stored_models
+from airlag.plans.inputs import (
+    clean_history,
+    flights_and_airports,
+    model_weights,
+    scored_history,
+    stored_models,
+)
 from airlag.reports import accuracy, bootstrap
-from airlag.sources.scratch import scratch_folder
+from airlag.sources.scratch import materialize, scratch_folder
 from airlag.sources.tables import read_table
 
 
-def score_departures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def score_departures(
+    spark: SparkSession, data_dir: str, folder: str | None = None, weights: str | None = None
+) -> DataFrame:
     """Every stored model's prediction for every newly departed flight, stored and read back."""
-    names = ("departures", "airports", "model_weights")
-    departures, airports, weights = (read_table(spark, data_dir, name) for name in names)
-    return score_with_weights(departures, airports, weights, folder or scratch_folder(spark))
+    inputs = (read_table(spark, data_dir, name) for name in ("departures", "airports"))
+    terms = model_weights(spark, data_dir, weights)
+    return score_with_weights(*inputs, terms, folder or scratch_folder(spark))
 
 
 SCORE_DEPARTURES_SQL = f"""
@@ -26,9 +38,11 @@ SELECT flight_id, model_name, prediction FROM {sql.scored(sql.SCORABLE_DEPARTURE
 """
 
 
-def stored_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_metrics(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Each stored model's errors over the whole history, beside the naive baseline."""
-    return accuracy.overall_metrics(scored_history(spark, data_dir))
+    return accuracy.overall_metrics(scored_history(spark, data_dir, weights))
 
 
 STORED_MODEL_METRICS_SQL = f"""
@@ -39,9 +53,9 @@ FROM {sql.SCORED} GROUP BY model_name
 """
 
 
-def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_segment(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """The airlines, airports and periods where each stored model errs most."""
-    return accuracy.segment_errors(scored_history(spark, data_dir))
+    return accuracy.segment_errors(scored_history(spark, data_dir, weights))
 
 
 ERRORS_BY_SEGMENT_SQL = f"""
@@ -58,9 +72,11 @@ GROUP BY ALL
 """
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Whether flights predicted to be so many minutes late really are, band by band."""
-    return accuracy.calibration(scored_history(spark, data_dir))
+    return accuracy.calibration(scored_history(spark, data_dir, weights))
 
 
 PREDICTION_CALIBRATION_SQL = f"""
@@ -70,9 +86,9 @@ FROM {sql.SCORED} GROUP BY ALL
 """
 
 
-def worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_misses(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Each stored model's ten largest misses at every origin airport."""
-    return accuracy.largest_misses(scored_history(spark, data_dir))
+    return accuracy.largest_misses(scored_history(spark, data_dir, weights))
 
 
 WORST_MISSES_SQL = f"""
@@ -85,9 +101,11 @@ FROM {sql.SCORED} QUALIFY miss_rank <= 10
 """
 
 
-def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_model_comparison(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Whether one stored model really beats another, judged flight by flight."""
-    pairs = stored_models(spark, data_dir).score_pairs(clean_history(spark, data_dir))
+    pairs = stored_models(spark, data_dir, weights).score_pairs(clean_history(spark, data_dir))
     return accuracy.paired_differences(pairs)
 
 
@@ -102,9 +120,11 @@ FROM scored a JOIN scored b ON a.row_no = b.row_no AND a.model_name < b.model_na
 """
 
 
-def late_flight_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_flight_detection(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Each stored model as a warning that a flight will be at least 15 minutes late."""
-    return accuracy.late_warnings(scored_history(spark, data_dir))
+    return accuracy.late_warnings(scored_history(spark, data_dir, weights))
 
 
 LATE_FLIGHT_DETECTION_SQL = f"""
@@ -125,15 +145,20 @@ FROM ranked GROUP BY model_name
 """
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """A 90% error band per stored model and airline, with its coverage of held-out flights."""
-    split = hash_split(clean_history(spark, data_dir))
-    return accuracy.error_bands(stored_models(spark, data_dir).score(split))
+    needed = ["split_name", *required_inputs(MODELLING_COLUMNS)]
+    split = materialize(hash_split(clean_history(spark, data_dir)).select(*needed))
+    return accuracy.error_bands(stored_models(spark, data_dir, weights).score(split))
 
 
-def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_bootstrap_interval(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """A 95% confidence interval on each stored model's error, by resampling the flights."""
     flights, airports = flights_and_airports(spark, data_dir)
     clean = clean_flights(flights, bootstrap.number_listings(airports), keep=bootstrap.PAIRING_KEY)
-    scored = stored_models(spark, data_dir).score(clean)
+    scored = stored_models(spark, data_dir, weights).score(clean)
     return bootstrap.rmse_intervals(scored, bootstrap.PAIRING_KEY)

@@ -8,13 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from airlag.models import weight_table
 from airlag.operators import carriers, joins
-from airlag.operators.running_totals import running_totals
+from airlag.operators.running_totals import running_maximum, running_totals
 from airlag.plans.catalog import QUERIES, equivalent_sql
 from airlag.plans.inputs import indexed_history
-from airlag.sources.tables import read_table
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.flights import deliver
 from tests.support.session import configured, plan_of
 
 # The JVM does not compile longer methods to machine code.
@@ -85,7 +84,7 @@ def test_a_large_lookup_spreads_the_hot_key_and_loses_nothing(spark, how):
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(3000).selectExpr("least(id % 5, 2) AS grp", "id", "id % 7 AS amount")
     with configured(spark, MANY_TASKS):
-        result = running_totals(rows, ["grp"], [F.desc("id")], ["amount"]).collect()
+        result = running_totals(rows, ["grp"], [-F.col("id")], ["amount"]).collect()
     so_far = Counter()
     for row in sorted(result, key=lambda row: -row.id):
         assert row.amount_before == so_far[row.grp]
@@ -106,14 +105,35 @@ def test_running_totals_carry_across_ranges(spark):
 def test_results_hold_when_no_table_is_small(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(carriers, "MAX_CARRIERS_IN_MEMORY", 1)
-    monkeypatch.setattr(weight_table, "MAX_INLINED_TERMS", 1)
     with configured(spark, MANY_TASKS):
         expected = run_sql(equivalent_sql(name), awkward_dir)
         assert_same_rows(QUERIES[name](spark, awkward_dir), expected, 1e-8)
 
 
-def test_a_model_refuses_more_carriers_than_it_can_hold(spark, awkward_dir, monkeypatch):
-    index = carriers.index_carriers(read_table(spark, awkward_dir, "flights"))
-    monkeypatch.setattr(carriers, "MAX_CARRIERS_IN_MEMORY", 5)
-    with pytest.raises(ValueError, match="too many"):
-        carriers.carrier_codes(index)
+def test_a_running_maximum_spreads_a_hot_group_and_shuffles_its_rows_once(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 30 * (id % 2), 0) grp", "id", "hash(id) value")
+    with configured(spark, MANY_TASKS):
+        running = running_maximum(rows, ["grp"], ["id"], "value")
+        result = running.withColumn("task", F.spark_partition_id()).collect()
+        rows_side = plan_of(running, "simple").split("BroadcastExchange")[0]
+    assert rows_side.count("Exchange") == 1
+    assert max(Counter(row.task for row in result).values()) < 0.4 * len(result)
+    so_far = {}
+    for row in sorted(result, key=lambda row: row.id):
+        assert row.value_before == so_far.get(row.grp)
+        so_far[row.grp] = max(row.value, so_far.get(row.grp, row.value))
+
+
+def test_many_stored_models_are_scored_without_shuffling_flights(spark, tables, tmp_path):
+    weights = [
+        row | {"model_name": f"m{number}", "weight": row["weight"] + number / 100}
+        for number in range(200)
+        for row in tables["model_weights"]
+        if row["model_name"] == "all_inputs" and row["term"] != "crsdeptime"
+    ]
+    few = {"model_weights": weights, "flights": tables["flights"][:100]}
+    data_dir = deliver(tmp_path, tables | few)
+    metrics = QUERIES["stored_model_metrics"](spark, data_dir)
+    (below,) = re.findall(r"- Exchange.*\n(.*)", plan_of(metrics, "simple"))
+    assert "partial_count" in below
+    assert_same_rows(metrics, run_sql(equivalent_sql("stored_model_metrics"), data_dir), 1e-8)
