@@ -30,6 +30,9 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of the raw Parquet tables"},
     "folder": {"help": "folder in which the job keeps its tables"},
     "model_folder": {"help": "folder of the stored model"},
+    "parquet": {"help": "Parquet file or folder of a table of your own"},
+    "key": {"help": "column by which the rows are split"},
+    "label": {"help": "column to predict"},
     "table": {"help": "name of a stored table"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the queries command"},
     "--label": {"choices": OUTCOMES, "default": STANDARD.label, "help": "what to predict"},
@@ -39,6 +42,9 @@ _ARGUMENTS = {
     "--exported": {"action": "store_true", "help": "quoted fields may be empty or span lines"},
     "--resume-in": {"metavar": "FOLDER", "help": "store finished stages here and reuse them"},
     "--folder": {"help": "where a storing or streaming query keeps its tables"},
+    "--weights": {"metavar": "FOLDER", "help": "score with the weights published to this folder"},
+    "--numeric": {"nargs": "+", "default": (), "help": "numeric feature columns"},
+    "--categories": {"nargs": "+", "default": (), "help": "categorical feature columns"},
     "--interval": {"help": "keep watching at this interval, such as '1 minute'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -65,15 +71,21 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _compare(args: Namespace) -> None:
     """Train three models on CSV files and print their errors beside the baseline."""
     spark, settings = _spark(), _settings(args)
-    files = args.flights, args.airports, settings, args.skip_rejected, args.exported
+    files, options = (args.flights, args.airports), (args.skip_rejected, args.exported)
     if not args.resume_in:
-        compare.compare_files(spark, *files)
+        compare.compare_files(spark, *files, settings, *options)
         return
     job = ResumableComparison(spark, args.resume_in, settings)
-    inputs = () if job.is_prepared else compare.read_files(spark, *files)
+    inputs = () if job.is_prepared else compare.read_files(spark, *files, *options)
     job.run(*inputs).show()
 
 
+def _compare_columns(args: Namespace) -> None:
+    """Train and compare the three models on a table, a label and features of your own."""
+    settings = Settings(args.label, args.numeric, args.categories, seed=args.seed)
+    print(compare.compare_columns(_spark().read.parquet(args.parquet), args.key, settings).to_text())
+
+
 def _check_files(args: Namespace) -> None:
     """Check the name, the header and the line shapes of every file in a flight folder."""
     _deliver(check_files(read_lines(_spark(), args.flights), "file_path"), args)
@@ -137,9 +149,9 @@ def _show(args: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """Run a named query."""
     query = QUERIES[args.name]
-    if args.folder and "folder" not in inspect.signature(query).parameters:
-        raise SystemExit(f"airlag: {args.name} takes no --folder")
-    options = {"folder": args.folder} if args.folder else {}
+    options = {name: value for name in ("folder", "weights") if (value := getattr(args, name))}
+    for name in options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"airlag: {args.name} takes no --{name}")
     _deliver(query(_spark(), args.data_dir, **options), args)
 
 
@@ -154,6 +166,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _compare,
         ("flights", "airports", *_SETTINGS, "--skip-rejected", "--exported", "--resume-in"),
     ),
+    "compare-columns": (
+        _compare_columns,
+        ("parquet", "key", "label", "--numeric", "--categories", "--seed"),
+    ),
     "check-files": (_check_files, ("flights", *_RESULT)),
     "load-flights": (_load_flights, ("flights", "folder")),
     "load-airports": (_load_airports, ("airports", "folder")),
@@ -163,7 +179,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (_train, ("data_dir", "model_folder", *_SETTINGS)),
     "score": (_score, ("data_dir", "model_folder", "folder")),
     "show": (_show, ("folder", "table", *_RESULT)),
-    "query": (_query, ("name", "data_dir", "--folder", *_RESULT)),
+    "query": (_query, ("name", "data_dir", "--folder", "--weights", *_RESULT)),
     "queries": (_queries, ()),
 }
 

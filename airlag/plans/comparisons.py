@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlag.jobs.compare import compare_tables
+from airlag.concurrency import side_by_side
+from airlag.jobs.compare import compare_columns, compare_tables
 from airlag.jobs.resumable import ResumableComparison
 from airlag.jobs.scoring import deploy_best_model, score_with_live_model
+from airlag.models.portable import as_pipeline
 from airlag.models.training import LINEAR, train_models
+from airlag.operators.joins import join_lookup
 from airlag.operators.split import hash_split
 from airlag.plans import sql
-from airlag.plans.inputs import clean_history, flights_and_airports, indexed_history
+from airlag.plans.inputs import clean_history, flights_and_airports, training_history
 from airlag.reports.accuracy import rule_of_thumb_errors
 from airlag.reports.comparison import SUMMARY_COLUMNS, errors_by_carrier, response_curves
 from airlag.settings import Settings
-from airlag.sources.scratch import scratch_folder
+from airlag.sources.scratch import materialize, scratch_folder
 from airlag.sources.tables import read_table
 
 
@@ -24,9 +31,11 @@ def departure_delay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.to_frame().select(*SUMMARY_COLUMNS)
 
 
-def resume_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_model_comparison(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The staged comparison, stopped after the linear model and resumed from its folder alone."""
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     flights, airports = flights_and_airports(spark, data_dir)
     stopped = ResumableComparison(spark, folder).run(flights, airports, stop_after=LINEAR)
     resumed = ResumableComparison(spark, folder).run()
@@ -35,23 +44,64 @@ def resume_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_errors_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' test errors airline by airline."""
-    table = indexed_history(spark, data_dir).materialized(keep=["uniquecarrier"])
+    table = training_history(spark, data_dir)
     return errors_by_carrier(table.test, train_models(table), table.settings.label)
 
 
 def model_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's mean prediction moves with departure delay and with taxi time."""
-    table = indexed_history(spark, data_dir).materialized()
+    table = training_history(spark, data_dir)
     return response_curves(table.test, train_models(table))
 
 
-def best_model_scores_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_scores_departures(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Flights now in the air, as predicted by the best model after it is stored and loaded."""
     flights, airports = flights_and_airports(spark, data_dir)
-    model_folder = scratch_folder(spark)
-    deploy_best_model(flights, airports, model_folder)
+    folder = folder or scratch_folder(spark)
+    deploy_best_model(flights, airports, folder)
     departures = read_table(spark, data_dir, "departures")
-    return score_with_live_model(departures, airports, model_folder, scratch_folder(spark))
+    return score_with_live_model(departures, airports, folder, folder)
+
+
+def own_columns_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison on derived columns: what explains the minutes lost after the gate."""
+    rows = training_history(spark, data_dir).rows
+    lost = rows.selectExpr(
+        "*", "arrdelay - depdelay AS minutes_lost", "destlong - originlong AS eastward"
+    )
+    usual = {"taxi_excess": ("taxiout", ["origin"]), "slack": ("crselapsedtime", ["origin", "dest"])}
+    for name, (measure, keys) in usual.items():
+        means = materialize(rows.groupBy(*keys).agg(F.avg(measure).alias(name)))
+        lost = join_lookup(lost, means, keys).withColumn(name, F.col(measure) - F.col(name))
+    settings = Settings(
+        label="minutes_lost",
+        numeric=("distance", "eastward", *usual),
+        categories=("month", "uniquecarrierint"),
+    )
+    return compare_columns(lost, "flight_id", settings).to_frame().select(*SUMMARY_COLUMNS)
+
+
+def portable_model_predictions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The held-out flights as predicted by each model, and by its saved Spark ML pipeline.
+
+    The pipelines are written to FOLDER/MODEL, which must not exist yet.
+    """
+    table, folder = training_history(spark, data_dir), folder or scratch_folder(spark)
+    models = train_models(table)
+
+    def through_saved_unit(name: str) -> DataFrame:
+        as_pipeline(models[name], table.carriers).save(f"{folder}/{name}")
+        trained = models[name].score(table.test, "trained_prediction").drop("uniquecarrierint")
+        loaded = PipelineModel.load(f"{folder}/{name}").transform(trained)
+        return loaded.select(
+            "flight_id", F.lit(name).alias("model"), "arrdelay", "trained_prediction", "prediction"
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, through_saved_unit, models).values())
 
 
 def naive_predictor_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.models.elastic_net import LASSO, RIDGE
+from airlag.models.fallback import predict_with_fallbacks
 from airlag.models.linear import tune_linear
 from airlag.models.weight_table import weight_rows
+from airlag.operators.preparation import distinct_departures
 from airlag.operators.split import hash_split
 from airlag.plans import sql
 from airlag.plans.inputs import clean_history, indexed_history
@@ -16,6 +18,7 @@ from airlag.reports import linear_studies, small_models
 from airlag.settings import STANDARD
 from airlag.sources.scratch import scratch_folder
 from airlag.sources.store import store_table
+from airlag.sources.tables import read_table
 
 
 def tuned_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +32,19 @@ def tuned_lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_lasso_weights(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The tuned lasso stored as `model_weights` rows, for the jobs that score with that table."""
+    """The tuned lasso stored as `model_weights` rows; scoring queries take it as `weights`."""
     table = indexed_history(spark, data_dir)
     rows = weight_rows(spark, "tuned_lasso", tune_linear(table), table.carriers)
     return store_table(rows, folder or scratch_folder(spark), "model_weights")
 
 
+def fallback_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every departed flight, however incomplete, as predicted from the inputs that it has."""
+    departures = distinct_departures(read_table(spark, data_dir, "departures"))
+    airports = read_table(spark, data_dir, "airports")
+    return predict_with_fallbacks(departures, airports, indexed_history(spark, data_dir))
+
+
 def lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's weights at each penalty, which show the features that it keeps."""
     table = indexed_history(spark, data_dir)

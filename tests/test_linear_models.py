@@ -12,16 +12,16 @@ from pytest import approx
 from airlag.columns import CONTINUOUS_FEATURES
 from airlag.models import linear
 from airlag.models.elastic_net import fit_elastic_net
-from airlag.models.weight_table import read_weight_table
 from airlag.operators.moments import Moments, moments_by, moments_of, pooled
 from airlag.plans.catalog import QUERIES, equivalent_sql
-from airlag.plans.inputs import indexed_history
+from airlag.plans.inputs import indexed_history, stored_models
 from airlag.sources.local import local_frame
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.flights import deliver, flight
 from tests.support.regression import Design, md5_buckets
 
 PENALTIES = (0.1, 1.0, 10.0)
+INDICATORS = {"dayofweek": range(10, 17), "month": range(17, 29), "uniquecarrier": range(29, 999)}
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,11 @@ def test_moments_equal_those_of_the_expanded_rows(spark, categories):
     for moments, part in ((cells[1], wide[values[:, 5] == 1]), (pooled(cells.values()), wide)):
         assert moments.count == len(part)
         assert moments.mean == approx(part.mean(axis=0))
-        assert moments.covariance == approx(np.cov(part.T, bias=True), abs=1e-12)
+        kept = 2 + sum(widths[:-1])
+        assert moments.covariance == approx(np.cov(part.T, bias=True)[:kept], abs=1e-12)
+        assert moments.stddev == approx(part.std(axis=0), abs=1e-12)
+        for weights in rng.normal(size=(20, wide.shape[1])):
+            assert moments.variance_of(weights) == approx(np.var(part @ weights), rel=1e-12)
 
 
 def test_moments_survive_large_offsets_and_find_exact_constants(spark):
@@ -74,13 +78,14 @@ def test_the_objective_is_that_of_mllib(spark, mix):
 
 @pytest.mark.parametrize("rows", [12, 400], ids=["fewer rows than features", "many rows"])
 @pytest.mark.parametrize("outlier", [0, 1e7])
-def test_the_lasso_is_optimal_despite_collinear_features(rows, outlier):
+@pytest.mark.parametrize("kept", [3, 23], ids=["indicators apart", "all variables alike"])
+def test_the_lasso_is_optimal_despite_collinear_features(rows, outlier, kept):
     rng = np.random.default_rng(rows)
     time, category = rng.uniform(0, 6e8, rows), rng.integers(0, 20, (rows, 1))
     x = np.column_stack([time, time + rng.normal(0, 2e4, rows), category == np.arange(20)])
     y = 1e-8 * time + category[:, 0] + rng.normal(0, 5, rows) + outlier * (np.arange(rows) == 0)
     both = np.column_stack([y, x])
-    moments = Moments(rows, both.mean(axis=0), np.cov(both.T, bias=True) * rows)
+    moments = Moments(rows, both.mean(axis=0), np.cov(both.T, bias=True)[:kept] * rows)
     fit = fit_elastic_net(moments, penalty=0.1, mix=1.0)
 
     # At the minimum no feature pulls harder than the penalty, and weighted ones exactly as hard.
@@ -130,9 +135,7 @@ def test_penalty_cross_validation(run, design):
         assert row.chosen == (row.reg_param == min(errors, key=lambda key: sum(errors[key])))
 
 
-@pytest.mark.parametrize("max_variables", [linear.MAX_VARIABLES, 0], ids=["moments", "iterative"])
-def test_tuned_predictions(run, design, monkeypatch, max_variables):
-    monkeypatch.setattr(linear, "MAX_VARIABLES", max_variables)
+def test_tuned_predictions(run, design):
     train, test = design.split()
     penalty = min(PENALTIES, key=lambda value: sum(train.fold_errors(value, 1.0)))
     expected = sorted(zip(test.ids, test.y + test.errors(train.fit(penalty, 1.0))))
@@ -142,13 +145,41 @@ def test_tuned_predictions(run, design, monkeypatch, max_variables):
     assert [row.prediction for row in rows] == approx([value for _, value in expected], abs=0.1)
 
 
-def test_published_weights_score_as_the_trained_model(spark, awkward_dir):
-    published = read_weight_table(QUERIES["publish_lasso_weights"](spark, awkward_dir))
+def test_published_weights_score_as_the_trained_model(spark, awkward_dir, tmp_path):
+    QUERIES["publish_lasso_weights"](spark, awkward_dir, str(tmp_path))
+    metrics = QUERIES["stored_model_metrics"](spark, awkward_dir, weights=str(tmp_path))
+    assert [row.model_name for row in metrics.collect()] == ["tuned_lasso"]
+    published = stored_models(spark, awkward_dir, str(tmp_path))
     rescored = published.score(indexed_history(spark, awkward_dir).test)
     expected = QUERIES["tuned_lasso_predictions"](spark, awkward_dir).drop("reg_param")
     assert_same_rows(rescored.select(*expected.columns), expected)
 
 
+def test_each_flight_falls_back_on_the_inputs_that_it_has(spark, tables, design, tmp_path):
+    nothing = dict.fromkeys(flight())
+    gaps = {
+        1: ({}, [], []),
+        2: ({"taxiout": "NA", "uniquecarrier": "NEW"}, ["taxiout", "uniquecarrier"], [5]),
+        3: ({"origin": "???", "dayofweek": ""}, ["dayofweek", "originlat", "originlong"], [6, 7]),
+        4: (nothing, sorted([*CONTINUOUS_FEATURES, *INDICATORS]), range(10)),
+    }
+    model = tables["flights"][5] | {"origin": "HUB", "dest": "A01", "flight_id": 0}
+    departures = [model | changes | {"flight_id": key} for key, (changes, *_) in gaps.items()]
+    data_dir = deliver(tmp_path / "all", tables | {"departures": departures * 2})
+    alone = deliver(tmp_path / "one", tables | {"flights": [model]})
+    (vector,) = run_sql(equivalent_sql("linear_feature_vectors"), alone)["features"].to_pylist()
+    vector = np.append(vector, design[design.ids == 0].x[0, 29:])
+
+    rows = sorted(QUERIES["fallback_model_predictions"](spark, data_dir).collect())
+    for row, (_, names, slots) in zip(rows, gaps.values(), strict=True):
+        left_out = {*slots, *(slot for name in names for slot in INDICATORS.get(name, ()))}
+        kept = [slot for slot in range(len(vector)) if slot not in left_out]
+        train, test = design.only(kept).split()
+        weights = train.fit(1.0, 0.0)
+        assert row.missing_features == names
+        assert row[2:] == approx((weights[0] + vector[kept] @ weights[1:], test.rmse(weights)))
+
+
 def test_elastic_net_search(run, design):
     train, test = design.split()
     rows = run("elastic_net_search")

@@ -7,13 +7,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
 from airlag.columns import ARRIVAL_DELAY
+from airlag.models.portable import as_pipeline
 from airlag.models.training import (
     BOOSTED,
     FOREST,
+    LINEAR,
     TREE_MODEL_NAMES,
     Trainer,
     load_model,
@@ -22,16 +25,16 @@ from airlag.models.training import (
 )
 from airlag.models.tree_structure import with_depth_predictions
 from airlag.models.trees import TreeTrainer
-from airlag.operators.modelling import build_modelling_table
+from airlag.operators.modelling import materialize_modelling_table
 from airlag.plans import sql
 from airlag.plans.catalog import QUERIES
-from airlag.plans.inputs import indexed_history
+from airlag.plans.inputs import training_history
 from airlag.reports import tree_studies
 from airlag.reports.comparison import errors_by_carrier, response_curves
 from airlag.settings import LEGACY, Settings
 from airlag.sources.store import TableStore
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.flights import deliver, frame, random_flight
+from tests.support.flights import deliver, flight, frame, random_flight
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,7 @@ def table(spark, tables, tmp_path_factory):
     ]
     flights += [random_flight(rng, flight_id) for flight_id in range(100_000, 110_000)]
     data_dir = deliver(tmp_path_factory.mktemp("trees"), tables | {"flights": flights})
-    return indexed_history(spark, data_dir).materialized(keep=["flight_id", "uniquecarrier"])
+    return training_history(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -151,9 +154,11 @@ def test_errors_fall_with_every_boosted_tree(table, models, scored, held_out):
     assert rows[-1] == approx((10, len(train), len(held_out), train.arrdelay.std(ddof=0), *errors))
 
 
-def test_errors_by_carrier(table, models, held_out):
+def test_errors_by_carrier(table, models):
+    models = models | train_models(table, [LINEAR])
+    held_out = score_with_each(table.test, models).toPandas()
     rows = {row[:2]: row for row in errors_by_carrier(table.test, models, "arrdelay").collect()}
-    assert len(rows) == 2 * held_out.uniquecarrier.nunique()
+    assert len(rows) == 3 * held_out.uniquecarrier.nunique()
     for carrier, flights in held_out.groupby("uniquecarrier"):
         errors = {name: flights[name] - flights.arrdelay for name in models}
         shared = len(flights), flights.arrdelay.mean()
@@ -184,6 +189,53 @@ def test_a_seed_repeats_its_forest(table, models):
     assert_same_rows(again.score(table.test), models[FOREST].score(table.test))
 
 
+def test_held_out_labels_do_not_reach_the_trees(spark, table, models):
+    rows = table.rows.withColumn("arrdelay", F.expr("if(split_name = 'test', 999, arrdelay)"))
+    again = train_models(replace(table, rows=rows), TREE_MODEL_NAMES)
+    assert_same_rows(score_with_each(table.test, again), score_with_each(table.test, models))
+
+
+@pytest.mark.parametrize(
+    ("complete", "codes", "incomplete"),
+    [(300, 20, 400), (40, 40, 0), (9000, 3000, 0)],
+    ids=["codes without training rows", "a code for each row", "thousands of codes"],
+)
+def test_the_carrier_stays_unordered(spark, tables, complete, codes, incomplete):
+    # Made-up delays that depend on the carrier alone.
+    flights = [
+        flight(n, uniquecarrier=f"C{n % codes}", arrdelay=str(n % codes * 37 % 11))
+        for n in range(complete)
+    ]
+    flights += [flight(-n, uniquecarrier=f"X{n}", taxiout="NA") for n in range(1, incomplete + 1)]
+    inputs = frame(spark, "flights", flights), frame(spark, "airports", tables["airports"])
+    table = materialize_modelling_table(*inputs, Settings(forest_trees=9, boosted_trees=2))
+    models = train_models(table, TREE_MODEL_NAMES)
+    trees = tree_studies.tree_table(spark, models).collect()
+    splits = [node for tree in trees for node in tree.nodes if node.feature == "uniquecarrierint"]
+    assert splits and all(node.left_values and node.threshold is None for node in splits)
+
+    some = table.rows.where("flight_id < 30")
+    rows = some.union(some.withColumn("uniquecarrierint", F.lit(1e6)))
+    explained = tree_studies.explain_predictions(rows, models).toPandas()
+    parts = explained.base_value + explained.uniquecarrierint_contribution
+    np.testing.assert_allclose(parts, explained.prediction, atol=1e-9)
+    for row in score_with_each(rows, models).collect():
+        for name in models:
+            assert sum(walk(tree, row) for tree in trees if tree.model == name) == approx(row[name])
+
+
+def test_saved_pipelines_predict_the_same_from_codes_alone(table, models, tmp_path):
+    some = table.test.where("flight_id % 20 = 0")
+    unseen = {"uniquecarrier": F.lit("NEW"), "uniquecarrierint": F.lit(1e6), "month": F.lit(0.5)}
+    rows = some.union(some.withColumns(unseen)).select("uniquecarrier", *ARRIVAL_DELAY.features)
+    for name, model in (models | train_models(table, [LINEAR])).items():
+        as_pipeline(model, table.carriers).save(str(tmp_path / name))
+        loaded = PipelineModel.load(str(tmp_path / name))
+        assert all(type(stage).__module__.startswith("pyspark.ml") for stage in loaded.stages)
+        expected = model.score(rows).drop("uniquecarrierint")
+        assert_same_rows(loaded.transform(rows.drop("uniquecarrierint")), expected)
+
+
 def test_a_forest_cut_off_is_the_shallower_forest(table, models):
     shallow = TreeTrainer(table).forest(max_depth=2)
     rows = with_depth_predictions(shallow.score(table.test, "shallow"), models[FOREST], [2, 5])
@@ -204,10 +256,11 @@ def test_deeper_forests_validate_better(table, scored, held_out):
 def test_fewer_rows_than_categories(spark, tables, count):
     flights = frame(spark, "flights", tables["flights"][:count])
     settings = Settings(max_depth=2, forest_trees=2, boosted_trees=1)
-    small = build_modelling_table(flights, frame(spark, "airports", tables["airports"]), settings)
+    airports = frame(spark, "airports", tables["airports"])
+    small = materialize_modelling_table(flights, airports, settings)
     if not count:
         with pytest.raises(ValueError, match="no training rows"):
-            train_models(small.materialized())
+            train_models(small)
         return
-    models = train_models(small.materialized())
+    models = train_models(small)
     assert np.isfinite(score_with_each(small.rows, models).select(*models).collect()).all()
