@@ -43,6 +43,30 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(documents, Resemblance(shingle_words=4)).drop("document_key")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i + 1 : i + 4], ' ')
+        FOR i IN range(greatest(len(words) - 3, sign(len(words))))
+    ]) AS shingles
+    FROM texts
+),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS near, b.doc_id AS far FROM members a JOIN members b USING (shingle)
+    GROUP BY near, far, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached(doc_id, near) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, far FROM reached JOIN links USING (near)
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(near) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that, or whose near copies, came earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -152,7 +176,41 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LICENSE_FAMILIES_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+phrases(label, phrase) AS (
+    VALUES {", ".join(str((label, text.lower().split())) for label, text in FAMILIES)}
+),
+places AS (
+    SELECT doc_id, label,
+        unnest([i FOR i IN range(len(words)) IF words[i + 1 : i + len(phrase)] = phrase]) AS start
+    FROM texts, phrases
+)
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word,
+    max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all embeddings, of every twentieth one."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), Search(k=20))
+
+
+EXACT_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector) AS score
+    FROM usable q JOIN usable v ON q.vec_id <> v.vec_id AND len(q.vector) = len(v.vector)
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlag.operators.running_totals import running_totals
+from airlag.operators.running_totals import running_maximum
 from airlag.sources.scratch import materialize
 
 # Fields that a 304 may not change (RFC 9111, 3.2): those of the stored body and of one connection.
@@ -106,23 +106,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _with_latest_response(captures: DataFrame) -> DataFrame:
-    """The as-of join: a revisit after n responses of its URL belongs to the n-th."""
+    """The as-of join, as a running maximum. Of one instant, revisits sort before responses."""
     placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
-    is_response = (placed & F.col("revisit").isNull()).cast("int")
-    timeline = F.when(placed, F.col("url")).otherwise("")
-    captures = captures.withColumns({"timeline": timeline, "responses": is_response})
-    order = ["captured_at", "responses", "record_id", "key"]
-    counted = running_totals(captures, ["timeline"], order, ["responses"])
-    numbered = materialize(
-        counted.withColumn("version", F.col("responses_before") + F.col("responses")),
-        release_shuffles=True,
-    )
-    responses = numbered.where("responses = 1").select(
-        "timeline", "version", F.col("key").alias("original_key")
-    )
-    revisits = numbered.where(F.col("revisit").isNotNull())
-    return revisits.join(responses, ["timeline", "version"], "left").select(
-        "record_id", "url", "captured_at", "revisit", "original_key"
+    response = F.when(placed & F.isnull("revisit"), F.struct("captured_at", "record_id", "key"))
+    timeline = captures.withColumn("response", response)
+    joined = running_maximum(timeline, ["url"], ["captured_at", "response", "key"], "response")
+    return joined.where(F.isnotnull("revisit")).selectExpr(
+        "record_id", "url", "captured_at", "revisit", "response_before.key AS original_key"
     )
 
 
