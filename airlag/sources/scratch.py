@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -56,8 +56,18 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     the step's shuffle files go as soon as its result is stored, so that those of several large
     steps do not pile up on the executors, and its Python workers get small batches.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession), release_shuffles)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of some large steps, and remove all that they stored on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _stored(steps(), folder, release_shuffles=True)
+
+
+def _stored(rows: DataFrame, folder: str, release_shuffles: bool) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     if release_shuffles:
         rows = in_session(rows, session_with(spark, _SMALL_FOOTPRINT))
     rows.write.parquet(path)
