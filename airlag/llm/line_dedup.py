@@ -6,7 +6,6 @@ Jaccard similarity confirms them, and union-find groups the lines. Each group ke
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,8 @@ from airlag.llm.union_find import find
 from airlag.sources.scratch import materialize
 
 _CHARACTER_BYTES = 4
-_HASH_BITS = 31
+_RANK_BITS = 25
+_SHINGLES_PER_ROW = 8
 _PARITY_WORDS = 16
 
 
@@ -36,6 +36,8 @@ class LineResemblance:
         counts = (self.shingle_characters, self.bands, self.band_rows)
         if min(counts) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("counts must be positive, and the threshold above 0 and at most 1")
+        if self.bands * self.band_rows >= 64:
+            raise ValueError("a signature has at most 63 values")
 
     def linked(self, left: Column, right: Column) -> Column:
         ours, theirs = F.array_distinct(self._shingles(left)), self._shingles(right)
@@ -57,40 +59,54 @@ class LineResemblance:
     def may_link(self, left: Column, right: Column) -> Column:
         return parity_allows(left, right, _PARITY_WORDS, self.threshold)
 
-    def band_keys(self, lines: DataFrame) -> DataFrame:
-        """The `buckets` and the number of `copies` of each distinct line that has a shingle.
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """One-permutation MinHash (Li, Owen and Zhang, 2012) of each distinct line with a shingle.
 
-        Shingles exist only inside the generated loop that feeds the partial aggregate. They are
-        cut from UTF-32, where a character's place is found without reading those before it.
+        A shingle's hash names its bin and its rank there. A line has the `minima` of the bins that
+        it fills, those bins as the bits of `filled`, and its number of `copies`.
+
+        Shingles exist only inside the generated loop that feeds the partial aggregate, several to
+        a row, since finding a row's group costs more than hashing. They are cut from UTF-32, where
+        a character's place is found without reading those before it.
         """
-        width = self.shingle_characters * _CHARACTER_BYTES
-        long_enough = F.char_length(F.left("line", F.lit(self.shingle_characters)))
-        encoded = lines.where(long_enough == self.shingle_characters).select(
-            "node", F.encode("line", "UTF-32").alias("bytes")
-        )
-        starts = F.sequence(F.lit(1), F.length("bytes") - width + 1, F.lit(_CHARACTER_BYTES))
-        shingle = F.xxhash64(F.substring("bytes", F.col("start"), F.lit(width)))
-        hashed = encoded.withColumn("start", F.explode(starts)).select(
-            "node", "start", F.shiftrightunsigned(shingle, 64 - _HASH_BITS).alias("shingle")
+        bins, width = self.bands * self.band_rows, self.shingle_characters * _CHARACTER_BYTES
+        offsets = range(0, _SHINGLES_PER_ROW * _CHARACTER_BYTES, _CHARACTER_BYTES)
+        names, last = [f"hash{offset}" for offset in offsets], f"length(bytes) - {width - 1}"
+        shingles = (f"substring(bytes, least(start + {at}, {last}), {width})" for at in offsets)
+        hashes = (f"int((xxhash64({each}) >>> 32) * {bins} >> {32 - _RANK_BITS})" for each in shingles)
+        hashed = (
+            lines.where(self.has_shingle("line"))
+            .selectExpr("node", "encode(line, 'UTF-32') AS bytes")
+            .selectExpr("*", f"explode(sequence(1, {last}, {offsets.stop})) AS start")
+            .selectExpr("node", "start", *map("{} AS {}".format, hashes, names))
+            .withColumn("bins", F.expr(" | ".join(f"(1L << ({n} >> {_RANK_BITS}))" for n in names)))
         )
-        buckets = [
-            F.xxhash64(F.lit(band), *(F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks))
-            for band, masks in enumerate(self._masks())
-        ]
+
+        def minimum(number: int) -> str:
+            # The XOR clears the bin's own number, which makes its shingles the smallest of the row.
+            ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}" for name in names)
+            rank = f"min(least({1 << _RANK_BITS}, {ranks})) FILTER (WHERE bins & {1 << number} > 0)"
+            return f"coalesce({rank}, -1)"
+
         return hashed.groupBy("node").agg(
-            F.array(*buckets).alias("buckets"), F.count_if(F.col("start") == 1).alias("copies")
+            F.expr(f"array_remove(array({', '.join(map(minimum, range(bins)))}), -1) AS minima"),
+            F.expr("bit_or(bins) AS filled"),
+            F.expr("count_if(start = 1) AS copies"),
         )
 
-    def _masks(self) -> list[list[int]]:
-        """For each band, the masks whose XOR with a hash permutes the shingles.
+    def band_entries(self, signatures: DataFrame) -> DataFrame:
+        """A `bucket` for each band. Its bins lie far apart, and an empty one borrows the next."""
 
-        They are spread evenly over the hash values, those of one band farthest apart, so that they
-        pick different shingles.
-        """
-        draws = random.Random(self.seed)
-        step = 2**_HASH_BITS // (self.bands * self.band_rows)
-        masks = [part * step + draws.randrange(step) for part in range(self.bands * self.band_rows)]
-        return [masks[band :: self.bands] for band in range(self.bands)]
+        def value(row: int) -> str:
+            filled_before = f"bit_count(filled & (1L << band + {row * self.bands}) - 1)"
+            return f"get(minima, {filled_before} % size(minima))"
+
+        bucket = f"xxhash64(band, {', '.join(map(value, range(self.band_rows)))}) AS bucket"
+        banded = signatures.withColumn("band", F.explode(F.lit(list(range(self.bands)))))
+        return banded.selectExpr(bucket, "node", "copies")
+
+    def has_shingle(self, line: str) -> Column:
+        return F.substring(line, self.shingle_characters, 1) != ""
 
     def _shingles(self, line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_characters}}}))."), 1)
@@ -111,9 +127,8 @@ def line_components(
     ).select("doc_id", "document_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
-    keys = materialize(resemblance.band_keys(lines), release_shuffles=True)
-    entries = keys.select(F.explode("buckets").alias("bucket"), "node", "copies")
-    members = rank_members(shared_buckets(entries))
+    signatures = materialize(resemblance.signatures(lines), release_shuffles=True)
+    members = rank_members(shared_buckets(resemblance.band_entries(signatures)))
     items = lines.select("node", F.col("line").alias("item"))
     items = items.join(materialize(members.select("node").distinct()), "node", "left_semi")
     forest = link_members(members, _one_of_each(items), resemblance)
