@@ -19,7 +19,7 @@ ALPHANUMERIC_WORDS = bytes(
     for byte in SPACED_WORDS
 )
 
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,9 +36,9 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of a few megabytes, which bounds the work arrays."""
-    chunk = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _CHUNK_BYTES
+def chunk_ranges(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about `size` bytes, which bounds the work arrays."""
+    chunk = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return (slice(*pair) for pair in pairwise([*starts, len(texts)]))
 

@@ -53,9 +53,8 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Once stored, the row numbers stay the same when a task is retried.
-    numbered = materialize(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
-    )
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(pieces.select(F.struct("*").alias("row"), number), release_shuffles=True)
     groups = max(1, math.ceil(numbered.count() / group_pieces))
     dealt = numbered.withColumns(
         {

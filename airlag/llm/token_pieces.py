@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -60,17 +60,28 @@ class _Encoder:
         by_word = [number for word in probe.split() for number in self._ids(word)]
         self._word_ids = None
         if tokenizer.pre_tokenizer is not None and np.array_equal(self._ids(probe), by_word):
+            self._breaks = _punctuation_breaks(tokenizer)
             tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
             self._word_ids = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._word_ids is None:
             return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()])
-        words = split_words(texts)
+        words = split_words(self._spaced_at_breaks(texts))
         ids = pa.array(self._word_ids(words.vocabulary), pa.large_binary()).take(words.codes)
         by_text = pa.LargeListArray.from_arrays(words.bounds, ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
+    def _spaced_at_breaks(self, texts: pa.Array) -> pa.Array:
+        """Part words from the punctuation after them, which leaves far fewer distinct ones."""
+        data, bounds = raw_bytes(texts)
+        codes = np.frombuffer(data, np.uint8)
+        is_mark = np.frombuffer(data.translate(self._breaks.any(axis=0).tobytes()), bool)
+        marks = np.flatnonzero(is_mark)
+        cuts = marks[self._breaks[codes[marks - 1], codes[marks]]]
+        spaced = np.insert(codes, cuts, ord(" ")).tobytes()
+        return cut_bytes(spaced, bounds + np.searchsorted(cuts, bounds), pa.large_string())
+
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Many words share a call, parted by a token that no word can hold."""
         separator = self._tokenizer.token_to_id(_BETWEEN_WORDS)
@@ -84,6 +95,18 @@ class _Encoder:
         return np.array(encoding.ids, _ID)
 
 
+def _punctuation_breaks(tokenizer: Tokenizer) -> np.ndarray:
+    """For two bytes, whether they are a letter and a mark that the tokenizer never joins."""
+    breaks = np.zeros((256, 256), bool)
+    for letter, mark in product(string.ascii_letters, string.punctuation):
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(letter + mark + letter)
+        breaks[ord(letter), ord(mark)] = any(start == 1 for _, (start, _) in parts)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        spelled = np.frombuffer(token.content.encode(), np.uint8)
+        breaks[:, spelled[1:][breaks[spelled[:-1], spelled[1:]]]] = False
+    return breaks
+
+
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int) -> pa.RecordBatch:
     data, bounds = raw_bytes(encoded)
     ids = np.insert(np.frombuffer(data, _ID), bounds[1:] // _ID.itemsize, end_id)
