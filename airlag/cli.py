@@ -83,7 +83,8 @@ def _compare(args: Namespace) -> None:
 def _compare_columns(args: Namespace) -> None:
     """Train and compare the three models on a table, a label and features of your own."""
     settings = Settings(args.label, args.numeric, args.categories, seed=args.seed)
-    print(compare.compare_columns(_spark().read.parquet(args.parquet), args.key, settings).to_text())
+    rows = _spark().read.parquet(args.parquet)
+    print(compare.compare_columns(rows, args.key, settings).to_text())
 
 
 def _check_files(args: Namespace) -> None:

@@ -55,7 +55,7 @@ def predict_with_fallbacks(
     patterns = pairings.select("missing_features").distinct().collect() if train.count else []
     fits = local_frame(table.spark, [fit_without(*pattern) for pattern in patterns], _FITS)
 
-    terms = [f"weights[{slot}] * coalesce({name}, 0)" for slot, name in enumerate(features.continuous)]
+    terms = [f"weights[{at}] * coalesce({name}, 0)" for at, name in enumerate(features.continuous)]
     start = len(terms)
     for name, width in features.indicator_widths.items():
         slot = indicator_slot_sql(name, width)

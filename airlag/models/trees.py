@@ -60,18 +60,21 @@ class TreeModel:
 
 
 class TreeTrainer:
-    """Grows ensembles on a materialized table's training rows."""
+    """Grows ensembles on a materialized table's training rows.
+
+    An indexed column, such as the carrier, is an unordered category however many values it has.
+    """
 
     def __init__(self, table: ModellingTable) -> None:
         self._table = table
-        numbers = F.struct(*(F.collect_set(quoted(name)) for name in table.indexes))
-        by_fold = table.train.groupBy("fold").agg(F.count("*"), numbers).collect()
-        self._fold_rows = {fold: count for fold, count, _ in by_fold}
-        self._fold_numbers = {fold: dict(zip(table.indexes, sets)) for fold, _, sets in by_fold}
-        settings, self._detected = table.settings, {}
+        settings, self._categorical = table.settings, list(table.indexes)
         if settings.detect_categories:
             others = [name for name in settings.target.features if name not in table.indexes]
-            self._detected = detect_categories(table.train, others, settings.max_categories)
+            self._categorical += detect_categories(table.train, others, settings.max_categories)
+        values = F.array(*(F.collect_set(quoted(name)) for name in self._categorical))
+        by_fold = table.train.groupBy("fold").agg(F.count("*"), values).collect()
+        self._fold_rows = {fold: count for fold, count, _ in by_fold}
+        self._fold_values = {fold: sets for fold, _, sets in by_fold}
 
     @property
     def folds(self) -> list[int]:
@@ -106,7 +109,7 @@ class TreeTrainer:
         return self._grow(estimator)
 
     def _features(self, folds: list[int]) -> TreeFeatures:
-        """An indexed column is always a category, whose values are those of the rows being fitted.
+        """The encoding whose categories are the values in the rows being fitted.
 
         MLlib has no more bins than rows. So if every row has a category of its own, unknown values
         share the last one.
@@ -114,9 +117,10 @@ class TreeTrainer:
         table, row_count = self._table, sum(self._fold_rows[fold] for fold in folds)
         if not row_count:
             raise ValueError("there are no training rows")
-        categories = {name: values[:row_count] for name, values in self._detected.items()}
-        for name in table.indexes:
-            categories[name] = sorted({n for fold in folds for n in self._fold_numbers[fold][name]})
+        categories = {
+            name: sorted({value for fold in folds for value in self._fold_values[fold][place]})
+            for place, name in enumerate(self._categorical)
+        }
         wide = table.settings.tree_carrier_indicators
         indicators = table.indicator_widths[CARRIER_NUMBER] if wide else 0
         features = table.settings.target.features
@@ -138,7 +142,8 @@ class TreeTrainer:
         rows = self._table.train.where(F.col("fold").isin(folds))
         rows = rows.select(*map(quoted, settings.target.columns))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < (tasks := min(cores, self.train_rows // _MIN_ROWS_PER_TASK)):
+        tasks = min(cores, self.train_rows // _MIN_ROWS_PER_TASK)
+        if rows.rdd.getNumPartitions() < tasks:
             rows = rows.repartition(tasks)
         label = F.col(quoted(settings.label)).alias(LABEL_COLUMN)
         vectors = rows.select(label, features.vector(FEATURES_COLUMN))

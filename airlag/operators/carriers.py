@@ -14,7 +14,7 @@ from airlag.operators.running_totals import running_totals
 from airlag.sources.local import local_frame
 from airlag.sources.scratch import materialize
 
-# Up to this many codes are ranked in memory. More are ranked across the cluster, to the same result.
+# Up to this many codes are ranked in memory. More are ranked alike across the cluster.
 MAX_CARRIERS_IN_MEMORY = 50_000
 
 

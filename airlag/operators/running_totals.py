@@ -55,7 +55,7 @@ def _within_ranges(
     aggregate: Callable[[str], Column],
     frames: dict[str, tuple[int, int]],
 ) -> DataFrame:
-    """Aggregate each frame over a range's own rows and, for a group that is cut, over its ranges."""
+    """Aggregate each frame over a range's own rows and, for a group that is cut, its ranges."""
 
     def framed(side: str, window: WindowSpec) -> list[Column]:
         return [

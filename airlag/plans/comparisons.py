@@ -71,8 +71,8 @@ def own_columns_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = rows.selectExpr(
         "*", "arrdelay - depdelay AS minutes_lost", "destlong - originlong AS eastward"
     )
-    usual = {"taxi_excess": ("taxiout", ["origin"]), "slack": ("crselapsedtime", ["origin", "dest"])}
-    for name, (measure, keys) in usual.items():
+    usual = {"taxi_excess": ("taxiout", "origin"), "slack": ("crselapsedtime", "origin", "dest")}
+    for name, (measure, *keys) in usual.items():
         means = materialize(rows.groupBy(*keys).agg(F.avg(measure).alias(name)))
         lost = join_lookup(lost, means, keys).withColumn(name, F.col(measure) - F.col(name))
     settings = Settings(

@@ -197,7 +197,7 @@ class HeadedCsv:
             own, paths = files.where(F.col("scale") == shape.scale), self._paths
             if parts:
                 # The files of the rarer widths are named, so that the others are not read again.
-                paths = [escape_glob(unquote(path)) for (path,) in own.select("file_path").collect()]
+                paths = [escape_glob(unquote(uri)) for (uri,) in own.select("file_path").collect()]
             fields = list(map(quoted, _position_names(json.loads(shape.commonest), shape.widest)))
             reader = self._spark.read.options(**_EXPORTED_CSV_OPTIONS)
             reader = reader.schema(", ".join(f"{field} string" for field in fields))

@@ -7,6 +7,7 @@ import random
 from functools import partial
 
 import pytest
+from pytest import approx
 
 from airlag.columns import FLIGHT_FIELDS
 from airlag.models.deployed import live_model
@@ -143,9 +144,9 @@ def test_a_model_that_learns_a_new_airline_is_promoted(spark, tables, tmp_path):
 
 def test_a_withdrawn_label_leaves_no_trace_in_the_daily_errors(spark, tables, tmp_path):
     weights = [{"model_name": "zero", "term": "intercept", "weight": 0.0}]
-    flights = [flight(key) | {"takeoff_at": FEED_START, "reported_at": FEED_START} for key in (1, 2)]
+    flights = [flight(n) | {"takeoff_at": FEED_START, "reported_at": FEED_START} for n in (1, 2)]
     fixed = {"airports": tables["airports"], "model_weights": weights, "departures": flights}
-    data_dir = deliver(tmp_path / "data", fixed)
+    data_dir, folder = deliver(tmp_path / "data", fixed), str(tmp_path / "job")
 
     def report(*labels):
         arrivals = [
@@ -153,7 +154,7 @@ def test_a_withdrawn_label_leaves_no_trace_in_the_daily_errors(spark, tables, tm
             for key, number, delay in labels
         ]
         deliver(data_dir, {"arrivals": arrivals})
-        (row,) = QUERIES["stream_daily_model_error"](spark, data_dir, str(tmp_path / "job")).collect()
+        (row,) = QUERIES["stream_daily_model_error"](spark, data_dir, folder).collect()
         return row[2:]
 
     assert report((1, 1, "1e30"), (2, 2, "7")) == approx((2, 2, 1e30 / 2**0.5, -5e29))

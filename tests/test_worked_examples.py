@@ -45,7 +45,7 @@ def test_equal_misses_rank_by_flight(spark):
 def test_equal_errors_on_either_side_are_no_win(spark):
     # The squared errors differ by -8, 0 and 2: a mean of -2 and a sample variance of 28.
     rows = [("a", "b", *predictions, 0) for predictions in [(1, 3), (2, -2), (1.5, 0.5)]]
-    ddl = "model_a string, model_b string, prediction_a double, prediction_b double, arrdelay double"
+    ddl = "model_a string, model_b string, prediction_a double, prediction_b double, arrdelay int"
     row = accuracy.paired_differences(local_frame(spark, rows, ddl)).first()
     assert row[2:] == approx((3, -2, sqrt(28 / 3), 1, 1))
 
