@@ -3,7 +3,8 @@
 The result is what testing every pair in every bucket would give. First each node is tested against
 one central node of its buckets, which settles a group of near copies in linear time. A pair inside
 one tree then needs no test, so only a bucket's outsiders remain. They are screened against its
-members in tiles of bounded size, by sketches that never reject a true link.
+members in tiles of bounded size, by sketches that never reject a true link. Where outsiders crowd a
+bucket, as shared boilerplate makes them do, those with too much content of their own leave first.
 """
 
 from __future__ import annotations
@@ -18,9 +19,18 @@ from airlag.llm.union_find import compress, find, unite
 from airlag.sources.scratch import materialize
 
 TILE_ROWS = 1024
+# From so many tiles of outsiders on, counting a bucket's elements is cheaper than screening it.
+_CROWD_TILES = 4
 
 
 class Similarity(Protocol):
+    """Items are linked if the Jaccard similarity of their elements reaches the threshold."""
+
+    threshold: float
+
+    def elements(self, item: Column) -> Column:
+        """An item's distinct elements."""
+
     def linked(self, left: Column, right: Column) -> Column:
         """The exact test of two items."""
 
@@ -49,15 +59,23 @@ def link_members(
 ) -> DataFrame:
     """The compressed forest of all links between members of a bucket. `items`: `node`, `item`."""
     items = materialize(items, release_shuffles=True)
-    followed = _confirmed(_leaders(members), items, similarity)
-    forest = compress(followed.withColumnRenamed("other", "root"))
-
-    unsettled = materialize(_unsettled(members, forest, tile_rows))
+    tested = _tested(_leaders(members), items, similarity)
+    forest = compress(tested.where("linked").selectExpr("node", "other AS root"))
+    refuted = tested.where("NOT linked").select(*_in_order("node", "other", "node", "other"))
+
+    unsettled = _unsettled(members, forest, refuted, tile_rows)
+    places = unsettled.select("node", "root", F.inline("places"))
+    in_crowd = F.col("outsider_tiles") >= _CROWD_TILES
+    if not places.where(in_crowd).isEmpty():
+        staying = _without_loners(places.where(in_crowd), items, similarity)
+        unsettled = _unsettled(staying.union(places.where(~in_crowd)), forest, refuted, tile_rows)
     if unsettled.isEmpty():
         return forest
+
     sketches = similarity.sketches(items.join(unsettled, "node", "left_semi"))
     sketched = materialize(unsettled.join(sketches, "node"), release_shuffles=True)
-    links = _confirmed(_screened_pairs(sketched, similarity), items, similarity)
+    pairs = _screened_pairs(sketched, similarity).join(refuted, refuted.columns, "left_anti")
+    links = _tested(pairs, items, similarity).where("linked")
     return materialize(unite(forest, links.select("left", "right")))
 
 
@@ -89,27 +107,48 @@ def _leaders(members: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(F.mode("other", deterministic=True).alias("other"))
 
 
-def _confirmed(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_order(a: str, b: str, smaller: str, larger: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias(smaller), F.greatest(a, b).alias(larger)
+
+
+def _tested(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     others = items.select(F.col("node").alias("other"), F.col("item").alias("other_item"))
     linked = similarity.linked(F.col("item"), F.col("other_item")).alias("linked")
     # Stored before it is filtered, the test is not copied into the joins and worked out again.
     tested = pairs.join(items, "node").join(others, "other").select(*pairs.columns, linked)
-    return materialize(tested, release_shuffles=True).where("linked").drop("linked")
+    return materialize(tested, release_shuffles=True)
 
 
-def _unsettled(members: DataFrame, forest: DataFrame, tile_rows: int) -> DataFrame:
-    """Each node's root and its `places` in the buckets that still hold several trees."""
+def _unsettled(
+    members: DataFrame, forest: DataFrame, refuted: DataFrame, tile_rows: int
+) -> DataFrame:
+    """Each node's root and its `places` in the buckets that hold an untested pair of trees."""
     rooted = find(members.select("bucket", "node", F.col("node").alias("root")), "root", forest)
-    trees = rooted.groupBy("bucket", "root").count()
+    trees = rooted.groupBy("bucket", "root").agg(F.expr("count(*) count"), F.expr("min(node) node"))
     buckets = trees.groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("main_root"),
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outsider_tiles"),
         F.ceil(F.sum("count") / tile_rows).alias("member_tiles"),
+        F.when(F.sum("count") == 2, F.min("node")).alias("node"),
+        F.max("node").alias("other"),
     )
+    mixed = buckets.where("outsider_tiles > 0").join(refuted, refuted.columns, "left_anti")
     outsider = (F.col("root") != F.col("main_root")).alias("outsider")
     place = F.struct("bucket", outsider, "outsider_tiles", "member_tiles")
-    placed = rooted.join(materialize(buckets.where("outsider_tiles > 0")), "bucket")
-    return placed.groupBy("node", "root").agg(F.collect_list(place).alias("places"))
+    placed = rooted.join(materialize(mixed.drop(*refuted.columns)), "bucket")
+    return materialize(placed.groupBy("node", "root").agg(F.collect_list(place).alias("places")))
+
+
+def _without_loners(places: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the nodes of which too few elements occur in any other tree to reach the threshold."""
+    nodes = places.select("node", "root").distinct().join(items, "node")
+    listed = nodes.select("node", "root", F.explode(similarity.elements(F.col("item"))))
+    elements = materialize(listed.select("node", "root", F.xxhash64("col").alias("element")))
+    spread = elements.groupBy("element").agg((F.min("root") < F.max("root")).alias("shared"))
+    marked = elements.join(materialize(spread.where("shared")), "element", "left")
+    hopeful = reaches(F.count("shared"), F.count("*"), similarity.threshold).alias("hopeful")
+    staying = materialize(marked.groupBy("node").agg(hopeful).where("hopeful"))
+    return places.join(staying, "node", "left_semi")
 
 
 def _screened_pairs(sketched: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,9 +167,5 @@ def _screened_pairs(sketched: DataFrame, similarity: Similarity) -> DataFrame:
         .where("a.root != b.root AND (a.node < b.node OR NOT b.outsider)")
         .where(similarity.may_link(F.col("a.sketch"), F.col("b.sketch")))
     )
-    return pairs.select(
-        F.least("a.node", "b.node").alias("node"),
-        F.greatest("a.node", "b.node").alias("other"),
-        F.least("a.root", "b.root").alias("left"),
-        F.greatest("a.root", "b.root").alias("right"),
-    ).distinct()
+    nodes = _in_order("a.node", "b.node", "node", "other")
+    return pairs.select(*nodes, *_in_order("a.root", "b.root", "left", "right")).distinct()

@@ -21,26 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from airlag.llm.batches import SPACED_WORDS, chunk_ranges, scramble, split_words
-from airlag.llm.buckets import link_members, parity_allows, rank_members, reaches, shared_buckets
+from airlag.llm.buckets import link_members, rank_members, shared_buckets
 from airlag.llm.corpus import document_key
+from airlag.llm.hashed_sets import HashedSets
 from airlag.llm.union_find import find
-from airlag.sources.scratch import materialize
+from airlag.sources.scratch import materialize, materialize_steps
 
 # One chunk of b-bit symbols fills most of a long.
 SYMBOL_BITS = 12
 CHUNK_SYMBOLS = 5
 
-_PARITY_WORDS = 32
 _SHINGLES_AT_ONCE = 1024
 _SIGNED = pa.struct(
     {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.list_(pa.int64())}
 )
-_PARITY = pa.struct({"size": pa.int64(), "parity": pa.list_(pa.int64())})
-_OVERLAP = pa.struct({"common": pa.int64(), "union": pa.int64()})
 
 
 @dataclass(frozen=True)
-class Resemblance:
+class Resemblance(HashedSets):
     """When two documents are linked, and the signatures that find such pairs."""
 
     shingle_words: int = 5
@@ -49,6 +47,8 @@ class Resemblance:
     # The chance that a pair right at the threshold has signatures too far apart to be joined.
     miss_rate: float = 2e-5
     seed: int = 0
+    # The 64-bit words of the bitmap that screens pairs before the exact test.
+    parity_words: int = 32
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.chunks) < 1 or not 0 < self.threshold <= 1:
@@ -76,26 +76,9 @@ class Resemblance:
         """How many buckets two signatures within `max_distance` share at least."""
         return self.chunks * (self.chunk_errors + 1) - self.max_distance
 
-    def linked(self, left: Column, right: Column) -> Column:
-        @F.arrow_udf(from_arrow_type(_OVERLAP))
-        def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
-            pairs = map(_overlap, self._shingle_sets(texts), self._shingle_sets(others))
-            return pa.array(list(pairs), _OVERLAP)
-
-        sizes = overlap(left["text"], right["text"])
-        return reaches(sizes["common"], sizes["union"], self.threshold)
-
-    def sketches(self, items: DataFrame) -> DataFrame:
-        @F.arrow_udf(from_arrow_type(_PARITY))
-        def parity(texts: pa.Array) -> pa.Array:
-            return pa.array(list(map(_parity, self._shingle_sets(texts))), _PARITY)
-
-        sketch = parity("item.text").withField("signature", F.col("item.signature"))
-        return items.select("node", sketch.alias("sketch"))
-
     def may_link(self, left: Column, right: Column) -> Column:
         near = hamming_distance(left["signature"], right["signature"]) <= self.max_distance
-        return parity_allows(left, right, _PARITY_WORDS, self.threshold) & near
+        return super().may_link(left, right) & near
 
     def signed(self, text: str) -> Column:
         """The size, a 128-bit fingerprint and the signature of a text's set of shingles."""
@@ -106,14 +89,13 @@ class Resemblance:
         def sign(texts: pa.Array) -> pa.Array:
             rows = [
                 (len(found), xxhash.xxh3_128_digest(found), _signature(found, factors, shifts))
-                for found in self._shingle_sets(texts)
+                for found in self.shingle_sets(texts)
             ]
             return pa.array(rows, _SIGNED)
 
         return sign(text)
 
-    def _shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's distinct shingles, as sorted 64-bit hashes."""
+    def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for rows in chunk_ranges(texts):
             words = split_words(texts[rows], SPACED_WORDS)
             hashes = words.hashes()
@@ -122,8 +104,7 @@ class Resemblance:
                 shingles = hashes[start : end - width + 1]
                 for offset in range(1, width):
                     shingles = scramble(shingles) + hashes[start + offset :][: len(shingles)]
-                shingles = np.sort(shingles)
-                yield np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+                yield scramble(shingles)
 
 
 def find_near_duplicates(
@@ -139,12 +120,18 @@ def find_near_duplicates(
     id take no part; of rows that share one, that with the greatest `document_key` counts. No rows
     give no rows. Other columns are ignored.
     """
+    named = materialize_steps(documents.sparkSession, lambda: _components(documents, resemblance))
+    return named.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _components(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", document_key().alias("document_key"), "text"
     )
     chosen = F.max(F.struct("document_key", resemblance.signed("text").alias("signed")))
     signed = texts.groupBy("doc_id").agg(chosen.alias("chosen"))
-    signed = materialize(signed.select("doc_id", "chosen.document_key", "chosen.signed.*"))
+    signed = signed.select("doc_id", "chosen.document_key", "chosen.signed.*")
+    signed = materialize(signed, release_shuffles=True)
 
     first = F.min(F.struct(F.col("doc_id").alias("node"), "document_key", "signature"))
     sets = signed.where("n_shingles > 0").groupBy("fingerprint")
@@ -165,8 +152,7 @@ def find_near_duplicates(
         "doc_id", "document_key", "n_shingles", F.coalesce("node", "doc_id").alias("component_id")
     )
     rooted = find(nodes, "component_id", forest)
-    named = find(rooted, "component_id", materialize(smallest.toDF("node", "root")))
-    return named.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return find(rooted, "component_id", materialize(smallest.toDF("node", "root")))
 
 
 def drop_near_duplicates(
@@ -221,14 +207,3 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
         lowest = np.minimum(lowest, permuted.min(axis=1))
     symbols = (scramble(lowest.astype(np.uint64)) >> np.uint64(64 - SYMBOL_BITS)).astype(np.int64)
     return symbols.reshape(-1, CHUNK_SYMBOLS) @ (1 << SYMBOL_BITS * np.arange(CHUNK_SYMBOLS))
-
-
-def _parity(shingles: np.ndarray) -> tuple[int, np.ndarray]:
-    bits = 64 * _PARITY_WORDS
-    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return len(shingles), np.packbits(flips & 1).view(np.int64)
-
-
-def _overlap(shingles: np.ndarray, others: np.ndarray) -> tuple[int, int]:
-    common = len(np.intersect1d(shingles, others, assume_unique=True))
-    return common, len(shingles) + len(others) - common
