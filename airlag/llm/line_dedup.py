@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from airlag.llm.buckets import link_members, parity_allows, rank_members, reaches, shared_buckets
 from airlag.llm.corpus import document_key
 from airlag.llm.union_find import find
-from airlag.sources.scratch import materialize
+from airlag.sources.scratch import materialize, materialize_steps
 
 _CHARACTER_BYTES = 4
 _RANK_BITS = 25
 _SHINGLES_PER_ROW = 8
-_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,8 @@ class LineResemblance:
     threshold: float = 0.8
     bands: int = 10
     band_rows: int = 4
-    seed: int = 0
+    # The 64-bit words of the bitmap that screens pairs before the exact test.
+    parity_words: int = 16
 
     def __post_init__(self) -> None:
         counts = (self.shingle_characters, self.bands, self.band_rows)
@@ -39,25 +39,28 @@ class LineResemblance:
         if self.bands * self.band_rows >= 64:
             raise ValueError("a signature has at most 63 values")
 
+    def elements(self, item: Column) -> Column:
+        shingle = f"(?s)(?=(.{{{self.shingle_characters}}}))."
+        return F.array_distinct(F.regexp_extract_all(item["text"], F.lit(shingle), 1))
+
     def linked(self, left: Column, right: Column) -> Column:
-        ours, theirs = F.array_distinct(self._shingles(left)), self._shingles(right)
-        common = F.array_size(F.array_intersect(ours, theirs))
-        union = F.array_size(ours) + F.array_size(F.array_distinct(theirs)) - common
-        return reaches(common, union, self.threshold)
+        ours, theirs = self.elements(left), self.elements(right)
+        own = F.array_size(F.array_except(ours, theirs))
+        return reaches(F.array_size(ours) - own, F.array_size(theirs) + own, self.threshold)
 
     def sketches(self, items: DataFrame) -> DataFrame:
-        shingle = F.explode(F.array_distinct(self._shingles(F.col("item")))).alias("shingle")
-        bit = F.pmod(F.xxhash64("shingle"), F.lit(64 * _PARITY_WORDS)).cast("int").alias("bit")
+        shingle = F.explode(self.elements(F.col("item"))).alias("shingle")
+        bit = F.pmod(F.xxhash64("shingle"), F.lit(64 * self.parity_words)).cast("int").alias("bit")
         flips = items.select("node", shingle).select("node", bit)
         words = [
-            F.expr(f"bit_xor(if(bit >> 6 = {word}, shiftleft(1L, bit & 63), 0L))")
-            for word in range(_PARITY_WORDS)
+            F.expr(f"coalesce(bit_xor(1L << bit) FILTER (WHERE bit >> 6 = {word}), 0)")
+            for word in range(self.parity_words)
         ]
         sketch = F.struct(F.count("*").alias("size"), F.array(*words).alias("parity"))
         return flips.groupBy("node").agg(sketch.alias("sketch"))
 
     def may_link(self, left: Column, right: Column) -> Column:
-        return parity_allows(left, right, _PARITY_WORDS, self.threshold)
+        return parity_allows(left, right, self.parity_words, self.threshold)
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """One-permutation MinHash (Li, Owen and Zhang, 2012) of each distinct line with a shingle.
@@ -73,7 +76,7 @@ class LineResemblance:
         offsets = range(0, _SHINGLES_PER_ROW * _CHARACTER_BYTES, _CHARACTER_BYTES)
         names, last = [f"hash{offset}" for offset in offsets], f"length(bytes) - {width - 1}"
         shingles = (f"substring(bytes, least(start + {at}, {last}), {width})" for at in offsets)
-        hashes = (f"int((xxhash64({each}) >>> 32) * {bins} >> {32 - _RANK_BITS})" for each in shingles)
+        hashes = map(f"int((xxhash64({{}}) >>> 32) * {bins} >> {32 - _RANK_BITS})".format, shingles)
         hashed = (
             lines.where(self.has_shingle("line"))
             .selectExpr("node", "encode(line, 'UTF-32') AS bytes")
@@ -98,7 +101,7 @@ class LineResemblance:
         """A `bucket` for each band. Its bins lie far apart, and an empty one borrows the next."""
 
         def value(row: int) -> str:
-            filled_before = f"bit_count(filled & (1L << band + {row * self.bands}) - 1)"
+            filled_before = f"bit_count(filled & ((1L << (band + {row * self.bands})) - 1))"
             return f"get(minima, {filled_before} % size(minima))"
 
         bucket = f"xxhash64(band, {', '.join(map(value, range(self.band_rows)))}) AS bucket"
@@ -108,58 +111,23 @@ class LineResemblance:
     def has_shingle(self, line: str) -> Column:
         return F.substring(line, self.shingle_characters, 1) != ""
 
-    def _shingles(self, line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_characters}}}))."), 1)
-
-
-def line_components(
-    documents: DataFrame, resemblance: LineResemblance = LineResemblance()
-) -> DataFrame:
-    """Every line that is not blank: `doc_id`, `document_key`, `line_no` (from 0), `component`.
-
-    Lines end at line feeds and compare as written. Equal lines are known by a 64-bit hash, and one
-    shorter than a shingle matches only its equals.
-    """
-    lines = documents.select(
-        "doc_id",
-        document_key().alias("document_key"),
-        "text",
-    ).select("doc_id", "document_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
-
-    signatures = materialize(resemblance.signatures(lines), release_shuffles=True)
-    members = rank_members(shared_buckets(resemblance.band_entries(signatures)))
-    items = lines.select("node", F.col("line").alias("item"))
-    items = items.join(materialize(members.select("node").distinct()), "node", "left_semi")
-    forest = link_members(members, _one_of_each(items), resemblance)
-
-    places = lines.select("doc_id", "document_key", "line_no", F.col("node").alias("component"))
-    return materialize(find(places, "component", forest), release_shuffles=True)
-
 
 def remove_repeated_lines(
     documents: DataFrame, resemblance: LineResemblance = LineResemblance()
 ) -> DataFrame:
     """Rewrite `text` so that each group of similar lines stays once; add `n_lines`, `n_removed`.
 
-    The line that stays is the first of the smallest `doc_id`, with null ids last. Blank lines all
-    stay. A null text stays null and has no lines, and long texts and lines are read whole. Rows
-    equal in id and text are one document and get one and the same result. No rows give no rows.
-    Other columns are carried along, and old columns of the two added names are replaced.
-    """
-    unnamed = F.col("doc_id").isNull().alias("unnamed")
-    place = F.struct(unnamed, "doc_id", "document_key", "line_no")
-    places = line_components(documents, resemblance).withColumn("place", place)
-    groups = places.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    removed = (
-        places.join(materialize(groups.where("n > 1"), release_shuffles=True), "component")
-        .where("document_key != first.document_key OR line_no != first.line_no")
-        .groupBy("document_key")
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
+    Lines end at line feeds and compare as written. Equal lines are known by a 64-bit hash, and one
+    shorter than a shingle matches only its equals. The line that stays is the first of the smallest
+    `doc_id`, with null ids last.
 
+    Blank lines all stay. A null text stays null and has no lines, and long texts and lines are read
+    whole. Rows equal in id and text are one document and get one and the same result. No rows give
+    no rows. Other columns are carried along, and old columns of the two added names are replaced.
+    """
+    removed = materialize_steps(documents.sparkSession, lambda: _repeats(documents, resemblance))
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document_key"))
-    rows = rows.join(materialize(removed), "document_key", "left")
+    rows = rows.join(removed, "document_key", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     text = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
@@ -172,6 +140,31 @@ def remove_repeated_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _one_of_each(items: DataFrame) -> DataFrame:
-    """Grouping by the text, not the join's key, leaves the join free to split a common line."""
-    return items.select("item").distinct().select(F.xxhash64("item").alias("node"), "item")
+def _repeats(documents: DataFrame, resemblance: LineResemblance) -> DataFrame:
+    """The numbers of the lines to be `removed`, for each `document_key` that has any."""
+    lines = (
+        documents.select("doc_id", document_key().alias("document_key"), "text")
+        .select("doc_id", "document_key", F.posexplode(F.split("text", "\n")))
+        .toDF("doc_id", "document_key", "line_no", "line")
+        .where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
+        .withColumn("node", F.xxhash64("line"))
+    )
+    signatures = materialize(resemblance.signatures(lines), release_shuffles=True)
+    members = rank_members(shared_buckets(resemblance.band_entries(signatures)))
+
+    # One more pass finds the places of all lines that may repeat, and the texts of the candidates.
+    copied = signatures.where("copies > 1").selectExpr("node", "false AS fuzzy")
+    suspects = copied.union(members.selectExpr("node", "true")).groupBy("node")
+    suspects = materialize(suspects.agg(F.max("fuzzy").alias("fuzzy")))
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document_key", "line_no")
+    places = materialize(
+        lines.join(suspects, "node", "left")
+        .where(F.isnotnull("fuzzy") | ~resemblance.has_shingle("line"))
+        .select("node", place.alias("place"), F.when(F.col("fuzzy"), F.col("line")).alias("text")),
+        release_shuffles=True,
+    )
+    items = places.drop("place").dropna().distinct().selectExpr("node", "struct(text) AS item")
+    grouped = find(places.drop("text"), "node", link_members(members, items, resemblance))
+    firsts = materialize(grouped.groupBy("node").agg(F.min("place").alias("first")))
+    later = grouped.join(firsts, "node").where("place != first").select("place.*")
+    return later.groupBy("document_key").agg(F.collect_set("line_no").alias("removed"))

@@ -10,6 +10,7 @@ from airlag.llm.decontamination import Overlap, find_contamination
 from airlag.llm.license_templates import FAMILIES
 from airlag.llm.licenses import scan_licenses
 from airlag.llm.line_dedup import remove_repeated_lines
+from airlag.llm.line_hashing import VectorisedLineResemblance
 from airlag.llm.near_duplicates import Resemblance, find_near_duplicates
 from airlag.llm.neighbours import Search, nearest_neighbours
 from airlag.llm.packing import Packing, pack_pieces
@@ -70,7 +71,7 @@ FROM sets JOIN (SELECT doc_id, min(near) AS component_id FROM reached GROUP BY A
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that, or whose near copies, came earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return remove_repeated_lines(documents.select("doc_id", "text"))
+    return remove_repeated_lines(documents.select("doc_id", "text"), VectorisedLineResemblance())
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
