@@ -124,7 +124,7 @@ def co_train(
         F.arrow_udf(page_view, view_type)("text", page_tags(training.metadata)).alias("page"),
     )
     with scratch_scope():
-        views = materialize(described)
+        views = materialize(described, release_shuffles=True)
         sample = _labelled_sample(views, known, training.max_labelled)
         handed: list[pa.Table] = []
         judges = _fit_judges(sample, handed, training)
