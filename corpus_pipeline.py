@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines. A document that this leaves blank goes."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    others = F.struct("*").withField("text", F.lit("")).alias("document")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), release_shuffles=True)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
