@@ -1,7 +1,7 @@
 """From buckets of candidates to the components of their true links, without listing all pairs.
 
 The result is what testing every pair in every bucket would give. First each node is tested against
-one central node of its buckets, which settles a group of near copies in linear time. A pair inside
+two central nodes of its buckets, which settles a group of near copies in linear time. A pair inside
 one tree then needs no test, so only a bucket's outsiders remain. They are screened against its
 members in tiles of bounded size, by sketches that never reject a true link. Where outsiders crowd a
 bucket, as shared boilerplate makes them do, those with too much content of their own leave first.
@@ -60,7 +60,8 @@ def link_members(
     """The compressed forest of all links between members of a bucket. `items`: `node`, `item`."""
     items = materialize(items, release_shuffles=True)
     tested = _tested(_leaders(members), items, similarity)
-    forest = compress(tested.where("linked").selectExpr("node", "other AS root"))
+    followed = tested.where("linked").groupBy("node").agg(F.expr("min_by(other, choice) AS root"))
+    forest = compress(materialize(followed))
     refuted = tested.where("NOT linked").select(*_in_order("node", "other", "node", "other"))
 
     unsettled = _unsettled(members, forest, refuted, tile_rows)
@@ -101,10 +102,15 @@ def parity_allows(left: Column, right: Column, words: int, threshold: float) ->
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    """Each node with the more central node that heads most of its buckets. There are no cycles."""
-    heads = materialize(members.groupBy("bucket").agg(F.max("centrality")["node"].alias("other")))
-    votes = members.join(heads, "bucket").where("node != other")
-    return votes.groupBy("node").agg(F.mode("other", deterministic=True).alias("other"))
+    """For each node, the most central head of its buckets and, as second `choice`, the commonest.
+
+    A head is more central than its followers, so following one makes no cycle.
+    """
+    heads = materialize(members.groupBy("bucket").agg(F.max("centrality").alias("head")))
+    votes = members.join(heads, "bucket").where("node != head.node")
+    leaders = F.array(F.max("head")["node"], F.mode("head.node", deterministic=True))
+    chosen = votes.groupBy("node").agg(F.array_distinct(leaders).alias("leaders"))
+    return chosen.select("node", F.posexplode("leaders").alias("choice", "other"))
 
 
 def _in_order(a: str, b: str, smaller: str, larger: str) -> tuple[Column, Column]:
