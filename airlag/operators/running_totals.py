@@ -11,12 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from airlag.sources.scratch import materialize
 
 _RANGES_PER_PARTITION = 16
-# Bounds the cuts, which are a constant of the plan, and the subtotals, which are broadcast.
+# Bounds the cuts and the subtotals, both of which every task receives.
 _MAX_RANGES = 2**15
 
 _FRAMES = {"before": (Window.unboundedPreceding, -1)}
@@ -83,12 +82,12 @@ def _cut(keyed: DataFrame) -> tuple[DataFrame, Column]:
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
     sample = keyed.select("_key").sample(ranges / max(keyed.count(), ranges), seed=0)
-    keys = [row[0] for row in sample.select(F.to_json("_key")).collect()]
-    listed = F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema["_key"].dataType))
-    cuts, position = F.sort_array(listed), F.col("_range")
+    listed = sample.agg(F.sort_array(F.collect_list("_key")).alias("cuts")).toArrow()
+    # As a subquery, the cuts are held once. A literal would be copied and printed with each use.
+    cuts, position = keyed.sparkSession.createDataFrame(listed).scalar(), F.col("_range")
 
     ranged = keyed.withColumn("_range", F.lit(0))
-    for step in (2**bit for bit in reversed(range(len(keys).bit_length()))):
+    for step in (2**bit for bit in reversed(range(len(listed["cuts"][0]).bit_length()))):
         beyond = F.get(cuts, position + step - 1) < F.col("_key")
         ranged = ranged.withColumn("_range", position + F.when(beyond, step).otherwise(0))
     # Filters stop at a generator. Pushed through the binary search, they would double at each step.
