@@ -43,9 +43,10 @@ def chunk_ranges(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise([*starts, len(texts)]))
 
 
-def by_chunks(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply `work`, which gives one value per text, to each chunk of a batch."""
-    return pa.concat_arrays([work(texts[rows]) for rows in chunk_ranges(texts)] or [work(texts)])
+def by_chunks(work: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array) -> pa.Array:
+    """Apply `work`, which gives one value per text, to each chunk of a batch's columns."""
+    chunks = list(chunk_ranges(texts)) or [slice(0)]
+    return pa.concat_arrays([work(*(column[rows] for column in (texts, *more))) for rows in chunks])
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from airlag.llm.batches import by_chunks
 from airlag.llm.corpus import document_key
 from airlag.llm.quality_views import VIEW, content_view, page_tags, page_view
 from airlag.llm.view_classifier import (
@@ -85,8 +86,7 @@ class QualityModel:
         wanted, judges = self.training.wanted, self.judges
         labels = list(wanted)
 
-        @F.arrow_udf(from_arrow_type(pa.struct(dict.fromkeys(labels, pa.float64()))))
-        def judge(texts: pa.Array, tags: pa.Array) -> pa.Array:
+        def judge_chunk(texts: pa.Array, tags: pa.Array) -> pa.Array:
             views = {"content": content_view(texts), "page": page_view(texts, tags)}
             chances = [
                 judges[label].chances(views) if label in judges else np.full(len(texts), 0.5)
@@ -94,6 +94,10 @@ class QualityModel:
             ]
             return pa.StructArray.from_arrays(chances, labels)
 
+        @F.arrow_udf(from_arrow_type(pa.struct(dict.fromkeys(labels, pa.float64()))))
+        def judge(texts: pa.Array, tags: pa.Array) -> pa.Array:
+            return by_chunks(judge_chunk, texts, tags)
+
         chance = judge("text", page_tags(self.training.metadata))
         keep = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
         for label, value in wanted.items():
