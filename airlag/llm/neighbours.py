@@ -4,24 +4,40 @@ The method is that of Sun et al., "SRS: solving c-approximate nearest neighbor q
 dimensional Euclidean space with a tiny index" (2014). Under m Gaussian projections, a squared
 distance is stretched by a chi-square variable with m degrees of freedom. A query verifies leaves in
 order of projected distance, and stops once a better neighbour would hardly have landed so far out.
+
+The top of the tree deals the vectors into cells, and a task builds the rest. A query first searches
+its own cell, and then goes only to those cells that the same test does not rule out.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.pandas.types import from_arrow_type
+
+from airlag.llm.projected_index import (
+    KdTree,
+    ProjectedIndex,
+    Projection,
+    chi_square_quantile,
+    norms,
+)
 from airlag.sources.scratch import materialize
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND = pa.struct(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "closeness": pa.float64()}
+)
 _QUERIES_AT_ONCE = 512
-# Far above the rounding error of a matrix product of unit vectors.
-_ROUNDING = 1e-9
+# The top of the tree is fitted to a sample of about so many projections per cell. Its depth bounds
+# that sample and the broadcast counts; a cell of any size is split by id among several tasks.
+_SAMPLE_PER_CELL = 32
+_MAX_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -33,7 +49,7 @@ class Search:
     confidence: float = 0.98
     projections: int = 8
     leaf_rows: int = 64
-    # A task holds about so many indexed vectors and so many queries.
+    # A task holds up to about so many indexed vectors and so many queries.
     shard_rows: int = 16_384
     block_queries: int = 8_192
     seed: int = 0
@@ -44,43 +60,81 @@ class Search:
         if min(self.k, self.projections, self.leaf_rows, self.shard_rows, self.block_queries) < 1:
             raise ValueError("counts must be positive")
 
+    def projection(self, longest: float) -> Projection:
+        stretch = chi_square_quantile(self.confidence, self.projections)
+        return Projection(self.projections, stretch, longest, self.seed)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """Each query's `k` largest inner products: `query_id`, `rank` (from 1), `vec_id`, `score`.
 
-    Both tables have `vec_id` and `embedding`; other columns are ignored. All vectors are indexed,
-    in shards that are dealt by id so that copies spread out, and each block of queries searches
-    each shard. Scores are exact in double precision, and ties go to the smaller id.
+    Both tables have `vec_id` and `embedding`; other columns are ignored. All vectors are indexed.
+    Scores are exact in double precision, and ties go to the smaller id.
 
     A query never finds its own id, and only vectors of its own length. Rows without an id, and
     vectors that are null, empty, zero or hold a null or non-finite component, take no part. Of rows
     that share an id, the greatest vector counts. If either table is empty, so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / search.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / search.block_queries))
-
-    def deal(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return dealt.groupBy("width", "shard", "block")
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(shard) and len(block):
-            index = ProjectedIndex(*_as_arrays(shard), search)
-            for first in range(0, len(block), _QUERIES_AT_ONCE):
-                found.append(index.search(*_as_arrays(block.slice(first, _QUERIES_AT_ONCE))))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    tasks = deal(vectors, "shard", shards, "block", blocks).cogroup(
-        deal(queries, "block", blocks, "shard", shards)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = tasks.applyInArrow(search_shard, _FOUND).withColumn("rank", rank)
-    return found.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
+    count, longest = vectors.agg(F.count("*"), F.max(_per_vector(norms, pa.float64()))).first()
+    projection = search.projection(longest or 1.0)
+    top = _top_of_tree(vectors, count, projection, search)
+
+    def in_cells(rows: DataFrame, project: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        unique = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        cell = _per_vector(lambda batch: top.cell_of(project(batch)), pa.int64())
+        placed = unique.withColumns({"width": F.array_size("embedding"), "cell": cell})
+        return materialize(placed, release_shuffles=True)
+
+    def reachable(batch: np.ndarray, floors: np.ndarray) -> Iterable[np.ndarray]:
+        return map(top.cells_within, projection.of_queries(batch), projection.horizon(floors))
+
+    cells = _Cells(in_cells(vectors, projection.of_vectors), projection, search)
+    homes = in_cells(queries, projection.of_queries).withColumn("floor", F.lit(-math.inf))
+    at_home = materialize(cells.search(homes), release_shuffles=True)
+
+    floor = F.when(F.count("*") == search.k, F.min("closeness")).alias("kth")
+    floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
+    bounded = homes.join(floors, "vec_id", "left").withColumn("floor", F.greatest("floor", "kth"))
+    others = F.array_remove(_per_vector(reachable, pa.list_(pa.int64()), "floor"), F.col("cell"))
+    routes = materialize(bounded.withColumn("cell", others).drop("kth"))
+    further = cells.search(routes.withColumn("cell", F.explode("cell")))
+    return _best(at_home.union(further), search.k).select("query_id", "rank", "vec_id", "score")
+
+
+class _Cells:
+    """The vectors by `cell`. Each shard of a cell meets each block of that cell's visitors."""
+
+    def __init__(self, vectors: DataFrame, projection: Projection, search: Search) -> None:
+        self._vectors, self._projection, self._search = vectors, projection, search
+        self._shards = materialize(_portions(vectors, "shards", search.shard_rows))
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        projection, search = self._projection, self._search
+        blocks = _portions(visits, "blocks", search.block_queries)
+        portions = F.broadcast(materialize(blocks.join(self._shards, "cell")))
+
+        def deal(rows: DataFrame, own: str, other: str):
+            by_id = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s"))
+            dealt = rows.join(portions, "cell").withColumn(own, by_id)
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+            copied = dealt.withColumn(other, every).drop("shards", "blocks")
+            return copied.groupBy("cell", "width", "shard", "block")
+
+        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            found = []
+            if len(shard) and len(block):
+                index = ProjectedIndex(*_as_arrays(shard), projection, search.leaf_rows)
+                for first in range(0, len(block), _QUERIES_AT_ONCE):
+                    some = block.slice(first, _QUERIES_AT_ONCE)
+                    floors = some["floor"].to_numpy()
+                    found.append(index.search(*_as_arrays(some), floors, search.k))
+            return pa.Table.from_batches(map(pa.record_batch, found), pa.schema(_FOUND))
+
+        tasks = deal(self._vectors, "shard", "block").cogroup(deal(visits, "block", "shard"))
+        return _best(tasks.applyInArrow(search_shard, from_arrow_type(_FOUND)), search.k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -88,107 +142,46 @@ def _usable(rows: DataFrame) -> DataFrame:
     # Nulls sort first, and NaN sorts after infinity.
     lowest, highest = F.get(F.sort_array("embedding"), 0), F.array_max("embedding")
     usable = (lowest > -math.inf) & (highest < math.inf) & ((lowest != 0) | (highest != 0))
-    kept = typed.where(F.col("vec_id").isNotNull() & usable)
-    unique = kept.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    return materialize(unique.withColumn("width", F.array_size("embedding")))
+    return typed.where(F.col("vec_id").isNotNull() & usable)
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
+def _top_of_tree(vectors: DataFrame, count: int, projection: Projection, search: Search) -> KdTree:
+    depth = min((count // search.shard_rows).bit_length(), _MAX_DEPTH)
+    wanted = _SAMPLE_PER_CELL * 2**depth
+    sample = vectors.sample(wanted / max(count, wanted), seed=search.seed)
+    points = sample.select(_per_vector(projection.of_vectors, pa.list_(pa.float64()))).toArrow()
+    return KdTree(_matrix(points[0].combine_chunks(), search.projections), depth)
+
 
+def _portions(rows: DataFrame, name: str, size: int) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """By bisection on the series of the regularised incomplete gamma function."""
 
-    def below(value: float) -> float:
-        powers = degrees / 2 + np.arange(200 + int(value))
-        log_factorials = np.array([math.lgamma(power + 1) for power in powers])
-        return np.exp(powers * math.log(value / 2) - value / 2 - log_factorials).sum()
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    low, high = 0.0, 4.0 * degrees + 100
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if below(middle) < probability else (low, middle)
-    return high
 
+def _per_vector(function: Callable[..., Iterable], kind: pa.DataType, *more: str) -> Column:
+    """Apply a function of a matrix, and of `more` columns, to the embeddings of each length."""
 
-class ProjectedIndex:
-    """One shard's vectors in the leaves of a kd-tree over their projections.
+    @F.arrow_udf(from_arrow_type(kind))
+    def apply(*columns: pa.Array) -> pa.Array:
+        widths, results = columns[0].value_lengths().to_numpy(), {}
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            vectors, *others = (column.take(rows) for column in columns)
+            values = function(_matrix(vectors, width), *(other.to_numpy() for other in others))
+            results.update(zip(rows.tolist(), values))
+        return pa.array([results[row] for row in range(len(widths))], kind)
+
+    return apply("embedding", *more)
+
+
+def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = _matrix(rows["embedding"].combine_chunks(), rows["width"][0].as_py())
+    return rows["vec_id"].to_numpy(), vectors
 
-    The vectors are scaled into the unit ball and lifted onto the sphere by one more coordinate.
-    A unit query's squared distance to one of them is then 2 minus twice their inner product.
-    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search) -> None:
-        self._ids, self._vectors, self._k = ids, vectors, search.k
-        scaled = vectors / np.abs(vectors).max()
-        self._scaled = scaled / np.linalg.norm(scaled, axis=1).max()
-        lift = np.sqrt(np.maximum(0, 1 - (self._scaled**2).sum(axis=1)))
-        random = np.random.default_rng(search.seed)
-        self._directions = random.standard_normal((vectors.shape[1] + 1, search.projections))
-        points = np.column_stack([self._scaled, lift]) @ self._directions
-        self._leaves = _kd_leaves(points, np.arange(len(points)), search.leaf_rows)
-        self._lows = np.array([points[leaf].min(axis=0) for leaf in self._leaves])
-        self._highs = np.array([points[leaf].max(axis=0) for leaf in self._leaves])
-        self._stretch = chi_square_quantile(search.confidence, search.projections)
-        self.verified = 0
-
-    def search(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The query id, the vector id and the score of up to k neighbours of each query."""
-        units = queries / np.abs(queries).max(axis=1, keepdims=True)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        query, row = self._shortlist(ids, units)
-        # Summed in a fixed order, equal vectors score exactly alike in every shard.
-        score = np.zeros(len(row))
-        for axis in range(queries.shape[1]):
-            score += queries[query, axis] * self._vectors[row, axis]
-        order = np.lexsort((self._ids[row], -score, query))
-        best = order[_places_in_runs(query[order]) < self._k]
-        return ids[query[best]], self._ids[row[best]], score[best]
-
-    def _shortlist(self, ids: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query and row that are among the k best verified, give or take rounding.
-
-        All queries take their next leaves together, twice as many in each round, so that a leaf is
-        verified against its visitors in one matrix product.
-        """
-        points = (units @ self._directions[:-1])[:, None]
-        distances = ((points - np.clip(points, self._lows, self._highs)) ** 2).sum(axis=2)
-        rounds = np.log2(distances.argsort(axis=1).argsort(axis=1) + 1).astype(int)
-        kth_best = np.full(len(units), -np.inf)
-        kept = (np.empty(0, int), np.empty(0, int), np.empty(0))
-        for number in range(rounds.max() + 1):
-            horizon = self._stretch * (2 - 2 * kth_best + _ROUNDING)
-            visits = (rounds == number) & (distances <= horizon[:, None])
-            if not visits.any():
-                break
-            found = [kept]
-            for leaf in np.flatnonzero(visits.any(axis=0)):
-                visitors, rows = np.flatnonzero(visits[:, leaf]), self._leaves[leaf]
-                products = units[visitors] @ self._scaled[rows].T
-                self.verified += products.size
-                good = products >= kth_best[visitors, None] - _ROUNDING
-                visitor, row = np.nonzero(good & (ids[visitors, None] != self._ids[rows]))
-                found.append((visitors[visitor], rows[row], products[visitor, row]))
-            query, row, product = map(np.concatenate, zip(*found))
-            order = np.lexsort((-product, query))
-            kth = order[_places_in_runs(query[order]) == self._k - 1]
-            kth_best[query[kth]] = product[kth]
-            stays = product >= kth_best[query] - _ROUNDING
-            kept = (query[stays], row[stays], product[stays])
-        return kept[:2]
-
-
-def _kd_leaves(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> list[np.ndarray]:
-    """Halve the rows at the median of their widest axis, again and again."""
-    if len(rows) <= leaf_rows:
-        return [rows]
-    middle = len(rows) // 2
-    rows = rows[np.argpartition(points[rows, np.ptp(points[rows], axis=0).argmax()], middle)]
-    halves = (rows[:middle], rows[middle:])
-    return [leaf for half in halves for leaf in _kd_leaves(points, half, leaf_rows)]
-
-
-def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
-    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, width)

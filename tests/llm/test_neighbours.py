@@ -5,7 +5,9 @@ import math
 import numpy as np
 from pytest import approx
 
-from airlag.llm.neighbours import ProjectedIndex, Search, chi_square_quantile, nearest_neighbours
+from airlag.llm import neighbours
+from airlag.llm.neighbours import Search, nearest_neighbours
+from airlag.llm.projected_index import ProjectedIndex, chi_square_quantile, norms
 from tests.llm.support import documents
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -36,19 +38,38 @@ def test_recall_across_shards_with_unequal_lengths(spark):
     assert [row.score for row in found] == approx(exact, rel=1e-12)
 
 
-def test_the_stopping_test_spares_most_of_clustered_vectors():
+def clustered_vectors():
     random = np.random.default_rng(1)
     vectors = random.standard_normal((100, 48)).repeat(80, axis=0)
     vectors += 0.1 * random.standard_normal(vectors.shape)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    queries = np.arange(0, len(vectors), 50)
-    index = ProjectedIndex(np.arange(len(vectors)), vectors, Search())
-    query_ids, vec_ids, _ = index.search(queries, vectors[queries])
+    return vectors / norms(vectors)[:, None], np.arange(0, len(vectors), 50)
+
+
+def test_the_stopping_test_spares_most_of_clustered_vectors():
+    vectors, queries = clustered_vectors()
+    index = ProjectedIndex(np.arange(len(vectors)), vectors, Search().projection(1.0), 64)
+    found = index.search(queries, vectors[queries], np.full(len(queries), -np.inf), 20)
     expected = true_pairs(vectors, queries, 20)
-    assert len(expected & set(zip(query_ids, vec_ids))) >= 0.98 * len(expected)
+    assert len(expected & set(zip(found["query_id"], found["vec_id"]))) >= 0.98 * len(expected)
     assert index.verified < 0.1 * len(queries) * len(vectors)
 
 
+def test_a_query_in_a_cluster_travels_to_few_cells(spark, monkeypatch):
+    search_cells, visits = neighbours._Cells.search, []
+
+    def counting(cells, rows):
+        visits.append(rows.count())
+        return search_cells(cells, rows)
+
+    monkeypatch.setattr(neighbours._Cells, "search", counting)
+    vectors, queries = clustered_vectors()
+    table = documents(spark, enumerate(vectors.tolist()), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), Search(shard_rows=200))
+    expected = true_pairs(vectors, queries, 20)
+    assert len(expected & set(found.select("query_id", "vec_id").collect())) >= 0.98 * len(expected)
+    assert sum(visits) < 0.25 * 64 * len(queries)
+
+
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate([*unusable, [-math.inf, 1.0]], start=100), (None, [9.0, 9.0])]
