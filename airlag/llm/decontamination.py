@@ -9,7 +9,9 @@ document's words there are compared with it. Only DataFrame functions are used.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from airlag.sources.scratch import materialize
 
 # Digits, lower-case letters and all beyond ASCII. Java is 25 times slower on the negated class.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# Bounds a broadcast at some 250 MB. A larger benchmark takes more passes over the documents.
+_SHINGLES_PER_PASS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,16 @@ def find_contamination(
     Null and empty texts, in either table, have no words; texts of any length are read whole.
     Rows equal in id and text give one result, and a null `doc_id` is an id like any other. An
     item without an id hits words but is not listed. With no items, nothing is hit. Other columns
-    are ignored. While the benchmark's index is small enough to broadcast, no text is shuffled.
+    are ignored. Whatever the benchmark's size, only the matches leave their task.
     """
     tokens = materialize(_passage_tokens(benchmark, overlap))
     widths, longest = tokens.agg(F.collect_set("width"), F.max("length")).first()
     places = _shingle_places(documents, sorted(widths) or [1], longest or 1)
-    matches = join_lookup(places, _prefixes(tokens, places), ["shingle"], "left")
+    prefixes = _prefixes(tokens, places)
     # The first place stands in for a document without any match.
-    matches = matches.where(F.col("passage").isNotNull() | (F.col("place") == 0))
+    probes = (places.join(some, "shingle", "left") for some in _in_portions(prefixes))
+    probed = _stored_in_turn(probe.where("wanted OR place = 0") for probe in probes)
+    matches = join_lookup(probed, prefixes, ["shingle"], "left")
 
     start = F.col("place") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
@@ -144,16 +150,27 @@ def _shingle_places(documents: DataFrame, widths: list[int], reach: int) -> Data
     )
 
 
+def _in_portions(tokens: DataFrame) -> Iterator[DataFrame]:
+    """The distinct shingles in portions small enough to broadcast, one for each pass."""
+    shingles = tokens.select("shingle", F.lit(True).alias("wanted")).distinct()
+    passes = shingles.count() // _SHINGLES_PER_PASS + 1
+    return (F.broadcast(shingles.where(F.pmod("shingle", passes) == n)) for n in range(passes))
+
+
+def _stored_in_turn(passes: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, map(materialize, passes))
+
+
 def _prefixes(tokens: DataFrame, places: DataFrame) -> DataFrame:
-    """Each passage's rarest shingles, one more than an occurrence may miss."""
-    wanted = materialize(tokens.select("shingle").distinct())
-    counts = join_lookup(places.select("shingle"), wanted, ["shingle"]).groupBy("shingle").count()
+    """Of each passage's rarest shingles, one more than may be missed, those that occur at all."""
+    occurrences = (places.join(some, "shingle") for some in _in_portions(tokens))
+    counts = _stored_in_turn(found.groupBy("shingle").count() for found in occurrences)
     rarest_first = Window.partitionBy("item_id", "passage").orderBy(
         F.asc_nulls_first("count"), "shingle", "offset"
     )
     ranked = tokens.join(counts, "shingle", "left")
     ranked = ranked.withColumn("rank", F.row_number().over(rarest_first))
-    return materialize(ranked.where("rank <= may_miss + 1").drop("rank", "count"))
+    return materialize(ranked.where("rank <= may_miss + 1 AND count > 0").drop("rank", "count"))
 
 
 def _contains_passage(window: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from airlag.llm import decontamination
 from airlag.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from airlag.operators import joins
 from tests.llm.support import documents, edited, made_up_words
@@ -54,15 +55,17 @@ def made_up_tables():
 
 
 @pytest.mark.parametrize(
-    ("overlap", "broadcast_bytes"),
+    ("overlap", "large_benchmark"),
     [
-        (Overlap(), joins.BROADCAST_BYTES),
-        (Overlap(), 0),
-        (Overlap(passage_words=None, shingle_words=2, containment=0.75), joins.BROADCAST_BYTES),
+        (Overlap(), False),
+        (Overlap(), True),
+        (Overlap(passage_words=None, shingle_words=2, containment=0.75), False),
     ],
 )
-def test_hits_are_those_of_trying_every_place(spark, monkeypatch, overlap, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_hits_are_those_of_trying_every_place(spark, monkeypatch, overlap, large_benchmark):
+    if large_benchmark:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(decontamination, "_SHINGLES_PER_PASS", 10)
     texts, items = made_up_tables()
     found = find_contamination(documents(spark, texts), documents(spark, items, ITEMS), overlap)
     for row, (_, text) in zip(sorted(found.collect()), texts, strict=True):
