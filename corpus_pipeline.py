@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+All but the last return the columns that they are given, extra ones included, and no documents give
+no rows. Texts of any length are read whole. Each stage's operator says how it breaks ties.
 """
 
 from __future__ import annotations
@@ -21,12 +23,15 @@ from airlag.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects as junk or toxic."""
+    """Drop what the co-trained classifier rejects as junk or toxic, and null or blank texts."""
     return co_train(docs, read_corpus_table(spark, sf_dir, "labels"), CO_TRAINING).accepted(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines. A document that this leaves blank goes."""
+    """Keep one of each group of similar lines. A document that this leaves blank goes.
+
+    Null and empty texts pass unchanged, and repeated rows are all rewritten alike.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
@@ -39,17 +44,26 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80% alike."""
+    """Keep one of each group of documents whose five-word shingles are at least 80% alike.
+
+    Null and empty texts stay. Rows without an id go, and of rows that share one, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    All other rows stay as they are, whether null, empty or repeated.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end token alone.
+    """
     return pack_pieces(training_pieces(docs), PACKING)
 
 
