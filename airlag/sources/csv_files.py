@@ -212,7 +212,7 @@ class HeadedCsv:
 
     def _read_headers(self, required: Sequence[str]) -> DataFrame:
         firsts = _first_of_each_task(self._lines_by_block(_WHOLE_FILES)).where("is_header")
-        headers = in_session(firsts, self._spark).repartition("file_path")
+        headers = in_session(firsts, self._spark).distinct()
         wanted = constant(self._wanted, "array<string>")
         named = headers.withColumns({"names": header_names(F.col("line")), "wanted": wanted})
         # Spark gives paths as URIs, in which a plus sign stands for itself.
