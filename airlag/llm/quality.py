@@ -76,13 +76,13 @@ class QualityModel:
         kept, null metadata is a value like any other, and long texts are read whole. Each row is
         scored by itself, without a shuffle; old columns of the added names are replaced.
         """
-        return documents.withColumns(self._verdicts())
+        return documents.withColumns(self._decisions())
 
     def accepted(self, documents: DataFrame) -> DataFrame:
         """The rows, unchanged, that `score` would keep."""
-        return documents.where(self._verdicts()["keep"])
+        return documents.where(self._decisions()["keep"])
 
-    def _verdicts(self) -> dict[str, Column]:
+    def _decisions(self) -> dict[str, Column]:
         wanted, judges = self.training.wanted, self.judges
         labels = list(wanted)
 
