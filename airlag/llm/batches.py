@@ -90,17 +90,19 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Remembers what `compute` gave for the words of a task, up to a bounded number of them."""
+    """Remembers the results for a bounded number of a task's words.
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 750_000) -> None:
-        self._compute = compute
+    It holds no reference back to its owner, so its memory is freed the moment that the task ends.
+    """
+
+    def __init__(self, limit: int = 750_000) -> None:
         self._limit = limit
         self._known: dict = {}
 
-    def __call__(self, words: pa.Array) -> Sequence:
+    def lookup(self, words: pa.Array, compute: Callable[[list], Iterable]) -> Sequence:
         if len(self._known) > self._limit:
             self._known.clear()
         spellings = words.to_numpy(zero_copy_only=False).tolist()
         missing = [word for word in spellings if word not in self._known]
-        self._known.update(zip(missing, self._compute(missing), strict=True))
+        self._known.update(zip(missing, compute(missing), strict=True))
         return list(map(self._known.__getitem__, spellings))

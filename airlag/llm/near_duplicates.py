@@ -176,6 +176,8 @@ def candidate_buckets(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
         ~sum(symbol << place * SYMBOL_BITS for place in errors)
         for errors in combinations(range(CHUNK_SYMBOLS), resemblance.chunk_errors)
     ]
+    # Each row becomes over a hundred, so the tasks get fewer rows than their bytes would suggest.
+    sets = sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     chunks = sets.select("node", "copies", F.posexplode("signature").alias("number", "chunk"))
     blanked = chunks.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     bucket = F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask")))

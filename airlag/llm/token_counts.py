@@ -65,7 +65,7 @@ class _Counter:
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._has_bytes = model.is_byte(model.piece_to_id("<0x00>"))
-        self._counts = Memo(lambda stretches: map(self._viterbi, stretches))
+        self._counts = Memo()
 
         # Every path breaks between two bytes that no piece has side by side. Only breaks before a
         # known ASCII character are used, so neither a character nor a run of unknowns is split.
@@ -85,8 +85,8 @@ class _Counter:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        counts = np.array(self._counts(stretches.dictionary), np.int64)
-        by_stretch = counts[stretches.indices.to_numpy()]
+        counts = self._counts.lookup(stretches.dictionary, lambda new: map(self._viterbi, new))
+        by_stretch = np.array(counts, np.int64)[stretches.indices.to_numpy()]
         return pa.array(sums_between(by_stretch, np.searchsorted(cuts, bounds)))
 
     def _viterbi(self, text: str) -> int:

@@ -40,6 +40,8 @@ def tokenize_into_pieces(
             for rows in chunk_ranges(batch["text"]):
                 encoded = encoder.encode(batch["text"][rows])
                 yield _cut(batch["doc_id"][rows], encoded, end_id, max_tokens)
+        # The worker outlives the task, and would sit on the freed buffers while other stages run.
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(documents["doc_id"].cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(
@@ -62,13 +64,14 @@ class _Encoder:
         if tokenizer.pre_tokenizer is not None and np.array_equal(self._ids(probe), by_word):
             self._breaks = _punctuation_breaks(tokenizer)
             tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
-            self._word_ids = Memo(self._encode_words)
+            self._word_ids = Memo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._word_ids is None:
             return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()])
         words = split_words(self._spaced_at_breaks(texts))
-        ids = pa.array(self._word_ids(words.vocabulary), pa.large_binary()).take(words.codes)
+        distinct = self._word_ids.lookup(words.vocabulary, self._encode_words)
+        ids = pa.array(distinct, pa.large_binary()).take(words.codes)
         by_text = pa.LargeListArray.from_arrays(words.bounds, ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
