@@ -128,8 +128,8 @@ def test_a_take_off_knows_only_what_was_reported_before_it(spark):
         return None if hour is None else FEED_START + timedelta(hours=hour)
 
     # Flight 0 takes off at hour 10. The others: id, take-off, report, departure delay.
-    flown = [(0, 10, 9, "50"), (1, 7, 7, "4"), (2, 6.9, 7, "99"), (3, 9, 10, "99"), (4, 8, 8, "NA")]
-    flown += [(5, 8, 9, "8"), (6, None, 1, "99")]
+    flown = [(0, 10, 9, "50"), (1, 7, 7, "4"), (2, 6.9, 7, "1e30"), (3, 9, 10, "99")]
+    flown += [(4, 8, 8, "NA"), (5, 8, 9, "8"), (6, None, 1, "99")]
     departures = [
         flight(key, depdelay=delay) | {"takeoff_at": at(hour), "reported_at": at(reported)}
         for key, hour, reported, delay in flown
