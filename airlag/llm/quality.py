@@ -135,6 +135,8 @@ def co_train(
         for number in range(training.rounds if judges else 0):
             handed.append(_confident_guesses(views, known, judges, training, number))
             judges = _fit_judges(sample, handed, training)
+    del sample, handed
+    pa.default_memory_pool().release_unused()
     return QualityModel(training, judges)
 
 
@@ -196,7 +198,7 @@ def _fit_judge(truth: pa.Table, guesses: list[pa.Table]) -> Judge:
     classifiers, held_out, received = {}, {}, {}
     for view in _VIEWS:
         taught = [table.filter(pc.field("teacher") != view) for table in guesses]
-        rows = pa.concat_arrays([table[view].combine_chunks() for table in (truth, *taught)])
+        rows = pa.chunked_array([part for table in (truth, *taught) for part in table[view].chunks])
         labels = np.concatenate([table["guess"].to_numpy() for table in (truth, *taught)])
         classifiers[view], held_out[view] = fit_calibrated(rows, labels, len(truth))
         received[view] = len(rows) - len(truth)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,6 +16,11 @@ _MAX_TOKENS = 128
 _MIN_EVIDENCE = 19.5
 _MAX_DEVIATIONS = 5.0
 _FOLDS = 3
+# Tokens are read by slices of rows and counted by parts of their range, to keep work arrays small.
+_ROWS_AT_ONCE = 512
+_PARTS = 4
+
+View = pa.Array | pa.ChunkedArray
 
 
 @dataclass(frozen=True)
@@ -26,16 +32,18 @@ class ViewClassifier:
     tokens: np.ndarray
     weights: np.ndarray | None = None
 
-    def logits(self, view: pa.Array) -> np.ndarray:
+    def logits(self, view: View) -> np.ndarray:
         return linear(self.features(view), self.weights)
 
-    def features(self, view: pa.Array) -> np.ndarray:
+    def features(self, view: View) -> np.ndarray:
+        count = len(self.center)
+        features = np.zeros((len(view), count + len(self.tokens)))
         standard = (_measures(view) - self.center) / self.scale
-        tokens, rows = _tokens(view)
-        columns = pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()
-        present = np.zeros((len(view), len(self.tokens)))
-        present[rows[columns >= 0], columns[columns >= 0]] = 1
-        return np.hstack([standard.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS), present])
+        features[:, :count] = standard.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        for tokens, rows in _tokens(view):
+            columns = pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()
+            features[rows[columns >= 0], count + columns[columns >= 0]] = 1
+        return features
 
 
 def linear(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -48,7 +56,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_calibrated(
-    view: pa.Array, labels: np.ndarray, trusted: int
+    view: View, labels: np.ndarray, trusted: int
 ) -> tuple[ViewClassifier, np.ndarray]:
     """Fit all rows, and calibrate on the first `trusted`, each scored by a fit that lacked it.
 
@@ -59,10 +67,9 @@ def fit_calibrated(
     for fold in range(_FOLDS):
         absent = (places % _FOLDS == fold) & (places < trusted)
         if absent.any() and not absent.all():
-            fitted = _fit(view.filter(~absent), labels[~absent])
-            held_out[absent[:trusted], 0] = fitted.logits(view.filter(absent))
+            held_out[absent[:trusted], 0] = _fit(view, labels, ~absent).logits(view)[absent]
     calibration = fit_calibration(held_out, labels[:trusted])
-    classifier = _fit(view, labels)
+    classifier = _fit(view, labels, places >= 0)
     weights = classifier.weights * calibration[0]
     weights[-1] += calibration[1]
     return replace(classifier, weights=weights), linear(held_out, calibration)
@@ -75,11 +82,13 @@ def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return _fit_logistic(logits, softened, ridge=1.0)
 
 
-def _fit(view: pa.Array, labels: np.ndarray) -> ViewClassifier:
-    measures = _measures(view)
+def _fit(view: View, labels: np.ndarray, chosen: np.ndarray) -> ViewClassifier:
+    measures = _measures(view)[chosen]
     scale = np.maximum(measures.std(axis=0), 0.01)
-    unfitted = ViewClassifier(measures.mean(axis=0), scale, _telling_tokens(view, labels))
-    return replace(unfitted, weights=_fit_logistic(unfitted.features(view), labels, ridge=0.5))
+    tokens = _telling_tokens(view, chosen & (labels == 1), chosen)
+    unfitted = ViewClassifier(measures.mean(axis=0), scale, tokens)
+    weights = _fit_logistic(unfitted.features(view)[chosen], labels[chosen], ridge=0.5)
+    return replace(unfitted, weights=weights)
 
 
 def _fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
@@ -105,31 +114,43 @@ def _fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np
     return weights
 
 
-def _telling_tokens(view: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The tokens whose presence depends most on the label, by the G-test."""
-    tokens, rows = _tokens(view)
-    distinct, present = np.unique(tokens, return_counts=True)
-    of_ones, counts = np.unique(tokens[labels[rows] == 1], return_counts=True)
-    ones = np.zeros(len(distinct))
-    ones[np.searchsorted(distinct, of_ones)] = counts
+def _telling_tokens(view: View, ones: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The tokens whose presence in the chosen rows depends most on the label, by the G-test."""
+
+    def counted(among: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+        found = [tokens[among[rows] & (tokens % _PARTS == part)] for tokens, rows in _tokens(view)]
+        return np.unique(np.concatenate(found), return_counts=True)
 
     def likelihood(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
         parts = (hits, total - hits)
         return sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in parts)
 
-    split = likelihood(ones, present) + likelihood(labels.sum() - ones, len(labels) - present)
-    evidence = 2 * (split - likelihood(labels.sum(), len(labels)))
-    telling = np.flatnonzero(evidence >= _MIN_EVIDENCE)
-    return distinct[telling[np.argsort(-evidence[telling], kind="stable")[:_MAX_TOKENS]]]
+    telling = []
+    for part in range(_PARTS):
+        (distinct, present), (of_ones, counts) = counted(chosen, part), counted(ones, part)
+        hits = np.zeros(len(distinct))
+        hits[np.searchsorted(distinct, of_ones)] = counts
+        split = likelihood(hits, present) + likelihood(ones.sum() - hits, chosen.sum() - present)
+        evidence = 2 * (split - likelihood(ones.sum(), chosen.sum()))
+        telling += zip(-evidence[evidence >= _MIN_EVIDENCE], distinct[evidence >= _MIN_EVIDENCE])
+    return np.array([token for _, token in sorted(telling)[:_MAX_TOKENS]], np.uint32)
+
+
+def _slices(view: View) -> Iterator[pa.Array]:
+    for chunk in view.chunks if isinstance(view, pa.ChunkedArray) else [view]:
+        yield from (chunk.slice(at, _ROWS_AT_ONCE) for at in range(0, len(chunk), _ROWS_AT_ONCE))
 
 
-def _measures(view: pa.Array) -> np.ndarray:
-    return view.field("measures").flatten().to_numpy().reshape(len(view), -1).astype(float)
+def _measures(view: View) -> np.ndarray:
+    values = [rows.field("measures").flatten().to_numpy() for rows in _slices(view)]
+    return np.concatenate(values, dtype=float).reshape(len(view), -1)
 
 
-def _tokens(view: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens, and the row of each."""
-    data, bounds = raw_bytes(view.field("tokens"))
-    tokens = np.frombuffer(data, np.uint32)
-    rows = np.arange(len(view), dtype=np.int32)
-    return tokens, np.repeat(rows, np.diff(bounds) // tokens.itemsize)
+def _tokens(view: View) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of some rows at a time, and the row of each."""
+    first = 0
+    for rows in _slices(view):
+        data, bounds = raw_bytes(rows.field("tokens"))
+        tokens = np.frombuffer(data, np.uint32)
+        yield tokens, np.repeat(first + np.arange(len(rows)), np.diff(bounds) // tokens.itemsize)
+        first += len(rows)
