@@ -13,6 +13,7 @@ def start_session(folder: Path) -> SparkSession:
     """A session far from UTC, in which generated code that does not compile is an error."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
