@@ -18,6 +18,7 @@ from airlag.sources.scratch import materialize, materialize_steps
 
 _CHARACTER_BYTES = 4
 _RANK_BITS = 25
+# A power of two, so that an offset within the row can be OR-ed onto its start.
 _SHINGLES_PER_ROW = 8
 
 
@@ -63,50 +64,59 @@ class LineResemblance:
         return parity_allows(left, right, self.parity_words, self.threshold)
 
     def signatures(self, lines: DataFrame) -> DataFrame:
-        """One-permutation MinHash (Li, Owen and Zhang, 2012) of each distinct line with a shingle.
+        """Each distinct line with a shingle: its `node`, its `copies`, and a hash of each band.
 
-        A shingle's hash names its bin and its rank there. A line has the `minima` of the bins that
-        it fills, those bins as the bits of `filled`, and its number of `copies`.
+        A band's bins lie far apart, and an empty bin borrows the value of the next filled one.
+        """
+        bins = range(self.bands * self.band_rows)
+        wrapped = f"coalesce({', '.join(f'minimum{n}' for n in bins)}) AS value{len(bins)}"
+        values = (f"coalesce(minimum{n}, value{n + 1}) AS value{n}" for n in reversed(bins))
+        bands = (
+            F.xxhash64(F.lit(band), *(f"value{n}" for n in bins[band :: self.bands])).alias(name)
+            for band, name in enumerate(self.band_names)
+        )
+        dense = self._bin_minima(lines).selectExpr("node", "copies", wrapped, *values)
+        return dense.select("node", "copies", *bands)
+
+    def band_entries(self, signatures: DataFrame) -> DataFrame:
+        """A `bucket` for each band of each signature."""
+        bucket = F.explode(F.array(*self.band_names)).alias("bucket")
+        return signatures.select(bucket, "node", "copies")
+
+    @property
+    def band_names(self) -> list[str]:
+        return [f"band{band}" for band in range(self.bands)]
+
+    def _bin_minima(self, lines: DataFrame) -> DataFrame:
+        """One-permutation MinHash (Li, Owen and Zhang, 2012): a hash is a bin and a rank there.
 
         Shingles exist only inside the generated loop that feeds the partial aggregate, several to
         a row, since finding a row's group costs more than hashing. They are cut from UTF-32, where
-        a character's place is found without reading those before it.
+        a character's place is found without reading those before it. That loop uses bit operations
+        where it can, as they need no overflow checks.
         """
         bins, width = self.bands * self.band_rows, self.shingle_characters * _CHARACTER_BYTES
         offsets = range(0, _SHINGLES_PER_ROW * _CHARACTER_BYTES, _CHARACTER_BYTES)
-        names, last = [f"hash{offset}" for offset in offsets], f"length(bytes) - {width - 1}"
-        shingles = (f"substring(bytes, least(start + {at}, {last}), {width})" for at in offsets)
-        hashes = map(f"int((xxhash64({{}}) >>> 32) * {bins} >> {32 - _RANK_BITS})".format, shingles)
+        names = [f"hash{offset}" for offset in offsets]
+        shingles = (f"substring(bytes, least(start | {at}, last), {width})" for at in offsets)
+        hashes = map(f"(xxhash64({{}}) >>> 32) * {bins} >> {32 - _RANK_BITS}".format, shingles)
         hashed = (
             lines.where(self.has_shingle("line"))
             .selectExpr("node", "encode(line, 'UTF-32') AS bytes")
-            .selectExpr("*", f"explode(sequence(1, {last}, {offsets.stop})) AS start")
+            .selectExpr("*", f"length(bytes) - {width - 1} AS last")
+            .selectExpr("*", f"explode(sequence(1, last, {offsets.stop})) AS start")
             .selectExpr("node", "start", *map("{} AS {}".format, hashes, names))
             .withColumn("bins", F.expr(" | ".join(f"(1L << ({n} >> {_RANK_BITS}))" for n in names)))
         )
 
-        def minimum(number: int) -> str:
+        def minimum(number: int) -> Column:
             # The XOR clears the bin's own number, which makes its shingles the smallest of the row.
-            ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}" for name in names)
-            rank = f"min(least({1 << _RANK_BITS}, {ranks})) FILTER (WHERE bins & {1 << number} > 0)"
-            return f"coalesce({rank}, -1)"
-
-        return hashed.groupBy("node").agg(
-            F.expr(f"array_remove(array({', '.join(map(minimum, range(bins)))}), -1) AS minima"),
-            F.expr("bit_or(bins) AS filled"),
-            F.expr("count_if(start = 1) AS copies"),
-        )
-
-    def band_entries(self, signatures: DataFrame) -> DataFrame:
-        """A `bucket` for each band. Its bins lie far apart, and an empty one borrows the next."""
-
-        def value(row: int) -> str:
-            filled_before = f"bit_count(filled & ((1L << (band + {row * self.bands})) - 1))"
-            return f"get(minima, {filled_before} % size(minima))"
+            ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}L" for name in names)
+            smallest = f"min(least({1 << _RANK_BITS}L, {ranks}))"
+            return F.expr(f"{smallest} FILTER (WHERE bins & {1 << number}L != 0) minimum{number}")
 
-        bucket = f"xxhash64(band, {', '.join(map(value, range(self.band_rows)))}) AS bucket"
-        banded = signatures.withColumn("band", F.explode(F.lit(list(range(self.bands)))))
-        return banded.selectExpr(bucket, "node", "copies")
+        copies = F.expr("count(*) FILTER (WHERE start = 1) AS copies")
+        return hashed.groupBy("node").agg(copies, *map(minimum, range(bins)))
 
     def has_shingle(self, line: str) -> Column:
         return F.substring(line, self.shingle_characters, 1) != ""
