@@ -31,8 +31,11 @@ class Similarity(Protocol):
     def elements(self, item: Column) -> Column:
         """An item's distinct elements."""
 
+    def prepared(self, item: Column) -> Column:
+        """What `linked` reads of an item. It is worked out once, however often it is read."""
+
     def linked(self, left: Column, right: Column) -> Column:
-        """The exact test of two items."""
+        """The exact test of two prepared items."""
 
     def sketches(self, items: DataFrame) -> DataFrame:
         """A `sketch` of fixed size for each `node`."""
@@ -119,10 +122,11 @@ def _in_order(a: str, b: str, smaller: str, larger: str) -> tuple[Column, Column
 
 def _tested(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     others = items.select(F.col("node").alias("other"), F.col("item").alias("other_item"))
-    linked = similarity.linked(F.col("item"), F.col("other_item")).alias("linked")
+    sides = {side: similarity.prepared(F.col(side)) for side in ("item", "other_item")}
+    prepared = pairs.join(items, "node").join(others, "other").withColumns(sides)
+    linked = similarity.linked(*map(F.col, sides)).alias("linked")
     # Stored before it is filtered, the test is not copied into the joins and worked out again.
-    tested = pairs.join(items, "node").join(others, "other").select(*pairs.columns, linked)
-    return materialize(tested, release_shuffles=True)
+    return materialize(prepared.select(*pairs.columns, linked), release_shuffles=True)
 
 
 def _unsettled(

@@ -39,13 +39,16 @@ class HashedSets(ABC):
 
         return listed(item["text"])
 
+    def prepared(self, item: Column) -> Column:
+        return item["text"]
+
     def linked(self, left: Column, right: Column) -> Column:
         @F.arrow_udf(from_arrow_type(_OVERLAP))
         def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
             pairs = map(_overlap, self.shingle_sets(texts), self.shingle_sets(others))
             return pa.array(list(pairs), _OVERLAP)
 
-        sizes = overlap(left["text"], right["text"])
+        sizes = overlap(left, right)
         return reaches(sizes["common"], sizes["union"], self.threshold)
 
     def sketches(self, items: DataFrame) -> DataFrame:

@@ -41,13 +41,22 @@ class LineResemblance:
             raise ValueError("a signature has at most 63 values")
 
     def elements(self, item: Column) -> Column:
-        shingle = f"(?s)(?=(.{{{self.shingle_characters}}}))."
-        return F.array_distinct(F.regexp_extract_all(item["text"], F.lit(shingle), 1))
+        """The 64-bit hashes of a line's distinct shingles."""
+        width = self.shingle_characters * _CHARACTER_BYTES
+
+        def hashes(encoded: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.length(encoded) - width + 1, F.lit(_CHARACTER_BYTES))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
+
+        # Bound to a lambda's argument, the line is encoded once and not copied for each shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(item["text"], "UTF-32")), hashes)[0])
+
+    def prepared(self, item: Column) -> Column:
+        return self.elements(item)
 
     def linked(self, left: Column, right: Column) -> Column:
-        ours, theirs = self.elements(left), self.elements(right)
-        own = F.array_size(F.array_except(ours, theirs))
-        return reaches(F.array_size(ours) - own, F.array_size(theirs) + own, self.threshold)
+        union = F.array_size(F.array_union(left, right))
+        return reaches(F.array_size(left) + F.array_size(right) - union, union, self.threshold)
 
     def sketches(self, items: DataFrame) -> DataFrame:
         shingle = F.explode(self.elements(F.col("item"))).alias("shingle")
@@ -127,9 +136,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Rewrite `text` so that each group of similar lines stays once; add `n_lines`, `n_removed`.
 
-    Lines end at line feeds and compare as written. Equal lines are known by a 64-bit hash, and one
-    shorter than a shingle matches only its equals. The line that stays is the first of the smallest
-    `doc_id`, with null ids last.
+    Lines end at line feeds and compare as written. Lines and shingles are known by 64-bit hashes,
+    and a line shorter than a shingle matches only its equals. The line that stays is the first of
+    the smallest `doc_id`, with null ids last.
 
     Blank lines all stay. A null text stays null and has no lines, and long texts and lines are read
     whole. Rows equal in id and text are one document and get one and the same result. No rows give

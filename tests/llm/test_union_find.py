@@ -28,6 +28,9 @@ class Near:
     def elements(self, item):
         return F.sequence(item, item + 26)
 
+    def prepared(self, item):
+        return item
+
     def linked(self, left, right):
         return F.abs(left - right) <= 3
 
