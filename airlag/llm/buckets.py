@@ -9,6 +9,7 @@ bucket, as shared boilerplate makes them do, those with too much content of thei
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from typing import Protocol
 
@@ -89,15 +90,15 @@ def reaches(common: Column, union: Column, threshold: float) -> Column:
     return common.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
 
 
-def parity_allows(left: Column, right: Column, words: int, threshold: float) -> Column:
-    """Whether two sets can reach a Jaccard threshold, by their `size` and `parity` bitmaps.
+def parity_allows(
+    left: Column, right: Column, words: Callable[[Column], list[Column]], threshold: float
+) -> Column:
+    """Whether two sets can reach a Jaccard threshold, by their `size` and their bitmaps' `words`.
 
     Each element flips one bit, so no more bits differ than elements do. This is the bitmap filter
     of Sandes et al. (2020).
     """
-    flipped = sum(
-        F.bit_count(left["parity"][word].bitwiseXOR(right["parity"][word])) for word in range(words)
-    )
+    flipped = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(words(left), words(right)))
     sizes = (left["size"], right["size"])
     # With d elements apart, the similarity is (total - d) / (total + d). The 1 covers rounding.
     allowed = (sizes[0] + sizes[1]) * ((1 - threshold) / (1 + threshold)) + 1

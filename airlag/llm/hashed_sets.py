@@ -63,7 +63,10 @@ class HashedSets(ABC):
         return items.select("node", sketch.dropFields("text").alias("sketch"))
 
     def may_link(self, left: Column, right: Column) -> Column:
-        return parity_allows(left, right, self.parity_words, self.threshold)
+        def words(sketch: Column) -> list[Column]:
+            return [sketch["parity"][word] for word in range(self.parity_words)]
+
+        return parity_allows(left, right, words, self.threshold)
 
 
 def _parity(hashes: np.ndarray, words: int) -> tuple[int, np.ndarray]:

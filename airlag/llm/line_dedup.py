@@ -63,14 +63,17 @@ class LineResemblance:
         bit = F.pmod(F.xxhash64("shingle"), F.lit(64 * self.parity_words)).cast("int").alias("bit")
         flips = items.select("node", shingle).select("node", bit)
         words = [
-            F.expr(f"coalesce(bit_xor(1L << bit) FILTER (WHERE bit >> 6 = {word}), 0)")
+            F.expr(f"coalesce(bit_xor(1L << bit) FILTER (WHERE bit >> 6 = {word}), 0) word{word}")
             for word in range(self.parity_words)
         ]
-        sketch = F.struct(F.count("*").alias("size"), F.array(*words).alias("parity"))
+        sketch = F.struct(F.count("*").alias("size"), *words)
         return flips.groupBy("node").agg(sketch.alias("sketch"))
 
     def may_link(self, left: Column, right: Column) -> Column:
-        return parity_allows(left, right, self.parity_words, self.threshold)
+        def words(sketch: Column) -> list[Column]:
+            return [sketch[f"word{word}"] for word in range(self.parity_words)]
+
+        return parity_allows(left, right, words, self.threshold)
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Each distinct line with a shingle: its `node`, its `copies`, and a hash of each band.
