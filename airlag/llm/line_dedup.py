@@ -7,6 +7,7 @@ Jaccard similarity confirms them, and union-find groups the lines. Each group ke
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,14 +81,14 @@ class LineResemblance:
 
         A band's bins lie far apart, and an empty bin borrows the value of the next filled one.
         """
-        bins = range(self.bands * self.band_rows)
-        wrapped = f"coalesce({', '.join(f'minimum{n}' for n in bins)}) AS value{len(bins)}"
-        values = (f"coalesce(minimum{n}, value{n + 1}) AS value{n}" for n in reversed(bins))
+        bins = [f"minimum{number}" for number in range(self.bands * self.band_rows)]
+        dense = self._bin_minima(lines).withColumn(bins[-1], F.coalesce(bins[-1], *bins))
+        for following, name in pairwise(reversed(bins)):
+            dense = dense.withColumn(name, F.coalesce(name, following))
         bands = (
-            F.xxhash64(F.lit(band), *(f"value{n}" for n in bins[band :: self.bands])).alias(name)
+            F.xxhash64(F.lit(band), *bins[band :: self.bands]).alias(name)
             for band, name in enumerate(self.band_names)
         )
-        dense = self._bin_minima(lines).selectExpr("node", "copies", wrapped, *values)
         return dense.select("node", "copies", *bands)
 
     def band_entries(self, signatures: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from airlag.llm.line_dedup import LineResemblance, remove_repeated_lines
@@ -63,6 +65,43 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, resemblance):
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(whole) - 1))
 
 
+def plain_band_hashes(line: str, bands: int, band_rows: int) -> list[int]:
+    spark_seed, bins, minima = 42, bands * band_rows, {}
+    for shingle in shingles(line, 10):
+        hashed = xxhash.xxh64_intdigest("".join(shingle).encode("utf-32-be"), spark_seed)
+        number, rank = divmod((hashed >> 32) * bins >> 7, 2**25)
+        minima[number] = min(rank, minima.get(number, rank))
+    values = [minima[min(minima, key=lambda filled: (filled - n) % bins)] for n in range(bins)]
+    keys = [xxhash.xxh64_intdigest(struct.pack("<i", band), spark_seed) for band in range(bands)]
+    for n, value in enumerate(values):
+        keys[n % bands] = xxhash.xxh64_intdigest(struct.pack("<q", value), keys[n % bands])
+    return keys
+
+
+@pytest.mark.parametrize(("bands", "band_rows"), [(10, 4), (21, 3), (1, 1)])
+def test_signatures_equal_a_plain_minhash(spark, bands, band_rows):
+    text = "😀" + " ".join(made_up_words(random.Random(2), 400))
+    lines = {length: text[:length] for length in (9, 10, 11, 17, 18, 19, 60, 1500)}
+    rows = local_frame(spark, [*lines.items(), (60, lines[60])], "node bigint, line string")
+    signed = LineResemblance(bands=bands, band_rows=band_rows).signatures(rows).collect()
+    assert {node: (copies, [key % 2**64 for key in keys]) for node, copies, *keys in signed} == {
+        node: (1 + (node == 60), plain_band_hashes(line, bands, band_rows))
+        for node, line in lines.items()
+        if node >= 10
+    }
+
+
+@both_forms
+def test_the_exact_test_is_sharp_and_counts_a_repeated_shingle_once(spark, resemblance):
+    # The whole line has 100 distinct shingles.
+    whole = "".join(map(chr, range(0x1F300, 0x1F300 + 109)))
+    pairs = [(whole, whole[:89], True), (whole, whole[:88], False), ("ab" * 6, "ab" * 500, True)]
+    rows = local_frame(spark, pairs, "a string, b string, expected boolean")
+    sides = (resemblance.prepared(F.struct(F.col(side).alias("text"))) for side in "ab")
+    tested = rows.select("a", "b", resemblance.linked(*sides)).collect()
+    assert sorted(tested) == sorted(pairs)
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a\nz"), (2, "a\nb"), (2, "a\nb"), (7, "b\nc\nc")]
     given = documents(spark, rows).withColumn("n_removed", F.lit("old"))
