@@ -6,8 +6,8 @@ Jaccard similarity confirms them, and union-find groups the lines. Each group ke
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from airlag.llm.union_find import find
 from airlag.sources.scratch import materialize, materialize_steps
 
 _CHARACTER_BYTES = 4
-_RANK_BITS = 25
+_RANK_MASK = 2**32 - 1
 # A power of two, so that an offset within the row can be OR-ed onto its start.
 _SHINGLES_PER_ROW = 8
 
@@ -38,8 +38,6 @@ class LineResemblance:
         counts = (self.shingle_characters, self.bands, self.band_rows)
         if min(counts) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("counts must be positive, and the threshold above 0 and at most 1")
-        if self.bands * self.band_rows >= 64:
-            raise ValueError("a signature has at most 63 values")
 
     def elements(self, item: Column) -> Column:
         """The 64-bit hashes of a line's distinct shingles."""
@@ -79,17 +77,15 @@ class LineResemblance:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Each distinct line with a shingle: its `node`, its `copies`, and a hash of each band.
 
-        A band's bins lie far apart, and an empty bin borrows the value of the next filled one.
+        Every minimum has a permutation of its own, so bands fail independently of each other,
+        however few shingles a line has.
         """
-        bins = [f"minimum{number}" for number in range(self.bands * self.band_rows)]
-        dense = self._bin_minima(lines).withColumn(bins[-1], F.coalesce(bins[-1], *bins))
-        for following, name in pairwise(reversed(bins)):
-            dense = dense.withColumn(name, F.coalesce(name, following))
+        minima = [f"minimum{number}" for number in range(self.bands * self.band_rows)]
         bands = (
-            F.xxhash64(F.lit(band), *bins[band :: self.bands]).alias(name)
+            F.xxhash64(F.lit(band), *minima[band :: self.bands]).alias(name)
             for band, name in enumerate(self.band_names)
         )
-        return dense.select("node", "copies", *bands)
+        return self._minima(lines).select("node", "copies", *bands)
 
     def band_entries(self, signatures: DataFrame) -> DataFrame:
         """A `bucket` for each band of each signature."""
@@ -100,36 +96,40 @@ class LineResemblance:
     def band_names(self) -> list[str]:
         return [f"band{band}" for band in range(self.bands)]
 
-    def _bin_minima(self, lines: DataFrame) -> DataFrame:
-        """One-permutation MinHash (Li, Owen and Zhang, 2012): a hash is a bin and a rank there.
+    @property
+    def multipliers(self) -> list[int]:
+        """Odd factors, each of which permutes the 32-bit hashes. Products fit a signed long."""
+        draws = random.Random(0)
+        return [draws.getrandbits(31) | 1 for _ in range(self.bands * self.band_rows)]
+
+    def _minima(self, lines: DataFrame) -> DataFrame:
+        """The least shingle hash under each permutation. Hashes are odd, as 0 would win them all.
 
         Shingles exist only inside the generated loop that feeds the partial aggregate, several to
         a row, since finding a row's group costs more than hashing. They are cut from UTF-32, where
         a character's place is found without reading those before it. That loop uses bit operations
         where it can, as they need no overflow checks.
         """
-        bins, width = self.bands * self.band_rows, self.shingle_characters * _CHARACTER_BYTES
+        width = self.shingle_characters * _CHARACTER_BYTES
         offsets = range(0, _SHINGLES_PER_ROW * _CHARACTER_BYTES, _CHARACTER_BYTES)
         names = [f"hash{offset}" for offset in offsets]
         shingles = (f"substring(bytes, least(start | {at}, last), {width})" for at in offsets)
-        hashes = map(f"(xxhash64({{}}) >>> 32) * {bins} >> {32 - _RANK_BITS}".format, shingles)
+        hashes = map("(xxhash64({}) >>> 32) | 1".format, shingles)
         hashed = (
             lines.where(self.has_shingle("line"))
             .selectExpr("node", "encode(line, 'UTF-32') AS bytes")
             .selectExpr("*", f"length(bytes) - {width - 1} AS last")
             .selectExpr("*", f"explode(sequence(1, last, {offsets.stop})) AS start")
             .selectExpr("node", "start", *map("{} AS {}".format, hashes, names))
-            .withColumn("bins", F.expr(" | ".join(f"(1L << ({n} >> {_RANK_BITS}))" for n in names)))
         )
 
-        def minimum(number: int) -> Column:
-            # The XOR clears the bin's own number, which makes its shingles the smallest of the row.
-            ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}L" for name in names)
-            smallest = f"min(least({1 << _RANK_BITS}L, {ranks}))"
-            return F.expr(f"{smallest} FILTER (WHERE bins & {1 << number}L != 0) minimum{number}")
+        def minimum(number: int, multiplier: int) -> Column:
+            ranks = ", ".join(f"({name} * {multiplier}L) & {_RANK_MASK}L" for name in names)
+            return F.expr(f"min(least({ranks})) AS minimum{number}")
 
+        minima = (minimum(*numbered) for numbered in enumerate(self.multipliers))
         copies = F.expr("count(*) FILTER (WHERE start = 1) AS copies")
-        return hashed.groupBy("node").agg(copies, *map(minimum, range(bins)))
+        return hashed.groupBy("node").agg(copies, *minima)
 
     def has_shingle(self, line: str) -> Column:
         return F.substring(line, self.shingle_characters, 1) != ""

@@ -65,13 +65,31 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, resemblance):
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(whole) - 1))
 
 
+@pytest.mark.parametrize("resemblance", [LineResemblance()], ids=["native"])
+def test_bands_find_nearly_all_pairs_of_short_lines(spark, resemblance):
+    rng, pairs = random.Random(5), 2000
+    # Each made-up line is paired with its own start, which has at least 80% of its shingles.
+    shapes = [(13, 14), (14, 15), (17, 19), (21, 24), (25, 29), (33, 39), (42, 50)]
+    lines = []
+    for lengths in shapes * pairs:
+        text = " ".join(made_up_words(rng, 20))
+        lines += [text[:length] for length in lengths]
+    rows = local_frame(spark, list(enumerate(lines)), "node bigint, line string")
+    entries = resemblance.band_entries(resemblance.signatures(rows))
+    buckets = dict(entries.groupBy("node").agg(F.collect_set("bucket")).collect())
+    missed = dict.fromkeys(shapes, 0)
+    for n, lengths in enumerate(shapes * pairs):
+        missed[lengths] += set(buckets[2 * n]).isdisjoint(buckets[2 * n + 1])
+    assert max(missed.values()) <= 0.01 * pairs, str(missed)
+
+
 def plain_band_hashes(line: str, bands: int, band_rows: int) -> list[int]:
-    spark_seed, bins, minima = 42, bands * band_rows, {}
-    for shingle in shingles(line, 10):
-        hashed = xxhash.xxh64_intdigest("".join(shingle).encode("utf-32-be"), spark_seed)
-        number, rank = divmod((hashed >> 32) * bins >> 7, 2**25)
-        minima[number] = min(rank, minima.get(number, rank))
-    values = [minima[min(minima, key=lambda filled: (filled - n) % bins)] for n in range(bins)]
+    spark_seed = 42
+    encoded = ["".join(shingle).encode("utf-32-be") for shingle in shingles(line, 10)]
+    hashes = [xxhash.xxh64_intdigest(shingle, spark_seed) >> 32 | 1 for shingle in encoded]
+    multipliers = LineResemblance(bands=bands, band_rows=band_rows).multipliers
+    assert len(set(multipliers)) == bands * band_rows
+    values = [min(hashed * factor % 2**32 for hashed in hashes) for factor in multipliers]
     keys = [xxhash.xxh64_intdigest(struct.pack("<i", band), spark_seed) for band in range(bands)]
     for n, value in enumerate(values):
         keys[n % bands] = xxhash.xxh64_intdigest(struct.pack("<q", value), keys[n % bands])
