@@ -16,7 +16,6 @@ from airlag.llm.line_dedup import LineResemblance
 
 # Small enough for a chunk's hashes to stay in the processor's cache.
 _CHUNK_BYTES = 2**16
-_EMPTY = np.iinfo(np.uint64).max
 
 
 class VectorisedLineResemblance(HashedSets, LineResemblance):
@@ -27,9 +26,12 @@ class VectorisedLineResemblance(HashedSets, LineResemblance):
             yield from (hashes[start:end] for start, end in pairwise(bounds.tolist()))
 
     def signatures(self, lines: DataFrame) -> DataFrame:
+        factors = np.array(self.multipliers, np.uint32)
+
         @F.arrow_udf("array<long>")
         def buckets(texts: pa.Array) -> pa.Array:
-            keys = np.concatenate([self._buckets(*chunk) for chunk in self._hashed_chunks(texts)])
+            chunks = self._hashed_chunks(texts)
+            keys = np.concatenate([self._buckets(*chunk, factors) for chunk in chunks])
             return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * self.bands, keys.ravel())
 
         signed = lines.where(self.has_shingle("line")).withColumn("buckets", buckets("line"))
@@ -53,17 +55,11 @@ class VectorisedLineResemblance(HashedSets, LineResemblance):
             bounds = np.append(0, ends) - np.arange(len(ends) + 1) * (width - 1)
             yield scramble(np.delete(hashes, across_lines)), bounds
 
-    def _buckets(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        count, bins = len(bounds) - 1, self.bands * self.band_rows
-        cells = np.repeat(np.arange(count) * bins, np.diff(bounds))
-        cells += (hashes.view(np.int64) & 0xFFFF) * bins >> 16
-        minima = np.full(count * bins, _EMPTY)
-        np.minimum.at(minima, cells, hashes)
-
-        twice = np.tile(minima.reshape(count, bins), 2)
-        filled = np.where(twice != _EMPTY, np.arange(2 * bins), 2 * bins)
-        next_filled = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1]
-        values = np.take_along_axis(twice, next_filled[:, :bins], axis=1)
+    def _buckets(self, hashes: np.ndarray, bounds: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The band hashes of each line, from its least shingle hash under each permutation."""
+        odd = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        minima = [np.minimum.reduceat(odd * factor, bounds[:-1]) for factor in factors]
+        values = np.array(minima, np.uint64).T
         keys = np.arange(self.bands, dtype=np.uint64)
         for row in np.split(values, self.band_rows, axis=1):
             keys = scramble(keys) + row

@@ -65,7 +65,7 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, resemblance):
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(whole) - 1))
 
 
-@pytest.mark.parametrize("resemblance", [LineResemblance()], ids=["native"])
+@both_forms
 def test_bands_find_nearly_all_pairs_of_short_lines(spark, resemblance):
     rng, pairs = random.Random(5), 2000
     # Each made-up line is paired with its own start, which has at least 80% of its shingles.
