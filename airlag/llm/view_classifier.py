@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 
 from airlag.llm.batches import raw_bytes
 
-_MAX_TOKENS = 128
 # A G statistic that about one unrelated token in 100,000 reaches by chance.
 _MIN_EVIDENCE = 19.5
 _MAX_DEVIATIONS = 5.0
@@ -23,9 +22,35 @@ _PARTS = 4
 View = pa.Array | pa.ChunkedArray
 
 
+@dataclass(frozen=True)
+class Design:
+    """A matrix of dense measures, then a sparse 0/1 column for each token, then ones for a bias."""
+
+    measures: np.ndarray
+    # The numbers of the tokens that are present, row after row, and how many each row has.
+    present: np.ndarray
+    counts: np.ndarray
+    token_count: int
+
+    @classmethod
+    def without_tokens(cls, measures: np.ndarray) -> Design:
+        return cls(measures, np.zeros(0, np.intp), np.zeros(len(measures), np.intp), 0)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        dense, filled = self.measures.shape[1], self.counts > 0
+        starts = (np.cumsum(self.counts) - self.counts)[filled]
+        sums = self.measures @ weights[:dense] + weights[-1]
+        sums[filled] += np.add.reduceat(weights[dense:-1].take(self.present), starts)
+        return sums
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        by_token = np.bincount(self.present, np.repeat(values, self.counts), self.token_count)
+        return np.concatenate([values @ self.measures, by_token, [values.sum()]])
+
+
 @dataclass(frozen=True)
 class ViewClassifier:
-    """Weights for the standardised measures, for the presence of a few tokens, and a bias."""
+    """Weights for the standardised measures, for the presence of each telling token, and a bias."""
 
     center: np.ndarray
     scale: np.ndarray
@@ -33,17 +58,18 @@ class ViewClassifier:
     weights: np.ndarray | None = None
 
     def logits(self, view: View) -> np.ndarray:
-        return linear(self.features(view), self.weights)
+        return self.design(view, np.ones(len(view), bool)).times(self.weights)
 
-    def features(self, view: View) -> np.ndarray:
-        count = len(self.center)
-        features = np.zeros((len(view), count + len(self.tokens)))
-        standard = (_measures(view) - self.center) / self.scale
-        features[:, :count] = standard.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    def design(self, view: View, chosen: np.ndarray) -> Design:
+        standard = (_measures(view)[chosen] - self.center) / self.scale
+        known, present, counts = pa.array(self.tokens), [], np.zeros(len(view), np.intp)
         for tokens, rows in _tokens(view):
-            columns = pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()
-            features[rows[columns >= 0], count + columns[columns >= 0]] = 1
-        return features
+            numbers = pc.index_in(tokens, known).fill_null(-1).to_numpy()
+            wanted = (numbers >= 0) & chosen[rows]
+            present.append(numbers[wanted])
+            counts += np.bincount(rows[wanted], minlength=len(view))
+        measures = standard.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        return Design(measures, np.concatenate(present, dtype=np.intp), counts[chosen], len(known))
 
 
 def linear(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -79,7 +105,7 @@ def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Platt scaling of one or more scores. Softened labels keep a clean split from certainty."""
     ones, zeros = labels.sum(), (1 - labels).sum()
     softened = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-    return _fit_logistic(logits, softened, ridge=1.0)
+    return _fit_logistic(Design.without_tokens(logits), softened, ridge=1.0)
 
 
 def _fit(view: View, labels: np.ndarray, chosen: np.ndarray) -> ViewClassifier:
@@ -87,35 +113,52 @@ def _fit(view: View, labels: np.ndarray, chosen: np.ndarray) -> ViewClassifier:
     scale = np.maximum(measures.std(axis=0), 0.01)
     tokens = _telling_tokens(view, chosen & (labels == 1), chosen)
     unfitted = ViewClassifier(measures.mean(axis=0), scale, tokens)
-    weights = _fit_logistic(unfitted.features(view)[chosen], labels[chosen], ridge=0.5)
+    weights = _fit_logistic(unfitted.design(view, chosen), labels[chosen], ridge=0.5)
     return replace(unfitted, weights=weights)
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """Newton's method, with steps halved until the penalised loss falls."""
-    design = np.column_stack([features, np.ones(len(features))])
-    penalty = np.append(np.full(features.shape[1], ridge), 0.01)
+def _fit_logistic(design: Design, targets: np.ndarray, ridge: float) -> np.ndarray:
+    """Newton's method, with steps halved until the penalised loss falls.
+
+    The Hessian is only multiplied with, never formed, so memory is linear in the tokens.
+    """
+    penalty = np.append(np.full(design.measures.shape[1] + design.token_count, ridge), 0.01)
 
-    def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
+    def loss(weights: np.ndarray, logits: np.ndarray) -> float:
         return (np.logaddexp(0, logits) - targets * logits).sum() + penalty @ weights**2 / 2
 
-    weights = np.zeros(len(penalty))
+    def hessian_times(vector: np.ndarray) -> np.ndarray:
+        return design.transposed_times(curvature * design.times(vector)) + penalty * vector
+
+    weights, logits = np.zeros(len(penalty)), np.zeros(len(targets))
     for _ in range(50):
-        chances = sigmoid(design @ weights)
-        slope = design.T @ (chances - targets) + penalty * weights
-        rooted = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(rooted.T @ rooted + np.diag(penalty), slope)
-        if slope @ step < 1e-4:
+        chances = sigmoid(logits)
+        slope = design.transposed_times(chances - targets) + penalty * weights
+        # The Hessian is at least the penalty, so this bounds the Newton decrement from above.
+        if slope @ (slope / penalty) < 1e-4:
             break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights = weights - step
+        curvature = chances * (1 - chances)
+        step = _conjugate_gradients(hessian_times, slope)
+        shift = design.times(step)
+        while loss(weights - step, logits - shift) > loss(weights, logits):
+            step, shift = step / 2, shift / 2
+        weights, logits = weights - step, logits - shift
     return weights
 
 
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system to a tenth of `goal`; later Newton steps do the rest."""
+    solution, residual, direction = np.zeros(len(goal)), goal, goal
+    while (error := residual @ residual) > 0.01 * (goal @ goal):
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / error * direction
+    return solution
+
+
 def _telling_tokens(view: View, ones: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The tokens whose presence in the chosen rows depends most on the label, by the G-test."""
+    """All tokens whose presence in the chosen rows depends on the label, by the G-test."""
 
     def counted(among: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
         found = [tokens[among[rows] & (tokens % _PARTS == part)] for tokens, rows in _tokens(view)]
@@ -132,8 +175,8 @@ def _telling_tokens(view: View, ones: np.ndarray, chosen: np.ndarray) -> np.ndar
         hits[np.searchsorted(distinct, of_ones)] = counts
         split = likelihood(hits, present) + likelihood(ones.sum() - hits, chosen.sum() - present)
         evidence = 2 * (split - likelihood(ones.sum(), chosen.sum()))
-        telling += zip(-evidence[evidence >= _MIN_EVIDENCE], distinct[evidence >= _MIN_EVIDENCE])
-    return np.array([token for _, token in sorted(telling)[:_MAX_TOKENS]], np.uint32)
+        telling.append(distinct[evidence >= _MIN_EVIDENCE])
+    return np.concatenate(telling)
 
 
 def _slices(view: View) -> Iterator[pa.Array]:
