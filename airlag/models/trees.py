@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -25,6 +26,10 @@ ENSEMBLE_KINDS = {"forest": RandomForestRegressionModel, "boosted": GBTRegressio
 
 # Below this many rows, a task costs more to start than its share of a tree level takes.
 _MIN_ROWS_PER_TASK = 30_000
+# MLlib caches a task's rows as one block, and reads all of it for every tree level. A cached row
+# has an integer per feature and per tree, beside its label, its running error and object headers.
+_MAX_BYTES_PER_TASK = 128 * 2**20
+_ROW_OVERHEAD_BYTES, _INTEGER_BYTES = 320, 4
 
 
 @dataclass(frozen=True)
@@ -141,10 +146,24 @@ class TreeTrainer:
         )
         rows = self._table.train.where(F.col("fold").isin(folds))
         rows = rows.select(*map(quoted, settings.target.columns))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, self.train_rows // _MIN_ROWS_PER_TASK)
-        if rows.rdd.getNumPartitions() < tasks:
-            rows = rows.repartition(tasks)
+        rows = self._spread(rows, sum(self._fold_rows[fold] for fold in folds), features)
         label = F.col(quoted(settings.label)).alias(LABEL_COLUMN)
         vectors = rows.select(label, features.vector(FEATURES_COLUMN))
         return TreeModel(features, estimator.fit(vectors))
+
+    def _spread(self, rows: DataFrame, row_count: int, features: TreeFeatures) -> DataFrame:
+        """The rows in tasks that keep the cores busy and that do not grow with the table."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        integers = len(features.names) + self._table.settings.forest_trees
+        limit = math.ceil(_MAX_BYTES_PER_TASK / (_ROW_OVERHEAD_BYTES + _INTEGER_BYTES * integers))
+        if row_count > limit and _largest_partition(rows) > limit:
+            dealt = rows.repartition(cores * math.ceil(row_count / (cores * limit)))
+            # Shuffled rows arrive in any order, and a seed's draws go by their places.
+            return dealt.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+        tasks = min(cores, self.train_rows // _MIN_ROWS_PER_TASK)
+        return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+
+
+def _largest_partition(rows: DataFrame) -> int:
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count")).first()[0]
