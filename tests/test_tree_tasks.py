@@ -35,6 +35,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
     "name",
     [
         "departure_delay_comparison",
+        "best_model_scores_departures",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
