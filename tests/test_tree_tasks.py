@@ -37,6 +37,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "departure_delay_comparison",
         "best_model_scores_departures",
         "boosted_predictions",
+        "boosting_round_errors",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
