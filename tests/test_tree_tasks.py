@@ -38,6 +38,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "best_model_scores_departures",
         "boosted_predictions",
         "boosting_round_errors",
+        "explain_tree_predictions",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
