@@ -42,6 +42,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "export_tree_ensembles",
         "tree_feature_importance",
         "model_errors_by_carrier",
+        "model_response_curves",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
