@@ -43,6 +43,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "tree_feature_importance",
         "model_errors_by_carrier",
         "model_response_curves",
+        "portable_model_predictions",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
