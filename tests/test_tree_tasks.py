@@ -44,6 +44,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "model_errors_by_carrier",
         "model_response_curves",
         "portable_model_predictions",
+        "resume_model_comparison",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
