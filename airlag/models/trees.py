@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.ml.regression import (
@@ -12,7 +13,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlag.columns import CARRIER_NUMBER
@@ -80,6 +81,8 @@ class TreeTrainer:
         by_fold = table.train.groupBy("fold").agg(F.count("*"), values).collect()
         self._fold_rows = {fold: count for fold, count, _ in by_fold}
         self._fold_values = {fold: sets for fold, _, sets in by_fold}
+        self._sort_columns: list[str] = []
+        self._lock = Lock()
 
     @property
     def folds(self) -> list[int]:
@@ -159,10 +162,34 @@ class TreeTrainer:
         if row_count > limit and _largest_partition(rows) > limit:
             dealt = rows.repartition(cores * math.ceil(row_count / (cores * limit)))
             # Shuffled rows arrive in any order, and a seed's draws go by their places.
-            return dealt.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+            return self._alike_together(dealt)
         tasks = min(cores, self.train_rows // _MIN_ROWS_PER_TASK)
         return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
 
+    def _alike_together(self, rows: DataFrame) -> DataFrame:
+        """Each task's rows sorted by all columns, first by those that trees split on most.
+
+        Neighbours then take the same paths through the trees, which the processor follows faster.
+        """
+        with self._lock:
+            self._sort_columns = self._sort_columns or _features_by_correlation(self._table)
+        names = [*self._sort_columns, self._table.settings.label]
+        return rows.sortWithinPartitions(*map(quoted, names))
+
+
+def _features_by_correlation(table: ModellingTable) -> list[str]:
+    """The features, from the most to the least correlated with the training labels."""
+    label, features = quoted(table.settings.label), table.settings.target.features
+
+    def strength(name: str) -> Column:
+        spreads = F.stddev_pop(name) * F.stddev_pop(label)
+        correlation = F.try_divide(F.covar_pop(name, label), spreads)
+        # Rounded, so that the order in which sums are merged does not break ties.
+        return F.round(F.abs(F.zeroifnull(F.nanvl(correlation, F.lit(0.0)))), 3)
+
+    strengths = table.train.agg(*(strength(quoted(name)) for name in features)).first()
+    return sorted(features, key=dict(zip(features, strengths, strict=True)).get, reverse=True)
+
 
 def _largest_partition(rows: DataFrame) -> int:
     sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()

@@ -7,9 +7,11 @@ from dataclasses import replace
 
 import pytest
 
-from airlag.models.trees import LABEL_COLUMN, TreeTrainer
+from airlag.models.trees import FEATURES_COLUMN, LABEL_COLUMN, TreeTrainer
+from airlag.operators.modelling import materialize_own_table
 from airlag.plans.catalog import QUERIES
 from airlag.plans.inputs import training_history
+from airlag.settings import Settings
 from tests.support.tree_tasks import ROWS_PER_TASK, largest_task, rows_at_each_fit
 
 
@@ -31,6 +33,16 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
     assert largest_task(TreeTrainer(uneven).boosted) <= ROWS_PER_TASK
 
 
+def test_tasks_are_sorted_by_the_feature_that_tells_most_about_the_label(spark):
+    columns = ("1 AS flat", "hash(id) AS noise", "id % 50 AS cause", "id % 3 - id % 50 AS effect")
+    settings = Settings(label="effect", numeric=("flat", "noise", "cause"))
+    own = materialize_own_table(spark.range(500).selectExpr("id", *columns), "id", settings)
+    (rows,) = rows_at_each_fit(TreeTrainer(replace(own, rows=own.rows.coalesce(1))).forest)
+    places = [(row.task, row[FEATURES_COLUMN][2]) for row in rows]
+    assert len(places) == own.train.count()
+    assert places == sorted(places)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -45,6 +57,7 @@ def test_one_full_partition_among_many_empty_ones_is_divided(table):
         "model_response_curves",
         "portable_model_predictions",
         "resume_model_comparison",
+        "forest_depth_search",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
