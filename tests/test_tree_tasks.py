@@ -59,6 +59,7 @@ def test_tasks_are_sorted_by_the_feature_that_tells_most_about_the_label(spark):
         "resume_model_comparison",
         "forest_depth_search",
         "forest_predictions",
+        "own_columns_comparison",
     ],
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
