@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from airlag.llm import queries
@@ -17,6 +19,7 @@ from airlag.sources.local import local_frame
 from airlag.sources.scratch import materialize
 from tests.llm.support import documents, made_up_words
 from tests.support.compare import assert_same_rows
+from tests.support.session import plan_of
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -52,6 +55,23 @@ def test_neighbours_reach_the_recall_of_the_search(spark, sample_dir):
     assert len(found) == len(exact) and sum(right) >= 0.98 * len(exact)
 
 
+def test_lines_are_deduplicated_without_python_on_the_executors(spark, tmp_path, monkeypatch):
+    line = " ".join(made_up_words(random.Random(3), 40))
+    rows = [(1, line), (2, f"{line}!\nkept")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    cleaned = queries.deduplicated_lines(spark, str(tmp_path))
+    assert sorted(cleaned.collect()) == [(1, line, 1, 0), (2, "kept", 2, 1)]
+    assert plans
+    assert not re.findall("EvalPython|InArrow|InPandas", "".join([*plans, plan_of(cleaned)]))
+
+
 def test_shards_hold_every_text(spark, sample_dir):
     texts = read_corpus_table(spark, sample_dir, "documents").selectExpr("doc_id", "binary(text)")
     found = queries.shuffled_shards(spark, sample_dir).select("doc_id", "size", "text_crc32")
