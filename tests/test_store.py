@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from airlag.sources.scratch import materialize, scratch_folder, scratch_scope
+from airlag.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from airlag.sources.store import KEYS_PER_RANGE, NotStoredError, TableStore
 
 
@@ -102,6 +102,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_session_that_was_given_application_settings_late_can_store_rows(spark, tmp_path):
+    session = spark.newSession()
+    # This is what `getOrCreate` does with the builder's options when a session already exists.
+    session._jsparkSession.sessionState().conf().setConfString(CHECKPOINT_SETTING, str(tmp_path))
+    assert materialize(session.range(3), release_shuffles=True).count() == 3
+    assert any(tmp_path.iterdir())
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
