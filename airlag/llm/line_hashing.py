@@ -1,4 +1,4 @@
-"""The same line comparison with its hashing done in NumPy, which takes less processor time."""
+"""The same line comparison with its sketches and exact tests done in NumPy."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airlag.llm.batches import chunk_ranges, scramble
 from airlag.llm.hashed_sets import HashedSets
@@ -19,27 +17,12 @@ _CHUNK_BYTES = 2**16
 
 
 class VectorisedLineResemblance(HashedSets, LineResemblance):
-    """Has the shingles, bands and threshold of its parent, but needs Python on the executors."""
+    """Tests the same candidates as its parent, but needs Python on the executors."""
 
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for hashes, bounds in self._hashed_chunks(texts):
             yield from (hashes[start:end] for start, end in pairwise(bounds.tolist()))
 
-    def signatures(self, lines: DataFrame) -> DataFrame:
-        factors = np.array(self.multipliers, np.uint32)
-
-        @F.arrow_udf("array<long>")
-        def buckets(texts: pa.Array) -> pa.Array:
-            chunks = self._hashed_chunks(texts)
-            keys = np.concatenate([self._buckets(*chunk, factors) for chunk in chunks])
-            return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * self.bands, keys.ravel())
-
-        signed = lines.where(self.has_shingle("line")).withColumn("buckets", buckets("line"))
-        return signed.groupBy("node", "buckets").agg(F.count("*").alias("copies"))
-
-    def band_entries(self, signatures: DataFrame) -> DataFrame:
-        return signatures.select(F.explode("buckets").alias("bucket"), "node", "copies")
-
     def _hashed_chunks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The hashes of the shingles of some lines at a time, and the bounds between the lines."""
         width = self.shingle_characters
@@ -54,13 +37,3 @@ class VectorisedLineResemblance(HashedSets, LineResemblance):
             across_lines = (ends[:-1, None] - np.arange(1, width)).ravel()
             bounds = np.append(0, ends) - np.arange(len(ends) + 1) * (width - 1)
             yield scramble(np.delete(hashes, across_lines)), bounds
-
-    def _buckets(self, hashes: np.ndarray, bounds: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """The band hashes of each line, from its least shingle hash under each permutation."""
-        odd = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        minima = [np.minimum.reduceat(odd * factor, bounds[:-1]) for factor in factors]
-        values = np.array(minima, np.uint64).T
-        keys = np.arange(self.bands, dtype=np.uint64)
-        for row in np.split(values, self.band_rows, axis=1):
-            keys = scramble(keys) + row
-        return keys.view(np.int64)
