@@ -12,6 +12,8 @@ from airlag.operators.modelling import materialize_own_table
 from airlag.plans.catalog import QUERIES
 from airlag.plans.inputs import training_history
 from airlag.settings import Settings
+from airlag.sources.tables import read_table, stream_table
+from airlag.streaming.retraining import PromotionPolicy, retrain_and_promote
 from tests.support.tree_tasks import ROWS_PER_TASK, largest_task, rows_at_each_fit
 
 
@@ -64,3 +66,11 @@ def test_tasks_are_sorted_by_the_feature_that_tells_most_about_the_label(spark):
 )
 def test_queries_train_in_tasks_of_bounded_size(spark, awkward_dir, name):
     assert largest_task(lambda: QUERIES[name](spark, awkward_dir)) <= ROWS_PER_TASK
+
+
+def test_retraining_on_live_flights_has_tasks_of_bounded_size(spark, awkward_dir, tmp_path):
+    feeds = (stream_table(spark, awkward_dir, name) for name in ("departures", "arrivals"))
+    stored = (read_table(spark, awkward_dir, name) for name in ("flights", "airports"))
+    always = PromotionPolicy(min_new_labels=0, min_growth=0)
+    job = retrain_and_promote(*feeds, *stored, str(tmp_path), policy=always)
+    assert largest_task(job.catch_up) <= ROWS_PER_TASK
