@@ -148,7 +148,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _top_of_tree(vectors: DataFrame, count: int, projection: Projection, search: Search) -> KdTree:
     depth = min((count // search.shard_rows).bit_length(), _MAX_DEPTH)
     wanted = _SAMPLE_PER_CELL * 2**depth
-    sample = vectors.sample(wanted / max(count, wanted), seed=search.seed)
+    # Drawn by content, so that the tree is the same however the rows are partitioned.
+    draw = F.pmod(F.xxhash64("vec_id", "embedding", F.lit(search.seed)), F.lit(max(count, wanted)))
+    sample = vectors.where(draw < wanted).distinct()
     points = sample.select(_per_vector(projection.of_vectors, pa.list_(pa.float64()))).toArrow()
     return KdTree(_matrix(points[0].combine_chunks(), search.projections), depth)
 

@@ -70,6 +70,19 @@ def test_a_query_in_a_cluster_travels_to_few_cells(spark, monkeypatch):
     assert sum(visits) < 0.25 * 64 * len(queries)
 
 
+def test_a_seed_gives_the_same_cells_however_the_rows_are_partitioned(spark):
+    vectors, _ = clustered_vectors()
+    table = documents(spark, enumerate(vectors.tolist()), VECTORS)
+    search = Search(shard_rows=200)
+    projection = search.projection(1.0)
+
+    def cells(rows):
+        top = neighbours._top_of_tree(rows, len(vectors), projection, search)
+        return top.cell_of(projection.of_vectors(vectors))
+
+    assert np.array_equal(cells(table), cells(table.repartition(5)))
+
+
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate([*unusable, [-math.inf, 1.0]], start=100), (None, [9.0, 9.0])]
