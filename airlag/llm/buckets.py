@@ -16,6 +16,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlag.llm.key_filter import mark_possible
 from airlag.llm.union_find import compress, find, unite
 from airlag.sources.scratch import materialize
 
@@ -48,7 +49,9 @@ class Similarity(Protocol):
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries (`bucket`, `node`, `copies`) that share a bucket, with that bucket's `size`."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return entries.join(materialize(sizes, release_shuffles=True), "bucket")
+    sizes = materialize(sizes, release_shuffles=True)
+    possible = mark_possible(entries, "bucket", sizes).where("possible").drop("possible")
+    return possible.join(sizes, "bucket")
 
 
 def rank_members(shared: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ from airlag.llm.line_dedup import LineResemblance, remove_repeated_lines
 from airlag.llm.line_hashing import VectorisedLineResemblance
 from airlag.sources.local import local_frame
 from tests.llm.support import components, documents, edited, made_up_words, shingles
+from tests.support.session import configured, metric_of, plan_of
 
 both_forms = pytest.mark.parametrize(
     "resemblance", [LineResemblance(), VectorisedLineResemblance()], ids=["native", "vectorised"]
@@ -109,6 +111,23 @@ def test_signatures_equal_a_plain_minhash(spark, bands, band_rows):
     }
 
 
+def test_copies_of_a_line_are_shingled_once(spark):
+    line = " ".join(made_up_words(random.Random(6), 40))
+
+    def shingle_rows(copies: int) -> int:
+        rows = local_frame(spark, [(1, line)] * copies, "node bigint, line string")
+        return metric_of(LineResemblance().signatures(rows), "Generate", "numOutputRows")
+
+    assert shingle_rows(50) == shingle_rows(1) > 0
+
+
+def test_the_signing_code_is_small_enough_for_the_jvm_to_compile(spark):
+    rows = local_frame(spark, [(1, "a line of some length")], "node bigint, line string")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(LineResemblance().signatures(rows), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @both_forms
 def test_the_exact_test_is_sharp_and_counts_a_repeated_shingle_once(spark, resemblance):
     # The whole line has 100 distinct shingles.

@@ -43,3 +43,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """What `explain` would print."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def metric_of(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run `rows` and add up a metric over the plan's operators of one name."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == operator else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
