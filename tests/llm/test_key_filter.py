@@ -22,7 +22,7 @@ def test_nothing_is_possible_without_keys(spark):
 
 
 def test_entries_alone_in_their_bucket_are_not_shuffled_for_the_join(spark):
-    entries = spark.range(20_000).selectExpr("id % 19_900 AS bucket", "id AS node", "1L AS copies")
+    entries = spark.range(20_000).selectExpr("id % 19900 AS bucket", "id AS node", "1L AS copies")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shared = shared_buckets(entries)
         assert metric_of(shared, "Exchange", "shuffleRecordsWritten") < 4_000
